@@ -41,7 +41,7 @@ def newest_complete(spark: SparkSession, path: str, before: int | None = None) -
 
 
 def write_record(spark: SparkSession, path: str, record: Mapping[str, Any]) -> None:
-    """Write one JSON line that describes a run."""
+    """Write a few values, such as the outcome of a run, as one line of JSON."""
     system, location = _locate(spark, path)
     stream = system.create(location, True)
     try:
@@ -50,6 +50,16 @@ def write_record(spark: SparkSession, path: str, record: Mapping[str, Any]) -> N
         stream.close()
 
 
+def read_record(spark: SparkSession, path: str) -> dict[str, Any]:
+    """The values that ``write_record`` wrote."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return json.loads(bytes(stream.readAllBytes()))
+    finally:
+        stream.close()
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
