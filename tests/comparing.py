@@ -32,14 +32,14 @@ def rows(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
         table = (table.select(*columns) if columns else table).toArrow()
     elif columns:
         table = table.select(list(columns))
-    return _in_order(zip(*(column.to_pylist() for column in table.columns)))
+    return _in_order(_tuples(table))
 
 
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Assert that two collections hold the same rows as often, allowing for floating-point error."""
     actual, expected = _in_order(actual), _in_order(expected)
     for got, wanted in zip(actual, expected):
-        assert _is_close(got, wanted), f"got {got}, expected {wanted} ({len(actual)} and {len(expected)} rows)"
+        assert got == wanted or _is_close(got, wanted), f"got {got}, expected {wanted}"
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
@@ -48,7 +48,11 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: str | Path) -> No
     expected = run_sql(registry.sql(name), data_dir)
     expected_schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
     assert result.schema.simpleString() == expected_schema.simpleString(), f"{result} against {expected.schema}"
-    assert_same_rows(rows(result), rows(expected))
+    assert_same_rows(_tuples(result.toArrow()), _tuples(expected))
+
+
+def _tuples(table: pa.Table) -> Iterable[tuple]:
+    return zip(*(column.to_pylist() for column in table.columns))
 
 
 def _in_order(unordered: Iterable[tuple]) -> list[tuple]:

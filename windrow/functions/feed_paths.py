@@ -9,21 +9,28 @@ from pyspark.sql import functions as F
 
 from windrow.config.feeds import SOURCE_NAMES
 from windrow.functions.columns import ColumnOrName, column, lookup, record
-from windrow.functions.times import date_text, hour_text, hours
+from windrow.functions.times import date_text, hour_text, parse_time
 
-_CLOCK = r"\d{4}[0-5]\d"
-_SCAN_TIME = rf"\d{{7}}{_CLOCK}\d"
+_YEAR = r"(?!0000)\d{4}"
+_DATE = rf"{_YEAR}\d{{4}}"
+_SCAN_TIME = rf"{_YEAR}\d{{10}}"
 
-# What a path of each source looks like. Back-references make whatever it spells twice agree.
+# What a path of each source looks like. Group numbers make whatever it spells twice agree.
 PATH_FORMS = {
-    "gfs": r"gfs/\d{8}/(\d\d)/gfs\.t\1z\.pgrb2\.0p25\.f\d{3}",
-    "hrrr": r"hrrr/\d{8}/(\d\d)/hrrr\.t\1z\.wrfsfcf\d\d\.grib2",
+    "gfs": rf"gfs/{_DATE}/(\d\d)/gfs\.t\1z\.pgrb2\.0p25\.f\d{{3}}",
+    "hrrr": rf"hrrr/{_DATE}/(\d\d)/hrrr\.t\1z\.wrfsfcf\d\d\.grib2",
     "goes": (
         r"goes/([A-Za-z0-9-]+)/(\d{4})/(\d{3})/(\d\d)/OR_\1-M6(?:C\d\d)?_G\d\d"
         rf"_s(?=\2\3\4){_SCAN_TIME}_e{_SCAN_TIME}_c{_SCAN_TIME}\.nc"
     ),
-    "nexrad": rf"nexrad/(\d{{4}})/(\d\d)/(\d\d)/([A-Z0-9]+)/\4\1\2\3_{_CLOCK}_V0[36]",
-    "asos": r"asos/([A-Z0-9]+)/\1_\d{8}_\d{8}\.csv",
+    "nexrad": rf"nexrad/({_YEAR})/(\d\d)/(\d\d)/([A-Z0-9]+)/\4\1\2\3_\d{{6}}_V0[36]",
+    "asos": rf"asos/([A-Z0-9]+)/\1_{_DATE}_{_DATE}\.csv",
+}
+
+# The same for the forecast models as formats of date, cycle hour and forecast hour.
+_FORECAST_PATHS = {
+    "gfs": "gfs/%1$s/%2$s/gfs.t%2$sz.pgrb2.0p25.f%3$03d",
+    "hrrr": "hrrr/%1$s/%2$s/hrrr.t%2$sz.wrfsfcf%3$02d.grib2",
 }
 
 
@@ -47,9 +54,8 @@ def parse_path(path: ColumnOrName, sources: Sequence[str] = SOURCE_NAMES) -> Col
 
 def forecast_file_path(model: ColumnOrName, cycle_ts: ColumnOrName, fhr: ColumnOrName) -> Column:
     """The well-formed path of one forecast hour of a cycle."""
-    forms = {"gfs": "gfs/%1$s/%2$s/gfs.t%2$sz.pgrb2.0p25.f%3$03d", "hrrr": "hrrr/%1$s/%2$s/hrrr.t%2$sz.wrfsfcf%3$02d.grib2"}
     parts = date_text(cycle_ts, "yyyyMMdd"), hour_text(cycle_ts), fhr
-    return lookup(model, {name: F.format_string(form, *parts) for name, form in forms.items()})
+    return lookup(model, {name: F.format_string(form, *parts) for name, form in _FORECAST_PATHS.items()})
 
 
 def station_id(text: ColumnOrName) -> Column:
@@ -60,17 +66,17 @@ def station_id(text: ColumnOrName) -> Column:
 
 def _gfs(path: Column) -> Column:
     """``gfs/20240228/06/gfs.t06z.pgrb2.0p25.f012``"""
-    return _facts("gfs", _calendar_time(path, 5, hour=_digits(path, 14, 2)), fhr=_digits(path, -3, 3))
+    return _facts("gfs", _time(path, 5, "yyyyMMdd/HH"), fhr=_digits(path, -3, 3))
 
 
 def _hrrr(path: Column) -> Column:
     """``hrrr/20240228/06/hrrr.t06z.wrfsfcf12.grib2``"""
-    return _facts("hrrr", _calendar_time(path, 6, hour=_digits(path, 15, 2)), fhr=_digits(path, -8, 2))
+    return _facts("hrrr", _time(path, 6, "yyyyMMdd/HH"), fhr=_digits(path, -8, 2))
 
 
 def _goes(path: Column) -> Column:
     """``goes/{product}/…-M6C13_G16_s20240590651174_e20240590653557_c20240590654381.nc``"""
-    start, end, made = (_scan_time(path, at) for at in (-49, -33, -17))
+    start, end, made = (_time(path, at, "yyyyDDDHHmmss") for at in (-49, -33, -17))
     return _facts(
         "goes",
         F.when(end.isNotNull() & made.isNotNull(), start),
@@ -83,13 +89,13 @@ def _goes(path: Column) -> Column:
 
 def _nexrad(path: Column) -> Column:
     """``nexrad/2024/02/28/KTLX/KTLX20240228_012600_V06``"""
-    scan_ts = _calendar_time(path, -19, *(_digits(path, at, 2) for at in (-10, -8, -6)))
+    scan_ts = _time(path, -19, "yyyyMMdd_HHmmss")
     return _facts("nexrad", scan_ts, feed=_folder(path, 5), version=F.substring(path, -3, 3))
 
 
 def _asos(path: Column) -> Column:
     """``asos/KJFK/KJFK_20240228_20240229.csv``"""
-    first_day, last_day = _calendar_time(path, -21), _calendar_time(path, -12)
+    first_day, last_day = _time(path, -21, "yyyyMMdd"), _time(path, -12, "yyyyMMdd")
     return _facts("asos", F.when(last_day.isNotNull(), first_day), feed=_folder(path, 2))
 
 
@@ -107,18 +113,5 @@ def _digits(path: Column, at: int, length: int) -> Column:
     return F.substring(path, at, length).try_cast("int")
 
 
-def _calendar_time(
-    path: Column, at: int, hour: Column | int = 0, minute: Column | int = 0, second: Column | int = 0
-) -> Column:
-    """The date ``yyyyMMdd`` at a position, with a time of day; null unless real."""
-    year, month, day = _digits(path, at, 4), _digits(path, at + 4, 2), _digits(path, at + 6, 2)
-    return F.try_make_timestamp_ntz(F.nullifzero(year), month, day, F.lit(hour), F.lit(minute), F.lit(second))
-
-
-def _scan_time(path: Column, at: int) -> Column:
-    """The time ``yyyyDDDHHmmss`` at a position, with DDD the day of the year; null unless real."""
-    year, day_of_year, one = _digits(path, at, 4), _digits(path, at + 4, 3), F.lit(1)
-    clock = (_digits(path, at + offset, 2) for offset in (7, 9, 11))
-    on_new_year = F.try_make_timestamp_ntz(F.nullifzero(year), one, one, *clock)
-    days_in_year = F.dayofyear(F.make_date(year, F.lit(12), F.lit(31)))
-    return F.when(day_of_year.between(1, days_in_year), on_new_year + hours((day_of_year - 1) * 24))
+def _time(path: Column, at: int, pattern: str) -> Column:
+    return parse_time(F.substring(path, at, len(pattern)), pattern)

@@ -72,6 +72,21 @@ def from_unix_seconds(unix_seconds: ColumnOrName) -> Column:
     return F.when((count >= _UNIX_YEAR_1) & (count < _UNIX_YEAR_10000), F.expr(_UNIX_EPOCH) + seconds(count))
 
 
+def to_instant(ts: ColumnOrName) -> Column:
+    """The time as a ``timestamp``, the only type that watermarks accept."""
+    return F.timestamp_micros(((column(ts) - F.expr(_UNIX_EPOCH)).cast("decimal(18, 6)") * 1_000_000).cast("long"))
+
+
+def from_instant(instant: ColumnOrName) -> Column:
+    """The UTC time of a ``timestamp``, in whole seconds."""
+    return F.expr(_UNIX_EPOCH) + seconds(F.unix_seconds(instant))
+
+
+def parse_time(text: ColumnOrName, pattern: str) -> Column:
+    """The time that a text spells in a pattern such as ``yyyyDDDHHmmss``; null unless it is a real one."""
+    return from_instant(F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(f"{pattern}X")))
+
+
 def date_text(ts: ColumnOrName, pattern: str) -> Column:
     """The time's date in a pattern such as ``yyyy/MM/dd`` or ``yyyy/DDD``."""
     return F.date_format(column(ts).cast("date"), pattern)

@@ -17,8 +17,8 @@ from windrow.functions.columns import ColumnOrName, column, named
 from windrow.functions.labels import is_counter
 from windrow.functions.numbers import floor_div, is_finite
 from windrow.functions.times import HOUR, MINUTE, period_time, period_up, seconds, seconds_between
-from windrow.operators.overlap import in_overlapping_pieces
-from windrow.operators.series import PIECE, Previous, Series
+from windrow.operators.overlap import in_overlapping_pieces, pieces_needing
+from windrow.operators.series import Previous, Series
 from windrow.sources.tables import METRIC_SAMPLES
 
 TICK_SECONDS = 30
@@ -32,6 +32,7 @@ SERIES = ("metric", *SUBJECT)
 
 # Where samples must be put in order, each series is cut into pieces this long.
 PIECE_TICKS = HOUR // TICK_SECONDS
+_BLOCK_TICKS = 10
 
 
 def tick_time(tick: ColumnOrName = "tick") -> Column:
@@ -52,8 +53,35 @@ def usable(samples: DataFrame) -> DataFrame:
 def over_window(rows: DataFrame, ticks: int | Column = LOOKBACK_TICKS, stride: int = 1) -> DataFrame:
     """Repeat each row at the ticks whose window holds it; ``age`` is how many ticks later that is."""
     first = F.col("tick")
-    repeated = rows.select("*", F.posexplode(F.sequence(first, first + (ticks - 1), F.lit(stride))).alias("_nth", "_at"))
-    return repeated.withColumns({"tick": F.col("_at"), "age": F.col("_nth") * stride}).drop("_nth", "_at")
+    later = F.posexplode(F.sequence(first, first + (ticks - 1), F.lit(stride))).alias("_nth", "_at")
+    repeated = rows.select("*", later).withColumns({"tick": F.col("_at"), "age": F.col("_nth") * stride})
+    return repeated.drop("_nth", "_at")
+
+
+def trailing(rows: DataFrame, keys: Sequence[str], ticks: int | str = LOOKBACK_TICKS, **aggregates: str) -> DataFrame:
+    """Per key and tick whose window holds a row: SQL aggregates, such as ``sum(gain)``, over the window.
+
+    ``ticks`` is the window's length or a column with it. The result equals grouping ``over_window``, but ten
+    neighbouring ticks share a group, so a row is looked up twice or thrice instead of once per tick and
+    the long keys are shuffled a tenth as often.
+    """
+    slots = range(_BLOCK_TICKS)
+    aggregates = {**aggregates, "_rows": "count(*)"}
+    reaching = rows.withColumn("_block", pieces_needing("tick", _BLOCK_TICKS, F.expr(f"{ticks} - 1"), 0)).selectExpr(
+        "*", f"tick - _block * {_BLOCK_TICKS} AS _from", f"tick - _block * {_BLOCK_TICKS} + {ticks} AS _until"
+    )
+    by_slot = {
+        name: ", ".join(f"{aggregate} FILTER (WHERE _from <= {slot} AND _until > {slot})" for slot in slots)
+        for name, aggregate in aggregates.items()
+    }
+    return (
+        reaching.groupBy(*keys, "_block")
+        .agg(*(F.expr(f"array({values}) AS {name}") for name, values in by_slot.items()))
+        .withColumn("_slot", F.explode(F.sequence(F.lit(0), F.lit(_BLOCK_TICKS - 1))))
+        .selectExpr(*keys, f"_block * {_BLOCK_TICKS} + _slot AS tick", *(f"{name}[_slot] AS {name}" for name in by_slot))
+        .where("_rows > 0")
+        .drop("_rows")
+    )
 
 
 def gains(samples: DataFrame) -> DataFrame:
@@ -69,26 +97,14 @@ def gains(samples: DataFrame) -> DataFrame:
     )
 
 
-def tick_gains(samples: DataFrame) -> DataFrame:
-    """The ``gain`` and ``n_resets`` of each counter series, summed per tick without a further shuffle."""
-    return (
-        gains(samples)
-        .groupBy(*SERIES, PIECE, "tick")
-        .agg(*named(gain=F.sum("gain"), n_resets=F.count_if("is_reset")))
-        .drop(PIECE)
-    )
-
-
 def increases(samples: DataFrame, minutes: int = LOOKBACK_MINUTES) -> DataFrame:
     """Per counter series and tick: the window's ``increase``, that per second as ``rate``, and ``n_resets``.
 
     The increase is the sum of the gains; it is not extrapolated to the edges of the window.
     """
-    return (
-        over_window(tick_gains(samples), minutes * TICKS_PER_MINUTE)
-        .groupBy(*SERIES, "tick")
-        .agg(*named(increase=F.sum("gain"), rate=F.sum("gain") / (minutes * MINUTE), n_resets=F.sum("n_resets")))
-    )
+    sums = {"increase": "sum(gain)", "n_resets": "count_if(is_reset)"}
+    windows = trailing(gains(samples), SERIES, minutes * TICKS_PER_MINUTE, **sums)
+    return windows.withColumn("rate", F.col("increase") / (minutes * MINUTE))
 
 
 def instant_rates(samples: DataFrame, ticks: int = LOOKBACK_TICKS) -> DataFrame:

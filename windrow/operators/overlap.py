@@ -11,7 +11,7 @@ from windrow.functions.columns import ColumnOrName, column
 from windrow.functions.numbers import floor_div
 
 
-def pieces_needing(position: ColumnOrName, size: int, look_back: int, look_ahead: int) -> Column:
+def pieces_needing(position: ColumnOrName, size: int, look_back: int | Column, look_ahead: int) -> Column:
     """One row per piece of ``size`` positions from which this position can be seen, its own included."""
     position = column(position)
     return F.explode(F.sequence(floor_div(position - look_ahead, size), floor_div(position + look_back, size)))

@@ -15,8 +15,8 @@ from windrow.functions.columns import named, record
 from windrow.functions.cycles import valid_time
 from windrow.functions.times import HOUR, floor_time, hours
 from windrow.operators import grids
+from windrow.operators.asof import newest_version_at
 from windrow.operators.grids import BLOCK, CELL
-from windrow.operators.series import newest_version_at
 from windrow.workspace import materialize
 
 HOURS_AHEAD = 24

@@ -48,7 +48,7 @@ def flag_reports(reports: DataFrame, limits: Mapping[str, Limits], **measures: M
 
 
 def check_and_fill(reports: DataFrame, limits: Mapping[str, Limits]) -> DataFrame:
-    """One row per report and variable: ``value``, ``step_flag``, ``min_flag``, ``filled_value``, ``was_filled``.
+    """The reports with each variable as a struct of value, step_flag, min_flag, filled_value and was_filled.
 
     Flagged values stay. A missing one is interpolated by row position between the nearest finite values;
     after the last of them it repeats that one, and before the first it stays missing.
@@ -59,22 +59,28 @@ def check_and_fill(reports: DataFrame, limits: Mapping[str, Limits]) -> DataFram
         value, is_usable = finite(name), is_finite(name)
         measures[f"{name}_before"], measures[f"{name}_after"] = LastKnown(value), NextKnown(value)
         measures[f"{name}_back"], measures[f"{name}_ahead"] = RowsSince(is_usable), RowsUntil(is_usable)
-    flagged = flag_reports(reports, limits, **measures)
-    values = _by_variable(flagged, limits, "step_flag", "min_flag", "before", "after", "back", "ahead")
-    return values.select(
-        *REPORT_KEY,
-        "variable",
-        "value",
-        "step_flag",
-        "min_flag",
-        F.coalesce("value", _interpolate(F.col("back"), F.col("ahead"))).alias("filled_value"),
-        (F.isnull("value") & F.isnotnull("before")).alias("was_filled"),
-    )
+    outcomes = {}
+    for name in limits:
+        estimate = _interpolate(name, F.col(f"{name}_back"), F.col(f"{name}_ahead"))
+        outcomes[name] = record(
+            value=F.col(name),
+            step_flag=F.col(f"{name}_step_flag"),
+            min_flag=F.col(f"{name}_min_flag"),
+            filled_value=F.coalesce(name, estimate),
+            was_filled=F.isnull(name) & F.isnotnull(f"{name}_before"),
+        )
+    return flag_reports(reports, limits, **measures).select(*REPORT_KEY, *named(**outcomes))
+
+
+def by_variable(reports: DataFrame) -> DataFrame:
+    """One row per report and ``variable``, from reports that hold a struct per variable."""
+    variables = (name for name in reports.columns if name not in REPORT_KEY)
+    return reports.select(*REPORT_KEY, rows_of(F.struct(*named(variable=name), f"{name}.*") for name in variables))
 
 
 def flag_counts(checked: DataFrame, *keys: str) -> DataFrame:
-    """How many rows of ``check_and_fill`` there are per key, and how many were flagged and filled."""
-    return checked.groupBy(*keys).agg(
+    """How many values of ``check_and_fill`` there are per key, and how many were flagged and filled."""
+    return by_variable(checked).groupBy(*keys).agg(
         *named(
             n_reports=F.count("*"),
             n_flagged=F.count_if(F.col("step_flag") | F.col("min_flag")),
@@ -89,20 +95,19 @@ def repair(reports: DataFrame, limits: Mapping[str, Limits]) -> DataFrame:
     Missing, infinite and flagged values are replaced by interpolation in time between the nearest good ones.
     """
     reports, limits = _applicable(reports, limits)
-    statuses, measures = {}, {}
+    statuses, measures, outcomes = {}, {}, {}
     for name in limits:
         is_suspect = F.col(f"{name}_step_flag") | F.col(f"{name}_min_flag") | ~is_finite(name)
         statuses[f"{name}_status"] = F.when(F.isnull(name), "missing").when(is_suspect, "flagged").otherwise("good")
-        is_good = F.col(f"{name}_status") == "good"
-        value, ts = F.when(is_good, F.col(name)), F.when(is_good, F.col("valid_ts"))
+        status = F.col(f"{name}_status")
+        value, ts = (F.when(status == "good", F.col(part)) for part in (name, "valid_ts"))
         measures[f"{name}_before"], measures[f"{name}_after"] = LastKnown(value), NextKnown(value)
-        measures[f"{name}_before_ts"], measures[f"{name}_after_ts"] = LastKnown(ts), NextKnown(ts)
+        measures[f"{name}_since"], measures[f"{name}_until"] = LastKnown(ts), NextKnown(ts)
+        back, ahead = seconds_between(f"{name}_since", "valid_ts"), seconds_between("valid_ts", f"{name}_until")
+        outcomes[name] = record(status=status, clean_value=F.coalesce(value, _interpolate(name, back, ahead)))
     judged = flag_reports(reports, limits).select(*REPORT_KEY, PIECE, *limits, *named(**statuses))
     scanned = Series(["station"], ["valid_ts"], F.col(PIECE)).scan(judged, **measures)
-    values = _by_variable(scanned, limits, "status", "before", "after", "before_ts", "after_ts")
-    estimate = _interpolate(seconds_between("before_ts", "valid_ts"), seconds_between("valid_ts", "after_ts"))
-    clean_value = F.when(F.col("status") == "good", F.col("value")).otherwise(estimate)
-    return values.select(*REPORT_KEY, "variable", "status", clean_value.alias("clean_value"))
+    return by_variable(scanned.select(*REPORT_KEY, *named(**outcomes)))
 
 
 def consistency(reports: DataFrame, limits: Mapping[str, Limits]) -> DataFrame:
@@ -186,18 +191,7 @@ def _applicable(reports: DataFrame, limits: Mapping[str, Limits]) -> tuple[DataF
     return reports.withColumns(dict.fromkeys(limits, F.lit(None).cast("double"))).limit(0), limits
 
 
-def _by_variable(reports: DataFrame, variables: Sequence[str], *details: str) -> DataFrame:
-    """One row per report and variable, with ``value`` and each ``<variable>_<detail>`` as ``<detail>``."""
-    return reports.select(
-        *REPORT_KEY,
-        rows_of(
-            record(variable=name, value=F.col(name), **{detail: F.col(f"{name}_{detail}") for detail in details})
-            for name in variables
-        ),
-    )
-
-
-def _interpolate(back: Column, ahead: Column) -> Column:
-    """The value on the line from ``before``, that far back, to ``after``, that far ahead; else ``before``."""
-    before, after = F.col("before"), F.col("after")
+def _interpolate(variable: str, back: Column, ahead: Column) -> Column:
+    """The value on the line from ``<variable>_before``, that far back, to ``<variable>_after``; else the former."""
+    before, after = F.col(f"{variable}_before"), F.col(f"{variable}_after")
     return F.coalesce(before + (after - before) * back / (back + ahead), before)

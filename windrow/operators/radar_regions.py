@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from windrow.functions.columns import named, or_default
 from windrow.functions.numbers import clamp
 from windrow.operators import radar
+from windrow.operators.asof import newest_version_at
 from windrow.operators.radar import VOLUME
-from windrow.operators.series import newest_version_at
 from windrow.sources.tables import RADAR_RAYS
 from windrow.workspace import materialize
 
@@ -41,12 +41,14 @@ def summarise(boxes: DataFrame, rays: DataFrame) -> DataFrame:
 
     overlaps = F.expr("max_lon >= west AND min_lon <= east AND max_lat >= south AND min_lat <= north")
     is_inside = F.expr("min_lon >= west AND max_lon <= east AND min_lat >= south AND max_lat <= north")
+    # Spark sizes the gates by the rays they come from, and might take them for few enough to broadcast.
+    parts = patches.unionByName(gates).hint("merge")
     found = (
         newest_version_at(_nearby_radars(boxes, patches), rays, ["station"], "ts", "scan_ts")
         .join(patches, list(VOLUME))
         .where(overlaps)
         .select("request_id", *EDGES, *_PATCH, is_inside.alias("is_whole"))
-        .join(patches.unionByName(gates), [*_PATCH, "is_whole"])
+        .join(parts, [*_PATCH, "is_whole"])
         .where(is_inside)
         .groupBy("request_id", *VOLUME)
         .agg(*_combined("dbz"))

@@ -20,8 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from windrow.functions.columns import ColumnOrName, column, or_default
-from windrow.functions.times import HOUR, period
+from windrow.functions.columns import ColumnOrName, column, named, or_default
 
 PIECE = "_piece"
 _POSITION = "_position"
@@ -160,21 +159,16 @@ class Series:
         in_piece = Window.partitionBy(*piece_key).orderBy(*self.order)
         values = {f"_value_{name}": measure.value for name, measure in measures.items()}
 
-        cut = rows.withColumn(PIECE, self.piece)
-        numbered = cut.repartition(*piece_key).withColumn(_POSITION, F.row_number().over(in_piece)).withColumns(values)
+        cut = rows.withColumn(PIECE, or_default(self.piece, 0))
+        shuffled = _shared(cut.repartition(*piece_key), piece_key)
+        numbered = shuffled.withColumn(_POSITION, F.row_number().over(in_piece)).withColumns(values)
         local = numbered.withColumns(
             {f"_within_{name}": measure.within(f"_value_{name}", in_piece) for name, measure in measures.items()}
         )
-        if any(measure.counts_rows for measure in measures.values()):
-            inherited = self._inherited(numbered, F.col(_POSITION), measures)
-        else:
-            order = F.col(self.order[0]) if len(self.order) == 1 else F.struct(*self.order)
-            inherited = self._inherited(cut.withColumns(values), order, measures)
-
-        return local.join(inherited, piece_key).select(
-            *cut.columns,
-            *(measure.combine(f"_within_{name}", f"_inherited_{name}").alias(name) for name, measure in measures.items()),
-        )
+        needs_positions = len(self.order) > 1 or any(measure.counts_rows for measure in measures.values())
+        inherited = self._inherited(numbered, F.col(_POSITION if needs_positions else self.order[0]), measures)
+        results = {name: measure.combine(f"_within_{name}", f"_inherited_{name}") for name, measure in measures.items()}
+        return local.join(inherited, piece_key).select(*cut.columns, *named(**results))
 
     def _inherited(self, rows: DataFrame, order: Column, measures: dict[str, Measure]) -> DataFrame:
         pieces = Window.partitionBy(*self.keys).orderBy(PIECE)
@@ -192,18 +186,7 @@ class Series:
         )
 
 
-def newest_version_at(
-    probes: DataFrame, versions: DataFrame, keys: Sequence[str], probe_ts: str, version_ts: str, piece_seconds: int = HOUR
-) -> DataFrame:
-    """An as-of join: the probes, each with the greatest ``version_ts`` of its key at or before its own time.
-
-    It is null if there is none. Probes and versions are merged into one series, so no pairs are formed.
-    """
-    merged = (
-        versions.select(*keys, F.col(version_ts).alias("_at"), F.lit(False).alias("_is_probe"))
-        .distinct()
-        .unionByName(probes.withColumns({"_at": F.col(probe_ts), "_is_probe": F.lit(True)}), allowMissingColumns=True)
-    )
-    timeline = Series(keys, ["_at", "_is_probe"], period("_at", piece_seconds))
-    matched = timeline.scan(merged, **{version_ts: LastKnown(F.when(~F.col("_is_probe"), F.col("_at")))})
-    return matched.where("_is_probe").select(*probes.columns, version_ts)
+def _shared(shuffled: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Let two readers share one shuffle. They would each get their own if their unused columns were pruned from it."""
+    others = [name for name in shuffled.columns if name not in keys]
+    return shuffled.select(*keys, F.inline(F.array(F.struct(*others))))

@@ -25,7 +25,7 @@ def log_shipping(spark: SparkSession, data_dir: str, output_dir: str | None = No
     if files.exists(spark, table):
         dates = delivered.agg(F.collect_set(F.to_date("ts"))).first()[0]
         shipped = spark.read.schema("line_id bigint, collected_date date").parquet(table)
-        lines = lines.join(shipped.where(F.col("collected_date").isin(dates)), "line_id", "left_anti")
+        lines = lines.join(shipped.where(F.col("collected_date").isin(dates)).hint("merge"), "line_id", "left_anti")
     entries = logs.to_shipped(lines)
     partitions = ["collected_date", "service_folder"]
     append_table(entries.withColumn("service_folder", folder_name("service")), table, partitions, ["event_ts"])

@@ -21,14 +21,15 @@ def station_qc_run(
 ) -> DataFrame:
     """Run the step check, the minimum check and linear gap filling on every station series.
 
-    Writes the result as ``checked``, by date, and what was flagged and filled per variable as ``counts``.
+    Gives one row per report and variable. Writes the reports as ``checked``, by date, and what was flagged and
+    filled per variable as ``counts``.
     """
     root = output_root(spark, output_dir, "station_qc_run")
     limits = settings.qc_limits(limits_file)
     checked = quality.check_and_fill(_metric_reports(spark, data_dir, limits), limits)
     stored = store_by_date(checked, f"{root}/checked", "valid_ts", REPORT_KEY)
     write_table(quality.flag_counts(stored, "variable"), f"{root}/counts")
-    return stored
+    return quality.by_variable(stored)
 
 
 def station_step_check(spark: SparkSession, data_dir: str, *, limits_file: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.config.settings import Selector, Signal
-from windrow.functions.columns import any_of, evaluated_once, lookup, named
+from windrow.functions.columns import any_of, lookup, named
 from windrow.functions.labels import is_counter, is_selected, label
 from windrow.functions.times import MINUTE
 from windrow.operators import metrics, signals
@@ -83,14 +83,14 @@ def task_success_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 def histogram_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the trailing mean duration or size of every histogram from its sum and count."""
     is_sum, is_count = F.col("metric").endswith("_sum"), F.col("metric").endswith("_count")
-    gain = F.col("gain")
-    gains = metrics.tick_gains(_samples(spark, data_dir, is_sum | is_count))
-    pairs = (
-        over_window(gains.withColumn("histogram", evaluated_once(F.regexp_replace("metric", r"_(sum|count)\z", ""))))
-        .groupBy("histogram", *SUBJECT, "tick")
-        .agg(*named(total=F.sum(F.when(is_sum, gain)), observations=F.sum(F.when(is_count, gain))))
-        .where("total IS NOT NULL AND observations IS NOT NULL")
-    )
+    histogram = F.left("metric", F.length("metric") - F.when(is_sum, len("_sum")).otherwise(len("_count")))
+    gains = metrics.gains(_samples(spark, data_dir, is_sum | is_count))
+    pairs = metrics.trailing(
+        gains.withColumns({"histogram": histogram, "is_sum": is_sum}),
+        ["histogram", *SUBJECT],
+        total="sum(IF(is_sum, gain, NULL))",
+        observations="sum(IF(is_sum, NULL, gain))",
+    ).dropna()
     mean = F.try_divide("total", "observations").alias("mean_value")
     return at_tick_times(pairs, ["histogram", *SUBJECT], "observations", mean)
 

@@ -13,6 +13,9 @@ from windrow.sources import files
 
 COMPRESSION = "zstd"
 
+# A partition's rows are shared among at least this many writers, unless all of them are few enough for one.
+_WRITERS_PER_PARTITION = 8
+
 
 def write_table(
     rows: DataFrame,
@@ -26,12 +29,12 @@ def write_table(
 
     The rows are rebalanced first: a small partition becomes one file and a hot one is split over many tasks.
     """
-    _save(rows.hint("rebalance", *partition_by), path, partition_by, sort_by, keep_other_partitions)
+    _save(_rebalanced(rows, partition_by, sort_by), path, partition_by, sort_by, keep_other_partitions)
 
 
 def append_table(rows: DataFrame, path: str, partition_by: Sequence[str], sort_by: Sequence[str]) -> None:
     """Add rows to a table. The caller leaves out those that are already in it."""
-    ordered = rows.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *sort_by)
+    ordered = _rebalanced(rows, partition_by, sort_by).sortWithinPartitions(*partition_by, *sort_by)
     ordered.write.parquet(path, mode="append", partitionBy=list(partition_by), compression=COMPRESSION)
 
 
@@ -122,6 +125,13 @@ def merge_into(
         publish()
 
 
+def _rebalanced(rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str]) -> DataFrame:
+    if not partition_by:
+        return rows.hint("rebalance")
+    writer = F.pmod(F.hash((sort_by or rows.columns)[0]), F.lit(_WRITERS_PER_PARTITION))
+    return rows.withColumn("_writer", writer).hint("rebalance", *partition_by, "_writer").drop("_writer")
+
+
 def _save(
     rows: DataFrame, path: str, partition_by: Sequence[str], sort_by: Sequence[str], keep_other_partitions: bool
 ) -> None:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from windrow.functions.times import time_literal
+from windrow.session import overriding
 from windrow.sources import files
 from windrow.sources.stores import write_table
 from windrow.sources.tables import Table
@@ -33,6 +34,8 @@ class LiveJob(ABC):
     # The column that tells when an archived row came in, and whether batches must follow its order.
     arrival: ClassVar[str]
     needs_order: ClassVar[bool] = False
+    # Spark settings for this job's query alone.
+    settings: ClassVar[Mapping[str, str]] = {}
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -40,7 +43,7 @@ class LiveJob(ABC):
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The stateless part of the job: the rows and columns that ``apply`` needs."""
+        """The streaming part of the job, which gives the rows and columns that ``apply`` needs."""
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -54,7 +57,8 @@ class LiveJob(ABC):
         """Start on a stream, or resume where the last run stopped. Without a trigger, take what is there and end."""
         writer = self.prepare(stream).writeStream.foreachBatch(self.apply)
         writer = writer.option("checkpointLocation", f"{self.root}/checkpoint")
-        return writer.trigger(**(trigger or {"availableNow": True})).start()
+        with overriding(stream.sparkSession, self.settings):
+            return writer.trigger(**(trigger or {"availableNow": True})).start()
 
     def drain(self, folder: str, files_per_batch: int | None = None) -> None:
         """Process the Parquet files of a folder or glob that the job has not seen yet."""
@@ -110,8 +114,10 @@ class OncePerRecord(LiveJob):
         days = self.seen.days_of(batch)
         if not days:
             return
-        seen = self.seen.read(batch_id, days.__contains__)
-        with cached(batch.distinct().join(seen, list(self.identity), "left_anti")) as records:
+        # Ids compress so well that their size on disk must not tempt Spark to broadcast them.
+        seen = self.seen.read(batch_id, days.__contains__).hint("merge")
+        identity = list(self.identity)
+        with cached(batch.dropDuplicates(identity).join(seen, identity, "left_anti")) as records:
             run_together(
                 lambda: self.seen.append(records.select(*self._ledger_columns), batch_id),
                 lambda: self.take(records, days, batch_id),

@@ -57,9 +57,13 @@ def materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame,
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows on the executors for a few actions. Their lineage stays, so lost parts are recomputed."""
-    rows.persist()
+    """Keep the rows on the executors for a few actions. Their lineage stays, so lost parts are recomputed.
+
+    The cache is filled before anyone uses it. Queries that fill one together can each see a partial row
+    count, from which adaptive execution may wrongly conclude that there is nothing to read or sort.
+    """
     try:
+        rows.persist().count()
         yield rows
     finally:
         rows.unpersist()
