@@ -71,7 +71,8 @@ def in_chunks(images: DataFrame) -> DataFrame:
     lines = F.slice("pixels", skip["y"] + 1, length["y"])
     cut = F.transform(lines, lambda line: F.slice(line, skip["x"] + 1, length["x"]))
     pixels = F.when(F.least(*length.values()) < TILE_SIZE, cut).otherwise(F.col("pixels"))
-    return images.withColumns({"pixels": pixels, "y0": start["y"], "x0": start["x"]})
+    # Two steps, as in a single projection the lambda would see the new corner instead of the old.
+    return images.withColumn("pixels", pixels).withColumns({"y0": start["y"], "x0": start["x"]})
 
 
 def to_pixels(images: DataFrame) -> DataFrame:

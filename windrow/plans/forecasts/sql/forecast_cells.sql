@@ -7,5 +7,5 @@ WITH entries AS (
 SELECT model, cycle_ts, fhr, variable, level_hpa, cycle_ts + to_hours(fhr) AS valid_ts,
     (lat_idx0 + place // n)::INT AS lat_idx, (lon_idx0 + place % n)::INT AS lon_idx,
     90 - lat_idx / n AS lat, (lon_idx / n + 180) % 360 - 180 AS lon,
-    nullif(entry::DOUBLE, 'nan'::DOUBLE) AS value
+    CASE WHEN isfinite(entry) THEN entry::DOUBLE END AS value
 FROM entries

@@ -11,5 +11,5 @@ WITH images AS (
 SELECT path, variable, split_part(path, '/', 2) AS product, regexp_extract(path, '_G(\d\d)_s', 1) AS satellite,
     coalesce(try_cast(regexp_extract(path, '-M6C(\d\d)_G', 1) AS INT), 0) AS band,
     strptime(regexp_extract(path, '_s(\d{13})', 1), '%Y%j%H%M%S') AS scan_ts,
-    (y0 + place // 8)::INT AS y, (x0 + place % 8)::INT AS x, nullif(entry::DOUBLE, 'nan'::DOUBLE) AS value
+    (y0 + place // 8)::INT AS y, (x0 + place % 8)::INT AS x, CASE WHEN isfinite(entry) THEN entry::DOUBLE END AS value
 FROM entries

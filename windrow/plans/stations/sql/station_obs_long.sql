@@ -8,7 +8,7 @@ WITH long AS (
         ('precipitation', 'Precipitation', 'in', 'mm'), ('pressure', 'Pressure', 'hPa', 'hpa'),
         ('visibility', 'Visibility', 'mi', 'km')
 )
-SELECT station, valid_ts, variable, long_name, nullif(raw, 'nan'::DOUBLE) AS value, unit,
+SELECT station, valid_ts, variable, long_name, CASE WHEN NOT isnan(raw) THEN raw END AS value, unit,
     CASE unit
         WHEN 'F' THEN (value - 32) * 5 / 9
         WHEN 'kt' THEN value / 1.94384

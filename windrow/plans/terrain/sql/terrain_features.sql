@@ -1,5 +1,5 @@
 WITH cells AS (
-    SELECT DISTINCT row_idx, col_idx, CASE WHEN NOT isnan(elev) THEN elev END AS elev FROM terrain_cells
+    SELECT DISTINCT row_idx, col_idx, CASE WHEN isfinite(elev) THEN elev END AS elev FROM terrain_cells
 ), around AS (
     SELECT c.row_idx, c.col_idx, c.elev AS z, count(*) < 9 AS is_border, list(o.elev ORDER BY down, across) AS ring
     FROM cells AS c, range(-1, 2) AS i(down), range(-1, 2) AS j(across), cells AS o
