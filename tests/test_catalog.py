@@ -35,7 +35,7 @@ def test_retention_leaves_sources_without_a_setting_alone(spark, data, tmp_path)
 @pytest.mark.parametrize("keep_cycles", [{"gfs": 0}, {"goes": -1}, {"buoy": 3}])
 def test_retention_refuses_bad_settings(data, keep_cycles):
     with pytest.raises(ValueError, match="at least 1|Unknown source"):
-        catalog.retention_verdicts(catalog.describe(data.put(FILE_LISTING, [])), keep_cycles)
+        catalog.retention_verdicts(data.put(FILE_LISTING, []), keep_cycles)
 
 
 def test_a_wholly_missing_cycle_is_expected_too(spark, data):

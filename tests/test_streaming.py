@@ -55,8 +55,8 @@ def check_bad_delivery(spark, name: str, data_dir: str, root: Path) -> None:
     stopping = new_job()
     stopping.apply = write_and_stop
     table = pq.read_table(stopping.source.path(data_dir))
-    if stopping.needs_order:
-        table = table.sort_by([(column, "ascending") for column in (stopping.arrival, *stopping.source.identity)])
+    if stopping.ordered_by:
+        table = table.sort_by([(column, "ascending") for column in (stopping.ordered_by, *stopping.source.identity)])
     third = table.num_rows // 3
 
     deliver(new_job(), table[:third])

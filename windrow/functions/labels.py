@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import string
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,15 +32,16 @@ def is_selected(selector: Selector) -> Column:
     )
 
 
-def fill_template(template: str) -> Column:
-    """The text with ``{value}``, ``{job}``, ``{instance}`` and ``{any_label}`` taken from the row."""
-    pieces = []
-    for text, placeholder, _, _ in string.Formatter().parse(template):
-        pieces.append(F.lit(text))
-        if placeholder == "value":
-            pieces.append(F.expr("format_number(value, '0.##')"))
-        elif placeholder in ("job", "instance"):
-            pieces.append(placeholder)
-        elif placeholder:
-            pieces.append(label(placeholder))
-    return F.concat(*pieces)
+def fill_templates(key: ColumnOrName, templates: Mapping[str, str]) -> Column:
+    """The template for the row's key, with ``{value}``, ``{job}``, ``{instance}`` and ``{any_label}`` filled in."""
+    placeholders: dict[str, int] = {}
+
+    def as_format(template: str) -> str:
+        return "".join(
+            text.replace("%", "%%") + (f"%{placeholders.setdefault(name, len(placeholders) + 1)}$s" if name else "")
+            for text, name, _, _ in string.Formatter().parse(template)
+        )
+
+    formats = lookup(key, {name: as_format(template) for name, template in templates.items()})
+    own = {"value": F.expr("format_number(value, '0.##')"), "job": F.col("job"), "instance": F.col("instance")}
+    return F.printf(formats, *(own[name] if name in own else label(name) for name in placeholders))

@@ -66,19 +66,23 @@ def missing_forecast_files(listing: DataFrame) -> DataFrame:
 
 def delivery_delays(listing: DataFrame) -> DataFrame:
     """Per bucket and cycle, how late its files landed. A cycle has at most 1,000, so the median is exact."""
-    expected = cycles.publication_time("source", "cycle_ts")
+    landing = F.struct(seconds_between("expected_ts", "modified_at").alias("delay"), "fhr")
+    count = F.size("delays")
+    middles = (F.get("delays", floor_div(place, 2).cast("int")) for place in (count - 1, count))
+    cycle = ["bucket", "source", "cycle_ts", "expected_ts"]
     return (
         model_files(listing, "modified_at")
-        .distinct()
-        .withColumns({"expected_ts": expected, "delay": seconds_between(expected, "modified_at")})
-        .groupBy("bucket", "source", "cycle_ts", "expected_ts")
-        .agg(
+        .withColumn("expected_ts", cycles.publication_time("source", "cycle_ts"))
+        .groupBy(*cycle)
+        .agg(F.sort_array(F.collect_set(landing)["delay"]).alias("delays"))
+        .select(
+            *cycle,
             *named(
-                n_files=F.count("*"),
-                n_late=F.count_if(F.col("delay") > 0),
-                median_delay_seconds=F.median("delay"),
-                max_delay_seconds=F.max("delay"),
-            )
+                n_files=count.cast("long"),
+                n_late=F.size(F.filter("delays", lambda delay: delay > 0)).cast("long"),
+                median_delay_seconds=sum(middles) / 2,
+                max_delay_seconds=F.array_max("delays"),
+            ),
         )
     )
 
@@ -158,8 +162,8 @@ def storage_totals(listing: DataFrame, temporary_limit_bytes: int = TEMPORARY_LI
     return totalled.withColumn("over_limit", is_temporary & (F.col("total_bytes") > temporary_limit_bytes))
 
 
-def retention_verdicts(catalogue: DataFrame, keep_cycles: Mapping[str, int]) -> DataFrame:
-    """Rows of ``describe`` with ``cycle_rank`` (1 for a feed's newest cycle) and ``verdict``: keep or delete.
+def retention_verdicts(listing: DataFrame, keep_cycles: Mapping[str, int]) -> DataFrame:
+    """The distinct files with ``cycle_rank`` (1 for a feed's newest cycle) and ``verdict``: keep or delete.
 
     A file that is not well-formed, or whose source has no setting, is always kept.
     """
@@ -171,9 +175,15 @@ def retention_verdicts(catalogue: DataFrame, keep_cycles: Mapping[str, int]) ->
 
     # Other files take their own path as the feed, which matches no cycle and spreads them over the join.
     feed = F.when(F.col("well_formed"), F.concat_ws("/", "source", "feed", "product")).otherwise(F.col("path"))
-    files = catalogue.withColumns({"_feed": feed, "_age": -period("data_ts", 1)})
+    files = describe(listing).withColumns({"_feed": feed, "_age": -period("data_ts", 1)})
     cycle = ["bucket", "_feed", "_age"]
     newest_first = Series(["bucket", "_feed"], ["_age"], floor_div("_age", DAY))
     ranks = newest_first.scan(files.where("well_formed").select(*cycle).distinct(), cycle_rank=RunningSum(F.lit(1)))
     verdict = F.when(F.col("cycle_rank") > lookup("source", keep_cycles), "delete").otherwise("keep")
-    return files.join(ranks, cycle, "left").select(*catalogue.columns, "cycle_rank", verdict.alias("verdict"))
+    kept_columns = [*listing.columns, "source", "feed", "data_ts"]
+    return (
+        files.select(*kept_columns, "_feed", "_age")
+        .distinct()
+        .join(ranks, cycle, "left")
+        .select(*kept_columns, "cycle_rank", verdict.alias("verdict"))
+    )

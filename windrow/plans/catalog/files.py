@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from windrow.config import settings
 from windrow.functions.cycles import valid_time
 from windrow.operators import catalog
-from windrow.sources.stores import read_like, write_table
+from windrow.sources.stores import store
 from windrow.sources.tables import FILE_LISTING
-from windrow.workspace import cached, output_root, run_together
+from windrow.workspace import output_root, run_together
 
 
 def catalog_parse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -19,19 +19,18 @@ def catalog_parse(spark: SparkSession, data_dir: str, output_dir: str | None = N
     Writes the well-formed files as ``catalog``, by source and date, and all other paths as ``rejected``.
     """
     root = output_root(spark, output_dir, "catalog_parse")
-    paths = FILE_LISTING.once(FILE_LISTING.read(spark, data_dir).select("bucket", "path"))
-    described = catalog.describe(paths).select(
-        *("bucket", "path", "well_formed", "source", "feed", "data_ts", "fhr"),
-        valid_time("data_ts").alias("valid_ts"),
-        *("product", "band", "scan_end_ts", "version"),
+    paths = FILE_LISTING.read(spark, data_dir).select("bucket", "path")
+    entries = catalog.files_of(paths).select(
+        *("bucket", "path", F.lit(True).alias("well_formed"), "source", "feed", "data_ts", "fhr"),
+        *(valid_time("data_ts").alias("valid_ts"), "product", "band", "scan_end_ts", "version"),
+        F.to_date("data_ts").alias("date"),
     )
-    with cached(described) as entries:
-        known = entries.where("well_formed").withColumn("date", F.to_date("data_ts"))
-        run_together(
-            lambda: write_table(known, f"{root}/catalog", ["source", "date"], ["bucket", "data_ts"]),
-            lambda: write_table(entries.where("NOT well_formed"), f"{root}/rejected"),
-        )
-    return read_like(described, f"{root}/catalog").unionByName(read_like(described, f"{root}/rejected"))
+    others = catalog.describe(paths).where("NOT well_formed").select("bucket", "path", "well_formed")
+    known, rejected = run_together(
+        lambda: store(entries.distinct(), f"{root}/catalog", ["source", "date"], ["bucket", "data_ts"]),
+        lambda: store(others.distinct(), f"{root}/rejected"),
+    )
+    return known.drop("date").unionByName(rejected, allowMissingColumns=True)
 
 
 def radar_latest_files(spark: SparkSession, data_dir: str, *, per_station: int = 1) -> DataFrame:
@@ -58,8 +57,6 @@ def retention_cleanup(
     ``retention/verdict=keep``.
     """
     table = f"{output_root(spark, output_dir, 'retention_cleanup')}/retention"
-    with cached(catalog.describe(FILE_LISTING.once(FILE_LISTING.read(spark, data_dir)))) as files:
-        verdicts = catalog.retention_verdicts(files, settings.keep_cycles(retention_file))
-        write_table(verdicts, table, ["verdict"])
-    expired = read_like(verdicts, table).where("verdict = 'delete'")
+    verdicts = catalog.retention_verdicts(FILE_LISTING.read(spark, data_dir), settings.keep_cycles(retention_file))
+    expired = store(verdicts, table, ["verdict"]).where("verdict = 'delete'")
     return expired.selectExpr("bucket", "path", "source", "feed", "data_ts AS cycle_ts", "cycle_rank", "size_bytes")

@@ -19,7 +19,7 @@ from windrow.functions.columns import named
 from windrow.functions.store_paths import store_path
 from windrow.operators import grids, satellite
 from windrow.sources import files, station_csv
-from windrow.sources.stores import read_like, write_dated, write_table
+from windrow.sources.stores import store, write_dated
 from windrow.sources.tables import FORECAST_BLOCKS, RADAR_RAYS, SATELLITE_TILES, STATION_FILES
 from windrow.workspace import output_root, run_together
 
@@ -34,7 +34,7 @@ class Delivery(NamedTuple):
     ts: str
     file: str
     chunk_by: Sequence[str]
-    feed: str = "feed"
+    feed: str | None = None
 
 
 def all_sources_ingest(
@@ -59,9 +59,7 @@ def all_sources_ingest(
     listings = [listing for listing in run_together(*steps) if listing is not None]
     if not listings:
         raise RuntimeError(f"No source could be ingested; see {run}/results.")
-    stores = reduce(DataFrame.unionByName, listings)
-    write_table(stores, f"{run}/stores")
-    return read_like(stores, f"{run}/stores")
+    return store(reduce(DataFrame.unionByName, listings), f"{run}/stores")
 
 
 def _ingest(spark: SparkSession, data_dir: str, root: str, run: str, source: str) -> DataFrame | None:
@@ -86,21 +84,10 @@ def _record_result(spark: SparkSession, run: str, source: str, error: str | None
 
 
 def _list_stores(source: str, delivery: Delivery) -> DataFrame:
-    place = [name for name in dict.fromkeys((delivery.ts, delivery.file, delivery.feed)) if name in delivery.records.columns]
-    return (
-        delivery.records.groupBy(*place)
-        .count()
-        .groupBy(store_path(source, delivery.ts, delivery.feed).alias("store_path"))
-        .agg(
-            *named(
-                source=source,
-                n_records=F.sum("count"),
-                n_files=F.count_distinct(delivery.file),
-                first_ts=F.min(delivery.ts),
-                last_ts=F.max(delivery.ts),
-            )
-        )
-    )
+    place = named(ts=F.col(delivery.ts), file=F.col(delivery.file), feed=F.col(delivery.feed) if delivery.feed else "")
+    figures = named(n_records=F.sum("count"), n_files=F.count_distinct("file"), first_ts=F.min("ts"), last_ts=F.max("ts"))
+    per_file = delivery.records.groupBy(*place).count()
+    return per_file.groupBy(*named(store_path=store_path(source, "ts", "feed"), source=source)).agg(*figures)
 
 
 def _forecasts(model: ForecastModel, spark: SparkSession, data_dir: str) -> Delivery:

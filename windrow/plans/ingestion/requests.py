@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from windrow.operators import ingest_requests
-from windrow.sources.stores import read_like, write_table
+from windrow.sources.stores import store
 from windrow.sources.tables import FILE_LISTING, SERVICE_REQUESTS
 from windrow.workspace import output_root
 
@@ -17,8 +17,7 @@ def ingest_run_report(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     table = f"{output_root(spark, output_dir, 'ingest_run_report')}/results"
     results = ingest_requests.resolve_runs(SERVICE_REQUESTS.read(spark, data_dir), FILE_LISTING.read(spark, data_dir))
-    write_table(results, table)
-    return read_like(results, table).drop("files")
+    return store(results, table).drop("files")
 
 
 def station_batch_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from windrow.config.feeds import SOURCES
 from windrow.functions.columns import record, rows_of
 from windrow.operators import catalog, point_forecasts, radar_regions, validation
-from windrow.sources.stores import read_like, write_table
+from windrow.sources.stores import store, write_table
 from windrow.sources.tables import FILE_LISTING, FORECAST_BLOCKS, RADAR_RAYS, SERVICE_REQUESTS
 from windrow.workspace import output_root, run_together
 
@@ -21,8 +21,8 @@ def latest_source_state(spark: SparkSession, data_dir: str, output_dir: str | No
     root = output_root(spark, output_dir, "latest_source_state")
     state = catalog.source_states(FILE_LISTING.read(spark, data_dir))
     sources = spark.range(1).select(rows_of(record(**source._asdict()) for source in SOURCES))
-    run_together(lambda: write_table(state, f"{root}/state"), lambda: write_table(sources, f"{root}/sources"))
-    return read_like(state, f"{root}/state")
+    stored, _ = run_together(lambda: store(state, f"{root}/state"), lambda: write_table(sources, f"{root}/sources"))
+    return stored
 
 
 def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +43,7 @@ def point_forecast(spark: SparkSession, data_dir: str, output_dir: str | None =
         lambda: _locate(requests, blocks), lambda: write_table(validation.invalid(requests), f"{root}/rejected")
     )
     answers = point_forecasts.as_answers(point_forecasts.with_hourly(located, blocks))
-    write_table(answers, f"{root}/answers")
-    return _one_row_per_entry(read_like(answers, f"{root}/answers"), "hourly")
+    return _one_row_per_entry(store(answers, f"{root}/answers"), "hourly")
 
 
 def point_forecast_outlook(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +15,9 @@ from windrow.functions.numbers import nan_to_null
 from windrow.operators import quality, reports
 from windrow.operators.reports import REPORT_KEY
 from windrow.sources import files, station_csv
-from windrow.sources.stores import merge_into, read_like, store_by_date, write_table
+from windrow.sources.stores import merge_into, read_like, store, store_by_date, write_table
 from windrow.sources.tables import STATION_FILES, STATION_OBS
-from windrow.workspace import cached, materialize, output_root, run_together
+from windrow.workspace import materialize, output_root, run_together
 
 
 def station_csv_ingest(
@@ -28,12 +29,12 @@ def station_csv_ingest(
     ``rejected`` with every other line and the reason, so that a broken file stops nothing.
     """
     root = output_root(spark, output_dir, "station_csv_ingest")
-    with cached(station_csv.parse_lines(STATION_FILES.read(spark, data_dir), trace_value)) as lines:
-        observations = station_csv.accepted(lines).select("file_id", *REPORT_KEY, *VARIABLE_NAMES)
-        stored, _ = run_together(
-            lambda: store_by_date(observations, f"{root}/observations", "valid_ts", REPORT_KEY),
-            lambda: write_table(station_csv.rejected(lines), f"{root}/rejected"),
-        )
+    lines = station_csv.parse_lines(STATION_FILES.read(spark, data_dir), trace_value)
+    observations = station_csv.accepted(lines).select("file_id", *REPORT_KEY, *VARIABLE_NAMES)
+    stored, _ = run_together(
+        lambda: store_by_date(observations, f"{root}/observations", "valid_ts", REPORT_KEY),
+        lambda: write_table(station_csv.rejected(lines), f"{root}/rejected"),
+    )
     return stored
 
 
@@ -54,19 +55,16 @@ def station_batch_store(spark: SparkSession, data_dir: str, output_dir: str | No
     )
     lines = station_csv.parse_lines(downloads.join(chosen, "file_id", "left_semi"))
     observations = station_csv.accepted(lines).select(batch_date, "file_id", *REPORT_KEY, *VARIABLE_NAMES)
-    run_together(
-        lambda: write_table(observations, f"{root}/observations", ["batch_date"], REPORT_KEY),
-        lambda: write_table(batches, f"{root}/batches", sort_by=["batch_date"]),
+    observations, batches = run_together(
+        partial(store, observations, f"{root}/observations", ["batch_date"], REPORT_KEY),
+        partial(store, batches, f"{root}/batches", sort_by=["batch_date"]),
     )
 
-    spans = (
-        read_like(observations, f"{root}/observations")
-        .groupBy("file_id")
-        .agg(*named(n=F.count("*"), start_time=F.min("valid_ts"), end_time=F.max("valid_ts")))
-    )
+    span = named(n=F.count("*"), start_time=F.min("valid_ts"), end_time=F.max("valid_ts"))
+    spans = observations.groupBy("file_id").agg(*span)
     groups = (
         chosen.join(spans, "file_id", "left")
-        .join(read_like(batches, f"{root}/batches"), "batch_date")
+        .join(batches, "batch_date")
         .select(
             *chosen.columns,
             or_default("n", 0).alias("n_observations"),
@@ -76,8 +74,7 @@ def station_batch_store(spark: SparkSession, data_dir: str, output_dir: str | No
             "n_stations",
         )
     )
-    write_table(groups, f"{root}/groups", sort_by=["batch_date", "station"])
-    return read_like(groups, f"{root}/groups")
+    return store(groups, f"{root}/groups", sort_by=["batch_date", "station"])
 
 
 def station_archive_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -100,13 +97,13 @@ def station_archive_upsert(spark: SparkSession, data_dir: str, output_dir: str |
         if not files.is_complete(spark, archive):
             write_table(seed, archive, ["date"], REPORT_KEY)
 
-    with cached(station_csv.require_station(station_csv.parse_lines(STATION_FILES.read(spark, data_dir)))) as lines:
-        revised = reports.latest_file_reports(station_csv.accepted(lines), VARIABLE_NAMES)
-        updates, *_ = run_together(
-            lambda: materialize(_as_archived(revised, was_decoded=False)),
-            lambda: write_table(station_csv.rejected(lines), f"{root}/rejected"),
-            seed_archive,
-        )
+    lines = station_csv.require_station(station_csv.parse_lines(STATION_FILES.read(spark, data_dir)))
+    revised = reports.latest_file_reports(station_csv.accepted(lines), VARIABLE_NAMES)
+    updates, *_ = run_together(
+        lambda: materialize(_as_archived(revised, was_decoded=False)),
+        lambda: write_table(station_csv.rejected(lines), f"{root}/rejected"),
+        seed_archive,
+    )
     merge_into(archive, updates, ["date"], _newest_archived, sort_by=REPORT_KEY)
 
     action = F.when(F.isnull("file_id"), "kept").when(F.col("was_decoded"), "updated").otherwise("inserted")
@@ -122,15 +119,18 @@ def station_ingest_with_qc(
     """
     root = output_root(spark, output_dir, "station_ingest_with_qc")
     limits = settings.qc_limits(limits_file)
-    with cached(station_csv.require_station(station_csv.parse_lines(STATION_FILES.read(spark, data_dir)))) as lines:
-        latest = reports.latest_file_reports(station_csv.accepted(lines), limits).select(*REPORT_KEY, *limits)
-        checked = quality.check_and_fill(reports.to_metric(latest, limits), limits)
-        rejected = station_csv.rejected(lines)
-        stored, n_rejected, _ = run_together(
-            lambda: store_by_date(checked, f"{root}/series", "valid_ts", REPORT_KEY),
-            rejected.count,
-            lambda: write_table(rejected, f"{root}/rejected"),
-        )
+    lines = station_csv.require_station(station_csv.parse_lines(STATION_FILES.read(spark, data_dir)))
+    variables = [name for name in limits if name in VARIABLE_NAMES]
+
+    def check_and_store() -> DataFrame:
+        latest = reports.latest_file_reports(station_csv.accepted(lines), variables).select(*REPORT_KEY, *variables)
+        checked = quality.check_and_fill(reports.to_metric(latest, variables), limits)
+        return store_by_date(checked, f"{root}/series", "valid_ts", REPORT_KEY)
+
+    def set_aside() -> int:
+        return store(station_csv.rejected(lines), f"{root}/rejected").count()
+
+    stored, n_rejected = run_together(check_and_store, set_aside)
     outcome = {"source": "asos", "success": True, "store": f"{root}/series", "n_rejected_lines": n_rejected}
     files.write_record(spark, f"{root}/run.json", {**outcome, "finished_at": datetime.now(UTC)})
     return quality.flag_counts(stored, "station", "variable")

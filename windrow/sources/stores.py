@@ -7,7 +7,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrow.functions.columns import ColumnOrName
 from windrow.functions.store_paths import STORE_LEVELS, folder_name, store_levels
 from windrow.sources import files
 
@@ -38,10 +37,15 @@ def append_table(rows: DataFrame, path: str, partition_by: Sequence[str], sort_b
     ordered.write.parquet(path, mode="append", partitionBy=list(partition_by), compression=COMPRESSION)
 
 
+def store(rows: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> DataFrame:
+    """Replace a table and return the rows as stored."""
+    write_table(rows, path, partition_by, sort_by)
+    return read_like(rows, path)
+
+
 def store_by_date(rows: DataFrame, path: str, ts: str, sort_by: Sequence[str] = ()) -> DataFrame:
     """Replace a table partitioned by the ``date`` of a time column, and return the rows as stored."""
-    write_table(rows.withColumn("date", F.to_date(ts)), path, ["date"], sort_by)
-    return read_like(rows, path)
+    return store(rows.withColumn("date", F.to_date(ts)), path, ["date"], sort_by).drop("date")
 
 
 def write_chunks(
@@ -62,7 +66,7 @@ def write_chunks(
 
 
 def write_dated(
-    rows: DataFrame, root: str, source: str, ts: str, chunk_by: Sequence[str], feed: ColumnOrName = "feed"
+    rows: DataFrame, root: str, source: str, ts: str, chunk_by: Sequence[str], feed: str | None = None
 ) -> None:
     """Write a source's data under its dated paths (see ``store_folder``), replacing only the stores it falls in."""
     levels = store_levels(source, ts, feed)

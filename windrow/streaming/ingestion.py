@@ -16,7 +16,7 @@ from windrow.operators import catalog, health, runs
 from windrow.sources.tables import FILE_LISTING, INGEST_EVENTS
 from windrow.streaming.jobs import LiveJob, OncePerRecord, RunningTotals
 from windrow.streaming.tables import DailyLog, StateTable
-from windrow.workspace import cached, output_root, run_together
+from windrow.workspace import output_root, run_together
 
 # Failure shares above which a window gets the level.
 CRITICAL_SHARE = 0.5
@@ -47,7 +47,6 @@ class CycleProgress(RunningTotals):
     """Keeps the files and bytes that have landed of each bucket's forecast cycles in ``cycles``."""
 
     source = FILE_LISTING
-    arrival = "modified_at"
     identity = {"bucket": "string", "source": "string", "cycle_ts": "timestamp_ntz", "fhr": "int"}
     record_ts = "cycle_ts"
     table_name = "cycles"
@@ -78,7 +77,6 @@ class FailureShare(RunningTotals):
     """Keeps the attempts and failures of each source's sliding windows in ``windows``."""
 
     source = INGEST_EVENTS
-    arrival = "ts"
     identity = {"event_id": "bigint"}
     record_ts = "ts"
     table_name = "windows"
@@ -111,8 +109,7 @@ class MonitorState(OncePerRecord):
     """
 
     source = INGEST_EVENTS
-    arrival = "ts"
-    needs_order = True
+    ordered_by = "ts"
     identity = {"event_id": "bigint"}
     record_ts = "ts"
 
@@ -132,14 +129,16 @@ class MonitorState(OncePerRecord):
     def take(self, records: DataFrame, days: set[date], batch_id: int) -> None:
         keys = ["source", "feed"]
         before = self.status.read(batch_id)
-        with cached(health.failure_alerts(records, keys, status=before)) as alerts:
-            raised = alerts.select(*keys, *named(n_alerts=1)).unionByName(before.select(*keys, "n_alerts"))
-            alert_counts = raised.groupBy(*keys).agg(F.sum("n_alerts").alias("n_alerts"))
-            after = health.advance_status(before, records, keys).join(alert_counts, keys, "left")
-            run_together(
-                lambda: self.alerts.append(alerts, batch_id),
-                lambda: self.status.replace(after.fillna({"n_alerts": 0}), batch_id),
-            )
+        self.alerts.append(health.failure_alerts(records, keys, status=before), batch_id)
+        raised = self.alerts.read(days=days.__contains__).where(F.col("batch_id") == batch_id)
+        alert_counts = (
+            raised.select(*keys, *named(n_alerts=1))
+            .unionByName(before.select(*keys, "n_alerts"))
+            .groupBy(*keys)
+            .agg(F.sum("n_alerts").alias("n_alerts"))
+        )
+        after = health.advance_status(before, records, keys).join(alert_counts, keys, "left")
+        self.status.replace(after.fillna({"n_alerts": 0}), batch_id)
 
     def result(self) -> DataFrame:
         return self.status.read().select(
@@ -155,7 +154,6 @@ class FeedSilences(LiveJob):
     """
 
     source = INGEST_EVENTS
-    arrival = "ts"
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)

@@ -7,6 +7,7 @@ the dates it touches, and the results are exact for any lateness.
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, timedelta
@@ -19,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from windrow.functions.times import time_literal
 from windrow.session import overriding
 from windrow.sources import files
-from windrow.sources.stores import write_table
+from windrow.sources.stores import read_like, write_table
 from windrow.sources.tables import Table
 from windrow.streaming.tables import DailyLog, KeyedTable
 from windrow.workspace import cached, run_together
@@ -31,9 +32,8 @@ class LiveJob(ABC):
     """A streaming job that keeps its tables and its checkpoint under one folder."""
 
     source: ClassVar[Table]
-    # The column that tells when an archived row came in, and whether batches must follow its order.
-    arrival: ClassVar[str]
-    needs_order: ClassVar[bool] = False
+    # The time by which batches must follow each other, if the job needs any order.
+    ordered_by: ClassVar[str | None] = None
     # Spark settings for this job's query alone.
     settings: ClassVar[Mapping[str, str]] = {}
 
@@ -65,26 +65,31 @@ class LiveJob(ABC):
         self.start(self.source.stream(self.spark, folder, files_per_batch)).awaitTermination()
 
     def replay(self, data_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-        """Run the archived input table through the job in several batches, and return the result."""
+        """Run the archived input table through the job in several batches, and return the result.
+
+        A table of many files is streamed where it lies. One of too few is first copied into more.
+        """
         archive = self.source.read(self.spark, data_dir)
-        if self.needs_order:
+        if self.ordered_by:
             self._replay_in_order(archive, batches)
             return self.result()
 
-        folder, n_files = self.source.path(data_dir), len(archive.inputFiles())
-        if n_files < batches:
-            folder, n_files = f"{self.root}/inbox", batches * max(archive.rdd.getNumPartitions(), 1)
+        folder = self.source.path(data_dir)
+        if len(archive.inputFiles()) < batches:
+            folder = f"{self.root}/inbox"
             if not files.is_complete(self.spark, folder):
-                archive.repartitionByRange(n_files, self.arrival).write.parquet(folder, mode="overwrite")
-        self.drain(folder, n_files // batches)
+                rows_per_file = archive.count() // (batches * max(archive.rdd.getNumPartitions(), 1)) + 1
+                archive.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="overwrite")
+            archive = read_like(archive, folder)
+        self.drain(folder, math.ceil(len(archive.inputFiles()) / batches))
         return self.result()
 
     def _replay_in_order(self, archive: DataFrame, batches: int) -> None:
         """Deliver equal stretches of time one after the other, as the file source keeps no order of its own."""
-        first, last = archive.agg(F.min(self.arrival), F.max(self.arrival)).first()
+        first, last = archive.agg(F.min(self.ordered_by), F.max(self.ordered_by)).first()
         if first is None:
             return
-        stretch, arrival = (last - first) // batches + timedelta(microseconds=1), F.col(self.arrival)
+        stretch, arrival = (last - first) // batches + timedelta(microseconds=1), F.col(self.ordered_by)
         for number in range(batches):
             start, end = (time_literal(first + stretch * step) for step in (number, number + 1))
             delivery = f"{self.root}/inbox/{number:06d}"

@@ -36,7 +36,6 @@ def stream_station_outages(spark: SparkSession, data_dir: str, output_dir: str |
 class Notices(LiveJob):
     """A job whose stream emits final rows, which it appends to ``notices``."""
 
-    needs_order = True
     schema: ClassVar[str]
     notice_ts: ClassVar[str]
 
@@ -56,7 +55,7 @@ class LogErrorRates(Notices):
     """Sliding windows over the distinct lines that mention an error."""
 
     source = LOG_LINES
-    arrival = "ts"
+    ordered_by = "ts"
     schema = "project string, window_start timestamp_ntz, n_errors bigint, rate double"
     notice_ts = "window_start"
 
@@ -78,7 +77,7 @@ class StationOutages(Notices):
     """Session windows over each station's reports; the close of a session is the start of an outage."""
 
     source = STATION_OBS
-    arrival = "valid_ts"
+    ordered_by = "valid_ts"
     schema = "station string, last_report timestamp_ntz, missing_since timestamp_ntz"
     notice_ts = "missing_since"
     # Merge a busy station's reports into sessions before they are shuffled to the task that holds its state.

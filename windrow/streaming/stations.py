@@ -21,7 +21,7 @@ from windrow.sources.stores import write_table
 from windrow.sources.tables import SERVICE_REQUESTS, STATION_FILES, STATION_OBS, VARIABLE_COLUMNS
 from windrow.streaming.jobs import LiveJob, OncePerRecord, RunningTotals
 from windrow.streaming.tables import DailyLog, KeyedTable
-from windrow.workspace import cached, output_root, run_together
+from windrow.workspace import output_root, run_together
 
 GRACE_HOURS = 2
 
@@ -70,7 +70,6 @@ class StationFiles(LiveJob):
     """
 
     source = STATION_FILES
-    arrival = "fetched_at"
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
@@ -96,11 +95,11 @@ class StationFiles(LiveJob):
             .join(stored, "file_name", "left")
             .where(F.isnull("stored") | (fetch > F.col("stored")))
         )
-        with cached(station_csv.parse_lines(newer)) as lines:
-            run_together(
-                lambda: self.observations.append(station_csv.accepted(lines), batch_id),
-                lambda: self.rejected.append(station_csv.rejected(lines), batch_id),
-            )
+        lines = station_csv.parse_lines(newer)
+        run_together(
+            lambda: self.observations.append(station_csv.accepted(lines), batch_id),
+            lambda: self.rejected.append(station_csv.rejected(lines), batch_id),
+        )
         self.files.upsert(newer.select(*station_csv.FILE_COLUMNS), batch_id)
 
     def result(self) -> DataFrame:
@@ -116,7 +115,6 @@ class StationChecks(LiveJob):
     """
 
     source = STATION_OBS
-    arrival = "received_at"
 
     def __init__(self, spark: SparkSession, root: str, limits_file: str | None = None):
         super().__init__(spark, root)
@@ -130,17 +128,17 @@ class StationChecks(LiveJob):
         return reports.to_metric(stream.select(*REPORT_KEY, "report_id", *self.limits), self.limits)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self._days_to_check(batch, batch_id)) as station_days:
-            days = set(station_days.agg(F.collect_set("date")).first()[0])
-            stored = (
-                self.checked.versions.read(batch_id, days.__contains__)
-                .withColumn("date", F.to_date("valid_ts"))
-                .join(station_days, ["station", "date"], "left_semi")
-            )
-            run_together(
-                lambda: self.checked.upsert(self._changed_reports(batch, stored), batch_id),
-                lambda: self.calendar.append(station_days.where("is_unlisted").select("station", "date"), batch_id),
-            )
+        station_days = self._days_to_check(batch, batch_id)
+        days = set(station_days.agg(F.collect_set("date")).first()[0])
+        stored = (
+            self.checked.versions.read(batch_id, days.__contains__)
+            .withColumn("date", F.to_date("valid_ts"))
+            .join(station_days, ["station", "date"], "left_semi")
+        )
+        run_together(
+            lambda: self.checked.upsert(self._changed_reports(batch, stored), batch_id),
+            lambda: self.calendar.append(station_days.where("is_unlisted").select("station", "date"), batch_id),
+        )
 
     def result(self) -> DataFrame:
         return self.checked.read().drop(*self.limits)
@@ -172,7 +170,6 @@ class StationSessions(OncePerRecord):
     """Keeps ``sessions``. One that a later report extends or joins to another is replaced by a row with no reports."""
 
     source = STATION_OBS
-    arrival = "received_at"
     identity = {"station": "string", "valid_ts": "timestamp_ntz"}
     record_ts = "valid_ts"
 
@@ -206,7 +203,6 @@ class LateReports(RunningTotals):
     """Keeps the figures of each station and hour in ``hours``, and diverts reports that missed them to ``late``."""
 
     source = STATION_OBS
-    arrival = "received_at"
     identity = {"report_id": "bigint"}
     record_ts = "valid_ts"
     table_name = "hours"
@@ -238,7 +234,6 @@ class ThresholdWatches(RunningTotals):
     """Keeps ``notices`` for the given watches, which have one row per watch and station."""
 
     source = STATION_OBS
-    arrival = "received_at"
     identity = {"report_id": "bigint"}
     record_ts = "valid_ts"
     table_name = "notices"
