@@ -100,6 +100,10 @@ def _spoilt(random: Random, value: float, *spoilers: float | None) -> float | No
     return random.choice((None, NAN, *spoilers)) if random.random() < 0.2 else value
 
 
+def _drawn(random: Random, values: tuple[float, ...], length: int) -> list[float | None]:
+    return [_spoilt(random, random.choice(values)) for _ in range(length)]
+
+
 def _reports(random: Random) -> list[Row]:
     ids, rows = count(), []
     for station, (lat, lon) in PLACES.items():
@@ -118,7 +122,8 @@ def _station_files(random: Random) -> list[Row]:
     fields = ("1", " -2.50 ", "+.5e1", "70.", '"33"', "M", "T", "", "NaN", "Infinity", "1d", "1 2", "0x1", '"a, ""b"""')
     times = ["2024-02-30 00:00", "2024-03-09 24:00", "2024-3-9 1:00", "2024-03-09T01:00", "2024-03-09 01:00:00", ""]
     times += [f"{at(hour):%Y-%m-%d %H:%M}" for hour in (0, 1, 2, 26.5, 200, 201, 202)] * 3 + [' "2024-03-09 05:00" ']
-    names = ("KAAA_20240309_20240310.csv", "KAAA_20240310_20240311.csv", "KNEW_x_y.csv", "plain.csv", "_.csv", "UNKNOWN_1")
+    names = ("KAAA_20240309_20240310.csv", "KAAA_20240310_20240311.csv")
+    names += ("KNEW_x_y.csv", "plain.csv", "_.csv", "UNKNOWN_1")
     rows = []
     for file_id in range(30):
         header = random.sample([*CSV_HEADER.split(","), "remark", "TMPF"], random.choice((6, 10, 11, 11)))
@@ -150,8 +155,9 @@ def _blocks(random: Random) -> list[Row]:
     ):
         if random.random() < (0.6 if model == "gfs" else 0.2):
             size = MODELS[model].cells_per_degree
-            place = {"lat_idx0": south * size, "lon_idx0": east * size, "level_hpa": random.choice((0,) * 8 + (850, 400))}
-            cells = [[_spoilt(random, random.choice(fields[variable])) for _ in range(size)] for _ in range(size)]
+            level = random.choice((0,) * 8 + (850, 400))
+            place = {"lat_idx0": south * size, "lon_idx0": east * size, "level_hpa": level}
+            cells = [_drawn(random, fields[variable], size) for _ in range(size)]
             rows.append(make.block(variable, 0, model, cycle_ts=at(cycle), fhr=fhr, cells=cells, **place))
     return rows
 
@@ -160,7 +166,7 @@ def _ensembles(random: Random) -> list[Row]:
     values = {"temperature": (20, 32, 33.5, 60), "wind_speed": (0, 50, 51), "precipitation": (0, 0, 0.5, 1)}
     rows = []
     for station, cycle, fhr, variable in product([*PLACES, "KNONE"], (0, 0.5, 3, 24), (0, 2, 6), values):
-        members = [_spoilt(random, random.choice(values[variable])) for _ in range(random.choice((0, 1, 2, 10, 10, 50)))]
+        members = _drawn(random, values[variable], random.choice((0, 1, 2, 10, 10, 50)))
         rows.append(make.ensemble(variable, members, station=station, cycle_ts=at(cycle), fhr=fhr))
     return rows
 
@@ -176,14 +182,15 @@ def _tiles(random: Random) -> list[Row]:
 
 
 def _rays(random: Random) -> list[Row]:
-    sites = {"KTLX": (40.0, -100.0), "KNEAR": (39.5, -99.0), "KDAY": (51.5, -179.9), "K/é": (51.5, 0.1), "7": (88.5, -170)}
+    sites = {"KTLX": (40.0, -100.0), "KNEAR": (39.5, -99.0)}
+    sites |= {"KDAY": (51.5, -179.9), "K/é": (51.5, 0.1), "7": (88.5, -170)}
     rows = []
     for (station, (lat, lon)), hour in product(sites.items(), (0, 0.5, 1.9, 26.5)):
         is_empty = random.random() < 0.15
         for ray_no in range(14):
             length = random.choice((0, 5, 30, 30))
             moments = [
-                None if is_empty or random.random() < 0.15 else [_spoilt(random, random.choice(values)) for _ in range(length)]
+                None if is_empty or random.random() < 0.15 else _drawn(random, values, length)
                 for values in ((-5, 20, 40, 55.5), (0, 0, 1.5, -9), (0, 0.75, 3))
             ]
             azimuth = random.choice((0, 90, 180, 270, random.uniform(0, 360), random.uniform(0, 360)))
@@ -210,7 +217,7 @@ def _listing(random: Random) -> list[Row]:
     paths = [make.gfs_path(at(hour), fhr) for hour in (3, 6, 24, 26) for fhr in (0, 1, 384, 385)]
     paths += [make.hrrr_path(at(hour), fhr) for hour in (0, 1, 2, 5, 26) for fhr in range(20)]
     paths += [make.asos_path(at(24 * day), station) for day in range(5) for station in ("KAAA", "PPOL")]
-    paths += [make.nexrad_path(at(hour), version=version) for hour in (0, 1, 2.5, 26.5, 99) for version in ("V03", "V06")]
+    paths += [make.nexrad_path(at(hour), version=v) for hour in (0, 1, 2.5, 26.5, 99) for v in ("V03", "V06")]
     paths += [
         make.goes_path(band, at(hour), name)
         for band, hour, name in product((None, 1, 16, 17), (0, 0.1, 0.2, 26.5), ("ABI-RadC", "A-M6", "ABI-RadM2", "F"))
@@ -248,11 +255,15 @@ def _attempts(random: Random) -> list[Row]:
 
 
 def _requests(random: Random) -> list[Row]:
-    points = [(str(lat), str(lon)) for lat, lon in PLACES.values()] * 4 + [("90", "1e1"), (" 51.5°", "-180"), ("51.5", "180")]
-    points += [(None, "1"), ("1", ""), (" ", "1"), ("NaN", "1"), ("90.1", "0"), ("0", "1e999"), (".e1", "0"), ("4e", "-.5")]
-    boxes = ("-101,39,-98.7,41", "-100,40,-100,41", "179,50,180,53", "-180,50,-179.5,53", "-0.3, 51 ,.3°,52", "2,50,-2,53")
+    points = [(str(lat), str(lon)) for lat, lon in PLACES.values()] * 4
+    points += [("90", "1e1"), (" 51.5°", "-180"), ("51.5", "180")]
+    points += [(None, "1"), ("1", ""), (" ", "1"), ("NaN", "1")]
+    points += [("90.1", "0"), ("0", "1e999"), (".e1", "0"), ("4e", "-.5")]
+    boxes = ("-101,39,-98.7,41", "-100,40,-100,41", "179,50,180,53", "-180,50,-179.5,53")
+    boxes += ("-0.3, 51 ,.3°,52", "2,50,-2,53")
     boxes += ("-1e9,-1e999,1e9,400", "-120,10,20,60", "-101,30,-80,45", None, "", "1,2,3", "1,2,3,4,", "1,2,x,4", " ")
-    feeds = (None, [], [None, "KAAA"], ["", "tlx"], ["aaa", "KAAA", "ppol", " KAAA"], ["16"], ["KTLX"], ["KDAY", "KAAA"] * 2)
+    feeds = (None, [], [None, "KAAA"], ["", "tlx"], ["aaa", "KAAA", "ppol", " KAAA"])
+    feeds += (["16"], ["KTLX"], ["KDAY", "KAAA"] * 2)
     rows = []
     for request_id in range(420):
         kind = ("forecast", "radar", "ingest", "ingest", "watch", "Forecast")[request_id % 6]
@@ -275,7 +286,8 @@ def _requests(random: Random) -> list[Row]:
 
 def _samples(random: Random) -> list[Row]:
     root, tricky = 'device="a",mountpoint="/"', 'device=",mountpoint=",mountpoint="/,x"'
-    tasks = [f'status="{status}",task_name="ingest_gfs_cycle"' for status in ("success", "failure")] + ['status="failure"']
+    tasks = [f'status="{status}",task_name="ingest_gfs_cycle"' for status in ("success", "failure")]
+    tasks.append('status="failure"')
     counters = {
         "weather_task_total": (tasks, (0, 0, 1, 9)),
         "weather_download_total": ([f'source="gfs",status="{status}"' for status in ("success", "failure")], (0, 1, 4)),

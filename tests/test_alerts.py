@@ -46,7 +46,8 @@ def test_a_counter_survives_a_restart_and_a_long_silence(spark, data):
 
 
 def test_a_steady_loss_of_space_is_projected_exactly(spark, data):
-    free = [sample("node_filesystem_avail_bytes", at(seconds=s), 1e12 - 2e7 * s, 'mountpoint="/"') for s in range(0, 4000, 15)]
+    metric = "node_filesystem_avail_bytes"
+    free = [sample(metric, at(seconds=s), 1e12 - 2e7 * s, 'mountpoint="/"') for s in range(0, 4000, 15)]
     data.put(METRIC_SAMPLES, free)
     projected = rows(alerts.disk_fill_forecast(spark, data.path), "tick_ts", "n_samples", "predicted_bytes", "state")
     assert [state for *_, state in projected[:12]] == ["pending"] * 10 + ["firing"] * 2
@@ -59,7 +60,8 @@ def test_a_rule_from_a_file_goes_from_pending_to_firing(spark, data, tmp_path):
     rules_file = tmp_path / "rules.toml"
     rules_file.write_text(RULES)
     depths = (6, 6, 5, 7, 7, 7.125, 0)
-    data.put(METRIC_SAMPLES, [sample("depth", at(seconds=30 * i), value, 'queue="main"') for i, value in enumerate(depths)])
+    samples = [sample("depth", at(seconds=30 * i), value, 'queue="main"') for i, value in enumerate(depths)]
+    data.put(METRIC_SAMPLES, samples)
     history = alerts.alert_rules_evaluation(spark, data.path, rules_file=str(rules_file))
     assert [row[1:] for row in rows(history, "tick_ts", "state", "severity", "component", "message")] == [
         *[("pending", "page", "main", "6 wait on a:1")] * 2,
@@ -83,9 +85,10 @@ def test_a_faulty_rule_is_refused(spark, data, tmp_path, change, complaint):
 def test_evaluating_all_rules_at_once_agrees_with_each_family(spark, data):
     assert len(settings.alert_rules()) == 29
     awkward.fill(data)
+    every_tick = "unnest(generate_series(started_at, ended_at, INTERVAL 30 SECONDS))"
     expected = []
     for family in FAMILIES:
-        ticks = f"SELECT *, unnest(generate_series(started_at, ended_at, INTERVAL 30 SECONDS)) AS ts FROM ({registry.sql(family)})"
+        ticks = f"SELECT *, {every_tick} AS ts FROM ({registry.sql(family)})"
         states = f"SELECT alert, job, ts, if(ts >= fired_at, 'firing', 'pending') FROM ({ticks})"
         expected += rows(run_sql(states, data.path))
     disks = rows(run_sql(registry.sql("disk_fill_forecast"), data.path), "job", "tick_ts", "state")

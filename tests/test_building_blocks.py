@@ -108,7 +108,8 @@ def test_every_step_covers_long_and_empty_spans(spark):
 
 def test_exact_quantiles(spark, random):
     pool = [0.0, 0.0, -1e300, 1e300, 1013.25, *(random.gauss(0, 1e-4) for _ in range(30)), *map(float, range(-5, 5))]
-    values = [(random.choice(KEYS), random.choice(pool)) for _ in range(300)] + [("one", 3.0), ("two", 1.0), ("two", 2.0)]
+    values = [(random.choice(KEYS), random.choice(pool)) for _ in range(300)]
+    values += [("one", 3.0), ("two", 1.0), ("two", 2.0)]
     wanted = {"least": 0.0, "low": 0.25, "median": 0.5, "most": 1.0}
     counts = quantiles.value_counts(frame(spark, "key string, v double", values), ["key"], F.col("v"))
     expected = [(key, *map(float, np.quantile(group, list(wanted.values())))) for key, group in by_key(values)]
@@ -128,8 +129,10 @@ def test_trailing_windows(spark, random, ticks):
 
 def test_connected_components_of_chains_and_stars(spark, random):
     chain, star = random.sample(range(40), 40), list(range(100, 130))
-    pairs = [("x", *pair) for pair in pairwise(chain)] + [("x", 115, leaf) for leaf in star if leaf != 115] + [("y", 3, 2)]
-    edges = frame(spark, "key string, node bigint, parent bigint", [(key, max(ends), min(ends)) for key, *ends in pairs * 2])
+    pairs = [("x", *pair) for pair in pairwise(chain)]
+    pairs += [("x", 115, leaf) for leaf in star if leaf != 115] + [("y", 3, 2)]
+    downward = [(key, max(ends), min(ends)) for key, *ends in pairs]
+    edges = frame(spark, "key string, node bigint, parent bigint", downward * 2)
     expected = [("x", node, 0) for node in range(1, 40)] + [("x", node, 100) for node in star[1:]] + [("y", 3, 2)]
     assert rows(graphs.connected_components(edges, ["key"])) == expected
 

@@ -29,7 +29,8 @@ def test_retention_leaves_sources_without_a_setting_alone(spark, data, tmp_path)
     settings = tmp_path / "retention.toml"
     settings.write_text("[keep_cycles]\nhrrr = 1\n")
     data.put(FILE_LISTING, [listed(path(at(hour), 0)) for path in (make.gfs_path, make.hrrr_path) for hour in (0, 6)])
-    assert rows(retention_cleanup(spark, data.path, retention_file=str(settings)), "path") == [(make.hrrr_path(at(), 0),)]
+    plan = retention_cleanup(spark, data.path, retention_file=str(settings))
+    assert rows(plan, "path") == [(make.hrrr_path(at(), 0),)]
 
 
 @pytest.mark.parametrize("keep_cycles", [{"gfs": 0}, {"goes": -1}, {"buoy": 3}])
@@ -55,7 +56,10 @@ def test_each_ingestion_request_gets_its_own_result(spark, data, out):
     volumes = [make.nexrad_path(at(hour)) for hour in (1, 23)]
     data.put(FILE_LISTING, map(listed, volumes * 2))
     asked = [("nexrad", ["tlx"]), ("nexrad", None), ("gfs", None), (None, None)]
-    requests = [make.request(i, "ingest", source=source, feeds=feeds, bucket="mirror") for i, (source, feeds) in enumerate(asked)]
+    requests = [
+        make.request(i, "ingest", source=source, feeds=feeds, bucket="mirror")
+        for i, (source, feeds) in enumerate(asked)
+    ]
     data.put(SERVICE_REQUESTS, requests)
     ingest_run_report(spark, data.path, out)
     assert rows(spark.read.parquet(f"{out}/results"), "request_id", "store_path", "error", "files") == [

@@ -36,7 +36,8 @@ def test_latency_quantiles(spark, data):
 
 def test_ensemble_error_quantiles(spark, data):
     awkward.fill(data)
-    exact = f"SELECT variable, fhr, list(observed - list_avg(usable)) FROM ({registry.sql('ensemble_cases')}) GROUP BY ALL"
+    cases = registry.sql("ensemble_cases")
+    exact = f"SELECT variable, fhr, list(observed - list_avg(usable)) FROM ({cases}) GROUP BY ALL"
     found = rows(ensemble_error_quantiles(spark, data.path))
     for (*key, errors), (variable, fhr, count, *estimates) in zip(rows(run_sql(exact, data.path)), found, strict=True):
         assert (variable, fhr, count) == (*key, len(errors))

@@ -118,8 +118,8 @@ def test_distance_across_the_date_line(evaluate):
 
 
 def test_station_ids(evaluate):
-    typed = ("jfk", "KJFK", "phnl", "KTampa", "LWX")
-    assert evaluate(*(feed_paths.station_id(F.lit(text)) for text in typed)) == ["KJFK", "KJFK", "PHNL", "KTAMPA", "KLWX"]
+    ids = {"jfk": "KJFK", "KJFK": "KJFK", "phnl": "PHNL", "KTampa": "KTAMPA", "LWX": "KLWX"}
+    assert evaluate(*(feed_paths.station_id(F.lit(typed)) for typed in ids)) == list(ids.values())
 
 
 def test_store_paths(evaluate):

@@ -21,7 +21,8 @@ def test_the_third_failure_in_a_row_raises_the_first_alert(spark, data):
 
 
 def test_data_is_missing_only_after_more_than_twice_the_interval(spark, data):
-    data.put(INGEST_EVENTS, [attempt(1, at(0.5), False, "hrrr"), attempt(2, at(2), True, "hrrr"), attempt(3, at(4), False)])
+    hourly = [attempt(1, at(0.5), False, "hrrr"), attempt(2, at(2), True, "hrrr")]
+    data.put(INGEST_EVENTS, [*hourly, attempt(3, at(4), False)])
     warnings = health.ingest_missing_data_warnings(spark, data.path).where("source = 'hrrr'")
     assert rows(warnings, "check_ts", "message") == [
         (at(0), "WARNING: No data received for hrrr"),
@@ -33,8 +34,8 @@ def test_data_is_missing_only_after_more_than_twice_the_interval(spark, data):
 @pytest.mark.parametrize("saved_after", [3, 22])
 def test_resuming_from_a_snapshot_equals_one_run(spark, data, out, saved_after):
     events = [
-        attempt(i, at(5 * (i // 2), microseconds=7), i in (1, 9), ("goes", "gfs")[i % 7 == 6], error=f"é {i}", latency_seconds=i / 3)
-        for i in range(30)
+        attempt(i, at(5 * (i // 2), microseconds=7), i in (1, 9), source, error=f"é {i}", latency_seconds=i / 3)
+        for i, source in enumerate((["goes"] * 5 + ["gfs"]) * 5)
     ]
     data.put(INGEST_EVENTS, events[:saved_after])
     health.ingest_monitor_status(spark, data.path, out)

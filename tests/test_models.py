@@ -78,8 +78,8 @@ def test_held_out_observations_change_no_prediction(spark, data, job, learned):
 
 def test_ordinary_values_in_an_impossible_combination_are_anomalies(spark, data):
     def usual(is_storm):
-        wind, pressure = (35, 985) if is_storm else (5, 1025)
-        return {"temperature": random.gauss(50, 5), "wind_speed": random.gauss(wind, 2), "pressure": random.gauss(pressure, 3)}
+        wind, pressure = map(random.gauss, (35, 985) if is_storm else (5, 1025), (2, 3))
+        return {"temperature": random.gauss(50, 5), "wind_speed": wind, "pressure": pressure}
 
     random = Random(4)
     odd = [{**usual(True), "pressure": 1025.0}, {**usual(False), "temperature": make.INF}]
@@ -102,7 +102,8 @@ def test_clutter_is_found_in_held_out_volumes(spark, sample_data, out):
 def test_clutter_is_masked_where_there_is_no_doppler_reading(spark, data, out):
     echoes = [55, 20, 21, 22, NAN, 23]
     doppler = {"velocity": [0, 8, 8, 0, 8, 8], "spectrum_width": [0, 2, 2, 2, 2, 2]}
-    data.put(RADAR_RAYS, [*(make.ray(i, i, echoes, **doppler) for i in range(20)), make.ray(0, 0, echoes, scan_ts=at(1))])
+    with_doppler = [make.ray(i, i, echoes, **doppler) for i in range(20)]
+    data.put(RADAR_RAYS, [*with_doppler, make.ray(0, 0, echoes, scan_ts=at(1))])
     verdicts = detection.radar_clutter_model(spark, data.path, out).where("hour(scan_ts) = 1")
     assert rows(verdicts, "gate", "masked_dbz") == [(0, None), (1, 20), (2, 21), (3, 22), (5, 23)]
     masked = rows(spark.read.parquet(f"{out}/masked_rays"), "reflectivity")
@@ -125,7 +126,8 @@ def test_outage_risk_learns_from_recorded_outages(spark, data, tmp_path):
     data.put(FORECAST_BLOCKS, blocks)
     data.put(TERRAIN_CELLS, make.ground([[100]], 50 * 3600, 260 * 3600))
     outages = [(at(hour + 0.5), 40.0, -100.0) for hour, wind in winds.items() if wind == 12]
-    make.frame(spark, outage_risk.OUTAGE_SCHEMA, outages).write.parquet(str(tmp_path / "outages"))
-    risks = rows(detection.outage_risk_model(spark, data.path, outages_path=str(tmp_path / "outages")), "wind_mps", "risk")
+    outages_path = str(tmp_path / "recorded")
+    make.frame(spark, outage_risk.OUTAGE_SCHEMA, outages).write.parquet(outages_path)
+    risks = rows(detection.outage_risk_model(spark, data.path, outages_path=outages_path), "wind_mps", "risk")
     assert len(risks) == len(winds)
     assert all((risk > 0.5) == (wind == 12) for wind, risk in risks)

@@ -50,3 +50,9 @@ def test_steps_run_to_their_end_even_if_one_fails(spark):
     with pytest.raises(ZeroDivisionError):
         workspace.run_together(lambda: 1 / 0, lambda: finished.append(spark.range(3).count()))
     assert finished == [3]
+
+
+def test_a_side_is_broadcast_only_up_to_the_limit(spark):
+    side = spark.range(5)
+    assert workspace.broadcast_if_few(side, limit=4) is side
+    assert rows(workspace.broadcast_if_few(side, limit=5)) == rows(side)

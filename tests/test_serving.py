@@ -10,7 +10,8 @@ from windrow.sources.tables import FORECAST_BLOCKS, RADAR_RAYS, SERVICE_REQUESTS
 
 def test_a_point_forecast_uses_the_newest_started_cycle_alone(spark, data, out):
     older = [make.block("TMP", 250, fhr=fhr) for fhr in (7, 8)]
-    current = [make.block(name, value, cycle_ts=at(6), fhr=1) for name, value in (("TMP", 300), ("UGRD", 10), ("VGRD", 0))]
+    fields = {"TMP": 300, "UGRD": 10, "VGRD": 0}
+    current = [make.block(name, value, cycle_ts=at(6), fhr=1) for name, value in fields.items()]
     data.put(FORECAST_BLOCKS, [*older, *current, make.block("TMP", 200, cycle_ts=at(12))])
     asked = [request(i, "forecast", at(7.5), place="home", lat=lat, lon="-100") for i, lat in enumerate(("40°", "91"))]
     data.put(SERVICE_REQUESTS, asked)

@@ -78,7 +78,8 @@ def test_upserts_leave_other_dates_alone_and_older_files_lose(spark, data, out):
 
 def test_ingestion_with_checks_can_be_repeated(spark, data, out):
     lines = [f"2024-03-09 0{hour}:00,{value}" for hour, value in enumerate((1000, "M", 1004, 1020))]
-    data.put(STATION_FILES, [station_file(1, "valid,mslp", *lines), station_file(2, "valid,mslp", *lines, name="x.csv")])
+    nameless = station_file(2, "valid,mslp", *lines, name="x.csv")
+    data.put(STATION_FILES, [station_file(1, "valid,mslp", *lines), nameless])
     for _ in range(2):
         counts = ingest.station_ingest_with_qc(spark, data.path, out)
     assert ("KAAA", "pressure", 4, 1, 1) in rows(counts)

@@ -73,7 +73,8 @@ def bad_deliveries(request, spark, tmp_path_factory) -> Iterator[dict[str, Futur
     awkward.fill(data, seed=1)
     names = [item.callspec.params["name"] for item in request.session.items if "bad_deliveries" in item.fixturenames]
     with ThreadPoolExecutor(4) as pool:
-        yield {name: pool.submit(check_bad_delivery, spark, name, data.path, tmp_path_factory.mktemp(name)) for name in names}
+        roots = {name: tmp_path_factory.mktemp(name) for name in names}
+        yield {name: pool.submit(check_bad_delivery, spark, name, data.path, roots[name]) for name in names}
         pool.shutdown(cancel_futures=True)
 
 
@@ -84,7 +85,8 @@ def test_bad_delivery_changes_no_result(bad_deliveries, name):
 
 def test_a_late_report_changes_the_flag_of_the_next_one_days_later(spark, out):
     job = stations.StationChecks(spark, out)
-    deliver(job, [make.report(i, at(24 * day), pressure=hpa) for i, (day, hpa) in enumerate(((0, 980), (9, 996), (20, 999)))])
+    pressures = {0: 980, 9: 996, 20: 999}
+    deliver(job, [make.report(i, at(24 * day), pressure=pressures[day]) for i, day in enumerate(pressures)])
     assert rows(job.result(), "report_id", "pressure_flag") == [(0, False), (1, True), (2, False)]
     deliver(job, [make.report(3, at(24 * 4), pressure=988)])
     assert rows(job.result(), "pressure_flag") == [(False,)] * 4
@@ -156,7 +158,8 @@ def test_a_table_of_many_files_is_replayed_in_place_and_in_batches(spark, tmp_pa
     folder = Path(LOG_LINES.path(tmp_path))
     folder.mkdir()
     for number in range(6):
-        pq.write_table(make.to_arrow(LOG_LINES.schema, [make.log_line(number // 2, "ok")]), folder / f"{number}.parquet")
+        one_line = make.to_arrow(LOG_LINES.schema, [make.log_line(number // 2, "ok")])
+        pq.write_table(one_line, folder / f"{number}.parquet")
     for _ in range(2):
         assert rows(logs.stream_log_volume(spark, str(tmp_path), out), "n_lines") == [(3,)]
     assert not Path(out, "inbox").exists()

@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from windrow.config.settings import Selector
-from windrow.functions.columns import ColumnOrName, all_of, any_of, column
+from windrow.functions.columns import ColumnOrName, all_of, any_of, column, lookup
 
 COUNTER_ENDINGS = ("_total", "_sum", "_count")
 

@@ -57,7 +57,8 @@ def train(training: DataFrame, path: str) -> None:
 
 def predict(echoes: DataFrame, path: str) -> DataFrame:
     """Add the tree's ``clutter_probability``, and ``is_clutter``, for which a clear Doppler reading goes first."""
-    scored = classify(DecisionTreeClassificationModel.load(path), with_features(echoes, FEATURES), "clutter_probability")
+    tree = DecisionTreeClassificationModel.load(path)
+    scored = classify(tree, with_features(echoes, FEATURES), "clutter_probability")
     return scored.withColumn("is_clutter", F.coalesce("is_still", F.col("clutter_probability") > 0.5))
 
 

@@ -42,9 +42,9 @@ def conditions(blocks: DataFrame, terrain_cells: DataFrame) -> DataFrame:
         rain_mm_h=F.col("PRATE") * HOUR,
         temperature_c=units.kelvin_to_celsius("TMP"),
     )
+    fields = grids.values_at(blocks.where(F.col("model") == GFS.name), cells, ["UGRD", "VGRD", "PRATE", "TMP"])
     return (
-        grids.values_at(blocks.where(F.col("model") == GFS.name), cells, ["UGRD", "VGRD", "PRATE", "TMP"])
-        .join(relief, list(CELL))
+        grids.with_cell_facts(fields, relief)
         .select("cycle_ts", "fhr", *CELL, *weather, "elevation", "ruggedness")
         .dropna(how="all", subset=["wind_mps", "rain_mm_h"])
     )

@@ -26,8 +26,8 @@ _RESOLUTION = 0.1
 
 def cases(ensembles: DataFrame, observations: DataFrame) -> DataFrame:
     """Each verified temperature ensemble's mean, spread and own quantiles, beside the ``observed`` value."""
-    in_order = F.sort_array("members")
-    raw = {f"raw_{name}": F.get(in_order, F.rint((F.size("members") - 1) * q).cast("int")) for name, q in QUANTILES.items()}
+    in_order, last = F.sort_array("members"), F.size("members") - 1
+    raw = {f"raw_{name}": F.get(in_order, F.rint(last * q).cast("int")) for name, q in QUANTILES.items()}
     return verification.with_spread(verification.ensemble_cases(ensembles, observations, ["temperature"])).select(
         "station", "cycle_ts", "fhr", "forecast_ts", "mean_value", "spread", "observed", *named(**raw)
     )
@@ -53,7 +53,8 @@ def predict(forecasts: DataFrame, path: str) -> DataFrame:
     calibration = files.read_record(forecasts.sparkSession, f"{path}/calibration.json")
     centre, size = F.col("mean_value") + calibration["bias"], _expected_size(calibration["usual_range"])
     predicted = LinearRegressionModel.load(f"{path}/error_size").transform(_prepared(forecasts))
-    return predicted.select(*forecasts.columns, *((centre + size * calibration[name]).alias(name) for name in QUANTILES))
+    bounds = {name: centre + size * calibration[name] for name in QUANTILES}
+    return predicted.select(*forecasts.columns, *named(**bounds))
 
 
 def scores(predicted: DataFrame) -> DataFrame:

@@ -99,7 +99,8 @@ def analysis_cube(observations: DataFrame, rays: DataFrame, tiles: DataFrame) ->
     reports = latest_reports(observations, ["lat", "lon", "temperature"])
     gates = radar.reflectivity_points(RADAR_RAYS.once(rays))
     infrared_tiles = SATELLITE_TILES.once(tiles.where(F.col("path").contains(f"C{INFRARED_BAND:02d}_G")))
-    infrared = satellite.accepted(satellite.pick_images(infrared_tiles)).where(satellite.is_image_name(F.col("variable")))
+    images = satellite.accepted(satellite.pick_images(infrared_tiles))
+    infrared = images.where(satellite.is_image_name(F.col("variable")))
     pixels = satellite.to_pixels(infrared).withColumns(geo.cell_position("y", "x", satellite.PIXELS_PER_DEGREE))
     figures = {
         "n_reports": F.count("temperature"),

@@ -93,6 +93,11 @@ def block_of(cells_per_degree: int | Column) -> dict[str, Column]:
     return {start: F.col(index) - F.pmod(index, F.lit(cells_per_degree)) for start, index in zip(BLOCK, CELL)}
 
 
+def with_cell_facts(rows: DataFrame, facts: DataFrame) -> DataFrame:
+    """Join a few numbers per cell of the global model. They are broadcast, as the grid has 721 by 1,440 cells."""
+    return rows.join(F.broadcast(facts), list(CELL), "left")
+
+
 def values_at(blocks: DataFrame, cells: DataFrame, variables: Sequence[str]) -> DataFrame:
     """The surface variables, one column each, per model, cycle, forecast hour and wanted cell.
 
@@ -100,13 +105,27 @@ def values_at(blocks: DataFrame, cells: DataFrame, variables: Sequence[str]) ->
     wanted cells are gathered per block, so a block is matched once however many points fall in it, and
     only those cells are taken out of it. Missing values are null.
     """
-    block_key = [*(name for name in cells.columns if name not in CELL), *BLOCK]
+    size = model_fact("model", "cells_per_degree")
+    narrowed_by = [name for name in cells.columns if name not in ("model", *CELL)]
+    block_key = ["model", *narrowed_by, *BLOCK]
+    # A block has at most 64 cells, so one bit each marks the wanted ones.
+    place = F.pmod("lat_idx", size) * size + F.pmod("lon_idx", size)
     wanted = (
-        cells.withColumns(block_of(model_fact("model", "cells_per_degree")))
+        cells.withColumns({**block_of(size), "_place": place})
         .groupBy(*block_key)
-        .agg(F.collect_set(F.struct(*CELL)).alias("_wanted"))
+        .agg(F.expr("bit_or(shiftleft(1L, _place)) AS _marks"))
+        .select(*block_key, F.expr("filter(sequence(0, 63), place -> getbit(_marks, place) = 1) AS _places"))
+    )
+    if not narrowed_by:
+        # The globe has 181 by 360 blocks, however much data there is.
+        wanted = F.broadcast(wanted)
+    within = floor_div("_place", size).cast("int"), F.col("_place") % size
+    picked = (
+        surface_fields(blocks, *variables)
+        .join(wanted, block_key)
+        .withColumn("_place", F.explode("_places"))
+        .withColumns({index: F.col(start) + offset for index, start, offset in zip(CELL, BLOCK, within)})
     )
-    picked = surface_fields(blocks, *variables).join(wanted, block_key).select("*", F.inline("_wanted"))
     value = _entry("cells")
     return picked.groupBy("model", "cycle_ts", "fhr", *CELL).agg(
         *(F.max(F.when(F.col("variable") == name, value)).alias(name) for name in variables)

@@ -25,20 +25,20 @@ _FETCH_KEY = ["bucket", "source", "feed", "slot"]
 def resolve_runs(requests: DataFrame, listing: DataFrame) -> DataFrame:
     """One result per ingestion request: its store path, its input ``files``, and success or the error."""
     source = F.col("source")
+    is_known = or_default(source.isin(*SOURCE_NAMES), False)
+    refusal = F.when(~is_known, F.concat(F.lit("Unknown source: "), or_default(source, "None")))
     asked = F.coalesce(F.nullif(F.get("feeds", 0), F.lit("")), lookup(source, DEFAULT_FEEDS))
-    wanted = _ingest_requests(requests).withColumns(
-        {
-            "store_path": lookup(source, {name: store_path(name, "ts", asked) for name in SOURCE_NAMES}, ""),
-            "feed": F.when(source.isin(*STATION_SOURCES), station_id(asked)).when(source == "goes", asked).otherwise(""),
-            "slot": _slot("ts"),
-        }
+    validated = _ingest_requests(requests).withColumns({"refusal": refusal, "asked": asked})
+
+    feeds = {"goes": F.col("asked"), **dict.fromkeys(STATION_SOURCES, station_id("asked"))}
+    stores = {name: store_path(name, "ts", "asked") for name in SOURCE_NAMES}
+    wanted = validated.withColumns(
+        {"store_path": lookup(source, stores, ""), "feed": lookup(source, feeds, ""), "slot": _slot("ts")}
     )
     paths = F.sort_array(F.collect_set("path"))
     available = _fetchable(listing, SOURCE_NAMES).groupBy(*_FETCH_KEY).agg(paths.alias("files"))
 
-    is_known = or_default(source.isin(*SOURCE_NAMES), False)
-    unknown_source = F.concat(F.lit("Unknown source: "), or_default(source, "None"))
-    error = F.when(~is_known, unknown_source).when(F.isnull("files"), "No files downloaded")
+    error = F.coalesce("refusal", F.when(F.isnull("files"), "No files downloaded"))
     files = F.coalesce("files", F.array())
     return wanted.join(available, _FETCH_KEY, "left").select(
         "request_id",

@@ -61,7 +61,8 @@ def search(lines: DataFrame, searches: Mapping[str, LogSearch]) -> DataFrame:
     names = F.array(*(F.when(log_text.is_found_by(filters), name) for name, filters in searches.items()))
     found = lines.withColumn("searches", evaluated_once(F.array_compact(names))).where(F.size("searches") > 0)
     details = ("ts", "service", "line")
-    return LOG_LINES.once(found, *details, "searches").select(F.explode("searches").alias("search"), "line_id", *details)
+    distinct = LOG_LINES.once(found, *details, "searches")
+    return distinct.select(F.explode("searches").alias("search"), "line_id", *details)
 
 
 def extract(lines: DataFrame, pattern: str, fields: Sequence[str]) -> DataFrame:

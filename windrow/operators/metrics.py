@@ -74,11 +74,12 @@ def trailing(rows: DataFrame, keys: Sequence[str], ticks: int | str = LOOKBACK_T
         name: ", ".join(f"{aggregate} FILTER (WHERE _from <= {slot} AND _until > {slot})" for slot in slots)
         for name, aggregate in aggregates.items()
     }
+    at_slot = (f"{name}[_slot] AS {name}" for name in by_slot)
     return (
         reaching.groupBy(*keys, "_block")
         .agg(*(F.expr(f"array({values}) AS {name}") for name, values in by_slot.items()))
         .withColumn("_slot", F.explode(F.sequence(F.lit(0), F.lit(_BLOCK_TICKS - 1))))
-        .selectExpr(*keys, f"_block * {_BLOCK_TICKS} + _slot AS tick", *(f"{name}[_slot] AS {name}" for name in by_slot))
+        .selectExpr(*keys, f"_block * {_BLOCK_TICKS} + _slot AS tick", *at_slot)
         .where("_rows > 0")
         .drop("_rows")
     )

@@ -12,13 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windrow.config.settings import Limits
-from windrow.functions.columns import named, or_default, record, rows_of
+from windrow.functions.columns import lookup, named, or_default, record, rows_of
 from windrow.functions.numbers import finite, is_finite, nan_to_null
 from windrow.functions.times import DAY, HOUR, period, seconds_between
 from windrow.operators.quantiles import exact_quantiles, value_counts
 from windrow.operators.reports import REPORT_KEY
 from windrow.operators.series import PIECE, LastKnown, Measure, NextKnown, Previous, RowsSince, RowsUntil, Series
-from windrow.workspace import materialize
+from windrow.workspace import broadcast_if_few, materialize
 
 # Pass rates, in percent, below which a station's day gets the level.
 CRITICAL_PASS_RATE = 50
@@ -171,9 +171,12 @@ def robust_outliers(reports: DataFrame, variables: Sequence[str]) -> DataFrame:
     medians = materialize(exact_quantiles(counts, series, {"median": 0.5}))
     deviations = counts.join(medians, series).withColumn("value", F.abs(F.col("value") - F.col("median")))
     norms = exact_quantiles(deviations, [*series, "median"], {"mad": 0.5}).where("mad > 0")
+    by_station = norms.groupBy("station").agg(F.collect_list(F.struct("variable", "median", "mad")).alias("norms"))
     score = F.try_divide(ROBUST_SCORE_SCALE * (F.col("value") - F.col("median")), "mad")
     return (
-        values.join(norms, series)
+        reports.join(broadcast_if_few(by_station), "station")
+        .select("*", F.inline("norms"))
+        .withColumn("value", finite(lookup("variable", {name: F.col(name) for name in variables})))
         .select(*REPORT_KEY, "variable", "value", "median", "mad", score.alias("score"))
         .where(F.abs("score") > ROBUST_SCORE_LIMIT)
     )

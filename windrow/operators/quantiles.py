@@ -57,7 +57,8 @@ def exact_quantiles(counts: DataFrame, keys: Sequence[str], quantiles: Mapping[s
         fraction = F.max(F.when(F.col("_name") == name, F.col("_fraction")))
         return neighbour(name, "below") * (1 - fraction) + neighbour(name, "above") * fraction
 
-    return candidates.where("_reached > _rank").groupBy(*keys).agg(*(interpolated(name).alias(name) for name in quantiles))
+    at_or_past_rank = candidates.where("_reached > _rank")
+    return at_or_past_rank.groupBy(*keys).agg(*(interpolated(name).alias(name) for name in quantiles))
 
 
 def _bins_of_ranks(binned: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
@@ -66,9 +67,8 @@ def _bins_of_ranks(binned: DataFrame, keys: Sequence[str], quantiles: Mapping[st
     histogram = (
         binned.groupBy(*keys, "_bin")
         .agg(F.sum("n").alias("_size"))
-        .withColumns(
-            {"_before": F.sum("_size").over(group.orderBy("_bin")) - F.col("_size"), "_total": F.sum("_size").over(group)}
-        )
+        .withColumn("_before", F.sum("_size").over(group.orderBy("_bin")) - F.col("_size"))
+        .withColumn("_total", F.sum("_size").over(group))
     )
     places = {name: (F.col("_total") - 1) * quantile for name, quantile in quantiles.items()}
     ranks = rows_of(

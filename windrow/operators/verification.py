@@ -17,6 +17,7 @@ from windrow.operators import grids
 from windrow.operators.grids import CELL
 from windrow.operators.quantiles import sketched_quantiles
 from windrow.sources.tables import ENSEMBLE_FORECASTS
+from windrow.workspace import broadcast_if_few
 
 RAIN_THRESHOLDS_MM = (1, 5, 25)
 ERROR_QUANTILES = {"q05": 0.05, "q50": 0.5, "q95": 0.95}
@@ -37,7 +38,7 @@ def observations_at(observations: DataFrame, forecasts: DataFrame, columns: Sequ
     hours = times.withColumn("hour", F.explode(F.sequence(period(forecast_ts, HOUR), period_up(forecast_ts, HOUR))))
     return (
         observations.withColumn("hour", period_up(valid_ts, HOUR))
-        .join(hours, "hour")
+        .join(broadcast_if_few(hours), "hour")
         .where((valid_ts <= forecast_ts) & (valid_ts > forecast_ts - seconds(HOUR)))
         .groupBy("station", "forecast_ts")
         .agg(F.max(F.struct("valid_ts", "report_id", *columns)).alias("report"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windrow.config.feeds import VARIABLE_NAMES
-from windrow.functions.columns import named, or_default
+from windrow.functions.columns import named, or_default, record
 from windrow.functions.numbers import is_finite
 from windrow.operators.reports import REPORT_KEY
 
@@ -25,6 +25,19 @@ def by_station(watches: DataFrame) -> DataFrame:
     return watches.where(F.isnull("error")).select("request_id", "ts", station, "variable", "threshold")
 
 
+def of_interest(reports: DataFrame, station_watches: DataFrame) -> DataFrame:
+    """The reports that exceed the lowest threshold set for their station, with only the values that do."""
+    lowest = station_watches.groupBy("station").agg(
+        record(**{name: F.min(F.when(F.col("variable") == name, F.col("threshold"))) for name in VARIABLE_NAMES})
+    )
+    exceeding = {name: F.when(F.col(name) > F.col(f"lowest.{name}"), F.col(name)) for name in VARIABLE_NAMES}
+    return (
+        reports.join(lowest.toDF("station", "lowest"), "station")
+        .select("report_id", *REPORT_KEY, *named(**exceeding))
+        .dropna(how="all", subset=list(exceeding))
+    )
+
+
 def matches(reports: DataFrame, station_watches: DataFrame) -> DataFrame:
     """Partial notices (``n_reports``, ``first_ts``, ``peak_value``) to be merged per watch, station and ``obs_date``.
 

@@ -11,7 +11,7 @@ from windrow.functions.cycles import scheduled_cycle, valid_time
 from windrow.functions.store_paths import store_path
 from windrow.functions.times import hours, time_literal
 from windrow.operators import grids
-from windrow.sources.stores import merge_into, read_like, write_dated, write_table
+from windrow.sources.stores import merge_into, read_dated, read_like, write_dated, write_table
 from windrow.sources.tables import FORECAST_BLOCKS
 from windrow.workspace import output_root, run_together
 
@@ -78,22 +78,20 @@ def forecast_latest_upsert(spark: SparkSession, data_dir: str, output_dir: str |
     return read_like(grids.known_surface_values(blocks), table).drop("valid_date")
 
 
-def _store_cycles(
-    blocks: DataFrame, root: str, model: ForecastModel, cycle: str | None
-) -> tuple[DataFrame, DataFrame]:
+def _store_cycles(blocks: DataFrame, root: str, model: ForecastModel, cycle: str | None) -> tuple[DataFrame, DataFrame]:
     """Write the model's accepted and rejected blocks, and return both as stored."""
     in_run = F.col("model") == model.name
-    if cycle is not None:
-        start = time_literal(scheduled_cycle(model, cycle))
+    start = None if cycle is None else time_literal(scheduled_cycle(model, cycle))
+    if start is not None:
         in_run &= (F.col("cycle_ts") >= start) & (F.col("cycle_ts") < start + hours(1))
     reason = grids.rejection_reason(model)
     accepted = grids.in_chunks(FORECAST_BLOCKS.once(blocks.where(in_run & reason.isNull())), model)
     rejected = FORECAST_BLOCKS.once(blocks.where(in_run & reason.isNotNull())).withColumns(
         {"reason": reason, "date": F.to_date("cycle_ts"), "hour": F.hour("cycle_ts")}
     )
-    store, quarantine = f"{root}/{model.name}", f"{root}/{model.name}_rejected"
+    quarantine = f"{root}/{model.name}_rejected"
     run_together(
         lambda: write_dated(accepted, root, model.name, "cycle_ts", grids.CHUNK),
         lambda: write_table(rejected, quarantine, ["date", "hour"], keep_other_partitions=True),
     )
-    return read_like(accepted, store).where(in_run), read_like(rejected, quarantine).where(in_run)
+    return read_dated(accepted, root, model.name, start), read_like(rejected, quarantine).where(in_run)

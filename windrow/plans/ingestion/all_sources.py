@@ -85,9 +85,10 @@ def _record_result(spark: SparkSession, run: str, source: str, error: str | None
 
 def _list_stores(source: str, delivery: Delivery) -> DataFrame:
     place = named(ts=F.col(delivery.ts), file=F.col(delivery.file), feed=F.col(delivery.feed) if delivery.feed else "")
-    figures = named(n_records=F.sum("count"), n_files=F.count_distinct("file"), first_ts=F.min("ts"), last_ts=F.max("ts"))
+    counts = named(n_records=F.sum("count"), n_files=F.count_distinct("file"))
+    span = named(first_ts=F.min("ts"), last_ts=F.max("ts"))
     per_file = delivery.records.groupBy(*place).count()
-    return per_file.groupBy(*named(store_path=store_path(source, "ts", "feed"), source=source)).agg(*figures)
+    return per_file.groupBy(*named(store_path=store_path(source, "ts", "feed"), source=source)).agg(*counts, *span)
 
 
 def _forecasts(model: ForecastModel, spark: SparkSession, data_dir: str) -> Delivery:

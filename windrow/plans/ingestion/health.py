@@ -27,7 +27,8 @@ def ingest_monitor_status(spark: SparkSession, data_dir: str, output_dir: str |
 
     status = load_snapshot(spark, folder, SNAPSHOT_SCHEMA)
     for stretch in (events.where(~is_current), events.where(is_current)):
-        attempts = INGEST_EVENTS.once(health.attempts_after(status, stretch, ["source"]), "source", *health.ATTEMPT_COLUMNS)
+        unseen = health.attempts_after(status, stretch, ["source"])
+        attempts = INGEST_EVENTS.once(unseen, "source", *health.ATTEMPT_COLUMNS)
         save_snapshot(health.advance_status(status, attempts, ["source"]), folder)
         status = load_snapshot(spark, folder, SNAPSHOT_SCHEMA)
     return status.drop(*health.ORDER)

@@ -7,7 +7,7 @@ saved copy, and writes the ``scores`` of those predictions beside the raw foreca
 from __future__ import annotations
 
 from collections.abc import Sequence
-from types import ModuleType
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +20,16 @@ from windrow.workspace import materialize, output_root
 CASE_KEY = ("station", "cycle_ts", "fhr")
 
 
+class Calibration(Protocol):
+    """What a module of ``windrow.models`` offers to these jobs."""
+
+    def train(self, training: DataFrame, path: str) -> None: ...
+
+    def predict(self, forecasts: DataFrame, path: str) -> DataFrame: ...
+
+    def scores(self, predicted: DataFrame) -> DataFrame: ...
+
+
 def forecast_bias_correction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn the global model's temperature error at each station, and correct later forecasts by it."""
     root = output_root(spark, output_dir, "forecast_bias_correction")
@@ -42,7 +52,7 @@ def rain_probability_calibration(spark: SparkSession, data_dir: str, output_dir:
 
 
 def _calibrate(
-    model: ModuleType, cases: DataFrame, root: str, given: Sequence[str], learned: Sequence[str]
+    model: Calibration, cases: DataFrame, root: str, given: Sequence[str], learned: Sequence[str]
 ) -> DataFrame:
     cases = materialize(cases)
     is_held_out = later_half(cases, "forecast_ts")

@@ -7,8 +7,8 @@ WITH lines AS (
         regexp_extract(unnest(tokens), '(?s)^(\w+)=?(.*)$', ['field', 'written']) AS token
     FROM lines
 )
-SELECT line_id, token.field,
-    arg_min(if(token.written LIKE '"%', regexp_replace(token.written[2:-2], '(?s)\\(.)', '\1', 'g'), token.written), place)
-        AS value
+SELECT line_id, token.field, arg_min(
+    if(token.written LIKE '"%', regexp_replace(token.written[2:-2], '(?s)\\(.)', '\1', 'g'), token.written), place
+) AS value
 FROM fields
 GROUP BY ALL

@@ -65,7 +65,8 @@ def rate_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*named(panel=lookup("metric", panels), group_name=lookup("metric", groups)), "tick")
         .agg(*named(n_series=F.count("*"), sum_rate=F.sum("increase") / (LOOKBACK_MINUTES * MINUTE)))
     )
-    return at_tick_times(pooled, ["panel", "group_name"], "n_series", "sum_rate", F.expr("sum_rate / n_series AS avg_rate"))
+    avg_rate = (F.col("sum_rate") / F.col("n_series")).alias("avg_rate")
+    return at_tick_times(pooled, ["panel", "group_name"], "n_series", "sum_rate", avg_rate)
 
 
 def task_success_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +76,9 @@ def task_success_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     ticks = gains.groupBy("tick").agg(*named(tasks=F.sum("gain"), successes=F.sum(successful)))
     windows = over_window(ticks).groupBy("tick").agg(*named(tasks=F.sum("tasks"), successes=F.sum("successes")))
     percent = F.expr("try_divide(100 * successes, tasks)")
-    band = F.when(percent >= GREEN_FROM, "green").when(percent >= YELLOW_FROM, "yellow").when(percent.isNotNull(), "red")
+    band = (
+        F.when(percent >= GREEN_FROM, "green").when(percent >= YELLOW_FROM, "yellow").when(percent < YELLOW_FROM, "red")
+    )
     figures = named(tasks_per_minute=F.col("successes") / LOOKBACK_MINUTES, success_percent=percent, band=band)
     return at_tick_times(windows, [], *figures)
 
@@ -109,7 +112,8 @@ def cpu_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def resource_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart the used and total bytes of memory, of every disk and of the task broker."""
     first, total = F.col("first"), F.col("second")
-    used = lookup("signal", {entry.name: first if entry.kind == "percent_used" else total - first for entry in RESOURCES})
+    used_by_kind = {"percent_used": first, "percent_not_free": total - first}
+    used = lookup("signal", {resource.name: used_by_kind[resource.kind] for resource in RESOURCES})
     pairs = signals.gauge_operands(METRIC_SAMPLES.read(spark, data_dir), RESOURCES).dropna(subset=["first", "second"])
     figures = named(used_bytes=used, total_bytes=total, used_percent=F.try_divide(100 * used, total))
     return at_tick_times(pairs.withColumn("resource", F.col("signal")), ["resource", *SUBJECT], *figures)

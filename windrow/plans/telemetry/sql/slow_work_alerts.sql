@@ -7,6 +7,7 @@ WITH rules (alert, histogram, minutes, threshold, hold) AS (
     FROM {{ten_minute_windows}} JOIN rules ON metric IN (histogram || '_sum', histogram || '_count')
     WHERE ts > tick_ts - to_minutes(minutes) AND (alert != 'SlowTaskExecution' OR label['status'] = 'success')
     GROUP BY ALL
-    HAVING sum(gain) FILTER (suffix(metric, '_sum')) / nullif(sum(gain) FILTER (suffix(metric, '_count')), 0) > threshold
+    HAVING sum(gain) FILTER (suffix(metric, '_sum')) / nullif(sum(gain) FILTER (suffix(metric, '_count')), 0)
+        > threshold
 )
 SELECT * FROM {{alert_episodes}}

@@ -1,7 +1,8 @@
 -- The ensemble forecasts that have members and a finite observed value; k members show the event.
 WITH matched AS (
-    SELECT f.*, CASE variable WHEN 'temperature' THEN temperature WHEN 'wind_speed' THEN wind_speed ELSE precipitation END
-        AS observed
+    SELECT f.*,
+        CASE variable WHEN 'temperature' THEN temperature WHEN 'wind_speed' THEN wind_speed ELSE precipitation END
+            AS observed
     FROM {{usable_members}} AS f
     JOIN station_obs AS o
         ON o.station = f.station AND valid_ts > cycle_ts + to_hours(fhr - 1) AND valid_ts <= cycle_ts + to_hours(fhr)

@@ -112,9 +112,8 @@ def _numbered_lines(station_files: DataFrame) -> DataFrame:
     bundles = laid_out.withColumn("bundle", F.explode(F.sequence(F.lit(0), last_bundle))).select(
         *FILE_COLUMNS, "layout", first_no.alias("first_no"), F.slice("lines", first_no, length).alias("lines")
     )
-    tasks = int(station_files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        bundles.repartition(tasks, "file_id", "first_no")
+        bundles.repartition("file_id", "first_no")
         .select(*FILE_COLUMNS, "layout", "first_no", F.posexplode_outer("lines").alias("offset", "line"))
         .withColumn("line_no", F.col("first_no") + F.col("offset"))
     )

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from windrow.functions.columns import all_of
 from windrow.functions.store_paths import STORE_LEVELS, folder_name, store_levels
 from windrow.sources import files
 
@@ -61,8 +62,7 @@ def write_chunks(
     A read of one region then skips all other files and row groups by their statistics. ``chunk_by``
     must name groups of bounded size, such as the spatial tiles of one field.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    _save(rows.repartitionByRange(tasks, *partition_by, *chunk_by), path, partition_by, chunk_by, keep_other_partitions)
+    _save(rows.repartitionByRange(*partition_by, *chunk_by), path, partition_by, chunk_by, keep_other_partitions)
 
 
 def write_dated(
@@ -74,6 +74,13 @@ def write_dated(
     write_chunks(placed, f"{root}/{source}", list(levels), chunk_by, keep_other_partitions=True)
 
 
+def read_dated(rows: DataFrame, root: str, source: str, ts: Column | None = None) -> DataFrame:
+    """Read a model's stores, or only that of the cycle ``ts``, with the columns and types of ``rows``."""
+    levels = store_levels(source, ts) if ts is not None else {}
+    stored = read_like(rows.withColumns(levels), f"{root}/{source}")
+    return stored.where(all_of(F.col(level) == name for level, name in levels.items())).select(*rows.columns)
+
+
 def store_folder(root: str, store_path: str) -> str:
     """Where a store lies: ``gfs/2024/02/28/06z.zarr`` is ``gfs/year=2024/month=02/day=28/store=06z.zarr``."""
     source, *names = store_path.rstrip("/").split("/")

@@ -47,7 +47,7 @@ class CycleProgress(RunningTotals):
     """Keeps the files and bytes that have landed of each bucket's forecast cycles in ``cycles``."""
 
     source = FILE_LISTING
-    identity = {"bucket": "string", "source": "string", "cycle_ts": "timestamp_ntz", "fhr": "int"}
+    identity = ("bucket", "source", "cycle_ts", "fhr")
     record_ts = "cycle_ts"
     table_name = "cycles"
     schema = (
@@ -77,7 +77,7 @@ class FailureShare(RunningTotals):
     """Keeps the attempts and failures of each source's sliding windows in ``windows``."""
 
     source = INGEST_EVENTS
-    identity = {"event_id": "bigint"}
+    identity = INGEST_EVENTS.identity
     record_ts = "ts"
     table_name = "windows"
     schema = (
@@ -110,7 +110,7 @@ class MonitorState(OncePerRecord):
 
     source = INGEST_EVENTS
     ordered_by = "ts"
-    identity = {"event_id": "bigint"}
+    identity = INGEST_EVENTS.identity
     record_ts = "ts"
 
     def __init__(self, spark: SparkSession, root: str):
@@ -130,9 +130,9 @@ class MonitorState(OncePerRecord):
         keys = ["source", "feed"]
         before = self.status.read(batch_id)
         self.alerts.append(health.failure_alerts(records, keys, status=before), batch_id)
-        raised = self.alerts.read(days=days.__contains__).where(F.col("batch_id") == batch_id)
         alert_counts = (
-            raised.select(*keys, *named(n_alerts=1))
+            self.alerts.read_batch(batch_id, days)
+            .select(*keys, *named(n_alerts=1))
             .unionByName(before.select(*keys, "n_alerts"))
             .groupBy(*keys)
             .agg(F.sum("n_alerts").alias("n_alerts"))

@@ -23,7 +23,6 @@ from windrow.sources import files
 from windrow.sources.stores import read_like, write_table
 from windrow.sources.tables import Table
 from windrow.streaming.tables import DailyLog, KeyedTable
-from windrow.workspace import cached, run_together
 
 REPLAY_BATCHES = 3
 
@@ -34,8 +33,6 @@ class LiveJob(ABC):
     source: ClassVar[Table]
     # The time by which batches must follow each other, if the job needs any order.
     ordered_by: ClassVar[str | None] = None
-    # Spark settings for this job's query alone.
-    settings: ClassVar[Mapping[str, str]] = {}
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -53,11 +50,15 @@ class LiveJob(ABC):
     def result(self) -> DataFrame:
         """The job's table as it stands."""
 
+    def settings(self) -> dict[str, str]:
+        """Spark settings for this job's query alone."""
+        return {}
+
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start on a stream, or resume where the last run stopped. Without a trigger, take what is there and end."""
         writer = self.prepare(stream).writeStream.foreachBatch(self.apply)
         writer = writer.option("checkpointLocation", f"{self.root}/checkpoint")
-        with overriding(stream.sparkSession, self.settings):
+        with overriding(stream.sparkSession, self.settings()):
             return writer.trigger(**(trigger or {"availableNow": True})).start()
 
     def drain(self, folder: str, files_per_batch: int | None = None) -> None:
@@ -99,34 +100,25 @@ class LiveJob(ABC):
 
 
 class OncePerRecord(LiveJob):
-    """A job that is handed each record once, however often and in whichever batches it is delivered."""
+    """A job that is handed each record once, however often it is delivered. It keeps them in ``records``."""
 
-    # The columns that identify a prepared row, with their types, and the time that all its copies share.
-    identity: ClassVar[Mapping[str, str]]
+    # The columns that identify a prepared row, and a time that all its copies share.
+    identity: ClassVar[Sequence[str]]
     record_ts: ClassVar[str]
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self._ledger_columns = {**self.identity, self.record_ts: "timestamp_ntz"}
-        schema = ", ".join(f"{name} {kind}" for name, kind in self._ledger_columns.items())
-        self.seen = DailyLog(spark, f"{root}/seen", schema, self.record_ts)
-
     @abstractmethod
     def take(self, records: DataFrame, days: set[date], batch_id: int) -> None:
         """Bring the tables up to date with new records, which fall on the given days."""
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        days = self.seen.days_of(batch)
+        records = DailyLog(self.spark, f"{self.root}/records", batch.schema.toDDL(), self.record_ts)
+        days, identity = records.days_of(batch), list(self.identity)
         if not days:
             return
         # Ids compress so well that their size on disk must not tempt Spark to broadcast them.
-        seen = self.seen.read(batch_id, days.__contains__).hint("merge")
-        identity = list(self.identity)
-        with cached(batch.dropDuplicates(identity).join(seen, identity, "left_anti")) as records:
-            run_together(
-                lambda: self.seen.append(records.select(*self._ledger_columns), batch_id),
-                lambda: self.take(records, days, batch_id),
-            )
+        seen = records.read(batch_id, days.__contains__).hint("merge")
+        records.append(batch.dropDuplicates(identity).join(seen, identity, "left_anti"), batch_id)
+        self.take(records.read_batch(batch_id, days), days, batch_id)
 
 
 class RunningTotals(OncePerRecord):

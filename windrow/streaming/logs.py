@@ -24,7 +24,7 @@ class LogVolume(RunningTotals):
 
     source = LOG_LINES
     arrival = "ts"
-    identity = {"line_id": "bigint"}
+    identity = LOG_LINES.identity
     record_ts = "window_start"
     table_name = "windows"
     schema = "project string, service string, window_start timestamp_ntz, n_lines bigint, n_errors bigint"

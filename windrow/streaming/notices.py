@@ -44,6 +44,10 @@ class Notices(LiveJob):
         self.grace = grace
         self.notices = DailyLog(spark, f"{root}/notices", self.schema, self.notice_ts)
 
+    def settings(self) -> dict[str, str]:
+        """One state store per core, as every batch commits each of them however few rows it has."""
+        return {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.notices.append(batch, batch_id)
 
@@ -69,8 +73,9 @@ class LogErrorRates(Notices):
             .groupBy("project", F.window("instant", f"{RATE_MINUTES} minutes", "1 minute"))
             .agg(F.count_if("is_error").alias("n_errors"))
         )
-        start, rate = from_instant("window.start"), F.col("n_errors") / (RATE_MINUTES * MINUTE)
-        return windows.where("n_errors > 0").select("project", start.alias("window_start"), "n_errors", rate.alias("rate"))
+        start = from_instant("window.start").alias("window_start")
+        rate = (F.col("n_errors") / (RATE_MINUTES * MINUTE)).alias("rate")
+        return windows.where("n_errors > 0").select("project", start, "n_errors", rate)
 
 
 class StationOutages(Notices):
@@ -80,12 +85,14 @@ class StationOutages(Notices):
     ordered_by = "valid_ts"
     schema = "station string, last_report timestamp_ntz, missing_since timestamp_ntz"
     notice_ts = "missing_since"
-    # Merge a busy station's reports into sessions before they are shuffled to the task that holds its state.
-    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
     def __init__(self, spark: SparkSession, root: str, grace: str = "1 hour"):
         super().__init__(spark, root, grace)
 
+    def settings(self) -> dict[str, str]:
+        """Also merge a busy station's reports into sessions before they go to the one task that holds its state."""
+        return {**super().settings(), "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         allowed = ALLOWED_SILENCE_SECONDS["asos"]
         return (

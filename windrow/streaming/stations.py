@@ -170,7 +170,7 @@ class StationSessions(OncePerRecord):
     """Keeps ``sessions``. One that a later report extends or joins to another is replaced by a row with no reports."""
 
     source = STATION_OBS
-    identity = {"station": "string", "valid_ts": "timestamp_ntz"}
+    identity = REPORT_KEY
     record_ts = "valid_ts"
 
     def __init__(self, spark: SparkSession, root: str):
@@ -203,7 +203,7 @@ class LateReports(RunningTotals):
     """Keeps the figures of each station and hour in ``hours``, and diverts reports that missed them to ``late``."""
 
     source = STATION_OBS
-    identity = {"report_id": "bigint"}
+    identity = STATION_OBS.identity
     record_ts = "valid_ts"
     table_name = "hours"
     schema = "station string, hour_ts timestamp_ntz, n_on_time bigint, n_late bigint, max_wind_speed double"
@@ -234,7 +234,7 @@ class ThresholdWatches(RunningTotals):
     """Keeps ``notices`` for the given watches, which have one row per watch and station."""
 
     source = STATION_OBS
-    identity = {"report_id": "bigint"}
+    identity = STATION_OBS.identity
     record_ts = "valid_ts"
     table_name = "notices"
     schema = (
@@ -249,7 +249,10 @@ class ThresholdWatches(RunningTotals):
         self.watches = station_watches
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("report_id", *REPORT_KEY, *VARIABLE_NAMES).join(self.watches, "station", "left_semi")
+        return stream.select("report_id", *REPORT_KEY, *VARIABLE_NAMES)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        super().apply(watches.of_interest(batch, self.watches), batch_id)
 
     def contributions(self, records: DataFrame) -> DataFrame:
         return watches.matches(records, self.watches)

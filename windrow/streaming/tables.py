@@ -39,13 +39,18 @@ class DailyLog:
     def read(self, before: int | None = None, days: DayFilter | None = None) -> DataFrame:
         """The rows, with their ``batch_id``, of all batches or those before one, on all days or the chosen ones."""
         schema = f"{self.schema}, batch_id bigint"
-        stored = (name.removeprefix("day=") for name in files.children(self.spark, self.path) if name.startswith("day="))
+        names = files.children(self.spark, self.path)
+        stored = (name.removeprefix("day=") for name in names if name.startswith("day="))
         folders = [f"{self.path}/day={day}" for day in stored if days is None or days(date.fromisoformat(day))]
         if not folders:
             return empty_table(self.spark, schema)
         rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).drop("day")
         return rows if before is None else rows.where(F.col("batch_id") < before)
 
+    def read_batch(self, batch_id: int, days: set[date]) -> DataFrame:
+        """The rows that one batch appended, all of which fall on the given days."""
+        return self.read(days=days.__contains__).where(F.col("batch_id") == batch_id).drop("batch_id")
+
 
 class KeyedTable:
     """A table with one row per key. A batch writes only the rows it changes, and readers get each key's newest.

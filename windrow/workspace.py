@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,6 +14,8 @@ from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
+BROADCAST_ROWS = 100_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -55,18 +56,15 @@ def materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame,
     return stored, observation.get["matches"]
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows on the executors for a few actions. Their lineage stays, so lost parts are recomputed.
+def broadcast_if_few(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """Narrow rows as a broadcast join side if there are at most ``limit``; otherwise unchanged, for a shuffle join.
 
-    The cache is filled before anyone uses it. Queries that fill one together can each see a partial row
-    count, from which adaptive execution may wrongly conclude that there is nothing to read or sort.
+    Spark sizes an aggregate by its input, and would shuffle the other side before learning how small it is.
     """
-    try:
-        rows.persist().count()
-        yield rows
-    finally:
-        rows.unpersist()
+    fetched = rows.limit(limit + 1).toArrow()
+    if fetched.num_rows > limit:
+        return rows
+    return F.broadcast(rows.sparkSession.createDataFrame(fetched, rows.schema))
 
 
 def run_together(*steps: Callable[[], T]) -> list[T]:
