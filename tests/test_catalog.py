@@ -44,6 +44,8 @@ def test_a_wholly_missing_cycle_is_expected_too(spark, data):
     data.put(FILE_LISTING, map(listed, present))
     missing = forecast_missing_files(spark, data.path)
     assert rows(missing, "cycle_ts", "fhr") == [(at(1), fhr) for fhr in range(19)] + [(at(2), 7)]
+    of_a_few_hours = forecast_missing_files(spark, data.path, hours={"hrrr": [0, 18]})
+    assert rows(of_a_few_hours, "cycle_ts", "fhr") == [(at(1), 0), (at(1), 18)]
 
 
 def test_several_newest_radar_files(spark, data):

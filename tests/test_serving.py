@@ -45,3 +45,9 @@ def test_an_unknown_domain_means_conus(spark, data):
     data.put(FORECAST_BLOCKS, [make.block("HGT", 1, level_hpa=400), make.block("TMP", 1)])
     subset = forecast_domain_subset(spark, data.path, domains=["Mars", "CONUS", "HI"], variables=["HGT"], levels=[400])
     assert rows(subset, "domain", "variable") == [("CONUS", "HGT")] * 16
+
+
+def test_a_box_of_ones_own_may_span_the_date_line(spark, data):
+    data.put(FORECAST_BLOCKS, [make.block("TMP", 1, "hrrr", lon_idx0=8 * degree) for degree in (0, 179, 180)])
+    subset = forecast_domain_subset(spark, data.path, model="hrrr", bbox=[179.8, 180.125, 40, 41])
+    assert rows(subset, "lat", "lon") == [(40, -180), (40, -179.875), (40, 179.875)]

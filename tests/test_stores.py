@@ -19,6 +19,15 @@ from windrow.sources import stores
 from windrow.sources.tables import FILE_LISTING, FORECAST_BLOCKS, RADAR_RAYS, SATELLITE_TILES, STATION_FILES
 
 
+def test_a_folder_that_the_library_did_not_write_is_never_replaced(spark, data, out):
+    foreign = Path(out, "catalog/notes.txt")
+    foreign.parent.mkdir(parents=True)
+    foreign.write_text("keep me")
+    with pytest.raises(FileExistsError, match="not written by windrow"):
+        catalog_parse(spark, data.path, out)
+    assert foreign.read_text() == "keep me"
+
+
 def test_a_merge_that_stopped_while_publishing_loses_nothing(spark, out, monkeypatch):
     def merge(*updates):
         versions = frame(spark, "part int, key string, version int", updates)

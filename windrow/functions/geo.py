@@ -18,6 +18,11 @@ def wrap_longitude(lon: ColumnOrName) -> Column:
     return lon - 360.0 * floor_div(lon + 180, 360)
 
 
+def is_between_meridians(lon: ColumnOrName, west: float, east: float) -> Column:
+    """Whether a longitude lies from ``west`` to ``east``, be they written within ±180 or from 0 to 360."""
+    return F.pmod(column(lon) - west, F.lit(360)) <= east - west
+
+
 def bearing(east: ColumnOrName, north: ColumnOrName) -> Column:
     """A vector's direction in [0, 360), clockwise from north; 0 for the zero vector."""
     return (F.degrees(F.atan2(east, north)) + 360) % 360

@@ -43,8 +43,11 @@ def model_files(listing: DataFrame, *columns: str) -> DataFrame:
     return files_of(listing, list(MODELS)).selectExpr("bucket", "source", "data_ts AS cycle_ts", "fhr", *columns)
 
 
-def missing_forecast_files(listing: DataFrame) -> DataFrame:
-    """The files that a bucket lacks of every cycle due between its first and its last listed one."""
+def missing_forecast_files(listing: DataFrame, hours: Mapping[str, Sequence[int]] | None = None) -> DataFrame:
+    """The files that a bucket lacks of every cycle due between its first and its last listed one.
+
+    A model that ``hours`` names is expected to have only those forecast hours.
+    """
     feed = ["bucket", "source"]
     # A path spells at most 1,000 different hours.
     listed = model_files(listing).groupBy(*feed, "cycle_ts").agg(F.collect_set("fhr").alias("listed_hours"))
@@ -52,7 +55,8 @@ def missing_forecast_files(listing: DataFrame) -> DataFrame:
     next_listed = F.lead("cycle_ts").over(Window.partitionBy(*feed).orderBy("cycle_ts"))
     last_due = F.coalesce(period_up(next_listed, width) - 1, period("cycle_ts", width))
 
-    all_hours = F.sequence(F.lit(0), cycles.model_fact("source", "last_hour"))
+    chosen_hours = {model: F.lit(sorted(set(chosen))) for model, chosen in (hours or {}).items()}
+    all_hours = lookup("source", chosen_hours, F.sequence(F.lit(0), cycles.model_fact("source", "last_hour")))
     is_listed = F.col("due_ts") == F.col("cycle_ts")
     lacking = F.when(is_listed, F.array_except(all_hours, "listed_hours")).otherwise(all_hours)
     return (

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windrow.config.feeds import DOMAINS, GFS, ForecastModel
+from windrow.config.feeds import GFS, Domain, ForecastModel
 from windrow.functions import geo, units
 from windrow.functions.columns import ColumnOrName, any_of, column, named
 from windrow.functions.cycles import model_fact, valid_time
@@ -165,26 +165,26 @@ def surface_cells(blocks: DataFrame) -> DataFrame:
 
 def domain_subset(
     blocks: DataFrame,
-    domains: Sequence[str],
+    boxes: Sequence[Domain],
     variables: Sequence[str],
     levels: Sequence[int],
     model: ForecastModel = GFS,
 ) -> DataFrame:
-    """One row per named domain and cell inside it, edges included. An unknown name means CONUS."""
-    boxes = sorted({DOMAINS.get(name, DOMAINS["CONUS"]) for name in domains})
+    """One row per box, named in ``domain``, and cell inside it, edges included."""
     size = model.cells_per_degree
     block_lon = geo.cell_position(*BLOCK, size)["lon"]
     touches_a_box = any_of(
         F.col("lat_idx0").between(int((89 - box.north) * size), int((90 - box.south) * size))
-        & block_lon.between(box.west - 1, box.east)
+        & geo.is_between_meridians(block_lon, box.west - 1, box.east)
         for box in boxes
     )
     chosen = blocks.where(
         (F.col("model") == model.name) & F.col("variable").isin(*variables) & F.col("level_hpa").isin(*levels)
     )
     cells = to_cells(FORECAST_BLOCKS.once(chosen.where(touches_a_box))).withColumns(geo.cell_position(*CELL, size))
+    lat = F.col("lat")
     names = (
-        F.when(F.col("lon").between(box.west, box.east) & F.col("lat").between(box.south, box.north), box.name)
+        F.when(geo.is_between_meridians("lon", box.west, box.east) & lat.between(box.south, box.north), box.name)
         for box in boxes
     )
     inside = cells.select(F.explode(F.array(*names)).alias("domain"), *FIELD, *CELL, "lat", "lon", "value")

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windrow.config.feeds import VARIABLE_NAMES
-from windrow.functions.columns import named, or_default, record
+from windrow.functions.columns import named, or_default, record, rows_of
 from windrow.functions.numbers import is_finite
+from windrow.functions.times import DAY, HOUR, MINUTE, floor_time, time_literal
 from windrow.operators.reports import REPORT_KEY
 
 
@@ -41,19 +45,26 @@ def of_interest(reports: DataFrame, station_watches: DataFrame) -> DataFrame:
 def matches(reports: DataFrame, station_watches: DataFrame) -> DataFrame:
     """Partial notices (``n_reports``, ``first_ts``, ``peak_value``) to be merged per watch, station and ``obs_date``.
 
-    A watch meets single reports only on the day it starts. On later days it meets each distinct value
-    once, so its cost does not grow with how often a station reports.
+    The time after a watch starts is the rest of its minute, the later minutes of its hour, the later hours of its
+    day and all later days. In each whole one of these the watch meets every distinct value once rather than
+    every report, so many watches on a busy station do not multiply with its reports.
     """
-    series = ["station", "variable"]
-    readings = (
+    shared = ["station", "variable", "depth", "within"]
+    summaries = (
         reports.unpivot(list(REPORT_KEY), list(VARIABLE_NAMES), "variable", "peak_value")
         .where(is_finite("peak_value"))
-        .select(*series, "peak_value", *named(obs_date=F.to_date("valid_ts"), first_ts=F.col("valid_ts"), n_reports=1))
-    )
-    levels = readings.groupBy(*series, "peak_value", "obs_date").agg(
-        *named(first_ts=F.min("first_ts"), n_reports=F.count("*"))
+        .select("*", _stretches(F.col("valid_ts")))
+        .groupBy(*shared, "stretch", "peak_value")
+        .agg(*named(first_ts=F.min("valid_ts"), n_reports=F.count("*")))
     )
-    starting = station_watches.withColumn("obs_date", F.to_date("ts"))
-    first_day = readings.join(starting, [*series, "obs_date"]).where("first_ts >= ts")
-    later_days = levels.join(station_watches, series).where("obs_date > to_date(ts)")
-    return first_day.unionByName(later_days).where("peak_value > threshold")
+    just_before = F.col("ts") - F.expr("INTERVAL 1 MICROSECOND")
+    starts = station_watches.select("*", _stretches(just_before)).withColumnRenamed("stretch", "after")
+    matched = summaries.join(starts, shared).where("stretch > after AND peak_value > threshold")
+    return matched.withColumn("obs_date", F.to_date("stretch"))
+
+
+def _stretches(ts: Column) -> Column:
+    """A row each for the day, hour, minute and instant of a time, with the next longer stretch it lies ``within``."""
+    marks = [time_literal(datetime.min), *(floor_time(ts, width) for width in (DAY, HOUR, MINUTE)), ts]
+    nested = enumerate(pairwise(marks))
+    return rows_of(record(depth=depth, within=outer, stretch=inner) for depth, (outer, inner) in nested)

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from windrow.operators import catalog, ingest_requests
 from windrow.sources.tables import FILE_LISTING, SERVICE_REQUESTS
 
 
-def forecast_missing_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the forecast files that a mirror should hold but does not, also those of wholly absent cycles."""
-    return catalog.missing_forecast_files(FILE_LISTING.read(spark, data_dir))
+def forecast_missing_files(
+    spark: SparkSession, data_dir: str, *, hours: Mapping[str, Sequence[int]] | None = None
+) -> DataFrame:
+    """List the forecast files that a mirror should hold but does not, also those of wholly absent cycles.
+
+    ``hours``, such as ``{"hrrr": [0, 6, 12, 18]}``, suits mirrors that keep only some of a model's forecast hours.
+    """
+    return catalog.missing_forecast_files(FILE_LISTING.read(spark, data_dir), hours)
 
 
 def cycle_availability(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from windrow.config.feeds import DEFAULT_LEVELS_HPA, DEFAULT_VARIABLES, DOMAINS
+from windrow.config.feeds import DEFAULT_LEVELS_HPA, DEFAULT_VARIABLES, DOMAINS, GFS, MODELS, Domain
 from windrow.operators import grids
 from windrow.sources.tables import FORECAST_BLOCKS
 
@@ -20,9 +20,15 @@ def forecast_domain_subset(
     spark: SparkSession,
     data_dir: str,
     *,
+    model: str = GFS.name,
     domains: Sequence[str] = tuple(DOMAINS),
+    bbox: Sequence[float] | None = None,
     variables: Sequence[str] = DEFAULT_VARIABLES,
     levels: Sequence[int] = DEFAULT_LEVELS_HPA,
 ) -> DataFrame:
-    """Cut named regions, variables and levels out of the global forecast. An unknown region means CONUS."""
-    return grids.domain_subset(FORECAST_BLOCKS.read(spark, data_dir), domains, variables, levels)
+    """Cut named regions, variables and levels out of a forecast. An unknown region means CONUS.
+
+    ``bbox`` (west, east, south, north) takes the place of the regions; from 170 to 190, it spans the date line.
+    """
+    boxes = {Domain("bbox", *bbox)} if bbox else {DOMAINS.get(name, DOMAINS["CONUS"]) for name in domains}
+    return grids.domain_subset(FORECAST_BLOCKS.read(spark, data_dir), sorted(boxes), variables, levels, MODELS[model])

@@ -79,7 +79,7 @@ def forecast_latest_upsert(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def _store_cycles(blocks: DataFrame, root: str, model: ForecastModel, cycle: str | None) -> tuple[DataFrame, DataFrame]:
-    """Write the model's accepted and rejected blocks, and return both as stored."""
+    """Write the model's accepted and rejected blocks, and return the former as stored and the latter."""
     in_run = F.col("model") == model.name
     start = None if cycle is None else time_literal(scheduled_cycle(model, cycle))
     if start is not None:
@@ -94,4 +94,4 @@ def _store_cycles(blocks: DataFrame, root: str, model: ForecastModel, cycle: str
         lambda: write_dated(accepted, root, model.name, "cycle_ts", grids.CHUNK),
         lambda: write_table(rejected, quarantine, ["date", "hour"], keep_other_partitions=True),
     )
-    return read_dated(accepted, root, model.name, start), read_like(rejected, quarantine).where(in_run)
+    return read_dated(accepted, root, model.name, start), rejected

@@ -7,7 +7,7 @@ WITH tested AS (
         service = 'celery-worker' AND contains(line, 'GFS') AND contains(folded, 'error') AS gfs_errors,
         service = 'celery-worker' AND contains(line, 'ingest_gfs_cycle') AND contains(folded, 'error') AS task_failures,
         service = 'celery-worker' AND regexp_matches(folded, 'gfs|hrrr') AS models,
-        service = 'backend' AND regexp_matches(line, '40[0134]|50[023]') AS failed_requests
+        service = 'backend' AND regexp_matches(line, '400|401|403|404|500|502|503') AS failed_requests
     FROM (SELECT *, lower(regexp_replace(line, '[^ -~]', '?', 'g')) AS folded FROM log_lines)
 )
 SELECT search, line_id, ts, service, line

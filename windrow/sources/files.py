@@ -40,6 +40,16 @@ def newest_complete(spark: SparkSession, path: str, before: int | None = None) -
     return next((version for version in eligible if is_complete(spark, version)), None)
 
 
+def claim(spark: SparkSession, path: str) -> None:
+    """Mark a path as the library's own output, which a rerun may replace. Anything else found there is refused."""
+    parent, _, name = path.rpartition("/")
+    marker = f"{parent}/_{name}.windrow"
+    if not exists(spark, marker):
+        if exists(spark, path):
+            raise FileExistsError(f"{path} was not written by windrow and will not be replaced.")
+        write_record(spark, marker, {"output": name})
+
+
 def write_record(spark: SparkSession, path: str, record: Mapping[str, Any]) -> None:
     """Write a few values, such as the outcome of a run, as one line of JSON."""
     system, location = _locate(spark, path)

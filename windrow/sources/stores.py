@@ -1,4 +1,7 @@
-"""Writing Parquet tables so that a rerun replaces its earlier output and doubles nothing."""
+"""Writing Parquet tables so that a rerun replaces its earlier output and doubles nothing.
+
+Only folders that the library itself created are ever replaced.
+"""
 
 from __future__ import annotations
 
@@ -27,13 +30,14 @@ def write_table(
 ) -> None:
     """Replace a table, or only the partitions that the rows fall in.
 
-    The rows are rebalanced first: a small partition becomes one file and a hot one is split over many tasks.
+    The rows are rebalanced first: a small partition gets few files and a hot one is split over many tasks.
     """
     _save(_rebalanced(rows, partition_by, sort_by), path, partition_by, sort_by, keep_other_partitions)
 
 
 def append_table(rows: DataFrame, path: str, partition_by: Sequence[str], sort_by: Sequence[str]) -> None:
     """Add rows to a table. The caller leaves out those that are already in it."""
+    files.claim(rows.sparkSession, path)
     ordered = _rebalanced(rows, partition_by, sort_by).sortWithinPartitions(*partition_by, *sort_by)
     ordered.write.parquet(path, mode="append", partitionBy=list(partition_by), compression=COMPRESSION)
 
@@ -116,13 +120,13 @@ def merge_into(
     replaces them, the next one first finishes that from the staged copy, so no stored row is lost.
     """
     spark = updates.sparkSession
-    staging = f"{path}_staged"
+    staging, progress = f"{path}_staged", f"{path}/_MERGE"
 
     def publish() -> None:
         _save(read_like(updates, staging), path, partition_by, sort_by, keep_other_partitions=True)
-        files.write_record(spark, f"{staging}/_PUBLISHED", {"table": path})
+        files.write_record(spark, progress, {"is_published": True})
 
-    if files.is_complete(spark, staging) and not files.exists(spark, f"{staging}/_PUBLISHED"):
+    if files.exists(spark, progress) and not files.read_record(spark, progress)["is_published"]:
         publish()
     if not files.exists(spark, path):
         write_table(resolve(updates), path, partition_by, sort_by)
@@ -133,6 +137,7 @@ def merge_into(
     if touched:
         stored = read_like(updates, path).where(partition.isin(touched))
         write_table(resolve(stored.unionByName(updates)), staging, partition_by)
+        files.write_record(spark, progress, {"is_published": False})
         publish()
 
 
@@ -146,6 +151,7 @@ def _rebalanced(rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[
 def _save(
     rows: DataFrame, path: str, partition_by: Sequence[str], sort_by: Sequence[str], keep_other_partitions: bool
 ) -> None:
+    files.claim(rows.sparkSession, path)
     ordered = rows.sortWithinPartitions(*partition_by, *sort_by) if sort_by else rows
     (
         ordered.write.mode("overwrite")

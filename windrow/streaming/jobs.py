@@ -7,7 +7,6 @@ the dates it touches, and the results are exact for any lateness.
 
 from __future__ import annotations
 
-import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, timedelta
@@ -79,10 +78,11 @@ class LiveJob(ABC):
         if len(archive.inputFiles()) < batches:
             folder = f"{self.root}/inbox"
             if not files.is_complete(self.spark, folder):
+                files.claim(self.spark, folder)
                 rows_per_file = archive.count() // (batches * max(archive.rdd.getNumPartitions(), 1)) + 1
                 archive.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="overwrite")
             archive = read_like(archive, folder)
-        self.drain(folder, math.ceil(len(archive.inputFiles()) / batches))
+        self.drain(folder, files_per_batch=max((len(archive.inputFiles()) + 1) // batches, 1))
         return self.result()
 
     def _replay_in_order(self, archive: DataFrame, batches: int) -> None:
