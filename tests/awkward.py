@@ -151,7 +151,7 @@ def _blocks(random: Random) -> list[Row]:
     corners = ((50, 260), (38, 179), (38, 180), (38, 359), (38, 0), (0, 10), (35, 230), (70, 300))
     rows = []
     for model, cycle, fhr, variable, (south, east) in product(
-        MODELS, (0, 3, 6, 6.5), (-1, 0, 1, 3, 18, 20, 385), fields, corners
+        MODELS, (0, 3, 6, 6.5, 24), (-1, 0, 1, 3, 18, 20, 385), fields, corners
     ):
         if random.random() < (0.6 if model == "gfs" else 0.2):
             size = MODELS[model].cells_per_degree
@@ -165,7 +165,7 @@ def _blocks(random: Random) -> list[Row]:
 def _ensembles(random: Random) -> list[Row]:
     values = {"temperature": (20, 32, 33.5, 60), "wind_speed": (0, 50, 51), "precipitation": (0, 0, 0.5, 1)}
     rows = []
-    for station, cycle, fhr, variable in product([*PLACES, "KNONE"], (0, 0.5, 3, 24), (0, 2, 6), values):
+    for station, cycle, fhr, variable in product([*PLACES, "KNONE"], (0, 0.5, 3, 21, 24, 25), (0, 2, 3, 6), values):
         members = _drawn(random, values[variable], random.choice((0, 1, 2, 10, 10, 50)))
         rows.append(make.ensemble(variable, members, station=station, cycle_ts=at(cycle), fhr=fhr))
     return rows

@@ -6,9 +6,11 @@ from random import Random
 import numpy as np
 import pytest
 
+from tests import awkward
 from tests import builders as make
 from tests.builders import NAN, at
-from tests.comparing import assert_same_rows, rows
+from tests.comparing import assert_same_rows, rows, run_sql
+from windrow import registry
 from windrow.models import outage_risk
 from windrow.plans.learning import calibration, detection
 from windrow.sources.tables import ENSEMBLE_FORECASTS, FORECAST_BLOCKS, RADAR_RAYS, STATION_OBS, TERRAIN_CELLS
@@ -43,6 +45,43 @@ def test_the_calibrated_chance_of_rain_beats_the_raw_one_and_any_constant(spark,
     assert ((chance - rained) ** 2).mean() < min(((raw - rained) ** 2).mean(), rained.var())
 
 
+@pytest.mark.parametrize(
+    ("job", "source", "values", "condition"),
+    [
+        (
+            calibration.forecast_bias_correction,
+            "forecast_observation_pairs",
+            "tmp - 273.15 AS raw_c, (temperature - 32) * 5 / 9 AS observed_c",
+            "model = 'gfs' AND isfinite(tmp) AND isfinite(temperature)",
+        ),
+        (
+            calibration.ensemble_spread_calibration,
+            "ensemble_cases",
+            "list_avg(usable) AS mean_value, observed",
+            "variable = 'temperature'",
+        ),
+        (
+            calibration.rain_probability_calibration,
+            "ensemble_cases",
+            "len(list_filter(usable, lambda m: m > 0)) / n AS raw_probability, observed > 0 AS rained",
+            "variable = 'precipitation'",
+        ),
+    ],
+    ids=["bias", "intervals", "rain"],
+)
+def test_exactly_the_later_cases_are_held_out(spark, data, job, source, values, condition):
+    awkward.fill(data)
+    later_cases = f"""
+        SELECT station, cycle_ts, fhr, {values}
+        FROM (SELECT *, epoch(cycle_ts + to_hours(fhr)) AS t FROM ({registry.sql(source)}))
+        WHERE {condition}
+        QUALIFY t > (min(t) OVER () + max(t) OVER ()) / 2
+    """
+    expected = run_sql(later_cases, data.path)
+    assert expected.num_rows > 5
+    assert_same_rows(rows(job(spark, data.path), *expected.column_names), rows(expected))
+
+
 @pytest.mark.parametrize(
     ("job", "learned"),
     [

@@ -1,5 +1,7 @@
 """The command line and the shared workspace."""
 
+import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -17,6 +19,12 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_the_job_index_is_up_to_date():
+    index = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    described = dict(re.findall(r"^- `(\w+)`: (.*)$", index, re.MULTILINE))
+    assert described == {name: registry.purpose(name) for name in registry.jobs()}
+
+
 def test_a_job_runs_with_options(spark, data, out):
     data.put(FILE_LISTING, [listed(nexrad_path(at(hour))) for hour in range(3)])
     cli.main(["run", "radar_latest_files", "--data-dir", data.path, "--option", "per_station=2", "--result", out])

@@ -133,6 +133,12 @@ def test_a_failing_source_stops_no_other_and_a_restart_finishes_it(spark, data,
         assert spark.read.parquet(stores.store_folder(out, store_path)).count() == 1
 
 
+def test_a_tile_without_a_date_is_kept_outside_the_stores(spark, data, out):
+    data.put(SATELLITE_TILES, [make.tile(make.goes_path(), Rad=1), make.tile("goes/stray.nc", Rad=2)])
+    assert rows(all_sources_ingest(spark, data.path, out, sources=["goes"]), "n_records") == [(1,)]
+    assert rows(spark.read.parquet(f"{out}/goes"), "year", "reason") == [(None, "malformed_path"), (2024, None)]
+
+
 def test_an_unknown_source_is_refused_before_any_work(spark, data, out):
     with pytest.raises(ValueError, match="Unknown source: buoy"):
         all_sources_ingest(spark, data.path, out, sources=["gfs", "buoy"])

@@ -120,6 +120,13 @@ def test_late_reports_are_diverted(spark, out):
     assert rows(job.late.read(), "report_id") == [(2,)]
 
 
+def test_a_window_across_midnight_gathers_events_from_both_days(spark, out):
+    job = ingestion.FailureShare(spark, out)
+    deliver(job, [make.attempt(1, at(seconds=-270), True)])
+    deliver(job, [make.attempt(2, at(seconds=29), False)])
+    assert rows(job.result().where("n_events = 2")) == [("goes", at(seconds=-270), 2, 1, 0.5, "warning")]
+
+
 def test_a_silence_shows_while_its_source_says_nothing(spark, out):
     job = ingestion.FeedSilences(spark, out)
     deliver(job, [make.attempt(1, at(), True), make.attempt(2, at(minutes=10), False, "buoy")])

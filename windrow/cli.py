@@ -16,8 +16,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
-        for name, job in sorted(registry.jobs().items()):
-            print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+        for name in sorted(registry.jobs()):
+            print(f"{name:32}{registry.purpose(name)}")
         return
 
     job = registry.jobs().get(arguments.job)

@@ -50,8 +50,8 @@ def conditions(blocks: DataFrame, terrain_cells: DataFrame) -> DataFrame:
     )
 
 
-def cases(forecasts: DataFrame, outages: DataFrame | None = None) -> DataFrame:
-    """The ``conditions`` whose hour has since been analysed, with whether the cell ``failed`` in it.
+def outcomes(forecasts: DataFrame, outages: DataFrame | None = None) -> DataFrame:
+    """Whether each cell ``failed`` in each hour that a cycle's first hours have analysed.
 
     ``outages`` has the columns of ``OUTAGE_SCHEMA``.
     """
@@ -60,11 +60,16 @@ def cases(forecasts: DataFrame, outages: DataFrame | None = None) -> DataFrame:
         .groupBy(*_PLACE_AND_TIME)
         .agg(F.max_by(F.greatest(*_loads()) >= 1, "cycle_ts").alias("failed"))
     )
-    if outages is not None:
-        place_and_time = named(**geo.nearest_cell("lat", "lon", GFS.cells_per_degree), valid_ts=floor_time("ts", HOUR))
-        recorded = outages.select(*place_and_time, F.lit(True).alias("failed")).distinct()
-        analysed = analysed.drop("failed").join(recorded, _PLACE_AND_TIME, "left").fillna({"failed": False})
-    return forecasts.join(analysed, _PLACE_AND_TIME)
+    if outages is None:
+        return analysed
+    place_and_time = named(**geo.nearest_cell("lat", "lon", GFS.cells_per_degree), valid_ts=floor_time("ts", HOUR))
+    recorded = outages.select(*place_and_time, F.lit(True).alias("failed")).distinct()
+    return analysed.drop("failed").join(recorded, _PLACE_AND_TIME, "left").fillna({"failed": False})
+
+
+def cases(forecasts: DataFrame, known_outcomes: DataFrame) -> DataFrame:
+    """The ``conditions``, from any cycle, whose outcome is known."""
+    return forecasts.join(known_outcomes, _PLACE_AND_TIME)
 
 
 def train(training: DataFrame, path: str) -> None:

@@ -123,7 +123,7 @@ def instant_rates(samples: DataFrame, ticks: int = LOOKBACK_TICKS) -> DataFrame:
 
     distinct = usable(METRIC_SAMPLES.once(samples))
     paired = in_overlapping_pieces(
-        distinct, SERIES, "tick", add_neighbours, size=24 * PIECE_TICKS, look_back=ticks, look_ahead=ticks
+        distinct, SERIES, "tick", add_neighbours, size=PIECE_TICKS, look_back=ticks, look_ahead=ticks
     )
     rate = _gain() / seconds_between("previous_ts", "ts")
     rates = paired.where("previous IS NOT NULL AND ends > tick").withColumn("rate", rate)

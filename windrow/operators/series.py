@@ -30,6 +30,7 @@ _OFFSET = "_offset"
 class Measure(ABC):
     """Something to compute for every row from a value of the other rows in its series."""
 
+    # Whether the summary needs the rows numbered, which takes a sort.
     counts_rows = False
 
     def __init__(self, value: ColumnOrName):
@@ -48,6 +49,7 @@ class Measure(ABC):
         """What a piece needs from the summaries of the others."""
 
     def combine(self, within: str, inherited: str) -> Column:
+        """The measure over the whole series."""
         return F.coalesce(within, inherited)
 
 
@@ -143,7 +145,7 @@ class RowsUntil(NextKnown):
 class Series:
     """Rows that share ``keys``, taken in ascending ``order`` and cut where ``piece`` changes.
 
-    Keys and piece must not be null, and the piece must never fall along the order.
+    The order must have no ties. Keys and piece must not be null, and the piece must never fall along the order.
     """
 
     keys: Sequence[str]
@@ -159,6 +161,7 @@ class Series:
         in_piece = Window.partitionBy(*piece_key).orderBy(*self.order)
         values = {f"_value_{name}": measure.value for name, measure in measures.items()}
 
+        # A piece that cannot be null keeps the join from adding a filter to only one reader of the shuffle.
         cut = rows.withColumn(PIECE, or_default(self.piece, 0))
         shuffled = _shared(cut.repartition(*piece_key), piece_key)
         numbered = shuffled.withColumn(_POSITION, F.row_number().over(in_piece)).withColumns(values)

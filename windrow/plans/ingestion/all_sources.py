@@ -97,10 +97,10 @@ def _forecasts(model: ForecastModel, spark: SparkSession, data_dir: str) -> Deli
 
 
 def _satellite(spark: SparkSession, data_dir: str) -> Delivery:
-    tiles = SATELLITE_TILES.once(SATELLITE_TILES.read(spark, data_dir))
-    images = satellite.pick_images(tiles).where(F.isnotnull("scan_ts"))
-    chunks = satellite.in_chunks(images)
-    return Delivery(images, chunks, ts="scan_ts", file="path", chunk_by=satellite.CHUNK, feed="satellite")
+    """A tile whose path tells no time belongs to no store; it is kept, with its ``reason``, in the undated folder."""
+    images = satellite.pick_images(SATELLITE_TILES.once(SATELLITE_TILES.read(spark, data_dir)))
+    dated, chunks = images.where(F.isnotnull("scan_ts")), satellite.in_chunks(images)
+    return Delivery(dated, chunks, ts="scan_ts", file="path", chunk_by=satellite.CHUNK, feed="satellite")
 
 
 def _radar(spark: SparkSession, data_dir: str) -> Delivery:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from windrow.operators import raster, terrain
-from windrow.sources.stores import read_like, write_chunks
+from windrow.sources.stores import read_like, write_as_arranged
 from windrow.sources.tables import TERRAIN_CELLS
 from windrow.workspace import output_root
 
@@ -23,5 +23,6 @@ def terrain_sky_view(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def _store_tiles(features: DataFrame, path: str) -> DataFrame:
-    write_chunks(features.withColumns(raster.tile_of(raster.TILE_SIZE)), path, [], raster.TILE)
+    """Write each tile of 512 by 512 cells whole into one file, labelled by ``tile_row`` and ``tile_col``."""
+    write_as_arranged(features.withColumns(raster.tile_of(raster.TILE_SIZE)), path)
     return read_like(features, path)

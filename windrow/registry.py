@@ -29,6 +29,11 @@ def jobs() -> dict[str, Job]:
     return found
 
 
+def purpose(name: str) -> str:
+    """What a job is for, in one sentence."""
+    return inspect.getdoc(jobs()[name]).splitlines()[0]
+
+
 def has_sql(name: str) -> bool:
     """Whether the job's result is restated in SQL."""
     return name in _sql_files()

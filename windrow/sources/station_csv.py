@@ -55,10 +55,12 @@ def parse_lines(station_files: DataFrame, trace_value: float | None = None) -> D
     such lines gives one rejected row, so that no file vanishes. Anything but a decimal number gives a
     null value, also the trace mark ``T`` unless ``trace_value`` is given for it.
     """
-    lines = _numbered_lines(station_files).withColumn("fields", evaluated_once(_split_fields(F.col("line"))))
     is_whole = F.size("fields") >= F.col("layout.width")
-    timed = lines.withColumn("written_ts", evaluated_once(F.when(is_whole, _field(TIME_COLUMN)))).withColumn(
-        "valid_ts", evaluated_once(_minute_time(F.col("written_ts")))
+    timed = (
+        _numbered_lines(_with_layout(station_files))
+        .withColumn("fields", evaluated_once(_split_fields(F.col("line"))))
+        .withColumn("written_ts", evaluated_once(F.when(is_whole, _field(TIME_COLUMN))))
+        .withColumn("valid_ts", evaluated_once(_minute_time(F.col("written_ts"))))
     )
     reason = (
         F.when(F.col("valid_ts").isNotNull(), None)
@@ -69,11 +71,12 @@ def parse_lines(station_files: DataFrame, trace_value: float | None = None) -> D
         .otherwise("bad_time")
     )
     written = timed.withColumns({variable.name: _field(variable.csv_column) for variable in STATION_VARIABLES})
+    may_be_rejected = F.isnull("valid_ts") | ~names_station()
     return written.select(
         *FILE_COLUMNS,
         station_of().alias("station"),
         "line_no",
-        F.when(F.isnull("valid_ts") | ~names_station(), F.col("line")).alias("line"),
+        F.when(may_be_rejected, F.col("line")).alias("line"),
         reason.alias("reason"),
         "valid_ts",
         *(_value(variable, trace_value) for variable in STATION_VARIABLES),
@@ -95,16 +98,19 @@ def rejected(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("reason").isNotNull()).select(*FILE_COLUMNS, "line_no", "line", "reason")
 
 
-def _numbered_lines(station_files: DataFrame) -> DataFrame:
-    """The lines after each header, with the ``layout`` that the header declares."""
+def _with_layout(station_files: DataFrame) -> DataFrame:
+    """Each file's ``lines``, and as ``layout`` its header's width and the position of each known column (or -1)."""
     content = F.replace("content", F.lit("\r\n"), F.lit("\n"))
     split = station_files.select(*FILE_COLUMNS, evaluated_once(F.split(content, "\n")).alias("lines"))
     headed = split.withColumn("names", evaluated_once(F.transform(_split_fields(F.get("lines", 0)), _unquote)))
 
     wanted = [TIME_COLUMN, *(variable.csv_column for variable in STATION_VARIABLES)]
     positions = {name: F.array_position("names", name).cast("int") - 1 for name in wanted}
-    laid_out = headed.withColumn("layout", evaluated_once(record(width=F.size("names"), **positions)))
+    return headed.withColumn("layout", evaluated_once(record(width=F.size("names"), **positions)))
 
+
+def _numbered_lines(laid_out: DataFrame) -> DataFrame:
+    """One row per ``line`` after the header, which is line 1. A closing line break starts no further line."""
     last_no = F.size("lines") - (F.element_at("lines", -1) == "").cast("int")
     first_no = F.col("bundle").cast("int") * LINES_PER_BUNDLE + 2
     length = F.greatest(F.least(last_no - first_no + 1, F.lit(LINES_PER_BUNDLE)), F.lit(0))

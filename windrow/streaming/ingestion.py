@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import date
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from windrow.functions.cycles import model_fact
 from windrow.functions.times import seconds
 from windrow.operators import catalog, health, runs
 from windrow.sources.tables import FILE_LISTING, INGEST_EVENTS
-from windrow.streaming.jobs import LiveJob, OncePerRecord, RunningTotals
+from windrow.streaming.jobs import LiveJob, OncePerRecord, RunningTotals, Span
 from windrow.streaming.tables import DailyLog, StateTable
 from windrow.workspace import output_root, run_together
 
@@ -86,6 +86,7 @@ class FailureShare(RunningTotals):
     )
     keys = ("source", "window_start")
     key_ts = "window_start"
+    key_lead = timedelta(minutes=5)
     merge = {"n_events": F.sum, "n_failures": F.sum}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -126,12 +127,12 @@ class MonitorState(OncePerRecord):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("event_id", "source", or_default("feed", "").alias("feed"), *health.ATTEMPT_COLUMNS)
 
-    def take(self, records: DataFrame, days: set[date], batch_id: int) -> None:
+    def take(self, records: DataFrame, span: Span, batch_id: int) -> None:
         keys = ["source", "feed"]
         before = self.status.read(batch_id)
         self.alerts.append(health.failure_alerts(records, keys, status=before), batch_id)
         alert_counts = (
-            self.alerts.read_batch(batch_id, days)
+            self.alerts.read_batch(batch_id, span.days)
             .select(*keys, *named(n_alerts=1))
             .unionByName(before.select(*keys, "n_alerts"))
             .groupBy(*keys)

@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
-from datetime import date, timedelta
-from typing import Any, ClassVar
+from datetime import date, datetime, timedelta
+from typing import Any, ClassVar, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +26,22 @@ from windrow.streaming.tables import DailyLog, KeyedTable
 REPLAY_BATCHES = 3
 
 
+class Span(NamedTuple):
+    """The earliest and latest time of a batch's records, and the days on which they fall."""
+
+    first: datetime
+    last: datetime
+    days: frozenset[date]
+
+    def holds(self, ts: str) -> Column:
+        return F.col(ts).between(time_literal(self.first), time_literal(self.last))
+
+    def reaching_back(self, lead: timedelta) -> Span:
+        """The span of times that precede the records' by at most ``lead``, which is a day or less."""
+        days_before = {day - timedelta(days=1) for day in self.days if lead}
+        return Span(self.first - lead, self.last, self.days | days_before)
+
+
 class LiveJob(ABC):
     """A streaming job that keeps its tables and its checkpoint under one folder."""
 
@@ -107,18 +123,19 @@ class OncePerRecord(LiveJob):
     record_ts: ClassVar[str]
 
     @abstractmethod
-    def take(self, records: DataFrame, days: set[date], batch_id: int) -> None:
-        """Bring the tables up to date with new records, which fall on the given days."""
+    def take(self, records: DataFrame, span: Span, batch_id: int) -> None:
+        """Bring the tables up to date with new records, all of which lie in the span."""
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         records = DailyLog(self.spark, f"{self.root}/records", batch.schema.toDDL(), self.record_ts)
-        days, identity = records.days_of(batch), list(self.identity)
+        first, last, days = batch.agg(F.min(self.record_ts), F.max(self.record_ts), F.collect_set(records.day)).first()
         if not days:
             return
+        span, identity = Span(first, last, frozenset(days)), list(self.identity)
+        seen = records.read(batch_id, span.days).where(span.holds(self.record_ts))
         # Ids compress so well that their size on disk must not tempt Spark to broadcast them.
-        seen = records.read(batch_id, days.__contains__).hint("merge")
-        records.append(batch.dropDuplicates(identity).join(seen, identity, "left_anti"), batch_id)
-        self.take(records.read_batch(batch_id, days), days, batch_id)
+        records.append(batch.dropDuplicates(identity).join(seen.hint("merge"), identity, "left_anti"), batch_id)
+        self.take(records.read_batch(batch_id, span.days), span, batch_id)
 
 
 class RunningTotals(OncePerRecord):
@@ -127,8 +144,9 @@ class RunningTotals(OncePerRecord):
     table_name: ClassVar[str]
     schema: ClassVar[str]
     keys: ClassVar[Sequence[str]]
-    # The key column that dates a row. It lies on its records' day, or on the day before.
+    # The key column that dates a row, and by how much it can precede the times of the row's records.
     key_ts: ClassVar[str]
+    key_lead: ClassVar[timedelta] = timedelta(0)
     merge: ClassVar[Mapping[str, Callable[[str], Column]]]
 
     def __init__(self, spark: SparkSession, root: str):
@@ -143,9 +161,10 @@ class RunningTotals(OncePerRecord):
         """The table's further columns, which follow from the merged ones."""
         return {}
 
-    def take(self, records: DataFrame, days: set[date], batch_id: int) -> None:
+    def take(self, records: DataFrame, span: Span, batch_id: int) -> None:
         columns = [*self.keys, *self.merge]
-        stored = self.totals.read(batch_id, lambda day: day in days or day + timedelta(days=1) in days)
+        reach = span.reaching_back(self.key_lead)
+        stored = self.totals.read(batch_id, reach.days).where(reach.holds(self.key_ts))
         changed = (
             self.contributions(records)
             .select(*columns, F.lit(True).alias("_changed"))

@@ -19,7 +19,7 @@ from windrow.operators.series import Previous
 from windrow.sources import station_csv
 from windrow.sources.stores import write_table
 from windrow.sources.tables import SERVICE_REQUESTS, STATION_FILES, STATION_OBS, VARIABLE_COLUMNS
-from windrow.streaming.jobs import LiveJob, OncePerRecord, RunningTotals
+from windrow.streaming.jobs import LiveJob, OncePerRecord, RunningTotals, Span
 from windrow.streaming.tables import DailyLog, KeyedTable
 from windrow.workspace import output_root, run_together
 
@@ -87,7 +87,7 @@ class StationFiles(LiveJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         days = self.files.versions.days_of(batch)
         fetch = F.struct("fetched_at", "file_id")
-        stored = self.files.read(batch_id, days.__contains__).select("file_name", fetch.alias("stored"))
+        stored = self.files.read(batch_id, days).select("file_name", fetch.alias("stored"))
         newest_first = Window.partitionBy("file_name").orderBy(F.desc("fetched_at"), F.desc("file_id"))
         newer = (
             batch.withColumn("rank", F.row_number().over(newest_first))
@@ -131,7 +131,7 @@ class StationChecks(LiveJob):
         station_days = self._days_to_check(batch, batch_id)
         days = set(station_days.agg(F.collect_set("date")).first()[0])
         stored = (
-            self.checked.versions.read(batch_id, days.__contains__)
+            self.checked.versions.read(batch_id, days)
             .withColumn("date", F.to_date("valid_ts"))
             .join(station_days, ["station", "date"], "left_semi")
         )
@@ -181,10 +181,11 @@ class StationSessions(OncePerRecord):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*REPORT_KEY)
 
-    def take(self, records: DataFrame, days: set[date], batch_id: int) -> None:
+    def take(self, records: DataFrame, span: Span, batch_id: int) -> None:
         gap = ALLOWED_SILENCE_SECONDS["asos"]
-        earliest_end = min(days) - timedelta(days=1)
-        stored = self.sessions.read(batch_id, lambda day: day >= earliest_end).where("n_times > 0")
+        earliest_end = (span.first - timedelta(seconds=gap)).date()
+        open_days = [day for day in self.sessions.versions.stored_days() if day >= earliest_end]
+        stored = self.sessions.read(batch_id, open_days).where("n_times > 0")
         spells = runs.short_spells(records, ["station"], "valid_ts", gap)
         joined = runs.join_spells(spells.unionByName(stored), ["station"], gap)
         changed = (
@@ -209,6 +210,7 @@ class LateReports(RunningTotals):
     schema = "station string, hour_ts timestamp_ntz, n_on_time bigint, n_late bigint, max_wind_speed double"
     keys = ("station", "hour_ts")
     key_ts = "hour_ts"
+    key_lead = timedelta(hours=1)
     merge = {"n_on_time": F.sum, "n_late": F.sum, "max_wind_speed": F.max}
 
     def __init__(self, spark: SparkSession, root: str):
@@ -220,9 +222,9 @@ class LateReports(RunningTotals):
         is_late = F.col("received_at") > hour_ts + hours(1 + GRACE_HOURS)
         return stream.withColumns({"hour_ts": hour_ts, "is_late": is_late})
 
-    def take(self, records: DataFrame, days: set[date], batch_id: int) -> None:
+    def take(self, records: DataFrame, span: Span, batch_id: int) -> None:
         late = records.where("is_late").drop("hour_ts", "is_late")
-        run_together(partial(super().take, records, days, batch_id), partial(self.late.append, late, batch_id))
+        run_together(partial(super().take, records, span, batch_id), partial(self.late.append, late, batch_id))
 
     def contributions(self, records: DataFrame) -> DataFrame:
         is_late = F.col("is_late")
@@ -242,6 +244,7 @@ class ThresholdWatches(RunningTotals):
     )
     keys = ("request_id", "station", "obs_date")
     key_ts = "obs_date"
+    key_lead = timedelta(days=1)
     merge = {"n_reports": F.sum, "first_ts": F.min, "peak_value": F.max}
 
     def __init__(self, spark: SparkSession, root: str, station_watches: DataFrame):

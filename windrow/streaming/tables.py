@@ -6,7 +6,7 @@ batch that Spark repeats after a stop thus sees what it saw before and overwrite
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Container, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +16,6 @@ from windrow.functions.columns import ColumnOrName
 from windrow.sources import files
 from windrow.sources.stores import empty_table, write_table
 
-DayFilter = Callable[[date], bool]
-
 
 class DailyLog:
     """An append-only table, partitioned by the day of ``ts`` so that a batch reads only the days it touches."""
@@ -32,24 +30,28 @@ class DailyLog:
         """The days under which the rows would be stored."""
         return set(rows.agg(F.collect_set(self.day)).first()[0])
 
+    def stored_days(self) -> list[date]:
+        """The days on which the table has rows."""
+        names = files.children(self.spark, self.path)
+        return [date.fromisoformat(name.removeprefix("day=")) for name in names if name.startswith("day=")]
+
     def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch's rows, in place of any that an earlier try of the same batch left."""
         placed = rows.withColumns({"day": self.day, "batch_id": F.lit(batch_id)})
         write_table(placed, self.path, ["day", "batch_id"], keep_other_partitions=True)
 
-    def read(self, before: int | None = None, days: DayFilter | None = None) -> DataFrame:
+    def read(self, before: int | None = None, days: Container[date] | None = None) -> DataFrame:
         """The rows, with their ``batch_id``, of all batches or those before one, on all days or the chosen ones."""
         schema = f"{self.schema}, batch_id bigint"
-        names = files.children(self.spark, self.path)
-        stored = (name.removeprefix("day=") for name in names if name.startswith("day="))
-        folders = [f"{self.path}/day={day}" for day in stored if days is None or days(date.fromisoformat(day))]
+        folders = [f"{self.path}/day={day}" for day in self.stored_days() if days is None or day in days]
         if not folders:
             return empty_table(self.spark, schema)
         rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).drop("day")
         return rows if before is None else rows.where(F.col("batch_id") < before)
 
-    def read_batch(self, batch_id: int, days: set[date]) -> DataFrame:
+    def read_batch(self, batch_id: int, days: Container[date]) -> DataFrame:
         """The rows that one batch appended, all of which fall on the given days."""
-        return self.read(days=days.__contains__).where(F.col("batch_id") == batch_id).drop("batch_id")
+        return self.read(days=days).where(F.col("batch_id") == batch_id).drop("batch_id")
 
 
 class KeyedTable:
@@ -63,9 +65,10 @@ class KeyedTable:
         self.keys = list(keys)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Insert rows, each taking the place of the one with its key."""
         self.versions.append(rows, batch_id)
 
-    def read(self, before: int | None = None, days: DayFilter | None = None) -> DataFrame:
+    def read(self, before: int | None = None, days: Container[date] | None = None) -> DataFrame:
         """The table as it is now or as it was before a batch, on all days or the chosen ones."""
         versions = self.versions.read(before, days)
         columns = [name for name in versions.columns if name != "batch_id"]
@@ -82,6 +85,7 @@ class StateTable:
         self.schema = schema
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
+        """Make the rows the whole table, as of this batch."""
         write_table(rows, f"{self.path}/{batch_id:012d}")
 
     def read(self, before: int | None = None) -> DataFrame:
