@@ -69,9 +69,11 @@ def write_chunks(
     _save(rows.repartitionByRange(*partition_by, *chunk_by), path, partition_by, chunk_by, keep_other_partitions)
 
 
-def write_as_arranged(rows: DataFrame, path: str) -> None:
-    """Replace a table with rows that already lie as they should be stored, one file per task."""
-    _save(rows, path, (), (), keep_other_partitions=False)
+def write_as_arranged(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+) -> None:
+    """Replace a table, without a shuffle, by rows whose chunks already lie whole in one task each."""
+    _save(rows, path, partition_by, sort_by, keep_other_partitions=False)
 
 
 def write_dated(
