@@ -133,6 +133,13 @@ def test_a_failing_source_stops_no_other_and_a_restart_finishes_it(spark, data,
         assert spark.read.parquet(stores.store_folder(out, store_path)).count() == 1
 
 
+def test_a_run_in_which_every_source_fails_is_an_error(spark, data, out):
+    Path(out, "gfs").mkdir(parents=True)
+    with pytest.raises(RuntimeError, match="No source could be ingested"):
+        all_sources_ingest(spark, data.path, out, sources=["gfs"], run_id="first")
+    assert "not written by windrow" in json.loads(Path(out, "runs/first/results/gfs.json").read_text())["error"]
+
+
 def test_a_tile_without_a_date_is_kept_outside_the_stores(spark, data, out):
     data.put(SATELLITE_TILES, [make.tile(make.goes_path(), Rad=1), make.tile("goes/stray.nc", Rad=2)])
     assert rows(all_sources_ingest(spark, data.path, out, sources=["goes"]), "n_records") == [(1,)]

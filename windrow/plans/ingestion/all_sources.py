@@ -71,7 +71,7 @@ def _ingest(spark: SparkSession, data_dir: str, root: str, run: str, source: str
             write_dated(delivery.decoded, root, source, delivery.ts, delivery.chunk_by, delivery.feed)
             _record_result(spark, run, source, error=None)
             files.write_record(spark, finished, {"store": f"{root}/{source}"})
-    except (PySparkException, Py4JError) as error:
+    except (PySparkException, Py4JError, OSError) as error:
         logger.exception("Ingestion of %s failed", source)
         _record_result(spark, run, source, error=str(error))
         return None

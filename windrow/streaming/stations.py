@@ -74,6 +74,7 @@ class StationFiles(LiveJob):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         fetch = "file_name string, file_id bigint, fetched_at timestamp_ntz"
+        # A name is filed under the first date that it spells, which is the same for all its fetches.
         named_date = F.try_to_date(F.regexp_extract("file_name", r"_([12]\d{7})_", 1), "yyyyMMdd")
         self.files = KeyedTable(spark, f"{root}/files", fetch, ["file_name"], or_default(named_date, date(1970, 1, 1)))
         observation = f"{fetch}, station string, valid_ts timestamp_ntz, {VARIABLE_COLUMNS}"
@@ -122,6 +123,7 @@ class StationChecks(LiveJob):
         values = ", ".join(f"{name} double, {name}_flag boolean" for name in self.limits)
         schema = f"station string, valid_ts timestamp_ntz, report_id bigint, {values}"
         self.checked = KeyedTable(spark, f"{root}/checked", schema, REPORT_KEY, "valid_ts")
+        # The calendar is small and read whole, so it takes one folder a year.
         self.calendar = DailyLog(spark, f"{root}/calendar", "station string, date date", F.trunc("date", "year"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
