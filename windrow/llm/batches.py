@@ -57,7 +57,9 @@ def map_last_column(
     added = StructType.fromDDL(schema)
     types = to_arrow_schema(added).types
     rows = rows.drop(*added.names)
-    result = StructType(rows.schema.fields[:-1] + added.fields)
+    # Columns pass through Python under plain names, as ``mapInArrow`` cannot take one with a dot.
+    plain = rows.toDF(*(f"_{at}" for at in range(len(rows.columns))))
+    result = StructType(plain.schema.fields[:-1] + added.fields)
     names = result.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,7 +68,7 @@ def map_last_column(
             computed = [pa.array(column, kind) for column, kind in zip(work(values), types, strict=True)]
             yield pa.record_batch(carried + computed, names=names)
 
-    return rows.mapInArrow(run, result)
+    return plain.mapInArrow(run, result).toDF(*rows.columns[:-1], *added.names)
 
 
 def sliced(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -48,7 +48,7 @@ class TrieEncoder:
     def __call__(self, words: Collection[str]) -> dict[str, bytes]:
         encoded = {}
         last_tokens = [""]
-        pending = [(1, letter, node) for letter, node in _trie_of(words).items()]
+        pending = [(1, letter, node) for letter, node in _children(words, 0).items()]
         while pending:
             depth, stem, node = pending.pop()
             while stem not in self.endings:
@@ -61,9 +61,9 @@ class TrieEncoder:
             else:
                 token = stem[-1]
             last_tokens.append(token)
-            for letter, child in node.items():
+            for letter, child in _children(node, depth).items():
                 if letter == WORD_END:
-                    encoded[child] = self._trace_back(last_tokens, depth)
+                    encoded[child[0]] = self._trace_back(last_tokens, depth)
                 else:
                     pending.append((depth + 1, stem + letter, child))
         return encoded
@@ -139,14 +139,12 @@ def round_trip(docs: DataFrame, tokenizer_file: str, text: str = "text", keep: S
     return map_texts(docs, text, there_and_back, "token_ids array<int>, decoded string", keep)
 
 
-def _trie_of(words: Collection[str]) -> dict:
-    trie: dict = {}
-    for word in words:
-        node = trie
-        for letter in word:
-            node = node.get(letter) or node.setdefault(letter, {})
-        node[WORD_END] = word
-    return trie
+def _children(node: Collection[str], depth: int) -> dict[str, list[str]]:
+    """Insert the words below a trie node into its children. This waits for the walk, so a long word takes no room."""
+    children: dict[str, list[str]] = {}
+    for word in node:
+        children.setdefault(word[depth : depth + 1], []).append(word)
+    return children
 
 
 def _byte_values() -> dict[str, int]:

@@ -66,12 +66,13 @@ class ChunkEncoder:
         return pa.ListArray.from_arrays(bounds, ids.view(np.int32))
 
     def _chunk_bounds(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+        is_bound = np.zeros(len(data) + 1, bool)
+        is_bound[text_bounds] = True
         spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-        spaces = spaces[self.opens_word[data[spaces + 1]]]
+        spaces = spaces[self.opens_word[data[spaces + 1]] & ~is_bound[spaces + 1]]
         stops = np.flatnonzero((data[2:] == ord(".")) | (data[2:] == ord(","))) + 2
         stops = stops[self.ends_letter[data[stops - 2], data[stops - 1]]]
-        is_bound = np.zeros(len(data) + 1, bool)
-        for places in (text_bounds, spaces, spaces[data[spaces] == ord("\n")] + 1, stops):
+        for places in (spaces, spaces[data[spaces] == ord("\n")] + 1, stops):
             is_bound[places] = True
         return np.flatnonzero(is_bound)
 

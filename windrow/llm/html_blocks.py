@@ -39,11 +39,13 @@ ARTICLE_NAMES = frozenset("article content entry main post story".split())
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 LAYOUT_NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+UNFINISHED_MARKUP = re.compile(r"<[a-zA-Z/!?]")
 # Scripts that do not separate words count one word for this many characters.
 LONGEST_WORD = 12
+LEAST_ARTICLE_SHARE = 0.1
 FEATURES = (
     "n_words link_density previous_words previous_link_density next_words next_link_density "
-    "is_heading is_prose in_furniture article_side"
+    "is_heading is_prose article_side"
 ).split()
 
 
@@ -73,7 +75,10 @@ class Block(NamedTuple):
 def read_blocks(html: str) -> list[Block]:
     """The visible, non-empty blocks of a page in order. Missing and stray end tags are tolerated."""
     reader = _BlockReader()
+    # A page that was cut off may end within a tag or comment, which is no text.
     reader.feed(html)
+    if UNFINISHED_MARKUP.match(reader.rawdata):
+        reader.reset()
     reader.close()
     reader.end_block()
     return reader.blocks
@@ -82,9 +87,14 @@ def read_blocks(html: str) -> list[Block]:
 def describe(blocks: list[Block]) -> list[tuple[float, ...]]:
     """The ``FEATURES`` of each block.
 
-    ``article_side`` is 1 inside and -1 outside what the page marks as its article, and 0 if it marks nothing.
+    ``article_side`` is 1 inside what the page marks as its article, -1 outside it and in the parts that it marks as
+    something else, and otherwise 0. A mark on very little of the page's text, such as a teaser, is not believed.
     """
-    plainest = max((block.place.article for block in blocks if not block.place.in_furniture), default=0)
+    words_by_mark: Counter[int] = Counter()
+    for block in blocks:
+        words_by_mark[block.place.article] += 0 if block.place.in_furniture else block.n_words * (1 - block.link_density)
+    believed = (mark for mark, n_words in words_by_mark.items() if n_words > LEAST_ARTICLE_SHARE * words_by_mark.total())
+    plainest = max(believed, default=0)
     shapes = [(0, 0.0), *((block.n_words, block.link_density) for block in blocks), (0, 0.0)]
     return [
         (
@@ -93,8 +103,7 @@ def describe(blocks: list[Block]) -> list[tuple[float, ...]]:
             *shapes[at + 2],
             place.block_tag in HEADING_TAGS,
             place.block_tag in PROSE_TAGS,
-            place.in_furniture,
-            0 if not plainest else 1 if place.article == plainest else -1,
+            -1 if place.in_furniture or place.article < plainest else min(plainest, 1),
         )
         for at, (_, _, place) in enumerate(blocks)
     ]
@@ -139,6 +148,10 @@ class _BlockReader(HTMLParser):
             if place.in_link:
                 self.n_linked += len(" ".join(data.split()))
 
+    def parse_marked_section(self, start: int, report: bool = True) -> int:
+        """Skip ``<![...>`` as browsers do; the base class fails on most of them."""
+        return self.parse_bogus_comment(start)
+
     def end_block(self) -> None:
         if text := " ".join("".join(self.parts).split()):
             self.blocks.append(Block(text, min(self.n_linked / len(text), 1.0), self.place))

@@ -53,13 +53,10 @@ class LicenseMatcher:
         self.labels = [label for _, label in labelled]
         self.lengths = np.diff(words.bounds).tolist()
         self.word_pairs = pa.array(_word_pairs(words.index))
-        self.automaton = SuffixAutomaton([tokens.tolist() for tokens in np.split(words.index, words.bounds[1:-1])])
-        self.phrases_at = [
-            [number for number, end in ends if number < len(phrases) and end == self.lengths[number]]
-            for ends in self.automaton.ends
-        ]
         if min(self.lengths, default=2) < 2:
             raise ValueError("Every phrase and template needs at least two words.")
+        self.automaton = SuffixAutomaton([tokens.tolist() for tokens in np.split(words.index, words.bounds[1:-1])])
+        self.phrases_at = [[one for one in whole if one < len(phrases)] for whole in self.automaton.whole_suffixes]
 
     @classmethod
     def from_file(cls, path: str | Path = LICENSES_FILE) -> LicenseMatcher:

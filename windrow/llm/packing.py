@@ -23,6 +23,7 @@ from windrow.llm.columns import unused_name
 from windrow.workspace import broadcast_if_few, materialize_counting
 
 POOL_SIZE = 4096
+TOLERATED_WASTE = 0.02
 PIECE = "start bigint, length bigint, doc_tokens bigint, ids binary"
 PIECE_COLUMNS = ("start", "length", "doc_tokens", "ids")
 
@@ -110,24 +111,35 @@ def pack(
 
 
 def place(needs: np.ndarray, capacity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sequence number (-1 if it cannot fit) and token offset of each row of needs. Ties go to the earlier row."""
-    sequence_no = np.full(len(needs), -1, np.int64)
-    offset = np.zeros(len(needs), np.int64)
-    is_waiting = (needs <= capacity).all(axis=1)
+    """The sequence number (-1 if it cannot fit) and token offset of each row of needs. Ties go to the earlier row.
+
+    The plain dot product takes large examples first, which is best if one limit binds. If that leaves much room
+    unused, a second try lets it choose only a sequence's first example, and the others by their needs scaled to unit
+    length, which keeps several binding limits in balance.
+    """
     # Needs and room count as shares of the capacity, and a dimension weighs as much as it is in demand.
-    weights = (needs[is_waiting] / capacity).sum(axis=0) / capacity**2
-    by_dimension = np.ascontiguousarray(needs.T, np.float64)
+    demand = (needs[(needs <= capacity).all(axis=1)] / capacity).sum(axis=0)
+    appeal = needs * demand / capacity**2
+    plain = _fill(needs, capacity, appeal, appeal)
+    if plain[0].max(initial=0) <= (1 + TOLERATED_WASTE) * demand.max():
+        return plain
+    balanced = _fill(needs, capacity, appeal, appeal / np.sqrt((appeal * needs).sum(axis=1, keepdims=True)))
+    return min(plain, balanced, key=lambda placement: placement[0].max())
+
+
+def _fill(needs: np.ndarray, capacity: np.ndarray, *appeals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    sequence_no, offset = np.full(len(needs), -1, np.int64), np.zeros(len(needs), np.int64)
+    waiting = np.flatnonzero((needs <= capacity).all(axis=1))
+    by_dimension, opening_appeal, later_appeal = (np.ascontiguousarray(matrix.T) for matrix in (needs, *appeals))
     current = 0
-    while is_waiting.any():
-        room = capacity.astype(np.float64)
-        fits = is_waiting.copy()
-        while fits.any():
-            best = np.where(fits, (weights * room) @ by_dimension, -1).argmax()
+    while len(waiting):
+        room, fitting, appeal = capacity.copy(), waiting, opening_appeal
+        while len(fitting):
+            best = fitting[(room @ appeal.take(fitting, axis=1)).argmax()]
             sequence_no[best], offset[best] = current, capacity[0] - room[0]
-            room -= needs[best]
-            is_waiting[best] = fits[best] = False
-            fits &= (by_dimension <= room[:, None]).all(axis=0)
-        current += 1
+            room, appeal = room - needs[best], later_appeal
+            fitting = fitting[(fitting != best) & (by_dimension.take(fitting, axis=1) <= room[:, None]).all(axis=0)]
+        waiting, current = waiting[sequence_no[waiting] < 0], current + 1
     return sequence_no, offset
 
 

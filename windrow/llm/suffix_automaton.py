@@ -8,7 +8,10 @@ ROOT = 0
 
 
 class SuffixAutomaton:
-    """A state stands for the stretches that end at the same places: ``ends`` lists them as (sequence, end)."""
+    """A state stands for the stretches that end at the same places, which ``ends`` lists as (sequence, end).
+
+    ``whole_suffixes`` lists the sequences that a state's longest stretch ends with.
+    """
 
     def __init__(self, sequences: Sequence[Sequence[int]]) -> None:
         self.moves: list[dict[int, int]] = [{}]
@@ -24,6 +27,10 @@ class SuffixAutomaton:
                 while state != ROOT:
                     self.ends[state].append((number, end))
                     state = self.link[state]
+        self.whole_suffixes: list[list[int]] = [[] for _ in self.moves]
+        for state in sorted(range(1, len(self.moves)), key=self.longest.__getitem__):
+            own = [number for number, end in self.ends[state] if end == len(sequences[number]) == self.longest[state]]
+            self.whole_suffixes[state] = own + self.whole_suffixes[self.link[state]]
 
     def matching_statistics(self, tokens: Iterable[int]) -> Iterator[tuple[int, int]]:
         """After each token, the state and length of the longest known stretch that ends with it."""

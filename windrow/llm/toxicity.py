@@ -1,10 +1,11 @@
 """A toxicity classifier that is taught to ignore which group a sentence mentions.
 
-The model is a logistic regression on the words and word beginnings that a text contains. Its weights are never
-negative, so harmless text around an insult does not hide it. Labelled data tends to mention some groups mostly in
-abuse, and a plain classifier then flags "I am gay". To prevent this, every labelled sentence with an identity term is
-paired with copies that name other groups, and training penalises the difference of their logits (Garg et al.,
-"Counterfactual Fairness in Text Classification through Robustness", 2019).
+The model is a logistic regression on the words and word beginnings that a text contains, and on its length, since a
+long text meets an ambiguous word by chance. No word has a negative weight, so no choice of friendly words hides an
+insult. Labelled data tends to mention some groups mostly in abuse, and a plain classifier then flags "I am gay". To
+prevent this, every labelled sentence with an identity term is paired with copies that name other groups, and training
+penalises the difference of their logits (Garg et al., "Counterfactual Fairness in Text Classification through
+Robustness", 2019).
 """
 
 from __future__ import annotations
@@ -27,11 +28,15 @@ from windrow.workspace import broadcast_if_few, materialize
 MAX_EXAMPLES = 20_000
 MAX_FEATURES = 2048
 THRESHOLD = 0.5
-PREFIX_LENGTHS = (4, 5, 6, 7, 8)
+PREFIX_LENGTHS = (3, 4, 5, 6, 7, 8)
+# A feature counts once for each different word that has it, up to this many times.
+SATURATION = 4
+# The number of different words from which a text's length begins to count.
+USUAL_LENGTH = 200
 # The likelihood ratio statistic that an unrelated feature exceeds once in a thousand times.
 MIN_EVIDENCE = 10.83
-SPARSITY = 0.3
-RIDGE = 0.002
+SPARSITY = 0.05
+RIDGE = 0.02
 STEPS = 600
 SWAPS_PER_SENTENCE = 4
 SENTENCE_END = re.compile(r"[.!?\n]+")
@@ -54,10 +59,12 @@ class ToxicityModel:
 
     features: pa.Array
     weights: np.ndarray
+    length_weight: float
     bias: float
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        return _sigmoid(self.bias + _Presence(_features_in(texts, self.features)).times(self.weights))
+        present, length = _describe(texts, self.features)
+        return _sigmoid(self.bias + _Counts(present).times(self.weights) - self.length_weight * length)
 
 
 def train(
@@ -76,23 +83,25 @@ def train(
     holds. Without any label the model scores every text below the threshold.
     """
     examples = materialize(_sample(docs, labels, doc_id, text, label, max_examples))
-    features = _telling_features(examples)
+    telling = _telling_features(examples)
+    features = telling["feature"].combine_chunks()
     swap = _Swapper(identity_terms)
 
     def describe(texts: pa.Array) -> list[pa.Array]:
-        pairs = pa.array([swap(one) for one in texts.to_pylist()], pa.list_(pa.list_(pa.string(), 2)))
-        sentences = _features_in(pairs.flatten().flatten(), features)
+        pairs = swap(texts)
+        sentences, _ = _describe(pairs.flatten().flatten(), features)
         both = pa.StructArray.from_arrays([sentences[0::2], sentences[1::2]], ["original", "swapped"])
-        return [_features_in(texts, features), pa.ListArray.from_arrays(pairs.offsets, both)]
+        return [*_describe(texts, features), pa.ListArray.from_arrays(pairs.offsets, both)]
 
-    schema = "present array<int>, pairs array<struct<original array<int>, swapped array<int>>>"
+    schema = "present array<int>, length double, pairs array<struct<original array<int>, swapped array<int>>>"
     described = materialize(map_texts(examples, "text", describe, schema, ["toxic"]))
-    cases = described.groupBy("toxic", "present").count()
+    cases = described.groupBy("toxic", "present", "length").count()
     changes = described.select(F.inline("pairs")).where("original != swapped").groupBy("original", "swapped").count()
     cases, changes = (
-        rows.orderBy(F.desc("count"), *rows.columns).limit(max_examples).toArrow() for rows in (cases, changes)
+        rows.orderBy(F.desc("count"), F.xxhash64(*rows.columns)).limit(max_examples).toArrow()
+        for rows in (cases, changes)
     )
-    return ToxicityModel(features, *_fit(cases, changes, len(features), counterfactual_weight))
+    return ToxicityModel(features, *_fit(cases, changes, telling["log_ratio"].to_numpy(), counterfactual_weight))
 
 
 def score(docs: DataFrame, model: ToxicityModel, text: str = "text", keep: Sequence[str] | None = None) -> DataFrame:
@@ -117,13 +126,15 @@ class _Swapper:
     def __init__(self, identity_terms: Sequence[str]) -> None:
         kinds = [line.lower().split() for line in identity_terms]
         self.others = {term: [other for other in kind if other != term] for kind in kinds for term in kind}
-        self.term = re.compile(rf"\b(?:{'|'.join(map(re.escape, self.others)) or '(?!)'})\b")
+        self.term = re.compile(rf"\b(?:{'|'.join(map(re.escape, self.others))})\b")
 
-    def __call__(self, text: str) -> list[tuple[str, str]]:
-        text = text.lower()
-        if self.others.keys().isdisjoint(re.findall(r"\w+", text)):
-            return []
-        mentions = filter(self.term.search, dict.fromkeys(SENTENCE_END.split(text)))
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
+        may_mention = pc.match_substring_regex(texts, "|".join(map(re.escape, self.others)), ignore_case=True)
+        relevant = pc.if_else(may_mention, texts, "").to_pylist()
+        return pa.array([self._pairs(text.lower()) for text in relevant], pa.list_(pa.list_(pa.string(), 2)))
+
+    def _pairs(self, text: str) -> list[tuple[str, str]]:
+        mentions = filter(self.term.search, dict.fromkeys(SENTENCE_END.split(text))) if self.others else []
         return [(one, self._swapped(one, turn)) for one in mentions for turn in range(SWAPS_PER_SENTENCE)]
 
     def _swapped(self, sentence: str, turn: int) -> str:
@@ -131,8 +142,8 @@ class _Swapper:
         return self.term.sub(lambda term: self.others[term[0]][choice % len(self.others[term[0]])], sentence)
 
 
-class _Presence:
-    """A sparse matrix of zeros and ones, from each row's list of columns."""
+class _Counts:
+    """A sparse matrix that counts how often each row's list names each column."""
 
     def __init__(self, lists: pa.Array | pa.ChunkedArray) -> None:
         self.n_rows = len(lists)
@@ -155,29 +166,38 @@ def _sample(docs: DataFrame, labels: DataFrame, doc_id: str, text: str, label: s
 
 
 def _occurrences(texts: pa.Array, features: pa.Array | None = None) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The features (all that occur, if none are given), and each (text, feature) that occurs, ascending."""
+    """The features (all that occur, if none are given), their occurrences, and each text's number of different words.
+
+    An occurrence has the text's number in its upper half and the feature's in its lower half. They are ascending.
+    """
     words = split_words(pc.replace_substring_regex(texts, r"[^\pL\pM\pN\x00-\x7f]", " "), ASCII_NON_ALPHANUMERIC)
     whole = pc.binary_join_element_wise(pc.utf8_lower(words.distinct), "", " ")
-    forms = pa.concat_arrays([whole, *(pc.utf8_slice_codeunits(whole, 0, length) for length in PREFIX_LENGTHS)])
+    forms = pa.concat_arrays([*(pc.utf8_slice_codeunits(whole, 0, length) for length in PREFIX_LENGTHS), whole])
     features = pc.unique(forms) if features is None else features
     of_word = pc.index_in(forms, features).fill_null(-1).to_numpy().reshape(len(PREFIX_LENGTHS) + 1, len(whole))
-    words = words.where((of_word >= 0).any(axis=0))
-    found = of_word[:, words.index]
-    pairs = sorted_distinct(((owners(words.bounds) << 32) | found)[found >= 0])
-    return features, pairs >> 32, pairs.astype(np.int32)
+    of_word = np.where(np.diff(of_word, axis=0, prepend=-1) == 0, -1, of_word)
+    text_no, word = np.divmod(sorted_distinct((owners(words.bounds) << 32) | words.index), 1 << 32)
+    has_any = (of_word >= 0).any(axis=0)[word]
+    found = of_word[:, word[has_any]]
+    occurrences = np.sort(((text_no[has_any] << 32) | found)[found >= 0])
+    return features, occurrences, np.bincount(text_no, minlength=len(texts))
 
 
-def _features_in(texts: pa.Array, features: pa.Array) -> pa.ListArray:
-    _, text_no, feature_no = _occurrences(texts, features)
-    return pa.ListArray.from_arrays(np.searchsorted(text_no, np.arange(len(texts) + 1)).astype(np.int32), feature_no)
+def _describe(texts: pa.Array, features: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
+    """Per text, the numbers of its features, each as often as it counts, and its length on a logarithmic scale."""
+    _, occurrences, n_words = _occurrences(texts, features)
+    counting = occurrences[np.arange(len(occurrences)) - np.searchsorted(occurrences, occurrences) < SATURATION]
+    bounds = np.searchsorted(counting >> 32, np.arange(len(texts) + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(bounds, counting.astype(np.int32)), np.log1p(n_words / USUAL_LENGTH)
 
 
-def _telling_features(examples: DataFrame) -> pa.Array:
-    """The features that are most clearly commoner in toxic texts than in others."""
+def _telling_features(examples: DataFrame) -> pa.Table:
+    """The features that are most clearly commoner in toxic texts than in others, with the ``log_ratio`` of the two."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
-            features, text_no, feature_no = _occurrences(batch["text"])
+            features, occurrences, _ = _occurrences(batch["text"])
+            text_no, feature_no = np.divmod(sorted_distinct(occurrences), 1 << 32)
             is_toxic = batch["toxic"].to_numpy()[text_no] == 1
             counts = [np.bincount(feature_no[side], minlength=len(features)) for side in (is_toxic, ~is_toxic)]
             yield pa.record_batch([features, *counts], names=["feature", "toxic", "clean"])
@@ -186,33 +206,39 @@ def _telling_features(examples: DataFrame) -> pa.Array:
     counts = examples.mapInArrow(count, "feature string, toxic bigint, clean bigint").groupBy("feature")
     toxic, clean = F.sum("toxic"), F.sum("clean")
     apart = _log_likelihood(toxic, clean) + _log_likelihood(n_toxic - toxic, n_clean - clean)
-    evidence = F.when(toxic * n_clean > clean * n_toxic, 2 * (apart - _log_likelihood(F.lit(n_toxic), F.lit(n_clean))))
-    telling = counts.agg(evidence.alias("evidence")).where(F.col("evidence") >= MIN_EVIDENCE)
-    return telling.orderBy(F.desc("evidence"), "feature").limit(MAX_FEATURES).toArrow()["feature"].combine_chunks()
+    evidence = 2 * (apart - _log_likelihood(F.lit(n_toxic), F.lit(n_clean)))
+    log_ratio = F.log((toxic + 0.5) / (n_toxic + 1)) - F.log((clean + 2) / (n_clean + 1))
+    rated = counts.agg(evidence.alias("evidence"), log_ratio.alias("log_ratio"))
+    telling = rated.where((F.col("evidence") >= MIN_EVIDENCE) & (F.col("log_ratio") > 0))
+    return telling.orderBy(F.desc("evidence"), "feature").limit(MAX_FEATURES).toArrow()
 
 
 def _log_likelihood(*counts: Column) -> Column:
     return sum(F.when(count > 0, count * F.log(F.try_divide(count, sum(counts)))).otherwise(0) for count in counts)
 
 
-def _fit(cases: pa.Table, changes: pa.Table, n_features: int, counterfactual_weight: float) -> tuple[np.ndarray, float]:
-    """Minimise log loss, squared logit changes under swaps and an elastic net, by Adam steps kept above zero."""
-    present, original, swapped = map(_Presence, (cases["present"], changes["original"], changes["swapped"]))
-    toxic, n_cases, n_changes = (column.to_numpy() for column in (cases["toxic"], cases["count"], changes["count"]))
-    values, momentum, energy = np.zeros((3, n_features + 1))
-    weights = values[:-1]
-    for step in range(1, STEPS + 1):
-        errors = n_cases * (_sigmoid(values[-1] + present.times(weights)) - toxic)
+def _fit(cases: pa.Table, changes: pa.Table, log_ratios: np.ndarray, counterfactual_weight: float) -> tuple:
+    """Minimise log loss, squared logit changes under swaps and an elastic net, by Adam steps kept above zero.
+
+    The net is looser the more a feature leans to toxic texts, so a rare insult gets a large weight from few examples.
+    """
+    present, original, swapped = map(_Counts, (cases["present"], changes["original"], changes["swapped"]))
+    toxic, length, n_cases = (cases[name].to_numpy() for name in ("toxic", "length", "count"))
+    n_features, n_changes, tightness = len(log_ratios), changes["count"].to_numpy(), (3 / log_ratios) ** 2
+    values, momentum, energy = np.zeros((3, n_features + 2))
+    weights, length_weight, bias = np.split(values, [n_features, n_features + 1])
+    for step in range(STEPS):
+        errors = n_cases * (_sigmoid(bias + present.times(weights) - length_weight * length) - toxic)
         gaps = 2 * counterfactual_weight * n_changes * (original.times(weights) - swapped.times(weights))
-        fairness = original.column_sums(gaps, n_features) - swapped.column_sums(gaps, n_features)
-        slopes = present.column_sums(errors, n_features) + fairness + SPARSITY + RIDGE * weights
+        unfairness = original.column_sums(gaps, n_features) - swapped.column_sums(gaps, n_features)
+        slopes = present.column_sums(errors, n_features) + unfairness + tightness * (SPARSITY + RIDGE * weights)
         # The empty text counts as one more clean case.
-        gradient = np.append(slopes, errors.sum() + _sigmoid(values[-1]))
+        gradient = np.concatenate([slopes, length_weight - errors @ length, errors.sum() + _sigmoid(bias)])
         momentum += 0.1 * (gradient - momentum)
         energy += 0.02 * (gradient**2 - energy)
         values -= 0.3 * (1 - step / STEPS) * momentum / (np.sqrt(energy) + 1e-8)
-        np.maximum(weights, 0, out=weights)
-    return weights, float(values[-1])
+        values[:-1] = np.maximum(values[:-1], 0)
+    return weights, length_weight.item(), bias.item()
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
