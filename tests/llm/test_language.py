@@ -31,7 +31,9 @@ def test_forward_backward_agrees_with_enumerating_all_labellings():
     beliefs, moves = np.zeros((12, 3)), np.zeros((3, 3))
     for start, end in pairwise(bounds):
         paths = list(product(range(3), repeat=end - start))
-        totals = [sum(scores[at] for at in enumerate(p, start)) + sum(transitions[m] for m in pairwise(p)) for p in paths]
+        totals = [
+            sum(scores[at] for at in enumerate(p, start)) + sum(transitions[m] for m in pairwise(p)) for p in paths
+        ]
         for path, chance in zip(paths, np.exp(totals) / np.exp(totals).sum()):
             beliefs[range(start, end), path] += chance
             for move in pairwise(path):

@@ -21,7 +21,9 @@ def test_matching_statistics_agree_with_brute_force():
         for end, (state, length) in enumerate(automaton.matching_statistics(text), 1):
             assert length == max(n for n in range(end + 1) if any(text[end - n : end] in one for one in sequences))
             places = [(number, at) for number, one in enumerate(sequences) for at in range(1, len(one) + 1)]
-            ending = [(number, at) for number, at in places if sequences[number][:at].endswith(text[end - length : end])]
+            ending = [
+                (number, at) for number, at in places if sequences[number][:at].endswith(text[end - length : end])
+            ]
             assert not length or sorted(automaton.ends[state]) == ending
 
 
@@ -30,7 +32,13 @@ def test_names_are_found_wherever_their_words_follow_each_other(spark):
     words = "MIT mit License license licensé Apache general PUBLIC GNU the under licensed".split()
     gaps = [" ", " ", "-", "\n", "_", " ", "7"]
     texts = ["".join(random.choice(words) + random.choice(gaps) for _ in range(size % 50)) for size in range(400)]
-    texts += [*ODD_TEXTS, "mit", "license", "mit license " * 5000, *(one for some in TEMPLATES.values() for one in some)]
+    texts += [
+        *ODD_TEXTS,
+        "mit",
+        "license",
+        "mit license " * 5000,
+        *(one for some in TEMPLATES.values() for one in some),
+    ]
     found = rows(licenses.scan(documents(spark, texts)), *NAME_COLUMNS)
     assert found == [(at, *brute_force.license_names(text)) for at, text in enumerate(texts)]
 

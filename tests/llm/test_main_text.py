@@ -9,13 +9,15 @@ from tests.comparing import rows
 from tests.llm.corpus import documents
 from windrow.llm import jobs, main_text
 
-LONG = "The wind backed to the south in the afternoon and the glass fell steadily until well after midnight, so we stayed in."
+LONG = "The wind went to the south in the evening and the glass fell fast until well after midnight, so we stayed in."
 MENU = "".join(f'<li><a href="/{word}">{word}</a>' for word in ("Home", "Boats", "Tides", "Contact"))
 PAGES = {
     f"""<title>Log</title><header><h1>Harbour Club</h1></header><nav><ul>{MENU}</ul></nav>
     <div class="cookieNotice">{LONG}</div><article><h1>Storm   day</h1><p>{LONG}<div class="ad">{LONG}</div><p>Calm.
     <form><p>{LONG}</p></form><ul><li>rope<li>oil</ul><p hidden>secret</p><section id="comments"><p>{LONG}</section>
-    </article><aside><p>{LONG}</aside><div><p>{LONG}</div><footer>{LONG}</footer>""": f"Storm day\n{LONG}\nCalm.\nrope\noil",
+    </article><aside><p>{
+        LONG
+    }</aside><div><p>{LONG}</div><footer>{LONG}</footer>""": f"Storm day\n{LONG}\nCalm.\nrope\noil",
     f"""<div><ul>{MENU}</ul></div><div><h1>Storm day</h1><p>{LONG}</p><p>{LONG} {LONG}</p></div>
     <div><a href="/p">Privacy</a> <a href="/t">Terms</a></div><div>© Harbour Club</div>""": (
         f"Storm day\n{LONG}\n{LONG} {LONG}"

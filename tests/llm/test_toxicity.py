@@ -60,5 +60,7 @@ def test_empty_tables(spark, biased):
 def test_held_out_documents_of_the_sample_are_judged_well(spark, sample_data):
     folder = str(sample_data / "sf0.1")
     judged = jobs.toxicity_scores(spark, folder).join(jobs.read_table(spark, folder, "labels"), "doc_id")
-    hits, alarms, toxic = judged.where("held_out").agg(*map(F.sum, [F.expr("toxic * predicted"), "predicted", "toxic"])).first()
+    hits, alarms, toxic = judged.where("held_out").agg(
+        *map(F.sum, [F.expr("toxic * predicted"), "predicted", "toxic"])
+    ).first()
     assert hits > 0.95 * alarms and hits > 0.88 * toxic

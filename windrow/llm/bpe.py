@@ -127,7 +127,9 @@ def decode(rows: DataFrame, tokenizer_file: str, token_ids: str = "token_ids") -
     return map_last_column(rows.select("*", ids), lambda lists: [decoder(lists)], "decoded string")
 
 
-def round_trip(docs: DataFrame, tokenizer_file: str, text: str = "text", keep: Sequence[str] | None = None) -> DataFrame:
+def round_trip(
+    docs: DataFrame, tokenizer_file: str, text: str = "text", keep: Sequence[str] | None = None
+) -> DataFrame:
     """``encode`` followed by ``decode``, in one Python worker instead of two."""
     tokenizer = read_tokenizer(tokenizer_file)
     encoder, decoder = ChunkEncoder(tokenizer, TrieEncoder(tokenizer)), Decoder(tokenizer)

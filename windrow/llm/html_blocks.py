@@ -92,9 +92,10 @@ def describe(blocks: list[Block]) -> list[tuple[float, ...]]:
     """
     words_by_mark: Counter[int] = Counter()
     for block in blocks:
-        words_by_mark[block.place.article] += 0 if block.place.in_furniture else block.n_words * (1 - block.link_density)
-    believed = (mark for mark, n_words in words_by_mark.items() if n_words > LEAST_ARTICLE_SHARE * words_by_mark.total())
-    plainest = max(believed, default=0)
+        if not block.place.in_furniture:
+            words_by_mark[block.place.article] += block.n_words * (1 - block.link_density)
+    enough = LEAST_ARTICLE_SHARE * words_by_mark.total()
+    plainest = max((mark for mark, n_words in words_by_mark.items() if n_words > enough), default=0)
     shapes = [(0, 0.0), *((block.n_words, block.link_density) for block in blocks), (0, 0.0)]
     return [
         (
@@ -165,7 +166,8 @@ def _enter(outer: Place, tag: str, attrs: dict[str, str | None]) -> Place:
         names = set(map(str.lower, NAME_WORD.findall(naming)))
         is_unread = is_unread or "hidden" in attrs or bool(HIDING_STYLE.search(attrs.get("style") or ""))
     if tag in INLINE_TAGS or is_unread:
-        return Place(tag, outer.block_tag, is_unread, outer.in_link or "href" in attrs, outer.in_furniture, outer.article)
+        in_link = outer.in_link or "href" in attrs
+        return Place(tag, outer.block_tag, is_unread, in_link, outer.in_furniture, outer.article)
     article = 3 if tag == "article" else 2 if tag == "main" else int(not names.isdisjoint(ARTICLE_NAMES))
     is_page_header = (tag == "header" or "header" in names) and not outer.article and not article
     is_furniture = tag in FURNITURE_TAGS or is_page_header or not names.isdisjoint(FURNITURE_NAMES)

@@ -68,8 +68,8 @@ class LanguageModel:
         return [(owner, (hashes >> np.uint64(64 - HASH_BITS)).view(np.int64)) for owner, hashes in kinds]
 
     def word_scores(self, features: list[tuple[np.ndarray, np.ndarray]], n_words: int) -> np.ndarray:
-        by_language = [sum(np.bincount(word, row[hashed], n_words) for word, hashed in features) for row in self.weights]
-        return np.stack(by_language, axis=1).astype(np.float32)
+        columns = [sum(np.bincount(word, row[hashed], n_words) for word, hashed in features) for row in self.weights]
+        return np.stack(columns, axis=1).astype(np.float32)
 
     def __call__(self, texts: pa.Array) -> list[Sequence]:
         words = _words_with_letters(texts)

@@ -105,4 +105,5 @@ def _grow(values: np.ndarray, is_main: np.ndarray, depth: int) -> Split | bool:
         return majority
     *_, feature, threshold = min(options)
     is_low = values[:, feature] <= threshold
-    return Split(feature, float(threshold), *(_grow(values[side], is_main[side], depth - 1) for side in (is_low, ~is_low)))
+    at_most, above = (_grow(values[side], is_main[side], depth - 1) for side in (is_low, ~is_low))
+    return Split(feature, float(threshold), at_most, above)

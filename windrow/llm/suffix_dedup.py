@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -82,7 +82,7 @@ def kept_stretches(text: Column, repeats: Column) -> Column:
 
 
 def cut_repeats(docs: DataFrame, length: int = REPEAT_BYTES, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows with the runs of ``mark_repeats`` cut out of their texts, and with them any character that is cut in two.
+    """The rows with the runs of ``mark_repeats`` cut out of their texts, along with any character cut in two.
 
     A row that loses its whole text is dropped. Rows without repeats, null and empty texts among them, are unchanged.
     """
@@ -125,8 +125,8 @@ def _repeated_spans(texts: DataFrame, length: int, bucket_bytes: int) -> DataFra
     # A bucket reports a window at its edge once, so a digest has at most as many rows as there are buckets.
     at_edges = found.where("digest is not null")
     across = at_edges.join(at_edges.groupBy("digest").count().where("count > 1"), "digest")
-    parts = [spans.select("row", "start", "end") for spans in (cut.where(~is_open), found.where("digest is null"), across)]
-    return parts[0].union(parts[1]).union(parts[2])
+    parts = (cut.where(~is_open), found.where("digest is null"), across)
+    return reduce(DataFrame.union, (spans.select("row", "start", "end") for spans in parts))
 
 
 def _cut_suffixes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -160,7 +160,9 @@ def _search_bucket(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[p
     leads, suffixes = (bucket[name].to_numpy(zero_copy_only=False).tolist() for name in ("lead", "suffix"))
     anchor = bucket["start"].to_numpy() + np.fromiter(map(len, leads), np.int64)
 
-    def spans(which: np.ndarray, farthest: np.ndarray | int, nearest: np.ndarray | int, digests: list) -> pa.RecordBatch:
+    def spans(
+        which: np.ndarray, farthest: np.ndarray | int, nearest: np.ndarray | int, digests: list
+    ) -> pa.RecordBatch:
         places = [anchor[which] - farthest, anchor[which] - nearest + length]
         arrays = [bucket["row"].take(which), *places, pa.array(digests, pa.binary())]
         return pa.record_batch(arrays, names=["row", "start", "end", "digest"])
@@ -192,7 +194,8 @@ def _merge(spans: Column) -> Column:
         closing = F.filter(ends, lambda end, at: F.coalesce(F.get(starts, at + 1) > end, F.lit(True)))
         return F.zip_with(opening, closing, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
 
-    return F.transform(F.array(F.struct(spans["start"].alias("starts"), F.sort_array(spans["end"]).alias("ends"))), runs)[0]
+    ascending = F.struct(spans["start"].alias("starts"), F.sort_array(spans["end"]).alias("ends"))
+    return F.transform(F.array(ascending), runs)[0]
 
 
 def _whole_characters(data: Column) -> Column:
