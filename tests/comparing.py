@@ -8,6 +8,7 @@ from pathlib import Path
 from typing import Any
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -48,7 +49,21 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: str | Path) -> No
     expected = run_sql(registry.sql(name), data_dir)
     expected_schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
     assert result.schema.simpleString() == expected_schema.simpleString(), f"{result} against {expected.schema}"
-    assert_same_rows(_tuples(result.toArrow()), _tuples(expected))
+    assert_same_rows(_tuples(_sparse(result.toArrow())), _tuples(_sparse(expected)))
+
+
+def _sparse(table: pa.Table) -> pa.Table:
+    """The table with each row of a raster as its width and the places and values of its known cells."""
+    if "cells" not in table.column_names:
+        return table
+    cells = table["cells"].combine_chunks()
+    values, bounds = cells.flatten(), cells.offsets.to_numpy()
+    known = np.flatnonzero(values.is_valid())
+    starts = np.searchsorted(known, bounds).astype(np.int32)
+    places = known - np.repeat(bounds[:-1], np.diff(starts))
+    lists = [pa.ListArray.from_arrays(starts, items) for items in (places, values.take(known))]
+    described = pa.StructArray.from_arrays([cells.value_lengths(), *lists], ["width", "places", "values"])
+    return table.drop_columns("cells").append_column("cells", described)
 
 
 def _tuples(table: pa.Table) -> Iterable[tuple]:

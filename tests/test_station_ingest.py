@@ -58,7 +58,7 @@ def test_a_batch_lists_its_stations_and_keeps_empty_groups(spark, data, out):
     data.put(STATION_FILES, [station_file(1, line), station_file(2, CSV_HEADER), station_file(3, line, name="KBBB_1")])
     groups = ingest.station_batch_store(spark, data.path, out)
     assert rows(groups, "station", "file_id", "is_empty") == [("KAAA", 2, True), ("KBBB", 3, False)]
-    assert rows(spark.read.parquet(f"{out}/batches")) == [(date(2024, 3, 11), 2, ["KAAA", "KBBB"])]
+    assert rows(spark.read.parquet(f"{out}/batches")) == [(2, ["KAAA", "KBBB"], date(2024, 3, 11))]
     assert rows(spark.read.parquet(f"{out}/observations"), "station") == [("KBBB",)]
 
 
@@ -86,3 +86,10 @@ def test_ingestion_with_checks_can_be_repeated(spark, data, out):
     assert rows(spark.read.parquet(f"{out}/series"), "pressure.filled_value") == [(1000,), (1002,), (1004,), (1020,)]
     assert rows(spark.read.parquet(f"{out}/rejected"), "reason") == [("no_station",)] * 4
     assert json.loads(Path(out, "run.json").read_text())["n_rejected_lines"] == 4
+
+
+def test_a_gap_after_an_infinite_first_value_counts(spark, data):
+    lines = [f"2024-03-09 0{hour}:00,{value}" for hour, value in enumerate(("M", "1e999", "M", 50))]
+    data.put(STATION_FILES, [station_file(1, "valid,tmpf", *lines)])
+    counts = ingest.station_ingest_with_qc(spark, data.path)
+    assert rows(counts.where("variable = 'temperature'"), "n_filled") == [(1,)]

@@ -80,6 +80,11 @@ def keep_cycles(path: str | None = None) -> dict[str, int]:
     return _load("retention.toml", path)["keep_cycles"]
 
 
+def forecast_hours(path: str | None = None) -> dict[str, list[int]]:
+    """The forecast hours to ingest on request, by model."""
+    return _load("forecast_hours.toml", path)["hours"]
+
+
 def log_searches(path: str | None = None) -> dict[str, LogSearch]:
     """Saved log searches by name."""
     return {name: LogSearch(**filters) for name, filters in _load("log_searches.toml", path).items()}

@@ -31,6 +31,11 @@ def finite(value: ColumnOrName) -> Column:
     return F.when(is_finite(value), column(value))
 
 
+def count_known(values: ColumnOrName) -> Column:
+    """How many elements of an array of floats are neither null nor NaN; 0 for a null array."""
+    return or_default(F.array_size(F.array_compact(F.array_remove(values, F.lit(math.nan).cast("float")))), 0)
+
+
 def floor_div(value: ColumnOrName, divisor: float | Column) -> Column:
     """The quotient, taken down to a whole number also where it is negative."""
     return F.floor(column(value) / divisor)

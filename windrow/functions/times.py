@@ -31,6 +31,12 @@ def time_literal(moment: datetime | str) -> Column:
     return F.lit(str(moment)).cast("timestamp_ntz")
 
 
+def is_within(ts: ColumnOrName, since: str | None, until: str | None) -> Column:
+    """Whether the time is at or after ``since`` and before ``until``, which are ISO texts; None sets no bound."""
+    is_late_enough = column(ts) >= time_literal(datetime.fromisoformat(since)) if since else F.lit(True)
+    return is_late_enough & (column(ts) < time_literal(datetime.fromisoformat(until)) if until else F.lit(True))
+
+
 def seconds(count: int | Column) -> Column:
     """An interval of that many seconds."""
     return F.lit(count).cast("interval second")

@@ -132,19 +132,24 @@ def values_at(blocks: DataFrame, cells: DataFrame, variables: Sequence[str]) ->
     )
 
 
-def surface_cells(blocks: DataFrame) -> DataFrame:
-    """One row per model, cycle, forecast hour and surface cell, with temperature, wind and pressure."""
-    fields = ("TMP", "UGRD", "VGRD", "PRMSL")
-    cells = (
-        surface_fields(blocks)
-        .groupBy("model", "cycle_ts", "fhr", *BLOCK)
-        .agg(*(F.any_value(F.when(F.col("variable") == name, F.col("cells")), True).alias(name) for name in fields))
+def side_by_side(blocks: DataFrame, variables: Sequence[str]) -> DataFrame:
+    """One row per model, cycle, forecast hour, level and cell of any of the blocks, with a column per variable.
+
+    Whole blocks are matched, which also drops repeated ones. Missing values are null; the block's columns stay.
+    """
+    cells = blocks.groupBy("model", "cycle_ts", "fhr", "level_hpa", *BLOCK).agg(
+        *(F.any_value(F.when(F.col("variable") == name, F.col("cells")), True).alias(name) for name in variables)
     )
     size = model_fact("model", "cells_per_degree")
     for start, index in zip(BLOCK, CELL):
         cells = cells.withColumn(index, F.explode(F.sequence(start, F.col(start) + size - 1)))
-    wind = geo.magnitude("UGRD", "VGRD")
-    return cells.withColumns({name: _entry(name) for name in fields}).select(
+    return cells.withColumns({name: _entry(name) for name in variables})
+
+
+def surface_cells(blocks: DataFrame) -> DataFrame:
+    """One row per model, cycle, forecast hour and surface cell, with temperature, wind and pressure."""
+    size, wind = model_fact("model", "cells_per_degree"), geo.magnitude("UGRD", "VGRD")
+    return side_by_side(surface_fields(blocks), ("TMP", "UGRD", "VGRD", "PRMSL")).select(
         "model",
         "cycle_ts",
         "fhr",
@@ -196,18 +201,19 @@ def with_valid_time(blocks: DataFrame) -> DataFrame:
     return blocks.withColumns({"valid_ts": valid_time(), "valid_date": F.to_date(valid_time())})
 
 
-def known_surface_values(blocks: DataFrame) -> DataFrame:
-    """The surface cells that have a value, with their valid time and its date."""
-    return (
-        to_cells(with_valid_time(surface_fields(blocks)))
-        .where(F.isnotnull("value"))
-        .select("model", "valid_date", "variable", "valid_ts", *CELL, "cycle_ts", "fhr", "value")
-    )
+def freshest_values(blocks: DataFrame) -> DataFrame:
+    """Per surface variable, cell and valid time (with its date), the value of the newest cycle that has one.
+
+    The blocks of a place and valid time are brought together before they are opened, so no cell is shuffled.
+    """
+    together = with_valid_time(surface_fields(blocks)).withColumn("block", F.struct(*BLOCK))
+    cells = to_cells(together.repartition("model", "variable", "valid_ts", "block")).where(F.isnotnull("value"))
+    return freshest(cells, "block").drop("block")
 
 
-def freshest(values: DataFrame) -> DataFrame:
-    """Of rows from ``known_surface_values``, the newest cycle's for every cell and valid time."""
-    return values.groupBy("model", "valid_date", "variable", "valid_ts", *CELL).agg(
+def freshest(values: DataFrame, *further_keys: str) -> DataFrame:
+    """Of rows like those of ``freshest_values``, the newest cycle's for every cell and valid time."""
+    return values.groupBy("model", "valid_date", "variable", "valid_ts", *CELL, *further_keys).agg(
         F.max("cycle_ts").alias("cycle_ts"), *(F.max_by(name, "cycle_ts").alias(name) for name in ("fhr", "value"))
     )
 

@@ -19,11 +19,12 @@ from windrow.functions.times import DAY, HOUR, period
 from windrow.operators import catalog
 
 STATION_SOURCES = ("nexrad", "asos")
+NO_FILES = "No files downloaded"
 _FETCH_KEY = ["bucket", "source", "feed", "slot"]
 
 
-def resolve_runs(requests: DataFrame, listing: DataFrame) -> DataFrame:
-    """One result per ingestion request: its store path, its input ``files``, and success or the error."""
+def interpret(requests: DataFrame) -> DataFrame:
+    """The ingestion requests with the feed as ``asked`` and in full, their ``slot``, and any ``refusal``."""
     source = F.col("source")
     is_known = or_default(source.isin(*SOURCE_NAMES), False)
     refusal = F.when(~is_known, F.concat(F.lit("Unknown source: "), or_default(source, "None")))
@@ -31,14 +32,17 @@ def resolve_runs(requests: DataFrame, listing: DataFrame) -> DataFrame:
     validated = _ingest_requests(requests).withColumns({"refusal": refusal, "asked": asked})
 
     feeds = {"goes": F.col("asked"), **dict.fromkeys(STATION_SOURCES, station_id("asked"))}
+    return validated.withColumns({"feed": lookup(source, feeds, ""), "slot": slot("ts")})
+
+
+def resolve_runs(requests: DataFrame, listing: DataFrame) -> DataFrame:
+    """One result per ingestion request: its store path, its input ``files``, and success or the error."""
     stores = {name: store_path(name, "ts", "asked") for name in SOURCE_NAMES}
-    wanted = validated.withColumns(
-        {"store_path": lookup(source, stores, ""), "feed": lookup(source, feeds, ""), "slot": _slot("ts")}
-    )
+    wanted = interpret(requests).withColumn("store_path", lookup("source", stores, ""))
     paths = F.sort_array(F.collect_set("path"))
     available = _fetchable(listing, SOURCE_NAMES).groupBy(*_FETCH_KEY).agg(paths.alias("files"))
 
-    error = F.coalesce("refusal", F.when(F.isnull("files"), "No files downloaded"))
+    error = F.coalesce("refusal", F.when(F.isnull("files"), NO_FILES))
     files = F.coalesce("files", F.array())
     return wanted.join(available, _FETCH_KEY, "left").select(
         "request_id",
@@ -55,7 +59,7 @@ def station_outcomes(requests: DataFrame, listing: DataFrame) -> DataFrame:
         .where(F.col("source").isin(*STATION_SOURCES))
         .withColumn("typed", F.explode("feeds"))
         .where(F.col("typed") != "")
-        .groupBy("request_id", "bucket", "source", *named(feed=station_id("typed"), slot=_slot("ts")))
+        .groupBy("request_id", "bucket", "source", *named(feed=station_id("typed"), slot=slot("ts")))
         .agg(F.count("*").alias("n_mentions"))
     )
     available = (
@@ -91,14 +95,14 @@ def cycle_outlook(requests: DataFrame, listing: DataFrame) -> DataFrame:
     )
 
 
+def slot(ts: ColumnOrName) -> Column:
+    """The stretch of time that one request fetches: a day of a station's data, an hour of any other."""
+    return period(ts, F.when(F.col("source").isin(*STATION_SOURCES), DAY).otherwise(HOUR))
+
+
 def _ingest_requests(requests: DataFrame) -> DataFrame:
     return requests.where(F.col("kind") == "ingest")
 
 
 def _fetchable(listing: DataFrame, sources: Sequence[str]) -> DataFrame:
-    return catalog.files_of(listing, sources).withColumn("slot", _slot("data_ts")).select(*_FETCH_KEY, "path")
-
-
-def _slot(ts: ColumnOrName) -> Column:
-    """The stretch of time that one request fetches: a day of a station's data, an hour of any other."""
-    return period(ts, F.when(F.col("source").isin(*STATION_SOURCES), DAY).otherwise(HOUR))
+    return catalog.files_of(listing, sources).withColumn("slot", slot("data_ts")).select(*_FETCH_KEY, "path")

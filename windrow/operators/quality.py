@@ -1,7 +1,8 @@
 """Quality control of station series: step check, minimum check, gap filling and outliers.
 
 The operators take one row per ``station`` and ``valid_ts`` with a column per variable, in the units of the
-limits. All variables are checked in one pass; one that has limits but no column is skipped.
+limits. All variables are checked in one pass; one that has limits but no column is skipped. One station's reports
+within ``piece_seconds`` share a task; no result depends on that length.
 """
 
 from __future__ import annotations
@@ -29,7 +30,9 @@ ROBUST_SCORE_SCALE = 0.6745
 ROBUST_SCORE_LIMIT = 3.5
 
 
-def flag_reports(reports: DataFrame, limits: Mapping[str, Limits], **measures: Measure) -> DataFrame:
+def flag_reports(
+    reports: DataFrame, limits: Mapping[str, Limits], piece_seconds: int = DAY, **measures: Measure
+) -> DataFrame:
     """Add ``<variable>_change``, ``<variable>_step_flag`` and ``<variable>_min_flag``, and any further measures.
 
     The change is the distance from the directly preceding report, whatever time lies between, so a spike
@@ -37,7 +40,8 @@ def flag_reports(reports: DataFrame, limits: Mapping[str, Limits], **measures: M
     """
     reports, limits = _applicable(reports, limits)
     cleaned = reports.withColumns({name: nan_to_null(F.col(name).cast("double")) for name in limits})
-    scanned = _series().scan(cleaned, **{f"{name}_previous": Previous(name) for name in limits}, **measures)
+    series = Series(["station"], ["valid_ts"], period("valid_ts", piece_seconds))
+    scanned = series.scan(cleaned, **{f"{name}_previous": Previous(name) for name in limits}, **measures)
     checks = {}
     for name, limit in limits.items():
         change = nan_to_null(F.abs(F.col(name) - F.col(f"{name}_previous")))
@@ -47,11 +51,14 @@ def flag_reports(reports: DataFrame, limits: Mapping[str, Limits], **measures: M
     return scanned.withColumns(checks)
 
 
-def check_and_fill(reports: DataFrame, limits: Mapping[str, Limits]) -> DataFrame:
+def check_and_fill(
+    reports: DataFrame, limits: Mapping[str, Limits], piece_seconds: int = DAY, mark_gaps: bool = False
+) -> DataFrame:
     """The reports with each variable as a struct of value, step_flag, min_flag, filled_value and was_filled.
 
     Flagged values stay. A missing one is interpolated by row position between the nearest finite values;
-    after the last of them it repeats that one, and before the first it stays missing.
+    after the last of them it repeats that one, and before the first it stays missing. ``mark_gaps`` adds ``is_gap``:
+    whether a value is missing after any earlier one, finite or not.
     """
     reports, limits = _applicable(reports, limits)
     measures = {}
@@ -59,6 +66,8 @@ def check_and_fill(reports: DataFrame, limits: Mapping[str, Limits]) -> DataFram
         value, is_usable = finite(name), is_finite(name)
         measures[f"{name}_before"], measures[f"{name}_after"] = LastKnown(value), NextKnown(value)
         measures[f"{name}_back"], measures[f"{name}_ahead"] = RowsSince(is_usable), RowsUntil(is_usable)
+        if mark_gaps:
+            measures[f"{name}_any_before"] = LastKnown(name)
     outcomes = {}
     for name in limits:
         estimate = _interpolate(name, F.col(f"{name}_back"), F.col(f"{name}_ahead"))
@@ -68,8 +77,9 @@ def check_and_fill(reports: DataFrame, limits: Mapping[str, Limits]) -> DataFram
             min_flag=F.col(f"{name}_min_flag"),
             filled_value=F.coalesce(name, estimate),
             was_filled=F.isnull(name) & F.isnotnull(f"{name}_before"),
+            **({"is_gap": F.isnull(name) & F.isnotnull(f"{name}_any_before")} if mark_gaps else {}),
         )
-    return flag_reports(reports, limits, **measures).select(*REPORT_KEY, *named(**outcomes))
+    return flag_reports(reports, limits, piece_seconds, **measures).select(*REPORT_KEY, *named(**outcomes))
 
 
 def by_variable(reports: DataFrame) -> DataFrame:
@@ -78,18 +88,18 @@ def by_variable(reports: DataFrame) -> DataFrame:
     return reports.select(*REPORT_KEY, rows_of(F.struct(*named(variable=name), f"{name}.*") for name in variables))
 
 
-def flag_counts(checked: DataFrame, *keys: str) -> DataFrame:
-    """How many values of ``check_and_fill`` there are per key, and how many were flagged and filled."""
+def flag_counts(checked: DataFrame, *keys: str, filled: str = "was_filled") -> DataFrame:
+    """How many values of ``check_and_fill`` there are per key, how many were flagged, and how many are ``filled``."""
     return by_variable(checked).groupBy(*keys).agg(
         *named(
             n_reports=F.count("*"),
             n_flagged=F.count_if(F.col("step_flag") | F.col("min_flag")),
-            n_filled=F.count_if("was_filled"),
+            n_filled=F.count_if(filled),
         )
     )
 
 
-def repair(reports: DataFrame, limits: Mapping[str, Limits]) -> DataFrame:
+def repair(reports: DataFrame, limits: Mapping[str, Limits], piece_seconds: int = DAY) -> DataFrame:
     """One row per report and variable with its ``status`` and a ``clean_value``.
 
     Missing, infinite and flagged values are replaced by interpolation in time between the nearest good ones.
@@ -105,7 +115,7 @@ def repair(reports: DataFrame, limits: Mapping[str, Limits]) -> DataFrame:
         measures[f"{name}_since"], measures[f"{name}_until"] = LastKnown(ts), NextKnown(ts)
         back, ahead = seconds_between(f"{name}_since", "valid_ts"), seconds_between("valid_ts", f"{name}_until")
         outcomes[name] = record(status=status, clean_value=F.coalesce(value, _interpolate(name, back, ahead)))
-    judged = flag_reports(reports, limits).select(*REPORT_KEY, PIECE, *limits, *named(**statuses))
+    judged = flag_reports(reports, limits, piece_seconds).select(*REPORT_KEY, PIECE, *limits, *named(**statuses))
     scanned = Series(["station"], ["valid_ts"], F.col(PIECE)).scan(judged, **measures)
     return by_variable(scanned.select(*REPORT_KEY, *named(**outcomes)))
 
@@ -182,10 +192,6 @@ def robust_outliers(reports: DataFrame, variables: Sequence[str]) -> DataFrame:
     )
 
 
-def _series() -> Series:
-    return Series(["station"], ["valid_ts"], period("valid_ts", DAY))
-
-
 def _applicable(reports: DataFrame, limits: Mapping[str, Limits]) -> tuple[DataFrame, Mapping[str, Limits]]:
     """The reports with the limits of the variables they have. With none of them, there is no row to check."""
     present = {name: limit for name, limit in limits.items() if name in reports.columns}

@@ -81,8 +81,11 @@ def to_pixels(images: DataFrame) -> DataFrame:
 
 
 def newest_issues(images: DataFrame) -> DataFrame:
-    """One tile per scan, band and place: of a band issued more than once, the one with the greatest path."""
-    place = [*SCAN, "band", "y0", "x0"]
+    """One tile per scan, band and place: of a band issued more than once, the one with the greatest path.
+
+    All columns but ``path`` and ``pixels`` must follow from scan, band and place.
+    """
+    place = [name for name in images.columns if name not in ("path", "pixels")]
     newest = images.groupBy(*place).agg(F.max_by(F.struct("path", "pixels"), "path").alias("issue"))
     return newest.select(*place, "issue.*")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,36 +13,47 @@ from windrow.functions.cycles import scheduled_cycle, valid_time
 from windrow.functions.store_paths import store_path
 from windrow.functions.times import hours, time_literal
 from windrow.operators import grids
-from windrow.sources.stores import merge_into, read_dated, read_like, write_dated, write_table
+from windrow.sources import files
+from windrow.sources.stores import append_table, merge_into, read_dated, read_like, unseen, write_dated, write_table
 from windrow.sources.tables import FORECAST_BLOCKS
-from windrow.workspace import output_root, run_together
+from windrow.workspace import materialize, output_root, run_together
 
 
 def gfs_cycle_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, cycle: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    cycle: str | None = None,
+    forecast_hours: Sequence[int] | None = None,
 ) -> DataFrame:
     """Store the global model's cycles in spatial chunks under dated paths, and describe every stored chunk.
 
-    ``cycle``, such as ``2024-02-28T06:00``, limits the run to one cycle. A run replaces the cycles it is given
-    and no others. Blocks outside the model's timetable go to ``gfs_rejected``.
+    ``cycle``, such as ``2024-02-28T06:00``, limits the run to one cycle, and ``forecast_hours`` to some of the hours.
+    A run replaces the cycles it is given and no others. Blocks outside the model's timetable go to ``gfs_rejected``.
     """
     root = output_root(spark, output_dir, "gfs_cycle_ingest")
-    stored, _ = _store_cycles(FORECAST_BLOCKS.read(spark, data_dir), root, GFS, cycle)
+    stored, _ = _store_cycles(FORECAST_BLOCKS.read(spark, data_dir), root, GFS, cycle, forecast_hours)
     chunks = grids.matrix_statistics(stored, grids.CHUNK, "cells", count_as="n_cells")
     place = named(valid_ts=valid_time(), store_path=store_path(GFS.name, "cycle_ts"))
     return chunks.select(*grids.CHUNK, *place, "n_cells", "n_missing", "min_value", "max_value", "mean_value")
 
 
 def hrrr_cycle_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, cycle: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    cycle: str | None = None,
+    forecast_hours: Sequence[int] | None = None,
 ) -> DataFrame:
     """Store the high-resolution model's cycles, and tell for each which forecast hours came and which did not.
 
-    ``cycle`` and reruns work as in ``gfs_cycle_ingest``. Blocks outside the timetable go to ``hrrr_rejected``.
+    The options and reruns work as in ``gfs_cycle_ingest``. Blocks outside the timetable go to ``hrrr_rejected``.
     """
     root = output_root(spark, output_dir, "hrrr_cycle_ingest")
-    stored, rejected = _store_cycles(FORECAST_BLOCKS.read(spark, data_dir), root, HRRR, cycle)
-    all_hours = F.sequence(F.lit(0), F.lit(HRRR.last_hour))
+    stored, rejected = _store_cycles(FORECAST_BLOCKS.read(spark, data_dir), root, HRRR, cycle, forecast_hours)
+    all_hours = F.lit(sorted(forecast_hours or range(HRRR.last_hour + 1)))
     cycles = (
         grids.matrix_statistics(stored, ["cycle_ts", "fhr"], "cells", count_as="n_cells")
         .groupBy("cycle_ts", store_path(HRRR.name, "cycle_ts").alias("store_path"))
@@ -60,38 +73,47 @@ def hrrr_cycle_ingest(
 def forecast_latest_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the freshest known surface value for every cell and valid time in the table ``latest``.
 
-    The backlog is committed first and the newest cycle merged on top, each rewriting only the valid dates
-    it covers. The newer cycle wins whatever the order, so late and repeated cycles do no harm.
+    ``merged`` records how many blocks of each cycle have gone in, with their checksum, so a run opens only the cycles
+    that are new or have changed. The backlog is committed first and the newest cycle merged on top, each rewriting
+    only the valid dates it covers. The newer cycle wins whatever the order, so late and repeated cycles do no harm.
     """
-    table = f"{output_root(spark, output_dir, 'forecast_latest_upsert')}/latest"
+    root = output_root(spark, output_dir, "forecast_latest_upsert")
+    table, ledger, cycle = f"{root}/latest", f"{root}/merged", ["model", "cycle_ts"]
     blocks = grids.surface_fields(FORECAST_BLOCKS.read(spark, data_dir))
-    newest_cycle = blocks.agg(F.max("cycle_ts")).first()[0]
-    is_newest = F.col("cycle_ts") == time_literal(newest_cycle) if newest_cycle else F.lit(False)
-    for delivery in (blocks.where(~is_newest), blocks.where(is_newest)):
-        merge_into(
-            table,
-            grids.known_surface_values(delivery),
-            ["model", "valid_date"],
-            grids.freshest,
-            partitions=grids.with_valid_time(delivery),
-        )
-    return read_like(grids.known_surface_values(blocks), table).drop("valid_date")
+    contents = named(n_blocks=F.count("*"), checksum=F.bit_xor(F.xxhash64(*FORECAST_BLOCKS.identity)))
+    cycles = blocks.select(*FORECAST_BLOCKS.identity).distinct().groupBy(*cycle).agg(*contents)
+    due = materialize(unseen(cycles, ledger, [], cycles.columns))
+    oldest, newest = due.agg(F.min("cycle_ts"), F.max("cycle_ts")).first()
+    if newest:
+        due_blocks = blocks.where(F.col("cycle_ts") >= time_literal(oldest)).join(due, cycle, "left_semi")
+        is_newest = F.col("cycle_ts") == time_literal(newest)
+        backlog = [due_blocks.where(~is_newest)] if oldest < newest else []
+        for delivery in (*backlog, due_blocks.where(is_newest)):
+            updates, dates = grids.freshest_values(delivery), grids.with_valid_time(delivery)
+            merge_into(table, updates, ["model", "valid_date"], grids.freshest, partitions=dates)
+        append_table(due, ledger, [], cycle)
+    values = grids.freshest_values(blocks)
+    return (read_like(values, table) if files.exists(spark, table) else values).drop("valid_date")
 
 
-def _store_cycles(blocks: DataFrame, root: str, model: ForecastModel, cycle: str | None) -> tuple[DataFrame, DataFrame]:
+def _store_cycles(
+    blocks: DataFrame, root: str, model: ForecastModel, cycle: str | None, forecast_hours: Sequence[int] | None
+) -> tuple[DataFrame, DataFrame]:
     """Write the model's accepted and rejected blocks, and return the former as stored and the latter."""
     in_run = F.col("model") == model.name
+    if forecast_hours:
+        in_run &= F.col("fhr").isin(*forecast_hours)
     start = None if cycle is None else time_literal(scheduled_cycle(model, cycle))
     if start is not None:
         in_run &= (F.col("cycle_ts") >= start) & (F.col("cycle_ts") < start + hours(1))
     reason = grids.rejection_reason(model)
-    accepted = grids.in_chunks(FORECAST_BLOCKS.once(blocks.where(in_run & reason.isNull())), model)
+    accepted = grids.in_chunks(blocks.where(in_run & reason.isNull()), model)
     rejected = FORECAST_BLOCKS.once(blocks.where(in_run & reason.isNotNull())).withColumns(
         {"reason": reason, "date": F.to_date("cycle_ts"), "hour": F.hour("cycle_ts")}
     )
     quarantine = f"{root}/{model.name}_rejected"
     run_together(
-        lambda: write_dated(accepted, root, model.name, "cycle_ts", grids.CHUNK),
+        lambda: write_dated(accepted, root, model.name, "cycle_ts", FORECAST_BLOCKS.identity, grids.CHUNK),
         lambda: write_table(rejected, quarantine, ["date", "hour"], keep_other_partitions=True),
     )
     return read_dated(accepted, root, model.name, start), rejected

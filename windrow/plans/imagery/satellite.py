@@ -2,50 +2,79 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.functions.store_paths import store_path
+from windrow.functions.times import is_within
 from windrow.operators import grids, satellite
 from windrow.operators.satellite import CHUNK, SCAN
-from windrow.sources.stores import read_like, write_chunks, write_dated, write_table
+from windrow.sources.deliveries import DELIVERIES
+from windrow.sources.stores import add_new, merge_into, read_like, replace_groups
 from windrow.sources.tables import SATELLITE_TILES
 from windrow.workspace import output_root, run_together
 
 
-def satellite_image_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def satellite_image_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    since: str | None = None,
+    until: str | None = None,
+) -> DataFrame:
     """Store the image of each satellite file in 500 by 500 chunks, and describe every stored chunk.
 
-    Writes ``goes`` by satellite and date, and tiles without any variable to ``goes_rejected``.
+    Adds the scans that start from ``since`` to before ``until`` to ``goes``, by satellite and date, and tiles without
+    any variable to ``goes_rejected``. Earlier deliveries stay, and the result covers the files of this one.
     """
     root = output_root(spark, output_dir, "satellite_image_ingest")
-    tiles = SATELLITE_TILES.read(spark, data_dir)
-    images = satellite.in_chunks(satellite.accepted(satellite.pick_images(SATELLITE_TILES.once(tiles))))
-    run_together(
-        lambda: write_dated(images, root, "goes", "scan_ts", CHUNK, feed="satellite"),
-        lambda: write_table(satellite.rejected(satellite.pick_images(tiles)), f"{root}/goes_rejected"),
-    )
+    goes = DELIVERIES["goes"]
+    tiles = goes.read(spark, data_dir).where(is_within("scan_ts", since, until))
+    images = satellite.accepted(tiles)
+    run_together(lambda: goes.store(images, root), lambda: _set_aside(tiles, f"{root}/goes_rejected"))
+    stored = read_like(goes.decode(images), f"{root}/goes").join(tiles.select("path").distinct(), "path", "left_semi")
     keys = [*CHUNK, "satellite", "band", "scan_ts"]
-    chunks = grids.matrix_statistics(read_like(images, f"{root}/goes"), keys, "pixels", count_as="n_pixels")
+    chunks = grids.matrix_statistics(stored.where(is_within("scan_ts", since, until)), keys, "pixels", "n_pixels")
     place = store_path("goes", "scan_ts", "satellite").alias("store_path")
     return chunks.select(*keys, place, "n_pixels", "n_missing", "min_value", "max_value", "mean_value")
 
 
-def satellite_band_stack(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def satellite_band_stack(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    since: str | None = None,
+    until: str | None = None,
+) -> DataFrame:
     """Stack the single-band files of each scan into one image, and give every pixel's values by band.
 
     Writes ``stacks``, in which each scan lies together in chunks of one band and 500 by 500 pixels;
-    ``stack_sources`` with each stack's bands and their files; and ``rejected`` with tiles without variables.
+    ``stack_sources`` with each stack's bands and their files; and ``rejected`` with tiles without variables. A
+    further delivery is merged into the stacks of its days, and the result covers the scans that it touches.
     """
     root = output_root(spark, output_dir, "satellite_band_stack")
-    images = satellite.pick_images(SATELLITE_TILES.read(spark, data_dir))
-    bands = satellite.newest_issues(satellite.accepted(images))
-    chunks = satellite.in_chunks(bands).withColumn("date", F.to_date("scan_ts"))
-    chunk_key = ["product", "scan_ts", "band", "chunk_y", "chunk_x"]
+    tiles = DELIVERIES["goes"].read(spark, data_dir).where(is_within("scan_ts", since, until))
+    bands = satellite.in_chunks(satellite.accepted(tiles)).withColumn("date", F.to_date("scan_ts"))
+    partition, chunk_key = ["satellite", "date"], ["product", "scan_ts", "band", "chunk_y", "chunk_x"]
+
+    def newest(issues: DataFrame) -> DataFrame:
+        return satellite.newest_issues(issues.drop("variable").repartitionByRange(*partition, *chunk_key))
+
+    merge = partial(merge_into, sort_by=chunk_key, partitions=bands, is_arranged=True)
     run_together(
-        lambda: write_chunks(chunks, f"{root}/stacks", ["satellite", "date"], chunk_key),
-        lambda: write_table(satellite.rejected(images), f"{root}/rejected"),
+        lambda: merge(f"{root}/stacks", newest(bands), partition, newest),
+        lambda: _set_aside(tiles, f"{root}/rejected"),
     )
-    stored = read_like(chunks, f"{root}/stacks")
-    write_table(stored.select(*SCAN, "band", "path").distinct(), f"{root}/stack_sources", sort_by=[*SCAN, "band"])
+    scans = tiles.select(*SCAN, F.to_date("scan_ts").alias("date")).distinct()
+    stored = read_like(newest(bands), f"{root}/stacks").join(scans, scans.columns, "left_semi")
+    sources = stored.select(*scans.columns, "band", "path").distinct()
+    replace_groups(sources, f"{root}/stack_sources", ["date"], scans, [*SCAN, "band"])
     return satellite.stack_bands(stored)
+
+
+def _set_aside(tiles: DataFrame, table: str) -> None:
+    add_new(satellite.rejected(tiles), table, [], SATELLITE_TILES.identity)

@@ -2,80 +2,87 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import uuid
 from collections.abc import Sequence
 from datetime import UTC, datetime
 from functools import partial, reduce
-from typing import NamedTuple
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrow.config.feeds import GFS, HRRR, SOURCE_NAMES, ForecastModel
+from windrow.config.feeds import SOURCE_NAMES
 from windrow.functions.columns import named
 from windrow.functions.store_paths import store_path
-from windrow.operators import grids, satellite
-from windrow.sources import files, station_csv
-from windrow.sources.stores import store, write_dated
-from windrow.sources.tables import FORECAST_BLOCKS, RADAR_RAYS, SATELLITE_TILES, STATION_FILES
+from windrow.functions.times import is_within
+from windrow.sources import files
+from windrow.sources.deliveries import DELIVERIES, Delivery
+from windrow.sources.stores import store
 from windrow.workspace import output_root, run_together
 
 logger = logging.getLogger(__name__)
 
 
-class Delivery(NamedTuple):
-    """What a source delivered: its distinct ``records``, their ``decoded`` form, and the columns that place them."""
-
-    records: DataFrame
-    decoded: DataFrame
-    ts: str
-    file: str
-    chunk_by: Sequence[str]
-    feed: str | None = None
-
-
 def all_sources_ingest(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     *,
     sources: Sequence[str] = SOURCE_NAMES,
+    since: str | None = None,
+    until: str | None = None,
     run_id: str | None = None,
 ) -> DataFrame:
-    """Store every source's decoded data under its dated paths, and list the stores written.
+    """Add every source's decoded data to its dated stores, and list what was delivered to each.
 
-    The sources run side by side. Each leaves a record in ``runs/<run_id>/results``; one that fails is
-    recorded and left out of the listing, and only if all fail is that an error. A run started again under
-    the same ``run_id`` skips the sources that it has finished.
+    ``since`` and ``until`` limit the run to records of those times. The sources run side by side. Each leaves a
+    record in ``runs/<run_id>/results``; one that fails is recorded and left out of the listing, and only if all fail
+    is that an error. Without a ``run_id``, the last run is resumed if it stopped or had a failure. A resumed run skips
+    the sources that it has finished, unless their input has changed since.
     """
     if unknown := sorted(set(sources) - set(SOURCE_NAMES)):
         raise ValueError(f"Unknown source: {', '.join(unknown)}")
     root = output_root(spark, output_dir, "all_sources_ingest")
-    run = f"{root}/runs/{run_id or uuid.uuid4().hex}"
-    steps = (partial(_ingest, spark, data_dir, root, run, source) for source in dict.fromkeys(sources))
-    listings = [listing for listing in run_together(*steps) if listing is not None]
+    last_run = f"{root}/runs/_last.json"
+    run_id = run_id or _unfinished(spark, last_run) or uuid.uuid4().hex
+    files.write_record(spark, last_run, {"run_id": run_id, "is_finished": False})
+
+    run = f"{root}/runs/{run_id}"
+    ingest = partial(_ingest, spark, data_dir, root, run, (since, until))
+    outcomes = run_together(*(partial(ingest, DELIVERIES[source]) for source in dict.fromkeys(sources)))
+    listings = [listing for listing in outcomes if listing is not None]
     if not listings:
         raise RuntimeError(f"No source could be ingested; see {run}/results.")
-    return store(reduce(DataFrame.unionByName, listings), f"{run}/stores")
+    stores = store(reduce(DataFrame.unionByName, listings), f"{run}/stores")
+    files.write_record(spark, last_run, {"run_id": run_id, "is_finished": len(listings) == len(outcomes)})
+    return stores
+
 
+def _unfinished(spark: SparkSession, last_run: str) -> str | None:
+    record = files.read_record(spark, last_run) if files.exists(spark, last_run) else {"is_finished": True}
+    return None if record["is_finished"] else record["run_id"]
 
-def _ingest(spark: SparkSession, data_dir: str, root: str, run: str, source: str) -> DataFrame | None:
+
+def _ingest(
+    spark: SparkSession, data_dir: str, root: str, run: str, times: tuple[str | None, str | None], delivery: Delivery
+) -> DataFrame | None:
     """Store one source unless this run already has. Returns its stores, or None if it failed."""
-    finished = f"{run}/finished/{source}"
     try:
-        delivery = _READERS[source](spark, data_dir)
+        records = delivery.read(spark, data_dir).where(is_within(delivery.ts, *times))
+        work = repr((times, files.data_files(spark, delivery.table.path(data_dir))))
+        finished = f"{run}/finished/{delivery.source}-{hashlib.sha256(work.encode()).hexdigest()}"
         if not files.exists(spark, finished):
-            write_dated(delivery.decoded, root, source, delivery.ts, delivery.chunk_by, delivery.feed)
-            _record_result(spark, run, source, error=None)
-            files.write_record(spark, finished, {"store": f"{root}/{source}"})
+            delivery.store(records, root)
+            _record_result(spark, run, delivery.source, error=None)
+            files.write_record(spark, finished, {"store": f"{root}/{delivery.source}"})
     except (PySparkException, Py4JError, OSError) as error:
-        logger.exception("Ingestion of %s failed", source)
-        _record_result(spark, run, source, error=str(error))
+        logger.exception("Ingestion of %s failed", delivery.source)
+        _record_result(spark, run, delivery.source, error=str(error))
         return None
-    return _list_stores(source, delivery)
+    return _list_stores(delivery, records)
 
 
 def _record_result(spark: SparkSession, run: str, source: str, error: str | None) -> None:
@@ -83,41 +90,9 @@ def _record_result(spark: SparkSession, run: str, source: str, error: str | None
     files.write_record(spark, f"{run}/results/{source}.json", result)
 
 
-def _list_stores(source: str, delivery: Delivery) -> DataFrame:
+def _list_stores(delivery: Delivery, records: DataFrame) -> DataFrame:
     place = named(ts=F.col(delivery.ts), file=F.col(delivery.file), feed=F.col(delivery.feed) if delivery.feed else "")
-    counts = named(n_records=F.sum("count"), n_files=F.count_distinct("file"))
-    span = named(first_ts=F.min("ts"), last_ts=F.max("ts"))
-    per_file = delivery.records.groupBy(*place).count()
-    return per_file.groupBy(*named(store_path=store_path(source, "ts", "feed"), source=source)).agg(*counts, *span)
-
-
-def _forecasts(model: ForecastModel, spark: SparkSession, data_dir: str) -> Delivery:
-    blocks = FORECAST_BLOCKS.once(FORECAST_BLOCKS.read(spark, data_dir).where(F.col("model") == model.name))
-    return Delivery(blocks, grids.in_chunks(blocks, model), ts="cycle_ts", file="fhr", chunk_by=grids.CHUNK)
-
-
-def _satellite(spark: SparkSession, data_dir: str) -> Delivery:
-    """A tile whose path tells no time belongs to no store; it is kept, with its ``reason``, in the undated folder."""
-    images = satellite.pick_images(SATELLITE_TILES.once(SATELLITE_TILES.read(spark, data_dir)))
-    dated, chunks = images.where(F.isnotnull("scan_ts")), satellite.in_chunks(images)
-    return Delivery(dated, chunks, ts="scan_ts", file="path", chunk_by=satellite.CHUNK, feed="satellite")
-
-
-def _radar(spark: SparkSession, data_dir: str) -> Delivery:
-    rays = RADAR_RAYS.once(RADAR_RAYS.read(spark, data_dir))
-    return Delivery(rays, rays, ts="scan_ts", file="scan_ts", chunk_by=["scan_ts", "ray_no"], feed="station")
-
-
-def _stations(spark: SparkSession, data_dir: str) -> Delivery:
-    downloads = STATION_FILES.read(spark, data_dir)
-    lines = station_csv.parse_lines(downloads)
-    return Delivery(downloads, lines, ts="fetched_at", file="file_name", chunk_by=["station", "file_id", "line_no"])
-
-
-_READERS = {
-    "gfs": partial(_forecasts, GFS),
-    "hrrr": partial(_forecasts, HRRR),
-    "goes": _satellite,
-    "nexrad": _radar,
-    "asos": _stations,
-}
+    per_file = delivery.table.once(records, *place).where(F.isnotnull("ts")).groupBy("ts", "file", "feed").count()
+    return per_file.groupBy(*named(store_path=store_path(delivery.source, "ts", "feed"), source=delivery.source)).agg(
+        *named(n_records=F.sum("count"), n_files=F.count_distinct("file"), first_ts=F.min("ts"), last_ts=F.max("ts"))
+    )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,69 +11,92 @@ from windrow.config import settings
 from windrow.config.feeds import VARIABLE_NAMES
 from windrow.functions.columns import named, or_default
 from windrow.functions.numbers import nan_to_null
+from windrow.functions.times import is_within
 from windrow.operators import quality, reports
 from windrow.operators.reports import REPORT_KEY
 from windrow.sources import files, station_csv
-from windrow.sources.stores import merge_into, read_like, store, store_by_date, write_table
+from windrow.sources.stores import (
+    add_new,
+    merge_into,
+    read_like,
+    rebalanced,
+    replace_groups,
+    store,
+    store_by_date,
+    write_table,
+)
 from windrow.sources.tables import STATION_FILES, STATION_OBS
 from windrow.workspace import materialize, output_root, run_together
 
 
 def station_csv_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, trace_value: float | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    trace_value: float | None = None,
+    since: str | None = None,
+    until: str | None = None,
 ) -> DataFrame:
     """Turn station CSV files into a typed table with one row per accepted line.
 
     Writes ``observations`` by date, with each variable's unit and long name as column metadata, and
-    ``rejected`` with every other line and the reason, so that a broken file stops nothing.
+    ``rejected`` with every other line and the reason, so that a broken file stops nothing. A run replaces the rows
+    of the files that it is given, those fetched from ``since`` to before ``until``, and leaves all others.
     """
     root = output_root(spark, output_dir, "station_csv_ingest")
-    lines = station_csv.parse_lines(STATION_FILES.read(spark, data_dir), trace_value)
-    observations = station_csv.accepted(lines).select("file_id", *REPORT_KEY, *VARIABLE_NAMES)
+    downloads = STATION_FILES.read(spark, data_dir).where(is_within("fetched_at", since, until))
+    lines = materialize(station_csv.parse_lines(downloads, trace_value))
+    date = F.to_date("valid_ts").alias("date")
+    observations = station_csv.accepted(lines).select("file_id", *REPORT_KEY, *VARIABLE_NAMES, date)
+    arranged = rebalanced(observations, ["date"], REPORT_KEY)
     stored, _ = run_together(
-        lambda: store_by_date(observations, f"{root}/observations", "valid_ts", REPORT_KEY),
-        lambda: write_table(station_csv.rejected(lines), f"{root}/rejected"),
+        lambda: replace_groups(arranged, f"{root}/observations", ["date"], downloads.select("file_id"), REPORT_KEY),
+        lambda: _set_aside(lines, root),
     )
-    return stored
+    return stored.drop("date")
 
 
-def station_batch_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def station_batch_store(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    since: str | None = None,
+    until: str | None = None,
+) -> DataFrame:
     """Store each day's downloads as one batch with a group per station, and describe every group.
 
-    A station's last file of the day is its group. Writes ``observations`` by ``batch_date`` in station
-    order, ``groups`` (where a file without data is a valid, empty group), and ``batches`` with the station list.
+    A station's last file of the day is its group, whichever run brings it. Writes ``observations`` by ``batch_date``
+    in station order, ``groups`` (where a file without data is a valid, empty group), and ``batches`` with the
+    station list. The result covers the days of the files fetched from ``since`` to before ``until``.
     """
     root = output_root(spark, output_dir, "station_batch_store")
-    downloads = STATION_FILES.read(spark, data_dir)
+    group, fetch = ["batch_date", "station"], F.struct("fetched_at", "file_id")
     batch_date = F.to_date("fetched_at").alias("batch_date")
-    chosen = downloads.groupBy(batch_date, station_csv.station_of().alias("station")).agg(
-        F.max(F.struct("fetched_at", "file_id"))["file_id"].alias("file_id")
-    )
-    batches = chosen.groupBy("batch_date").agg(
-        *named(n_stations=F.count("*"), stations=F.sort_array(F.collect_list("station")))
-    )
+    downloads = STATION_FILES.read(spark, data_dir).where(is_within("fetched_at", since, until))
+    days = downloads.select(batch_date).distinct()
+    rivals = downloads.select(batch_date, station_csv.station_of().alias("station"), "fetched_at", "file_id")
+    if files.exists(spark, f"{root}/groups"):
+        rivals = rivals.union(read_like(rivals, f"{root}/groups").join(days, "batch_date", "left_semi"))
+    winners = rivals.groupBy(*group).agg(F.max(fetch).alias("fetch")).select(*group, "fetch.*")
+    chosen = materialize(winners.join(downloads, "file_id", "left_semi"))
+
     lines = station_csv.parse_lines(downloads.join(chosen, "file_id", "left_semi"))
     observations = station_csv.accepted(lines).select(batch_date, "file_id", *REPORT_KEY, *VARIABLE_NAMES)
-    observations, batches = run_together(
-        partial(store, observations, f"{root}/observations", ["batch_date"], REPORT_KEY),
-        partial(store, batches, f"{root}/batches", sort_by=["batch_date"]),
-    )
+    arranged = rebalanced(observations, ["batch_date"], REPORT_KEY)
+    stored = replace_groups(arranged, f"{root}/observations", ["batch_date"], chosen.select(*group), REPORT_KEY)
 
     span = named(n=F.count("*"), start_time=F.min("valid_ts"), end_time=F.max("valid_ts"))
-    spans = observations.groupBy("file_id").agg(*span)
-    groups = (
-        chosen.join(spans, "file_id", "left")
-        .join(batches, "batch_date")
-        .select(
-            *chosen.columns,
-            or_default("n", 0).alias("n_observations"),
-            "start_time",
-            "end_time",
-            F.isnull("n").alias("is_empty"),
-            "n_stations",
-        )
+    described = chosen.join(stored.groupBy("file_id").agg(*span), "file_id", "left").select(
+        *(*group, "file_id", or_default("n", 0).alias("n_observations"), "start_time", "end_time"),
+        *(F.isnull("n").alias("is_empty"), "fetched_at"),
     )
-    return store(groups, f"{root}/groups", sort_by=["batch_date", "station"])
+    replace_groups(described, f"{root}/groups", ["batch_date"], chosen.select(*group), ["station"])
+    groups = read_like(described, f"{root}/groups").join(days, "batch_date", "left_semi")
+    listed = named(n_stations=F.count("*"), stations=F.sort_array(F.collect_list("station")))
+    batches = replace_groups(groups.groupBy("batch_date").agg(*listed), f"{root}/batches", ["batch_date"], days, [])
+    return groups.join(batches, "batch_date").drop("fetched_at", "stations")
 
 
 def station_archive_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -97,11 +119,11 @@ def station_archive_upsert(spark: SparkSession, data_dir: str, output_dir: str |
         if not files.is_complete(spark, archive):
             write_table(seed, archive, ["date"], REPORT_KEY)
 
-    lines = station_csv.require_station(station_csv.parse_lines(STATION_FILES.read(spark, data_dir)))
+    lines = materialize(station_csv.require_station(station_csv.parse_lines(STATION_FILES.read(spark, data_dir))))
     revised = reports.latest_file_reports(station_csv.accepted(lines), VARIABLE_NAMES)
     updates, *_ = run_together(
         lambda: materialize(_as_archived(revised, was_decoded=False)),
-        lambda: write_table(station_csv.rejected(lines), f"{root}/rejected"),
+        lambda: _set_aside(lines, root),
         seed_archive,
     )
     merge_into(archive, updates, ["date"], _newest_archived, sort_by=REPORT_KEY)
@@ -119,12 +141,12 @@ def station_ingest_with_qc(
     """
     root = output_root(spark, output_dir, "station_ingest_with_qc")
     limits = settings.qc_limits(limits_file)
-    lines = station_csv.require_station(station_csv.parse_lines(STATION_FILES.read(spark, data_dir)))
+    lines = materialize(station_csv.require_station(station_csv.parse_lines(STATION_FILES.read(spark, data_dir))))
     variables = [name for name in limits if name in VARIABLE_NAMES]
 
     def check_and_store() -> DataFrame:
         latest = reports.latest_file_reports(station_csv.accepted(lines), variables).select(*REPORT_KEY, *variables)
-        checked = quality.check_and_fill(reports.to_metric(latest, variables), limits)
+        checked = quality.check_and_fill(reports.to_metric(latest, variables), limits, mark_gaps=True)
         return store_by_date(checked, f"{root}/series", "valid_ts", REPORT_KEY)
 
     def set_aside() -> int:
@@ -133,7 +155,11 @@ def station_ingest_with_qc(
     stored, n_rejected = run_together(check_and_store, set_aside)
     outcome = {"source": "asos", "success": True, "store": f"{root}/series", "n_rejected_lines": n_rejected}
     files.write_record(spark, f"{root}/run.json", {**outcome, "finished_at": datetime.now(UTC)})
-    return quality.flag_counts(stored, "station", "variable")
+    return quality.flag_counts(stored, "station", "variable", filled="is_gap")
+
+
+def _set_aside(lines: DataFrame, root: str) -> None:
+    add_new(station_csv.rejected(lines), f"{root}/rejected", [], station_csv.LINE_IDENTITY)
 
 
 def _as_archived(rows: DataFrame, was_decoded: bool) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from windrow.config import settings
+from windrow.functions.times import DAY
 from windrow.operators import quality, reports
 from windrow.operators.reports import REPORT_KEY
 from windrow.sources.stores import store_by_date, write_table
@@ -17,16 +18,21 @@ SCORED_VARIABLES = ("temperature", "dewpoint", "wind_speed", "pressure")
 
 
 def station_qc_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, limits_file: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    limits_file: str | None = None,
+    piece_seconds: int = DAY,
 ) -> DataFrame:
     """Run the step check, the minimum check and linear gap filling on every station series.
 
     Gives one row per report and variable. Writes the reports as ``checked``, by date, and what was flagged and
-    filled per variable as ``counts``.
+    filled per variable as ``counts``. A station's reports within ``piece_seconds`` share a task.
     """
     root = output_root(spark, output_dir, "station_qc_run")
     limits = settings.qc_limits(limits_file)
-    checked = quality.check_and_fill(_metric_reports(spark, data_dir, limits), limits)
+    checked = quality.check_and_fill(_metric_reports(spark, data_dir, limits), limits, piece_seconds)
     stored = store_by_date(checked, f"{root}/checked", "valid_ts", REPORT_KEY)
     write_table(quality.flag_counts(stored, "variable"), f"{root}/counts")
     return quality.by_variable(stored)

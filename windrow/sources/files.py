@@ -4,10 +4,19 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
-from typing import Any
+from typing import Any, NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+
+class DataFile(NamedTuple):
+    """A file as it is now; once rewritten it is another."""
+
+    path: str
+    size: int
+    modified_ms: int
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -28,6 +37,12 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def data_files(spark: SparkSession, path: str) -> list[DataFile]:
+    """The files that Spark would read of a table, by path. Spark lists them, in parallel where there are many."""
+    listing = spark.read.format("binaryFile").load(path).select("path", "length", F.unix_millis("modificationTime"))
+    return sorted(DataFile(*file) for file in listing.collect())
+
+
 def numbered_children(spark: SparkSession, path: str) -> dict[int, str]:
     """The paths of a folder's numbered versions, by ascending number."""
     return dict(sorted((int(name), f"{path}/{name}") for name in children(spark, path) if name.isdigit()))

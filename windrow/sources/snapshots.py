@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from windrow.functions.times import time_literal
 from windrow.sources import files
@@ -13,16 +15,23 @@ from windrow.sources.stores import empty_table
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def load_snapshot(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """The newest complete snapshot, or no rows if there is none. A damaged one is an error."""
-    newest = files.newest_complete(spark, folder)
-    if newest is None:
-        return empty_table(spark, schema)
-    return spark.read.schema(schema).options(mode="FAILFAST", **_JSON_OPTIONS).json(newest)
+def load_snapshots(spark: SparkSession, folder: str, schema: str, count: int = 1) -> DataFrame:
+    """The rows of the newest complete snapshots, each with its ``snapshot_no``. A damaged one is an error."""
+    versions = reversed(files.numbered_children(spark, folder).values())
+    newest = list(islice((version for version in versions if files.is_complete(spark, version)), count))
+    if not newest:
+        return empty_table(spark, f"{schema}, snapshot_no bigint")
+    rows = spark.read.schema(schema).options(mode="FAILFAST", **_JSON_OPTIONS).json(newest)
+    return rows.withColumn("snapshot_no", F.element_at(F.split("_metadata.file_path", "/"), -2).cast("long"))
+
+
+def next_number(spark: SparkSession, folder: str) -> int:
+    """The number that the next snapshot will get."""
+    return max(files.numbered_children(spark, folder), default=0) + 1
 
 
 def save_snapshot(state: DataFrame, folder: str) -> None:
     """Add a snapshot, with the time of saving as ``saved_at`` in every row."""
-    number = max(files.numbered_children(state.sparkSession, folder), default=0) + 1
+    number = next_number(state.sparkSession, folder)
     stamped = state.withColumn("saved_at", time_literal(datetime.now(UTC).replace(tzinfo=None)))
     stamped.write.options(ignoreNullFields="false", **_JSON_OPTIONS).json(f"{folder}/{number:010d}")

@@ -20,6 +20,7 @@ TIME_COLUMN = "valid"
 TRACE = "T"
 UNKNOWN_STATION = "UNKNOWN"
 FILE_COLUMNS = ("file_id", "file_name", "fetched_at")
+LINE_IDENTITY = ("file_id", "line_no")
 
 # Lines travel to the parsing tasks in bundles of this many, so that a very long file is shared out.
 LINES_PER_BUNDLE = 500

@@ -1,4 +1,4 @@
-"""Writing Parquet tables so that a rerun replaces its earlier output and doubles nothing.
+"""Writing Parquet tables so that a rerun doubles nothing and a further delivery erases nothing.
 
 Only folders that the library itself created are ever replaced.
 """
@@ -7,11 +7,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from windrow.functions.columns import all_of
-from windrow.functions.store_paths import STORE_LEVELS, folder_name, store_levels
+from windrow.functions.store_paths import STORE_LEVELS, folder_name, folder_name_of, store_levels
 from windrow.sources import files
 
 COMPRESSION = "zstd"
@@ -28,18 +28,28 @@ def write_table(
     *,
     keep_other_partitions: bool = False,
 ) -> None:
-    """Replace a table, or only the partitions that the rows fall in.
-
-    The rows are rebalanced first: a small partition gets few files and a hot one is split over many tasks.
-    """
-    _save(_rebalanced(rows, partition_by, sort_by), path, partition_by, sort_by, keep_other_partitions)
+    """Replace a table, or only the partitions that the rows fall in. The rows are ``rebalanced`` first."""
+    _save(rebalanced(rows, partition_by, sort_by), path, partition_by, sort_by, keep_other_partitions)
 
 
 def append_table(rows: DataFrame, path: str, partition_by: Sequence[str], sort_by: Sequence[str]) -> None:
     """Add rows to a table. The caller leaves out those that are already in it."""
-    files.claim(rows.sparkSession, path)
-    ordered = _rebalanced(rows, partition_by, sort_by).sortWithinPartitions(*partition_by, *sort_by)
-    ordered.write.parquet(path, mode="append", partitionBy=list(partition_by), compression=COMPRESSION)
+    _append(rebalanced(rows, partition_by, sort_by), path, partition_by, sort_by)
+
+
+def unseen(rows: DataFrame, path: str, partition_by: Sequence[str], identity: Sequence[str]) -> DataFrame:
+    """The rows whose ``identity`` is not in a stored table. Only the partitions that they fall in are opened."""
+    if not files.exists(rows.sparkSession, path):
+        return rows
+    key = F.struct(*identity)
+    stored = read_like(rows, path).where(_in_partitions_of(rows, partition_by)).select(key.alias("_stored"))
+    # Ids compress so well that their size on disk must not tempt Spark to broadcast them.
+    return rows.join(stored.hint("merge"), key == F.col("_stored"), "left_anti")
+
+
+def add_new(rows: DataFrame, path: str, partition_by: Sequence[str], identity: Sequence[str]) -> None:
+    """Add those of the distinct rows that the table lacks. No stored file changes, and a rerun after a stop is safe."""
+    append_table(unseen(rows, path, partition_by, identity), path, partition_by, identity)
 
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> DataFrame:
@@ -77,12 +87,31 @@ def write_as_arranged(
 
 
 def write_dated(
-    rows: DataFrame, root: str, source: str, ts: str, chunk_by: Sequence[str], feed: str | None = None
+    rows: DataFrame, root: str, source: str, ts: str, identity: Sequence[str], chunk_by: Sequence[str]
 ) -> None:
-    """Write a source's data under its dated paths (see ``store_folder``), replacing only the stores it falls in."""
-    levels = store_levels(source, ts, feed)
-    placed = rows.withColumns({**levels, "store": folder_name(levels["store"])})
-    write_chunks(placed, f"{root}/{source}", list(levels), chunk_by, keep_other_partitions=True)
+    """Like ``add_dated`` for a model's cycles, but each takes the place of what its store held."""
+    levels = STORE_LEVELS[source]
+    chunks = _distinct_chunks(_in_stores(rows, source, ts, None), identity, [*levels, *chunk_by])
+    _save(chunks, f"{root}/{source}", levels, chunk_by, keep_other_partitions=True)
+
+
+def add_dated(
+    rows: DataFrame,
+    root: str,
+    source: str,
+    ts: str,
+    identity: Sequence[str],
+    chunk_by: Sequence[str],
+    feed: str | None = None,
+) -> None:
+    """Add a delivery to a source's dated stores (see ``store_folder``), leaving out repeated and stored rows.
+
+    ``chunk_by`` names groups of bounded size and must follow from the ``identity``. One shuffle by chunk then both
+    drops the repeats and puts each chunk unbroken into one file.
+    """
+    path, levels = f"{root}/{source}", STORE_LEVELS[source]
+    new = unseen(_in_stores(rows, source, ts, feed), path, levels, identity)
+    _append(_distinct_chunks(new, identity, [*levels, *chunk_by]), path, levels, chunk_by)
 
 
 def read_dated(rows: DataFrame, root: str, source: str, ts: Column | None = None) -> DataFrame:
@@ -94,8 +123,10 @@ def read_dated(rows: DataFrame, root: str, source: str, ts: Column | None = None
 
 def store_folder(root: str, store_path: str) -> str:
     """Where a store lies: ``gfs/2024/02/28/06z.zarr`` is ``gfs/year=2024/month=02/day=28/store=06z.zarr``."""
-    source, *names = store_path.rstrip("/").split("/")
-    return "/".join([root, source, *(f"{level}={name}" for level, name in zip(STORE_LEVELS[source], names))])
+    source, rest = store_path.removesuffix("/").split("/", 1)
+    levels = STORE_LEVELS[source]
+    names = map(folder_name_of, rest.split("/", len(levels) - 1))
+    return "/".join([root, source, *(f"{level}={name}" for level, name in zip(levels, names))])
 
 
 def read_like(rows: DataFrame, path: str) -> DataFrame:
@@ -116,45 +147,102 @@ def merge_into(
     *,
     sort_by: Sequence[str] = (),
     partitions: DataFrame | None = None,
+    is_arranged: bool = False,
 ) -> None:
     """Merge updates into a stored table, rewriting only the partitions that they fall in.
 
     ``resolve`` gets the stored rows of those partitions together with the updates and returns the rows
-    to keep; applying it twice must change nothing. ``partitions`` may hold the updates' partition values
-    where these are cheaper to find than the updates themselves.
-
-    The merged rows are staged beside the table before any partition is replaced. If a run stops while it
-    replaces them, the next one first finishes that from the staged copy, so no stored row is lost.
+    to keep; the updates alone must need no resolving. ``partitions`` may hold the updates' partition values
+    where these are cheaper to find than the updates themselves. The rows are ``rebalanced`` unless ``is_arranged``.
     """
-    spark = updates.sparkSession
-    staging, progress = f"{path}_staged", f"{path}/_MERGE"
 
-    def publish() -> None:
-        _save(read_like(updates, staging), path, partition_by, sort_by, keep_other_partitions=True)
-        files.write_record(spark, progress, {"is_published": True})
+    def arranged(rows: DataFrame) -> DataFrame:
+        return rows if is_arranged else rebalanced(rows, partition_by, sort_by)
 
-    if files.exists(spark, progress) and not files.read_record(spark, progress)["is_published"]:
-        publish()
-    if not files.exists(spark, path):
-        write_table(resolve(updates), path, partition_by, sort_by)
+    _finish_rewrite(updates, path, partition_by, sort_by)
+    if not files.exists(updates.sparkSession, path):
+        write_as_arranged(arranged(updates), path, partition_by, sort_by)
         return
+    is_touched = _in_partitions_of(updates if partitions is None else partitions, partition_by)
+    both = read_like(updates, path).where(is_touched).unionByName(updates)
+    _rewrite(arranged(resolve(both)), path, partition_by, sort_by)
 
-    partition = F.concat_ws("/", *partition_by)
-    touched = (updates if partitions is None else partitions).agg(F.collect_set(partition)).first()[0]
-    if touched:
-        stored = read_like(updates, path).where(partition.isin(touched))
-        write_table(resolve(stored.unionByName(updates)), staging, partition_by)
-        files.write_record(spark, progress, {"is_published": False})
-        publish()
 
+def replace_groups(
+    rows: DataFrame, path: str, partition_by: Sequence[str], groups: DataFrame, sort_by: Sequence[str]
+) -> DataFrame:
+    """Store the rows, as arranged, in place of the table's rows of the same ``groups``, and return them as stored.
 
-def _rebalanced(rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str]) -> DataFrame:
+    ``groups`` has the columns that name a group, such as the file or scan that the rows derive from, and any partition
+    columns that follow from it. New groups are appended. Only if some are stored already are partitions rewritten.
+    """
+    _finish_rewrite(rows, path, partition_by, sort_by)
+    if not files.exists(rows.sparkSession, path):
+        write_as_arranged(rows, path, partition_by, sort_by)
+        return read_like(rows, path)
+    may_hold = _in_partitions_of(groups, [name for name in partition_by if name in groups.columns])
+    outdated = read_like(rows, path).where(may_hold).join(groups, groups.columns, "left_semi")
+    if outdated.isEmpty():
+        _append(rows, path, partition_by, sort_by)
+    else:
+        touched = outdated.select(*partition_by).union(rows.select(*partition_by))
+        stored = read_like(rows, path).where(_in_partitions_of(touched, partition_by))
+        _rewrite(rows.unionByName(stored.join(groups, groups.columns, "left_anti")), path, partition_by, sort_by)
+    return read_like(rows, path).where(may_hold).join(groups, groups.columns, "left_semi").select(*rows.columns)
+
+
+def rebalanced(rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str]) -> DataFrame:
+    """The rows arranged for writing: a small partition gets few files and a hot one is split over many tasks."""
     if not partition_by:
         return rows.hint("rebalance")
-    writer = F.pmod(F.hash((sort_by or rows.columns)[0]), F.lit(_WRITERS_PER_PARTITION))
+    varying = [name for name in sort_by if name not in partition_by][:1]
+    varying = varying or [name for name, kind in rows.dtypes if name not in partition_by and "<" not in kind]
+    writer = F.pmod(F.hash(*varying), F.lit(_WRITERS_PER_PARTITION))
     return rows.withColumn("_writer", writer).hint("rebalance", *partition_by, "_writer").drop("_writer")
 
 
+def _in_stores(rows: DataFrame, source: str, ts: str, feed: str | None) -> DataFrame:
+    levels = store_levels(source, ts, feed)
+    return rows.withColumns({**levels, "store": folder_name(feed)} if source == "nexrad" else levels)
+
+
+def _distinct_chunks(rows: DataFrame, identity: Sequence[str], chunk: Sequence[str]) -> DataFrame:
+    copies = Window.partitionBy(*dict.fromkeys([*chunk, *identity])).orderBy(F.lit(0))
+    numbered = rows.repartitionByRange(*chunk).withColumn("_copy_no", F.row_number().over(copies))
+    return numbered.where("_copy_no = 1").drop("_copy_no")
+
+
+def _in_partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> Column:
+    if not partition_by:
+        return F.lit(True)
+    partition = F.concat_ws("/", *partition_by)
+    return partition.isin(rows.agg(F.collect_set(partition)).first()[0])
+
+
+def _rewrite(rows: DataFrame, path: str, partition_by: Sequence[str], sort_by: Sequence[str]) -> None:
+    """Replace the partitions that the rows fall in, although the rows were read from them.
+
+    The rows are staged beside the table before any partition is replaced. If a run stops while it replaces them, the
+    next one first finishes that from the staged copy, so no stored row is lost.
+    """
+    write_as_arranged(rows, f"{path}_staged", partition_by)
+    files.write_record(rows.sparkSession, f"{path}/_MERGE", {"is_published": False})
+    _finish_rewrite(rows, path, partition_by, sort_by)
+
+
+def _finish_rewrite(like: DataFrame, path: str, partition_by: Sequence[str], sort_by: Sequence[str]) -> None:
+    spark, progress = like.sparkSession, f"{path}/_MERGE"
+    if files.exists(spark, progress) and not files.read_record(spark, progress)["is_published"]:
+        _save(read_like(like, f"{path}_staged"), path, partition_by, sort_by, keep_other_partitions=True)
+        files.write_record(spark, progress, {"is_published": True})
+
+
+def _append(rows: DataFrame, path: str, partition_by: Sequence[str], sort_by: Sequence[str]) -> None:
+    files.claim(rows.sparkSession, path)
+    ordered = rows.sortWithinPartitions(*partition_by, *sort_by)
+    ordered.write.parquet(path, mode="append", partitionBy=list(partition_by), compression=COMPRESSION)
+
+
 def _save(
     rows: DataFrame, path: str, partition_by: Sequence[str], sort_by: Sequence[str], keep_other_partitions: bool
 ) -> None:

@@ -6,6 +6,7 @@ table's identity columns are copies of one record.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,12 @@ class Table:
         """The rows as delivered, copies included."""
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
+    def read_files(self, spark: SparkSession, data_dir: str, paths: Sequence[str]) -> DataFrame:
+        """The rows of some of the table's files, with any columns that the table's folders spell."""
+        reader = spark.read.schema(self.schema)
+        is_folder = not paths[0].endswith(f"/{self.name}.parquet")
+        return (reader.option("basePath", self.path(data_dir)) if is_folder else reader).parquet(*paths)
+
     def stream(self, spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
         """The rows of the Parquet files that land in a folder, as a stream."""
         reader = spark.readStream.schema(self.schema).option("maxFileAge", "36500d")
