@@ -49,3 +49,19 @@ def test_resuming_from_a_snapshot_equals_one_run(spark, data, out, saved_after):
     saved = [json.loads(line) for file in newest.glob("*.json") for line in file.read_text("utf-8").splitlines()]
     assert len(saved) == 2
     assert all("saved_at" in status for status in saved)
+
+
+@pytest.mark.parametrize("is_cumulative", [True, False])
+def test_an_attempt_that_arrives_after_a_later_one_was_saved_counts_once(spark, data, out, is_cumulative):
+    early, late = [attempt(1, at(1), False), attempt(3, at(30), False)], [attempt(2, at(26), True)]
+    for delivery in (early, early * is_cumulative + late, late):
+        data.put(INGEST_EVENTS, delivery)
+        status = health.ingest_monitor_status(spark, data.path, out)
+    assert rows(status, "total_ingestions", "consecutive_failures", "last_success") == [(3, 1, at(26))]
+
+
+def test_the_length_of_a_piece_changes_no_history(spark, data):
+    data.put(INGEST_EVENTS, [attempt(i, at(minutes=7 * i), i % 5 == 0) for i in range(30)])
+    assert_matches_sql(
+        health.ingest_status_history(spark, data.path, piece_seconds=600), "ingest_status_history", data.path
+    )

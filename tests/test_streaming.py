@@ -14,7 +14,7 @@ from tests import builders as make
 from tests.builders import DataFolder, at
 from tests.comparing import assert_matches_sql, rows
 from windrow.operators import watches
-from windrow.sources.tables import LOG_LINES, SERVICE_REQUESTS
+from windrow.sources.tables import LOG_LINES, SERVICE_REQUESTS, STATION_OBS
 from windrow.streaming import ingestion, logs, notices, stations
 from windrow.streaming.jobs import LiveJob
 
@@ -161,7 +161,7 @@ def test_invalid_watches_are_set_aside(spark, data, out):
     assert rows(rejected, "request_id", "error") == [(1, "unknown_variable"), (2, "invalid_threshold")]
 
 
-def test_a_table_of_many_files_is_replayed_in_place_and_in_batches(spark, tmp_path, out):
+def test_a_table_of_many_files_is_replayed_once_and_in_batches(spark, tmp_path, out):
     folder = Path(LOG_LINES.path(tmp_path))
     folder.mkdir()
     for number in range(6):
@@ -169,5 +169,30 @@ def test_a_table_of_many_files_is_replayed_in_place_and_in_batches(spark, tmp_pa
         pq.write_table(one_line, folder / f"{number}.parquet")
     for _ in range(2):
         assert rows(logs.stream_log_volume(spark, str(tmp_path), out), "n_lines") == [(3,)]
-    assert not Path(out, "inbox").exists()
     assert len(list(Path(out, "checkpoint/commits").glob("[0-9]*"))) == 3
+
+
+def test_a_rewritten_file_is_read_again_and_the_batch_size_is_an_option(spark, data, out):
+    data.put(LOG_LINES, [make.log_line(0, "ok")])
+    logs.stream_log_volume(spark, data.path, out)
+    data.put(LOG_LINES, [make.log_line(number, "ok") for number in range(4)])
+    assert rows(logs.stream_log_volume(spark, data.path, out, batch_bytes=10), "n_lines") == [(4,)]
+    assert len(list(Path(out, "checkpoint/commits").glob("[0-9]*"))) == 5
+
+
+def test_a_clock_that_runs_a_day_ahead_causes_no_notice(spark, data, out):
+    hourly = [make.report(hour, at(hour)) for hour in range(9)]
+    data.put(
+        STATION_OBS, [*hourly, make.report(98, at(), "KGONE"), make.report(99, at(25), "KFAST", received_at=at(1))]
+    )
+    assert rows(notices.stream_station_outages(spark, data.path, out, state_partitions=2)) == [("KGONE", at(), at(2))]
+    assert len(list(Path(out, "checkpoint/state/0").glob("[0-9]*"))) == 2
+
+
+def test_a_late_success_breaks_a_streak_of_an_earlier_day(spark, out):
+    job = ingestion.MonitorState(spark, out)
+    deliver(job, [make.attempt(1, at(1), False)])
+    deliver(job, [make.attempt(3, at(30), False), make.attempt(4, at(50), False)])
+    deliver(job, [make.attempt(2, at(25), True)])
+    assert rows(job.result(), "total_ingestions", "consecutive_failures", "n_alerts") == [(4, 2, 0)]
+    assert rows(job.alerts.read(), "event_id") == [(4,)]

@@ -1,4 +1,7 @@
-"""The health of the feeds, from the record of ingestion attempts. Attempts are ordered by time, then id."""
+"""The health of the feeds, from the record of ingestion attempts. Attempts are ordered by time, then id.
+
+One key's attempts within ``piece_seconds`` share a task. No result depends on that length; shorten it for busy keys.
+"""
 
 from __future__ import annotations
 
@@ -36,9 +39,9 @@ NO_SUCCESS_WARNING = "WARNING: No successful ingestion for %s"
 MISSING_WARNING = "WARNING: %s data is missing. Last successful ingestion: %s (%.1f minutes ago)"
 
 
-def status_history(events: DataFrame) -> DataFrame:
+def status_history(events: DataFrame, piece_seconds: int = HOUR) -> DataFrame:
     """One row per attempt, with its source's counts, failure streak and mean latency up to and including it."""
-    scanned = _attempts(["source"]).scan(
+    scanned = _attempts(["source"], piece_seconds).scan(
         INGEST_EVENTS.once(events, "source", "ts", "success", "latency_seconds"),
         total_ingestions=RunningSum(F.lit(1)),
         total_successes=RunningSum(F.col("success").cast("int")),
@@ -59,13 +62,17 @@ def status_history(events: DataFrame) -> DataFrame:
 
 
 def failure_alerts(
-    attempts: DataFrame, keys: Sequence[str], threshold: int = ALERT_STREAK, status: DataFrame | None = None
+    attempts: DataFrame,
+    keys: Sequence[str],
+    threshold: int = ALERT_STREAK,
+    status: DataFrame | None = None,
+    piece_seconds: int = HOUR,
 ) -> DataFrame:
     """An alert for each of the distinct attempts that leaves its key with ``threshold`` or more failures in a row.
 
     Streaks continue from an earlier ``status`` if one is given.
     """
-    streaks = _attempts(keys).scan(
+    streaks = _attempts(keys, piece_seconds).scan(
         attempts.select(*keys, *ORDER, "success", "error"),
         consecutive_failures=RowsSince("success"),
         last_error=LastKnown(_reported_error()),
@@ -94,17 +101,31 @@ def failure_alerts(
     )
 
 
+def newest_status(statuses: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of each key's statuses, the one that covers the most attempts."""
+    newest = statuses.groupBy(*keys).agg(F.max_by(F.struct(*statuses.columns), "total_ingestions").alias("status"))
+    return newest.select("status.*")
+
+
+def precedes(attempt: str) -> Column:
+    """Whether a status ends before that attempt, a struct of ``ORDER``, or there is none.
+
+    Streaks depend on order, so an attempt that arrives late voids every status that does not precede it.
+    """
+    return or_default(F.struct(*ORDER) < F.col(attempt), True)
+
+
 def attempts_after(status: DataFrame, attempts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The attempts that come after the newest one that their key's status covers."""
+    """The attempts that come after the newest one that their key's status covers. It must cover all earlier ones."""
     covered = status.select(*keys, F.struct(*ORDER).alias("_covered"))
     is_new = F.isnull("_covered") | (F.struct(*ORDER) > F.col("_covered"))
     return attempts.join(covered, list(keys), "left").where(is_new).drop("_covered")
 
 
-def advance_status(status: DataFrame, attempts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def advance_status(status: DataFrame, attempts: DataFrame, keys: Sequence[str], piece_seconds: int = HOUR) -> DataFrame:
     """The status (keys and ``STATUS_COLUMNS``) after further distinct attempts."""
     old = status.select(*keys, F.struct("*").alias("old"))
-    new = _status_of(attempts, keys).select(*keys, F.struct("*").alias("new"))
+    new = _status_of(attempts, keys, piece_seconds).select(*keys, F.struct("*").alias("new"))
 
     def total(term: str) -> Column:
         return F.expr(" + ".join(f"coalesce({term.format(side)}, 0)" for side in ("old", "new")))
@@ -179,12 +200,12 @@ def recent_history(events: DataFrame, length: int = HISTORY_LENGTH) -> DataFrame
     return INGEST_EVENTS.once(events.join(ranks, "event_id"), recency.alias("recency"), *details)
 
 
-def _status_of(attempts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _status_of(attempts: DataFrame, keys: Sequence[str], piece_seconds: int) -> DataFrame:
     """The status that the attempts alone give: each piece of a series is summed up, then the pieces are."""
     newest_first = Window.partitionBy(*keys, PIECE).orderBy(*map(F.desc, ORDER))
     error = _reported_error()
     is_recent_error = error.isNotNull() & (F.count(error).over(newest_first) <= RECENT_ERRORS)
-    marked = attempts.withColumn(PIECE, _attempts(keys).piece).withColumns(
+    marked = attempts.withColumn(PIECE, _attempts(keys, piece_seconds).piece).withColumns(
         {
             "in_streak": F.count_if("success").over(newest_first) == 0,
             "recent_error": F.when(is_recent_error, F.struct(*ORDER, "error")),
@@ -224,8 +245,8 @@ def _status_of(attempts: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _attempts(keys: Sequence[str]) -> Series:
-    return Series(keys, ORDER, period("ts", HOUR))
+def _attempts(keys: Sequence[str], piece_seconds: int) -> Series:
+    return Series(keys, ORDER, period("ts", piece_seconds))
 
 
 def _on_success(name: str) -> Column:

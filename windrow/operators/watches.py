@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 
 from windrow.config.feeds import VARIABLE_NAMES
 from windrow.functions.columns import named, or_default, record, rows_of
+from windrow.functions.cycles import valid_time
+from windrow.functions.members import members_above, usable_members
 from windrow.functions.numbers import is_finite
 from windrow.functions.times import DAY, HOUR, MINUTE, floor_time, time_literal
 from windrow.operators.reports import REPORT_KEY
 
+DAY_SALTS = 32
+
 
 def validate(requests: DataFrame) -> DataFrame:
     """The watch requests with an ``error``, which is null for those that can match."""
@@ -47,22 +51,52 @@ def matches(reports: DataFrame, station_watches: DataFrame) -> DataFrame:
 
     The time after a watch starts is the rest of its minute, the later minutes of its hour, the later hours of its
     day and all later days. In each whole one of these the watch meets every distinct value once rather than
-    every report, so many watches on a busy station do not multiply with its reports.
+    every report, so many watches on a busy station do not multiply with its reports. The later days of a station
+    are dealt over several tasks.
     """
     shared = ["station", "variable", "depth", "within"]
+    n_salts = F.when(F.col("depth") == 0, DAY_SALTS).otherwise(1)
     summaries = (
         reports.unpivot(list(REPORT_KEY), list(VARIABLE_NAMES), "variable", "peak_value")
         .where(is_finite("peak_value"))
         .select("*", _stretches(F.col("valid_ts")))
         .groupBy(*shared, "stretch", "peak_value")
         .agg(*named(first_ts=F.min("valid_ts"), n_reports=F.count("*")))
+        .withColumn("salt", F.pmod(F.hash("stretch", "peak_value"), n_salts))
     )
     just_before = F.col("ts") - F.expr("INTERVAL 1 MICROSECOND")
     starts = station_watches.select("*", _stretches(just_before)).withColumnRenamed("stretch", "after")
-    matched = summaries.join(starts, shared).where("stretch > after AND peak_value > threshold")
+    starts = starts.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    matched = summaries.join(starts, [*shared, "salt"]).where("stretch > after AND peak_value > threshold")
     return matched.withColumn("obs_date", F.to_date("stretch"))
 
 
+def outlook(ensembles: DataFrame, station_watches: DataFrame) -> DataFrame:
+    """Per watch and later valid time: the share of the newest ensemble's members above its threshold, if any is.
+
+    A watch first meets only the peak of each of its station's days, and then the forecasts of the days that exceed it.
+    """
+    series = ["station", "variable"]
+    usable = ensembles.withColumn("members", usable_members("members")).where(F.size("members") > 0)
+    forecasts = (
+        usable.join(station_watches.select(*series).distinct(), series, "left_semi")
+        .groupBy(*series, valid_time().alias("valid_ts"))
+        .agg(F.max("cycle_ts").alias("cycle_ts"), F.max_by("members", "cycle_ts").alias("members"))
+        .withColumn("day", F.to_date("valid_ts"))
+    )
+    peaks = forecasts.groupBy(*series, "day").agg(F.max(F.array_max("members")).alias("peak"))
+    threatened = station_watches.join(peaks, series).where("day >= to_date(ts) AND peak > threshold")
+    share = F.try_divide(members_above("members", F.col("threshold")), F.size("members"))
+    return (
+        threatened.join(forecasts, [*series, "day"])
+        .where("valid_ts >= ts AND array_max(members) > threshold")
+        .select(
+            *("request_id", "station", "valid_ts", "variable", "cycle_ts"),
+            *named(n_members=F.size("members").cast("long"), probability=share),
+        )
+    )
+
+
 def _stretches(ts: Column) -> Column:
     """A row each for the day, hour, minute and instant of a time, with the next longer stretch it lies ``within``."""
     marks = [time_literal(datetime.min), *(floor_time(ts, width) for width in (DAY, HOUR, MINUTE)), ts]

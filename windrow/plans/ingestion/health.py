@@ -5,44 +5,54 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrow.functions.times import DAY, floor_time, time_literal
+from windrow.functions.times import DAY, HOUR, floor_time, time_literal
 from windrow.operators import health
-from windrow.sources.snapshots import load_snapshot, save_snapshot
+from windrow.sources.snapshots import load_snapshots, next_number, save_snapshot
+from windrow.sources.stores import add_new, read_like
 from windrow.sources.tables import INGEST_EVENTS
 from windrow.workspace import output_root
 
 SNAPSHOT_SCHEMA = f"source string, {health.STATUS_COLUMNS}"
+# How many snapshots are searched for one that no late attempt has voided. Without any, a source is folded anew.
+RECENT_SNAPSHOTS = 200
 
 
-def ingest_monitor_status(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_monitor_status(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, piece_seconds: int = HOUR
+) -> DataFrame:
     """Bring each source's health status up to date, resuming from the newest JSON snapshot in ``status``.
 
-    Only attempts after a source's last recorded one are folded in. The completed days are saved before the
-    current one is added, so a long catch-up is not lost if the run stops.
+    Every attempt is kept once in ``attempts``. If one arrives late, its source resumes from an older snapshot. The
+    completed days are saved before the current one is added, so a long catch-up is not lost if the run stops.
     """
-    folder = f"{output_root(spark, output_dir, 'ingest_monitor_status')}/status"
-    events = INGEST_EVENTS.read(spark, data_dir)
-    midnight = events.agg(floor_time(F.max("ts"), DAY)).first()[0]
+    root = output_root(spark, output_dir, "ingest_monitor_status")
+    folder, events = f"{root}/status", INGEST_EVENTS.read(spark, data_dir)
+    arrival = {"date": F.to_date("ts"), "first_snapshot_no": F.lit(next_number(spark, folder))}
+    delivered = INGEST_EVENTS.once(events, "source", *health.ATTEMPT_COLUMNS).withColumns(arrival)
+    add_new(delivered, f"{root}/attempts", ["date"], INGEST_EVENTS.identity)
+    attempts = read_like(delivered, f"{root}/attempts")
+
+    midnight = attempts.agg(floor_time(F.max("ts"), DAY)).first()[0]
     is_current = F.col("ts") >= time_literal(midnight) if midnight else F.lit(True)
-
-    status = load_snapshot(spark, folder, SNAPSHOT_SCHEMA)
-    for stretch in (events.where(~is_current), events.where(is_current)):
+    status = _still_valid(load_snapshots(spark, folder, SNAPSHOT_SCHEMA, RECENT_SNAPSHOTS), attempts)
+    for stretch in (attempts.where(~is_current), attempts.where(is_current)):
         unseen = health.attempts_after(status, stretch, ["source"])
-        attempts = INGEST_EVENTS.once(unseen, "source", *health.ATTEMPT_COLUMNS)
-        save_snapshot(health.advance_status(status, attempts, ["source"]), folder)
-        status = load_snapshot(spark, folder, SNAPSHOT_SCHEMA)
-    return status.drop(*health.ORDER)
+        save_snapshot(health.advance_status(status, unseen, ["source"], piece_seconds), folder)
+        status = load_snapshots(spark, folder, SNAPSHOT_SCHEMA)
+    return status.drop("snapshot_no", *health.ORDER)
 
 
-def ingest_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_status_history(spark: SparkSession, data_dir: str, *, piece_seconds: int = HOUR) -> DataFrame:
     """Show each source's running counts, failure streak and mean latency after every attempt."""
-    return health.status_history(INGEST_EVENTS.read(spark, data_dir))
+    return health.status_history(INGEST_EVENTS.read(spark, data_dir), piece_seconds)
 
 
-def ingest_failure_alerts(spark: SparkSession, data_dir: str, *, threshold: int = health.ALERT_STREAK) -> DataFrame:
+def ingest_failure_alerts(
+    spark: SparkSession, data_dir: str, *, threshold: int = health.ALERT_STREAK, piece_seconds: int = HOUR
+) -> DataFrame:
     """Raise an alert, with its message, on every failure once a source has failed three times in a row."""
     attempts = INGEST_EVENTS.once(INGEST_EVENTS.read(spark, data_dir), "source", "ts", "success", "error")
-    return health.failure_alerts(attempts, ["source"], threshold)
+    return health.failure_alerts(attempts, ["source"], threshold, piece_seconds=piece_seconds)
 
 
 def ingest_missing_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,3 +68,12 @@ def ingest_missing_data_warnings(spark: SparkSession, data_dir: str) -> DataFram
 def ingest_recent_history(spark: SparkSession, data_dir: str, *, length: int = health.HISTORY_LENGTH) -> DataFrame:
     """List the newest 1,000 ingestion attempts, the history that an operator pages through."""
     return health.recent_history(INGEST_EVENTS.read(spark, data_dir), length)
+
+
+def _still_valid(snapshots: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Each source's newest saved status that precedes all attempts which have arrived since it was saved."""
+    arrivals = attempts.groupBy("source", "first_snapshot_no").agg(F.min(F.struct(*health.ORDER)).alias("earliest"))
+    since_saved = F.when(F.col("first_snapshot_no") > F.col("snapshot_no"), F.col("earliest"))
+    compared = snapshots.join(arrivals, "source", "left").groupBy(*snapshots.columns)
+    valid = compared.agg(F.min(since_saved).alias("earliest")).where(health.precedes("earliest"))
+    return health.newest_status(valid.drop("earliest"), ["source"])

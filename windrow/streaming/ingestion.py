@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,33 +14,46 @@ from windrow.functions.cycles import model_fact
 from windrow.functions.times import seconds
 from windrow.operators import catalog, health, runs
 from windrow.sources.tables import FILE_LISTING, INGEST_EVENTS
+from windrow.streaming.inbox import BATCH_BYTES
 from windrow.streaming.jobs import LiveJob, OncePerRecord, RunningTotals, Span
 from windrow.streaming.tables import DailyLog, StateTable
-from windrow.workspace import output_root, run_together
+from windrow.workspace import materialize, output_root, run_together
 
 # Failure shares above which a window gets the level.
 CRITICAL_SHARE = 0.5
 WARNING_SHARE = 0.1
 
 
-def stream_cycle_progress(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_cycle_progress(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Follow repeated polls of the mirrors and tell when each forecast cycle is complete."""
-    return CycleProgress(spark, output_root(spark, output_dir, "stream_cycle_progress")).replay(data_dir)
+    root = output_root(spark, output_dir, "stream_cycle_progress")
+    return CycleProgress(spark, root).replay(data_dir, batch_bytes)
 
 
-def stream_failure_share(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_failure_share(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Track each source's share of failed attempts over five-minute windows that slide every 30 seconds."""
-    return FailureShare(spark, output_root(spark, output_dir, "stream_failure_share")).replay(data_dir)
+    root = output_root(spark, output_dir, "stream_failure_share")
+    return FailureShare(spark, root).replay(data_dir, batch_bytes)
 
 
-def stream_monitor_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_monitor_state(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Keep every feed's health status as attempts are recorded, and raise alerts on failure streaks."""
-    return MonitorState(spark, output_root(spark, output_dir, "stream_monitor_state")).replay(data_dir)
+    root = output_root(spark, output_dir, "stream_monitor_state")
+    return MonitorState(spark, root).replay(data_dir, batch_bytes)
 
 
-def stream_feed_silences(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_feed_silences(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Detect when a source goes over twice its expected interval without a success, and when it recovers."""
-    return FeedSilences(spark, output_root(spark, output_dir, "stream_feed_silences")).replay(data_dir)
+    root = output_root(spark, output_dir, "stream_feed_silences")
+    return FeedSilences(spark, root).replay(data_dir, batch_bytes)
 
 
 class CycleProgress(RunningTotals):
@@ -106,13 +119,16 @@ class FailureShare(RunningTotals):
 class MonitorState(OncePerRecord):
     """Keeps each feed's health in ``status`` and appends every alert to ``alerts``.
 
-    Streaks depend on order. Each batch is sorted, and an attempt that misses its batch counts when it comes.
+    Streaks depend on order, so ``status`` holds a feed's last status of each of its recent days. A late attempt voids
+    those after it, and the feed is folded again from the one before, or from its start. No alert is taken back.
     """
 
     source = INGEST_EVENTS
     ordered_by = "ts"
     identity = INGEST_EVENTS.identity
     record_ts = "ts"
+    keys = ["source", "feed"]
+    remembered_days = 14
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
@@ -128,25 +144,46 @@ class MonitorState(OncePerRecord):
         return stream.select("event_id", "source", or_default("feed", "").alias("feed"), *health.ATTEMPT_COLUMNS)
 
     def take(self, records: DataFrame, span: Span, batch_id: int) -> None:
-        keys = ["source", "feed"]
-        before = self.status.read(batch_id)
-        self.alerts.append(health.failure_alerts(records, keys, status=before), batch_id)
-        alert_counts = (
-            self.alerts.read_batch(batch_id, span.days)
-            .select(*keys, *named(n_alerts=1))
-            .unionByName(before.select(*keys, "n_alerts"))
-            .groupBy(*keys)
-            .agg(F.sum("n_alerts").alias("n_alerts"))
+        keys = self.keys
+        touched = records.groupBy(*keys).agg(F.min(F.struct(*health.ORDER)).alias("earliest"))
+        remembered = self.status.read(batch_id).join(touched, keys, "left")
+        valid = remembered.where(health.precedes("earliest"))
+        before = health.newest_status(valid.where(F.isnotnull("earliest")).drop("earliest"), keys)
+
+        history = self.records_like(records)
+        first_day = self._first_day_to_fold(remembered, span)
+        days = [day for day in history.stored_days() if day >= first_day]
+        recorded = history.read(batch_id + 1, days).join(touched, keys, "left_semi")
+        attempts = health.attempts_after(before, recorded, keys)
+        alerts = materialize(health.failure_alerts(attempts, keys, status=before))
+        counted = alerts.select(*keys, *named(n_alerts=1)).unionByName(before.select(*keys, "n_alerts"))
+        alert_counts = counted.groupBy(*keys).agg(F.sum("n_alerts").alias("n_alerts"))
+        after = health.advance_status(before, attempts, keys).join(alert_counts, keys, "left").fillna({"n_alerts": 0})
+        unraised = alerts.join(self.alerts.read(batch_id, days), "event_id", "left_anti")
+        run_together(
+            lambda: self.alerts.append(unraised, batch_id),
+            lambda: self.status.replace(self._last_of_recent_days(valid.drop("earliest").unionByName(after)), batch_id),
         )
-        after = health.advance_status(before, records, keys).join(alert_counts, keys, "left")
-        self.status.replace(after.fillna({"n_alerts": 0}), batch_id)
 
     def result(self) -> DataFrame:
-        return self.status.read().select(
+        return health.newest_status(self.status.read(), self.keys).select(
             *("source", "feed", "total_ingestions", "total_failures", "last_success", "last_failure"),
             *("avg_latency_seconds", "consecutive_failures", "n_alerts", "recent_errors"),
         )
 
+    def _first_day_to_fold(self, remembered: DataFrame, span: Span) -> date:
+        is_valid = health.precedes("earliest")
+        feeds = remembered.groupBy(*self.keys).agg(
+            *named(is_late=~F.bool_and(is_valid), resumes_on=F.max(F.when(is_valid, F.to_date("ts"))))
+        )
+        earliest = feeds.where("is_late").orderBy(F.asc_nulls_first("resumes_on")).first()
+        return span.first.date() if earliest is None else min(earliest.resumes_on or date.min, span.first.date())
+
+    def _last_of_recent_days(self, statuses: DataFrame) -> DataFrame:
+        daily = health.newest_status(statuses.withColumn("day", F.to_date("ts")), [*self.keys, "day"])
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("day")))
+        return daily.withColumn("age", age).where(F.col("age") <= self.remembered_days).drop("day", "age")
+
 
 class FeedSilences(LiveJob):
     """Keeps each source's ``spells`` of steady success, the ``clock`` of all events, and the ``silences`` between.

@@ -18,13 +18,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from windrow.functions.times import time_literal
 from windrow.session import overriding
-from windrow.sources import files
-from windrow.sources.stores import read_like, write_table
 from windrow.sources.tables import Table
+from windrow.streaming.inbox import BATCH_BYTES, Inbox
 from windrow.streaming.tables import DailyLog, KeyedTable
 
-REPLAY_BATCHES = 3
-
 
 class Span(NamedTuple):
     """The earliest and latest time of a batch's records, and the days on which they fall."""
@@ -77,43 +74,22 @@ class LiveJob(ABC):
             return writer.trigger(**(trigger or {"availableNow": True})).start()
 
     def drain(self, folder: str, files_per_batch: int | None = None) -> None:
-        """Process the Parquet files of a folder or glob that the job has not seen yet."""
+        """Process the Parquet files of a folder or glob that the job has not seen yet, where they lie."""
         self.start(self.source.stream(self.spark, folder, files_per_batch)).awaitTermination()
 
-    def replay(self, data_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-        """Run the archived input table through the job in several batches, and return the result.
+    def replay(self, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+        """Run what is new in the archived input table through the job, in several batches, and return the result.
 
-        A table of many files is streamed where it lies. One of too few is first copied into more.
+        The table may gain files, or have them rewritten, between two runs and after a stop.
         """
-        archive = self.source.read(self.spark, data_dir)
+        inbox = Inbox(self.spark, self.source, self.root, batch_bytes)
         if self.ordered_by:
-            self._replay_in_order(archive, batches)
-            return self.result()
-
-        folder = self.source.path(data_dir)
-        if len(archive.inputFiles()) < batches:
-            folder = f"{self.root}/inbox"
-            if not files.is_complete(self.spark, folder):
-                files.claim(self.spark, folder)
-                rows_per_file = archive.count() // (batches * max(archive.rdd.getNumPartitions(), 1)) + 1
-                archive.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="overwrite")
-            archive = read_like(archive, folder)
-        self.drain(folder, files_per_batch=max((len(archive.inputFiles()) + 1) // batches, 1))
+            for _ in inbox.deliver_in_order(data_dir, self.ordered_by):
+                self.drain(inbox.glob)
+        else:
+            self.drain(inbox.glob, files_per_batch=inbox.deliver(data_dir))
         return self.result()
 
-    def _replay_in_order(self, archive: DataFrame, batches: int) -> None:
-        """Deliver equal stretches of time one after the other, as the file source keeps no order of its own."""
-        first, last = archive.agg(F.min(self.ordered_by), F.max(self.ordered_by)).first()
-        if first is None:
-            return
-        stretch, arrival = (last - first) // batches + timedelta(microseconds=1), F.col(self.ordered_by)
-        for number in range(batches):
-            start, end = (time_literal(first + stretch * step) for step in (number, number + 1))
-            delivery = f"{self.root}/inbox/{number:06d}"
-            if not files.is_complete(self.spark, delivery):
-                write_table(archive.where((arrival >= start) & (arrival < end)), delivery)
-            self.drain(f"{self.root}/inbox/*")
-
 
 class OncePerRecord(LiveJob):
     """A job that is handed each record once, however often it is delivered. It keeps them in ``records``."""
@@ -126,8 +102,12 @@ class OncePerRecord(LiveJob):
     def take(self, records: DataFrame, span: Span, batch_id: int) -> None:
         """Bring the tables up to date with new records, all of which lie in the span."""
 
+    def records_like(self, batch: DataFrame) -> DailyLog:
+        """The table of all records so far, which has the columns of a batch."""
+        return DailyLog(self.spark, f"{self.root}/records", batch.schema.toDDL(), self.record_ts)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        records = DailyLog(self.spark, f"{self.root}/records", batch.schema.toDDL(), self.record_ts)
+        records = self.records_like(batch)
         first, last, days = batch.agg(F.min(self.record_ts), F.max(self.record_ts), F.collect_set(records.day)).first()
         if not days:
             return

@@ -10,20 +10,23 @@ from windrow.functions.log_text import mentions
 from windrow.functions.times import MINUTE, floor_time
 from windrow.operators.logs import PROBLEM_WORDS, stream_labels
 from windrow.sources.tables import LOG_LINES
+from windrow.streaming.inbox import BATCH_BYTES
 from windrow.streaming.jobs import RunningTotals
 from windrow.workspace import output_root
 
 
-def stream_log_volume(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_log_volume(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Keep one-minute counts of lines and of error lines per service; a late line counts in its own minute."""
-    return LogVolume(spark, output_root(spark, output_dir, "stream_log_volume")).replay(data_dir)
+    root = output_root(spark, output_dir, "stream_log_volume")
+    return LogVolume(spark, root).replay(data_dir, batch_bytes)
 
 
 class LogVolume(RunningTotals):
     """Keeps the counts of each project, service and minute in ``windows``."""
 
     source = LOG_LINES
-    arrival = "ts"
     identity = LOG_LINES.identity
     record_ts = "window_start"
     table_name = "windows"

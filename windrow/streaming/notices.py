@@ -15,38 +15,57 @@ from pyspark.sql import functions as F
 from windrow.config.feeds import ALLOWED_SILENCE_SECONDS
 from windrow.functions.columns import named
 from windrow.functions.log_text import mentions
-from windrow.functions.times import MINUTE, from_instant, seconds, to_instant
+from windrow.functions.times import HOUR, MINUTE, from_instant, seconds, seconds_between, to_instant
 from windrow.operators.logs import RATE_MINUTES, stream_labels
 from windrow.sources.tables import LOG_LINES, STATION_OBS
+from windrow.streaming.inbox import BATCH_BYTES
 from windrow.streaming.jobs import LiveJob
 from windrow.streaming.tables import DailyLog
 from windrow.workspace import output_root
 
 
-def stream_log_error_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_log_error_rates(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    batch_bytes: int = BATCH_BYTES,
+    state_partitions: int | None = None,
+) -> DataFrame:
     """Publish each deployment's five-minute rate of error lines every minute, once the window has closed."""
-    return LogErrorRates(spark, output_root(spark, output_dir, "stream_log_error_rates")).replay(data_dir)
-
-
-def stream_station_outages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    root = output_root(spark, output_dir, "stream_log_error_rates")
+    return LogErrorRates(spark, root, state_partitions).replay(data_dir, batch_bytes)
+
+
+def stream_station_outages(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    batch_bytes: int = BATCH_BYTES,
+    state_partitions: int | None = None,
+) -> DataFrame:
     """Send one notice whenever a station has been silent for over two hours, without waiting for its return."""
-    return StationOutages(spark, output_root(spark, output_dir, "stream_station_outages")).replay(data_dir)
+    root = output_root(spark, output_dir, "stream_station_outages")
+    return StationOutages(spark, root, state_partitions).replay(data_dir, batch_bytes)
 
 
 class Notices(LiveJob):
-    """A job whose stream emits final rows, which it appends to ``notices``."""
+    """A job whose stream emits final rows, which it appends to ``notices``.
+
+    The first start fixes the number of ``state_partitions`` for good; by default it is the session's for shuffles.
+    """
 
     schema: ClassVar[str]
     notice_ts: ClassVar[str]
 
-    def __init__(self, spark: SparkSession, root: str, grace: str = "10 minutes"):
+    def __init__(self, spark: SparkSession, root: str, state_partitions: int | None = None):
         super().__init__(spark, root)
-        self.grace = grace
+        self.state_partitions = state_partitions
         self.notices = DailyLog(spark, f"{root}/notices", self.schema, self.notice_ts)
 
     def settings(self) -> dict[str, str]:
-        """One state store per core, as every batch commits each of them however few rows it has."""
-        return {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        return {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.notices.append(batch, batch_id)
@@ -62,12 +81,13 @@ class LogErrorRates(Notices):
     ordered_by = "ts"
     schema = "project string, window_start timestamp_ntz, n_errors bigint, rate double"
     notice_ts = "window_start"
+    grace_seconds = 10 * MINUTE
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # Every line moves the watermark, so windows close in quiet times too.
         lines = stream.select(
             "line_id", *stream_labels("project"), *named(instant=to_instant("ts"), is_error=mentions(["error"]))
-        ).withWatermark("instant", self.grace)
+        ).withWatermark("instant", f"{self.grace_seconds} seconds")
         windows = (
             lines.dropDuplicates(["line_id", "instant"])
             .groupBy("project", F.window("instant", f"{RATE_MINUTES} minutes", "1 minute"))
@@ -79,15 +99,18 @@ class LogErrorRates(Notices):
 
 
 class StationOutages(Notices):
-    """Session windows over each station's reports; the close of a session is the start of an outage."""
+    """Session windows over each station's reports; the close of a session is the start of an outage.
+
+    Only timely reports count as signs of life. One dated far ahead of its arrival would move the watermark, and so
+    close the sessions of all healthy stations; one that comes after the grace period could no longer stop a notice.
+    """
 
     source = STATION_OBS
-    ordered_by = "valid_ts"
+    ordered_by = "received_at"
     schema = "station string, last_report timestamp_ntz, missing_since timestamp_ntz"
     notice_ts = "missing_since"
-
-    def __init__(self, spark: SparkSession, root: str, grace: str = "1 hour"):
-        super().__init__(spark, root, grace)
+    grace_seconds = HOUR
+    clock_lead_seconds = 15 * MINUTE
 
     def settings(self) -> dict[str, str]:
         """Also merge a busy station's reports into sessions before they go to the one task that holds its state."""
@@ -95,9 +118,11 @@ class StationOutages(Notices):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         allowed = ALLOWED_SILENCE_SECONDS["asos"]
+        is_timely = seconds_between("valid_ts", "received_at").between(-self.clock_lead_seconds, self.grace_seconds)
         return (
-            stream.select("station", "valid_ts", to_instant("valid_ts").alias("instant"))
-            .withWatermark("instant", self.grace)
+            stream.where(is_timely)
+            .select("station", "valid_ts", to_instant("valid_ts").alias("instant"))
+            .withWatermark("instant", f"{self.grace_seconds + self.clock_lead_seconds} seconds")
             .groupBy("station", F.session_window("instant", f"{allowed} seconds"))
             .agg(F.max("valid_ts").alias("last_report"))
             .select("station", "last_report", (F.col("last_report") + seconds(allowed)).alias("missing_since"))

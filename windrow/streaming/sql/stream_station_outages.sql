@@ -1,3 +1,9 @@
-SELECT station, last_ts AS last_report, last_ts + INTERVAL 2 HOURS AS missing_since
-FROM {{stream_station_sessions}}
-WHERE missing_since + INTERVAL 1 HOUR <= (SELECT date_trunc('millisecond', max(valid_ts)) FROM station_obs)
+WITH timely AS (
+    SELECT DISTINCT station, valid_ts
+    FROM station_obs
+    WHERE received_at BETWEEN valid_ts - INTERVAL 15 MINUTES AND valid_ts + INTERVAL 1 HOUR
+)
+SELECT station, valid_ts AS last_report, valid_ts + INTERVAL 2 HOURS AS missing_since
+FROM timely
+QUALIFY coalesce(lead(valid_ts) OVER (PARTITION BY station ORDER BY valid_ts) > missing_since, true)
+    AND missing_since + INTERVAL 75 MINUTES <= date_trunc('millisecond', max(valid_ts) OVER ())

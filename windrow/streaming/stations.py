@@ -19,36 +19,54 @@ from windrow.operators.series import Previous
 from windrow.sources import station_csv
 from windrow.sources.stores import write_table
 from windrow.sources.tables import SERVICE_REQUESTS, STATION_FILES, STATION_OBS, VARIABLE_COLUMNS
+from windrow.streaming.inbox import BATCH_BYTES
 from windrow.streaming.jobs import LiveJob, OncePerRecord, RunningTotals, Span
 from windrow.streaming.tables import DailyLog, KeyedTable
-from windrow.workspace import output_root, run_together
+from windrow.workspace import materialize, output_root, run_together
 
 GRACE_HOURS = 2
 
 
-def stream_station_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_station_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Ingest station files continuously, with a file that is fetched again replacing its earlier rows."""
-    return StationFiles(spark, output_root(spark, output_dir, "stream_station_files")).replay(data_dir)
+    root = output_root(spark, output_dir, "stream_station_files")
+    return StationFiles(spark, root).replay(data_dir, batch_bytes)
 
 
 def stream_station_qc(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, limits_file: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    limits_file: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Check reports as they arrive, each against its station's previous one, in whatever order they come."""
-    return StationChecks(spark, output_root(spark, output_dir, "stream_station_qc"), limits_file).replay(data_dir)
+    root = output_root(spark, output_dir, "stream_station_qc")
+    return StationChecks(spark, root, limits_file).replay(data_dir, batch_bytes)
 
 
-def stream_station_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_station_sessions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Track each station's unbroken spells of reporting, so that the outages between them show."""
-    return StationSessions(spark, output_root(spark, output_dir, "stream_station_sessions")).replay(data_dir)
+    root = output_root(spark, output_dir, "stream_station_sessions")
+    return StationSessions(spark, root).replay(data_dir, batch_bytes)
 
 
-def stream_late_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_late_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Keep hourly station figures that close two hours after the hour, and count the reports that miss that."""
-    return LateReports(spark, output_root(spark, output_dir, "stream_late_reports")).replay(data_dir)
+    root = output_root(spark, output_dir, "stream_late_reports")
+    return LateReports(spark, root).replay(data_dir, batch_bytes)
 
 
-def stream_threshold_watches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_threshold_watches(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Match arriving reports against users' own thresholds, keeping one notice per watch, station and day.
 
     Watches that can never match are written, with the reason, as ``rejected``.
@@ -56,7 +74,7 @@ def stream_threshold_watches(spark: SparkSession, data_dir: str, output_dir: str
     root = output_root(spark, output_dir, "stream_threshold_watches")
     requested = watches.validate(SERVICE_REQUESTS.read(spark, data_dir))
     notices, _ = run_together(
-        lambda: ThresholdWatches(spark, root, watches.by_station(requested)).replay(data_dir),
+        lambda: ThresholdWatches(spark, root, watches.by_station(requested)).replay(data_dir, batch_bytes),
         lambda: write_table(requested.where(F.isnotnull("error")), f"{root}/rejected"),
     )
     return notices
@@ -123,14 +141,14 @@ class StationChecks(LiveJob):
         values = ", ".join(f"{name} double, {name}_flag boolean" for name in self.limits)
         schema = f"station string, valid_ts timestamp_ntz, report_id bigint, {values}"
         self.checked = KeyedTable(spark, f"{root}/checked", schema, REPORT_KEY, "valid_ts")
-        # The calendar is small and read whole, so it takes one folder a year.
+        # The calendar is small, so it takes one folder a year.
         self.calendar = DailyLog(spark, f"{root}/calendar", "station string, date date", F.trunc("date", "year"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return reports.to_metric(stream.select(*REPORT_KEY, "report_id", *self.limits), self.limits)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        station_days = self._days_to_check(batch, batch_id)
+        station_days = materialize(self._days_to_check(batch, batch_id))
         days = set(station_days.agg(F.collect_set("date")).first()[0])
         stored = (
             self.checked.versions.read(batch_id, days)
@@ -147,8 +165,9 @@ class StationChecks(LiveJob):
 
     def _days_to_check(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The station days that the batch touches, with the station's reporting day before and after each."""
-        touched = batch.select("station", *named(date=F.to_date("valid_ts"), is_new=True))
-        listed = self.calendar.read(batch_id).select("station", "date", *named(is_new=False))
+        touched = batch.select("station", *named(date=F.to_date("valid_ts"), is_new=True)).distinct()
+        of_stations = self.calendar.read(batch_id).join(touched.select("station").distinct(), "station", "left_semi")
+        listed = of_stations.select("station", "date", *named(is_new=False))
         days = (
             touched.unionByName(listed)
             .groupBy("station", "date")
