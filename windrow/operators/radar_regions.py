@@ -2,8 +2,9 @@
 
 Boxes are never compared with all gates. The search narrows in three equality joins:
 
-1. to the radars that have ever had an echo near the box, on a grid whose cells match the box in size;
-2. to the small patches of each such radar's newest volume that the box overlaps;
+1. to the radars that reach near the box, on a grid whose cells match the box in size, and their newest volumes.
+   No other volume is opened, and a box that many requests share is answered once per volume;
+2. to the small patches of those volumes that the box overlaps, on the same grid;
 3. to single gates, only in patches that the box's edge cuts. A patch wholly inside counts by its summary.
 """
 
@@ -12,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windrow.functions.columns import named, or_default
+from windrow.functions import geo
+from windrow.functions.columns import ColumnOrName, named, or_default
 from windrow.functions.numbers import clamp
 from windrow.operators import radar
 from windrow.operators.asof import newest_version_at
@@ -23,35 +25,22 @@ from windrow.workspace import materialize
 EDGES = ("west", "south", "east", "north")
 PATCHES_PER_DEGREE = 4
 
-# A search cell of level k is 2^k patches wide: from 2 degrees to 128.
-_LEVELS = (3, 5, 7, 9)
+# A search cell of level k is 2^k patches wide: from half a degree to 128.
+_LEVELS = (1, 3, 5, 7, 9)
 _PATCH = [*VOLUME, "patch_y", "patch_x"]
+_SEARCH_CELL = ["level", "cell_y", "cell_x"]
 _MEASURED = ("lat", "lon", "dbz")
 
 
 def summarise(boxes: DataFrame, rays: DataFrame) -> DataFrame:
     """Per box: the number, range and latest scan of the gates inside it, in each radar's newest volume by then."""
-    points = radar.reflectivity_points(RADAR_RAYS.once(rays))
-    gates = points.select(
-        *VOLUME,
-        *named(patch_y=_patch("lat"), patch_x=_patch("lon"), n_gates=1, is_whole=False),
-        *(F.col(name).alias(f"{extreme}_{name}") for name in _MEASURED for extreme in ("min", "max")),
-    )
-    patches = materialize(gates.groupBy(*_PATCH).agg(F.lit(True).alias("is_whole"), *_combined(*_MEASURED)))
-
-    overlaps = F.expr("max_lon >= west AND min_lon <= east AND max_lat >= south AND min_lat <= north")
-    is_inside = F.expr("min_lon >= west AND max_lon <= east AND min_lat >= south AND max_lat <= north")
-    # Spark sizes the gates by the rays they come from, and might take them for few enough to broadcast.
-    parts = patches.unionByName(gates).hint("merge")
+    near = _nearby_radars(boxes, rays)
+    asked = materialize(newest_version_at(near, rays, ["station"], "ts", "scan_ts").where(F.isnotnull("scan_ts")))
+    questions = asked.select(*EDGES, *VOLUME).distinct()
+    echoes = rays.drop("velocity", "spectrum_width").join(asked.select(*VOLUME).distinct(), list(VOLUME), "left_semi")
+    wanted_rays = materialize(RADAR_RAYS.once(echoes))
     found = (
-        newest_version_at(_nearby_radars(boxes, patches), rays, ["station"], "ts", "scan_ts")
-        .join(patches, list(VOLUME))
-        .where(overlaps)
-        .select("request_id", *EDGES, *_PATCH, is_inside.alias("is_whole"))
-        .join(parts, [*_PATCH, "is_whole"])
-        .where(is_inside)
-        .groupBy("request_id", *VOLUME)
-        .agg(*_combined("dbz"))
+        asked.join(_answer(questions, wanted_rays), questions.columns)
         .groupBy("request_id")
         .agg(*named(n_radars=F.count("*"), latest_scan=F.max("scan_ts")), *_combined("dbz"))
     )
@@ -65,6 +54,33 @@ def summarise(boxes: DataFrame, rays: DataFrame) -> DataFrame:
     )
 
 
+def _answer(questions: DataFrame, rays: DataFrame) -> DataFrame:
+    """The number and range of the gates of each volume inside each of its boxes, where there are any."""
+    patches = materialize(_gates(rays).groupBy(*_PATCH).agg(*_combined(*_MEASURED)))
+    overlaps = F.expr("max_lon >= west AND min_lon <= east AND max_lat >= south AND min_lat <= north")
+    is_inside = F.expr("min_lon >= west AND max_lon <= east AND min_lat >= south AND max_lat <= north")
+    met = _box_cells(questions).join(_patch_cells(patches), [*VOLUME, *_SEARCH_CELL]).where(overlaps)
+
+    cut = met.where(~is_inside).select(*EDGES, *_PATCH)
+    patch = F.struct("patch_y", "patch_x")
+    to_open = cut.groupBy(*VOLUME).agg(F.collect_set(patch).alias("to_open"))
+    gates = _gates(rays.join(to_open, list(VOLUME)), "to_open").where(F.array_contains("to_open", patch))
+    # Spark sizes the gates by the rays they come from, and might take them for few enough to broadcast.
+    at_edges = cut.join(gates.drop("to_open").hint("merge"), _PATCH)
+    inside = met.unionByName(at_edges, allowMissingColumns=True).where(is_inside)
+    return inside.groupBy(*EDGES, *VOLUME).agg(*_combined("dbz"))
+
+
+def _gates(rays: DataFrame, *carried: str) -> DataFrame:
+    """Every echo in the form of a patch's summary."""
+    return radar.reflectivity_points(rays, carried=carried).select(
+        *VOLUME,
+        *carried,
+        *named(patch_y=_patch("lat"), patch_x=_patch("lon"), n_gates=1),
+        *(F.col(name).alias(f"{extreme}_{name}") for name in _MEASURED for extreme in ("min", "max")),
+    )
+
+
 def _combined(*measured: str) -> list[Column]:
     """Aggregates that merge the counts and ranges of gates or of sets of gates."""
     lows = (F.min(f"min_{name}").alias(f"min_{name}") for name in measured)
@@ -72,13 +88,34 @@ def _combined(*measured: str) -> list[Column]:
     return [F.sum("n_gates").alias("n_gates"), *lows, *highs]
 
 
-def _nearby_radars(boxes: DataFrame, patches: DataFrame) -> DataFrame:
-    """Each box with every ``station`` that has a patch in one of the few search cells that the box touches."""
-    radars = (
-        patches.withColumn("level", F.explode(F.lit(list(_LEVELS))))
-        .select("station", "level", *named(cell_y=_cell(F.col("patch_y")), cell_x=_cell(F.col("patch_x"))))
-        .distinct()
-    )
+def _nearby_radars(boxes: DataFrame, rays: DataFrame) -> DataFrame:
+    """Each box with every ``station`` whose longest ray could reach one of the search cells that the box touches."""
+    length_m = F.abs(F.col("first_gate_m") * 1.0) + F.abs(F.col("gate_spacing_m") * 1.0) * F.array_size("reflectivity")
+    north = length_m / geo.METRES_PER_DEGREE
+    east = F.least(north / F.abs(F.cos(F.radians("site_lat"))), F.lit(180.0))
+    site = named(site_y=F.floor("site_lat"), site_x=F.floor(geo.wrap_longitude("site_lon")))
+    sites = rays.where(north.isNotNull()).groupBy("station", *site).agg(*named(north=F.max(north), east=F.max(east)))
+
+    def patches_around(degree: str, reach: str) -> Column:
+        ends = F.col(degree) - F.least(reach, F.lit(360.0)), F.col(degree) + 1 + F.least(reach, F.lit(360.0))
+        return F.explode(F.sequence(*(F.floor(end * PATCHES_PER_DEGREE).cast("int") for end in ends)))
+
+    rows = sites.withColumn("y", patches_around("site_y", "north")).withColumn("x", patches_around("site_x", "east"))
+    lat, lon = F.col("y") / PATCHES_PER_DEGREE, geo.wrap_longitude(F.col("x") / PATCHES_PER_DEGREE)
+    reached = _patch_cells(rows.withColumns({"patch_y": _patch(lat), "patch_x": _patch(lon)}))
+    radars = reached.select("station", *_SEARCH_CELL).distinct()
+    nearby = _box_cells(boxes.select(*EDGES).distinct()).join(radars, _SEARCH_CELL).select(*EDGES, "station").distinct()
+    return boxes.select("request_id", "ts", *EDGES).join(nearby, list(EDGES))
+
+
+def _patch_cells(patches: DataFrame) -> DataFrame:
+    """Each patch with its search cell at every level."""
+    at_levels = patches.withColumn("level", F.explode(F.lit(list(_LEVELS))))
+    return at_levels.withColumns({"cell_y": _cell(F.col("patch_y")), "cell_x": _cell(F.col("patch_x"))})
+
+
+def _box_cells(boxes: DataFrame) -> DataFrame:
+    """Each box with the few search cells that it touches at the level that fits its size."""
     west, south, east, north = map(_patch, EDGES)
     extent = F.greatest(east - west, north - south)
     fitting_level = F.coalesce(*(F.when(extent <= 2 * 2**level, level) for level in _LEVELS[:-1]), F.lit(_LEVELS[-1]))
@@ -87,13 +124,10 @@ def _nearby_radars(boxes: DataFrame, patches: DataFrame) -> DataFrame:
         .withColumn("level", fitting_level)
         .withColumn("cell_y", F.explode(F.sequence(_cell(south), _cell(north))))
         .withColumn("cell_x", F.explode(F.sequence(_cell(west), _cell(east))))
-        .join(radars, ["level", "cell_y", "cell_x"])
-        .select("request_id", "ts", *EDGES, "station")
-        .distinct()
     )
 
 
-def _patch(degrees: str) -> Column:
+def _patch(degrees: ColumnOrName) -> Column:
     """The patch index of a coordinate. All beyond ±180 share the outermost, so no box spans many cells."""
     return F.floor(clamp(degrees, -180.0, 180.0) * PATCHES_PER_DEGREE).cast("int")
 
