@@ -1,6 +1,7 @@
 """The learned models: accuracy on held-out cases, and no leak from those cases into the predictions."""
 
 import math
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -11,8 +12,9 @@ from tests import builders as make
 from tests.builders import NAN, at
 from tests.comparing import assert_same_rows, rows, run_sql
 from windrow import registry
-from windrow.models import outage_risk
-from windrow.plans.learning import calibration, detection
+from windrow.models import outage_risk, training, unusual_weather
+from windrow.plans.learning import calibration, detection, nowcast
+from windrow.sources import files
 from windrow.sources.tables import ENSEMBLE_FORECASTS, FORECAST_BLOCKS, RADAR_RAYS, STATION_OBS, TERRAIN_CELLS
 
 HOURS = range(41)
@@ -151,8 +153,24 @@ def test_clutter_is_masked_where_there_is_no_doppler_reading(spark, data, out):
 
 def test_outage_risk_has_skill_on_held_out_hours(spark, sample_data, out):
     detection.outage_risk_model(spark, str(sample_data / "sf0.01"), out)
-    ((brier, constant_brier),) = rows(spark.read.parquet(f"{out}/scores"), "brier", "constant_brier")
-    assert brier < 0.8 * constant_brier
+    scores = spark.read.parquet(f"{out}/scores").first()
+    assert scores.brier < 0.8 * scores.constant_brier
+    assert scores.brier < scores.threshold_brier
+
+
+def test_every_forecast_cell_gets_a_risk_and_none_is_its_own_label(spark, data):
+    winds = [
+        make.block(name, 7 * (hour + fhr) % 30, model, cycle_ts=at(hour), fhr=fhr)
+        for model in ("gfs", "hrrr")
+        for hour in (0, 6, 12, 18)
+        for fhr in (0, 6)
+        for name in ("UGRD", "VGRD")
+    ]
+    blocks = data.put(FORECAST_BLOCKS, winds)
+    risks = detection.outage_risk_model(spark, data.path).where("risk between 0 and 1")
+    assert rows(risks.groupBy("model").count()) == [("gfs", 8 * 16), ("hrrr", 8 * 64)]
+    cases = outage_risk.cases(outage_risk.conditions(blocks, TERRAIN_CELLS.read(spark, data.path)))
+    assert rows(cases.select("fhr").distinct()) == [(6,)]
 
 
 def test_outage_risk_learns_from_recorded_outages(spark, data, tmp_path):
@@ -168,5 +186,63 @@ def test_outage_risk_learns_from_recorded_outages(spark, data, tmp_path):
     outages_path = str(tmp_path / "recorded")
     make.frame(spark, outage_risk.OUTAGE_SCHEMA, outages).write.parquet(outages_path)
     risks = rows(detection.outage_risk_model(spark, data.path, outages_path=outages_path), "wind_mps", "risk")
-    assert len(risks) == len(winds)
+    assert len(risks) == 16 * len(winds)
     assert all((risk > 0.5) == (wind == 12) for wind, risk in risks)
+
+
+def test_a_missing_feature_adds_nothing_to_an_anomaly_score(spark, out):
+    covariance = np.eye(8)
+    covariance[0, 1] = covariance[1, 0] = 0.9
+    saved = {"units": [[0, 1]] * 8, "centres": [[0] * 8], "covariances": [covariance.tolist()]}
+    files.write_record(spark, f"{out}/regimes.json", saved)
+    schema = ", ".join(f"{name} double" for name in unusual_weather.FEATURES)
+    scored = unusual_weather.predict(make.frame(spark, schema, [{"temperature": 3.0}, {}]), out)
+    assert_same_rows(rows(scored, "score"), [(0,), (3,)])
+
+
+def test_a_training_sample_is_bounded(spark):
+    assert 900 < training.bounded_sample(spark.range(50_000), 1000).count() < 1100
+    assert training.bounded_sample(spark.range(500), 1000).count() == 500
+
+
+def test_saved_models_score_without_training_and_each_record_once(spark, data, out, tmp_path):
+    awkward.fill(data)
+    n_records = 0
+    for job in (detection.outage_risk_model, detection.station_anomaly_model, detection.radar_clutter_model):
+        trained = rows(job(spark, data.path, f"{out}/{job.__name__}"))
+        again = tmp_path / job.__name__
+        assert_same_rows(rows(job(spark, data.path, str(again), model_dir=f"{out}/{job.__name__}/model")), trained)
+        assert not (again / "model").exists()
+        n_records += len(trained)
+
+    first = rows(detection.saved_model_scoring(spark, data.path, f"{out}/live", models_dir=out))
+    stored = set(Path(out, "live").rglob("*.parquet"))
+    data.put(STATION_OBS, [make.report(10**9, at(1), "KNEW", temperature=50.0)])
+    second = rows(detection.saved_model_scoring(spark, data.path, f"{out}/live", models_dir=out))
+    assert len(first) == len(second) - 1 == n_records
+    assert [row[:2] for row in set(second) - set(first)] == [("anomaly", f"KNEW/{10**9}")]
+    assert stored < set(Path(out, "live").rglob("*.parquet")) and not Path(out, "live/models").exists()
+
+
+def test_the_nowcast_beats_no_change_and_any_constant(spark, sample_data, out):
+    result = nowcast.radar_echo_nowcast(spark, str(sample_data / "sf0.1"), out).dropna()
+    now, later, chance = columns(result, "echo_now", "echo_later", "probability")
+    assert ((chance - later) ** 2).mean() < min(0.85 * ((now - later) ** 2).mean(), later.var())
+    assert rows(spark.read.parquet(f"{out}/scores"), "lead_minutes") == [(30,), (60,)]
+
+
+def test_later_scans_change_no_nowcast_and_the_saved_model_repeats_it(spark, data, out):
+    def scans(last_dbz):
+        echoes = [30 * (slot % 3 == 0) for slot in range(11)] + [last_dbz] * 9
+        data.put(RADAR_RAYS, [make.ray(0, 0, [dbz, None], scan_ts=at(slot / 2)) for slot, dbz in enumerate(echoes)])
+
+    def first_held_out(*arguments, **options):
+        result = nowcast.radar_echo_nowcast(spark, data.path, *arguments, **options)
+        return rows(result.where(f"slot_ts = '{at(5)}'"), "lead_minutes", "echo_later", "probability")
+
+    scans(NAN)
+    dry = first_held_out(out)
+    scans(20)
+    wet = [(lead, not echo_later, chance) for lead, echo_later, chance in dry]
+    assert [row[:2] for row in dry] == [(30, False), (60, False)]
+    assert first_held_out() == first_held_out(model_dir=f"{out}/model") == wet

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from windrow.config.feeds import RADAR_MOMENTS
 from windrow.functions.columns import named, or_default
 from windrow.functions.numbers import nan_to_null
-from windrow.models.training import classify, fit_and_save, with_features
+from windrow.models.training import MAX_TRAINING_ROWS, bounded_sample, classify, fit_and_save, with_features
 from windrow.operators import radar
 from windrow.sources.tables import RADAR_RAYS
 
@@ -30,9 +30,6 @@ FEATURES = ("range_m", "elevation_deg", "gate_spacing_m", "dbz", "spike", "step"
 
 def cases(rays: DataFrame) -> DataFrame:
     """Every echo's ``FEATURES``, and ``is_still`` where the Doppler moments leave no doubt."""
-    speed, width = F.abs(_at_gate("velocity")), _at_gate("spectrum_width")
-    is_clutter = (speed <= STILL_VELOCITY) & (width <= STILL_WIDTH)
-    is_weather = (speed >= 2 * STILL_VELOCITY) | (width >= 2 * STILL_WIDTH)
     rises = {offset: _rise_over(offset) for offset in (-2, -1, 1, 2)}
     return radar.to_gates(RADAR_RAYS.once(rays), "reflectivity").select(
         *GATE,
@@ -44,15 +41,21 @@ def cases(rays: DataFrame) -> DataFrame:
             spike=or_default(F.least(rises[-1], rises[1]), 0.0),
             step=or_default(F.greatest(rises[-1], rises[1]), 0.0),
             roughness=or_default(F.greatest(*rises.values()), 0.0),
-            is_still=F.when(is_clutter, True).when(is_weather, False),
+            is_still=_is_still(),
         ),
     )
 
 
-def train(training: DataFrame, path: str) -> None:
-    """Learn from those ``cases`` that have a label."""
+def labelled(rays: DataFrame) -> DataFrame:
+    """The echoes that have a label, copies included and without features, so that nothing is shuffled."""
+    return radar.to_gates(rays, "reflectivity").where(_is_still().isNotNull())
+
+
+def train(training: DataFrame, path: str, max_rows: int = MAX_TRAINING_ROWS) -> None:
+    """Learn from about ``max_rows`` of the ``cases`` that have a label, or from all if there are no more."""
     tree = DecisionTreeClassifier(maxDepth=7, maxBins=64, minInstancesPerNode=5, impurity="entropy", seed=1)
-    fit_and_save(tree, with_features(training.where(F.isnotnull("is_still")), FEATURES), path, "is_still")
+    examples = bounded_sample(training.where(F.isnotnull("is_still")), max_rows)
+    fit_and_save(tree, with_features(examples, FEATURES), path, "is_still")
 
 
 def predict(echoes: DataFrame, path: str) -> DataFrame:
@@ -87,6 +90,13 @@ def mask(rays: DataFrame, predicted: DataFrame) -> DataFrame:
     return RADAR_RAYS.once(rays).join(clutter, ray, "left").withColumns(moments).drop("clutter")
 
 
+def _is_still() -> Column:
+    speed, width = F.abs(_at_gate("velocity")), _at_gate("spectrum_width")
+    is_clutter = (speed <= STILL_VELOCITY) & (width <= STILL_WIDTH)
+    is_weather = (speed >= 2 * STILL_VELOCITY) | (width >= 2 * STILL_WIDTH)
+    return F.when(is_clutter, True).when(is_weather, False)
+
+
 def _at_gate(moment: str, offset: int = 0) -> Column:
     return nan_to_null(F.get(moment, F.col("gate") + offset))
 

@@ -10,13 +10,20 @@ from pyspark.ml.classification import LogisticRegression, LogisticRegressionMode
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windrow.config.feeds import GFS
+from windrow.config.feeds import GFS, MODELS
 from windrow.functions import geo, units
-from windrow.functions.columns import named, or_default
-from windrow.functions.cycles import valid_time
+from windrow.functions.columns import named, or_default, record, rows_of
+from windrow.functions.cycles import model_fact, valid_time
 from windrow.functions.numbers import clamp
 from windrow.functions.times import HOUR, floor_time
-from windrow.models.training import brier_score, classify, fit_and_save, with_features
+from windrow.models.training import (
+    MAX_TRAINING_ROWS,
+    bounded_sample,
+    brier_score,
+    classify,
+    fit_and_save,
+    with_features,
+)
 from windrow.operators import grids, terrain
 from windrow.operators.grids import CELL
 
@@ -28,53 +35,52 @@ DAMAGING_RAIN_MM_H = 20.0
 DAMAGING_ICE_MM_H = 2.0
 # Ridges speed up the wind and slopes gather the rain: both count up to half as much again, from this ruggedness on.
 RUGGED_M = 200.0
+# Weather counts up to this many times what does damage.
+LARGEST_LOAD = 2.0
 
-_PLACE_AND_TIME = [*CELL, "valid_ts"]
+FORECAST_CELL = ["model", "cycle_ts", "fhr", *CELL]
+_PLACE_AND_TIME = ["model", *CELL, "valid_ts"]
 
 
 def conditions(blocks: DataFrame, terrain_cells: DataFrame) -> DataFrame:
-    """Wind, rain, temperature and terrain per cycle, forecast hour and cell of the global model that has terrain."""
-    relief = terrain.relief(terrain_cells)
-    cells = relief.select(F.lit(GFS.name).alias("model"), *CELL)
+    """Wind, rain, temperature and terrain, each null if unknown, for every surface cell of every forecast."""
     weather = named(
         valid_ts=valid_time(),
         wind_mps=geo.magnitude("UGRD", "VGRD"),
         rain_mm_h=F.col("PRATE") * HOUR,
         temperature_c=units.kelvin_to_celsius("TMP"),
     )
-    fields = grids.values_at(blocks.where(F.col("model") == GFS.name), cells, ["UGRD", "VGRD", "PRATE", "TMP"])
-    return (
-        grids.with_cell_facts(fields, relief)
-        .select("cycle_ts", "fhr", *CELL, *weather, "elevation", "ruggedness")
-        .dropna(how="all", subset=["wind_mps", "rain_mm_h"])
-    )
+    fields = grids.side_by_side(grids.surface_fields(blocks), ["UGRD", "VGRD", "PRATE", "TMP"])
+    position = geo.cell_position(*CELL, model_fact("model", "cells_per_degree"))
+    on_global_grid = {"own": F.struct(*CELL), **geo.nearest_cell(*position.values(), GFS.cells_per_degree)}
+    with_terrain = grids.with_cell_facts(fields.withColumns(on_global_grid), terrain.relief(terrain_cells))
+    return with_terrain.select("model", "cycle_ts", "fhr", "own.*", *weather, "elevation", "ruggedness")
 
 
-def outcomes(forecasts: DataFrame, outages: DataFrame | None = None) -> DataFrame:
-    """Whether each cell ``failed`` in each hour that a cycle's first hours have analysed.
+def cases(forecasts: DataFrame, outages: DataFrame | None = None) -> DataFrame:
+    """The ``conditions`` of the hours that some cycle's first hours have analysed, with whether the cell ``failed``.
 
-    ``outages`` has the columns of ``OUTAGE_SCHEMA``.
+    ``outages`` has the columns of ``OUTAGE_SCHEMA``. Without it the analysis itself is the outcome, and only older
+    cycles give cases, so that no forecast is its own label.
     """
+    forecasts = forecasts.dropna(how="all", subset=["wind_mps", "rain_mm_h"])
     analysed = (
-        forecasts.where(F.col("fhr").between(0, GFS.cycle_hours - 1))
+        forecasts.where(F.col("fhr").between(0, model_fact("model", "cycle_hours") - 1))
         .groupBy(*_PLACE_AND_TIME)
-        .agg(F.max_by(F.greatest(*_loads()) >= 1, "cycle_ts").alias("failed"))
+        .agg(*named(failed=F.max_by(_is_damaging(), "cycle_ts"), analysis_ts=F.max("cycle_ts")))
     )
+    known = forecasts.join(analysed, _PLACE_AND_TIME)
     if outages is None:
-        return analysed
-    place_and_time = named(**geo.nearest_cell("lat", "lon", GFS.cells_per_degree), valid_ts=floor_time("ts", HOUR))
-    recorded = outages.select(*place_and_time, F.lit(True).alias("failed")).distinct()
-    return analysed.drop("failed").join(recorded, _PLACE_AND_TIME, "left").fillna({"failed": False})
-
-
-def cases(forecasts: DataFrame, known_outcomes: DataFrame) -> DataFrame:
-    """The ``conditions``, from any cycle, whose outcome is known."""
-    return forecasts.join(known_outcomes, _PLACE_AND_TIME)
+        return known.where("cycle_ts < analysis_ts")
+    cells = rows_of(record(model=m.name, **geo.nearest_cell("lat", "lon", m.cells_per_degree)) for m in MODELS.values())
+    recorded = outages.select(cells, *named(valid_ts=floor_time("ts", HOUR), failed=True)).distinct()
+    return known.drop("failed").join(recorded, _PLACE_AND_TIME, "left").fillna({"failed": False})
 
 
-def train(training: DataFrame, path: str) -> None:
-    """Learn from ``cases``."""
-    fit_and_save(LogisticRegression(family="binomial", regParam=0.005, tol=1e-4), _prepared(training), path, "failed")
+def train(training: DataFrame, path: str, max_rows: int = MAX_TRAINING_ROWS) -> None:
+    """Learn from about ``max_rows`` of the ``cases``, or from all if there are no more."""
+    regression = LogisticRegression(family="binomial", regParam=0.001, tol=1e-4)
+    fit_and_save(regression, _prepared(bounded_sample(training, max_rows)), path, "failed")
 
 
 def predict(forecasts: DataFrame, path: str) -> DataFrame:
@@ -83,22 +89,33 @@ def predict(forecasts: DataFrame, path: str) -> DataFrame:
 
 
 def scores(predicted: DataFrame) -> DataFrame:
-    """The Brier score of the risk, beside that of the best constant."""
-    constant = F.var_pop(F.col("failed").cast("double"))
-    return predicted.agg(*named(n_cases=F.count("*"), brier=brier_score("risk", "failed"), constant_brier=constant))
+    """The Brier score of the risk, beside those of the plain damage thresholds and of the best constant."""
+    return predicted.agg(
+        *named(
+            n_cases=F.count("*"),
+            brier=brier_score("risk", "failed"),
+            threshold_brier=brier_score(_is_damaging().cast("double"), "failed"),
+            constant_brier=F.var_pop(F.col("failed").cast("double")),
+        )
+    )
+
+
+def _is_damaging() -> Column:
+    return F.greatest(*_loads()) >= 1
 
 
 def _loads() -> list[Column]:
-    """Wind, rain and ice as fractions of what does damage in the cell's terrain."""
-    exposure = 1 + clamp(F.col("ruggedness") / RUGGED_M, 0.0, 1.0) / 2
+    """Wind, rain and ice as fractions of what does damage in the cell's terrain, which is level if unknown."""
+    exposure = 1 + clamp(or_default("ruggedness", 0.0) / RUGGED_M, 0.0, 1.0) / 2
     loads = (
         F.col("wind_mps") * exposure / DAMAGING_WIND_MPS,
         F.col("rain_mm_h") * exposure / DAMAGING_RAIN_MM_H,
         F.when(F.col("temperature_c") <= 0, F.col("rain_mm_h") / DAMAGING_ICE_MM_H),
     )
-    return [clamp(or_default(load, 0.0), 0.0, 2.0) for load in loads]
+    return [clamp(or_default(load, 0.0), 0.0, LARGEST_LOAD) for load in loads]
 
 
 def _prepared(forecasts: DataFrame) -> DataFrame:
     loads = _loads()
-    return with_features(forecasts, [*loads, F.greatest(*loads), "elevation", "ruggedness"])
+    ground = [or_default("elevation", 0.0), or_default("ruggedness", 0.0), F.isnull("elevation").cast("double")]
+    return with_features(forecasts, [*loads, F.greatest(*loads), _is_damaging().cast("double"), *ground])

@@ -35,11 +35,11 @@ def cases(blocks: DataFrame, observations: DataFrame) -> DataFrame:
     )
 
 
-def train(training: DataFrame, path: str) -> None:
+def train(training: DataFrame, path: str, error_limit_c: float = ERROR_LIMIT_C) -> None:
     """Learn from ``cases``."""
     error = F.col("observed_c") - F.col("raw_c")
     typical = training.agg(gridded_quantile(error, 0.5)).first()[0]
-    excess = clamp(error - typical, -ERROR_LIMIT_C, ERROR_LIMIT_C)
+    excess = clamp(error - typical, -error_limit_c, error_limit_c)
     offsets = training.groupBy("station").agg((F.sum(excess) / (F.count("*") + PRIOR_CASES)).alias("offset"))
     write_table(offsets, f"{path}/station_offsets")
     regression = LinearRegression(solver="normal", regParam=0.5)

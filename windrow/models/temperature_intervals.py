@@ -18,8 +18,8 @@ from windrow.sources import files
 
 QUANTILES = {"q10": 0.1, "q90": 0.9}
 # Errors count up to this many interquartile ranges, and no expected error is below this fraction of one.
-_LARGEST_ERROR = 4.0
-_SMALLEST_SIZE = 0.1
+LARGEST_ERROR = 4.0
+SMALLEST_SIZE = 0.1
 # Stations report to about this many °F.
 _RESOLUTION = 0.1
 
@@ -33,25 +33,28 @@ def cases(ensembles: DataFrame, observations: DataFrame) -> DataFrame:
     )
 
 
-def train(training: DataFrame, path: str) -> None:
+def train(
+    training: DataFrame, path: str, largest_error: float = LARGEST_ERROR, smallest_size: float = SMALLEST_SIZE
+) -> None:
     """Learn from ``cases``."""
     error = F.col("observed") - F.col("mean_value")
     low, bias, high = training.agg(*(gridded_quantile(error, quantile) for quantile in (0.25, 0.5, 0.75))).first()
     usual_range = max(high - low, _RESOLUTION)
-    size = F.least(F.abs(error - bias), F.lit(_LARGEST_ERROR * usual_range))
+    size = F.least(F.abs(error - bias), F.lit(largest_error * usual_range))
     prepared = _prepared(training)
     model = fit_and_save(LinearRegression(solver="normal", regParam=0.05), prepared, f"{path}/error_size", size)
 
-    scaled = (error - bias) / _expected_size(usual_range)
+    scaled = (error - bias) / _expected_size(usual_range, smallest_size)
     factors = model.transform(prepared).agg(*(gridded_quantile(scaled, q).alias(name) for name, q in QUANTILES.items()))
-    calibration = {"bias": bias, "usual_range": usual_range, **factors.first().asDict()}
+    calibration = {"bias": bias, "usual_range": usual_range, "smallest_size": smallest_size} | factors.first().asDict()
     files.write_record(training.sparkSession, f"{path}/calibration.json", calibration)
 
 
 def predict(forecasts: DataFrame, path: str) -> DataFrame:
     """Add ``q10`` and ``q90``."""
     calibration = files.read_record(forecasts.sparkSession, f"{path}/calibration.json")
-    centre, size = F.col("mean_value") + calibration["bias"], _expected_size(calibration["usual_range"])
+    centre = F.col("mean_value") + calibration["bias"]
+    size = _expected_size(calibration["usual_range"], calibration["smallest_size"])
     predicted = LinearRegressionModel.load(f"{path}/error_size").transform(_prepared(forecasts))
     bounds = {name: centre + size * calibration[name] for name in QUANTILES}
     return predicted.select(*forecasts.columns, *named(**bounds))
@@ -71,7 +74,7 @@ def _prepared(forecasts: DataFrame) -> DataFrame:
     return with_features(forecasts, [or_default("spread", 0.0)])
 
 
-def _expected_size(usual_range: float) -> Column:
+def _expected_size(usual_range: float, smallest_size: float) -> Column:
     """The regression's error size. A single member tells no spread and gets the usual size instead."""
-    learned = F.greatest("prediction", F.lit(_SMALLEST_SIZE * usual_range))
+    learned = F.greatest("prediction", F.lit(smallest_size * usual_range))
     return F.when(F.isnull("spread"), usual_range / 2).otherwise(learned)

@@ -94,14 +94,18 @@ def align_radars(
     )
 
 
+def infrared_pixels(tiles: DataFrame) -> DataFrame:
+    """Every pixel of the infrared band's images, as ``value`` at ``lat`` and ``lon``."""
+    infrared_tiles = SATELLITE_TILES.once(tiles.where(F.col("path").contains(f"C{INFRARED_BAND:02d}_G")))
+    images = satellite.accepted(satellite.pick_images(infrared_tiles))
+    infrared = images.where(satellite.is_image_name(F.col("variable")))
+    return satellite.to_pixels(infrared).withColumns(geo.cell_position("y", "x", satellite.PIXELS_PER_DEGREE))
+
+
 def analysis_cube(observations: DataFrame, rays: DataFrame, tiles: DataFrame) -> DataFrame:
     """Station temperature, radar reflectivity and satellite infrared per hour and cell of the global model."""
     reports = latest_reports(observations, ["lat", "lon", "temperature"])
     gates = radar.reflectivity_points(RADAR_RAYS.once(rays))
-    infrared_tiles = SATELLITE_TILES.once(tiles.where(F.col("path").contains(f"C{INFRARED_BAND:02d}_G")))
-    images = satellite.accepted(satellite.pick_images(infrared_tiles))
-    infrared = images.where(satellite.is_image_name(F.col("variable")))
-    pixels = satellite.to_pixels(infrared).withColumns(geo.cell_position("y", "x", satellite.PIXELS_PER_DEGREE))
     figures = {
         "n_reports": F.count("temperature"),
         "n_gates": F.count("dbz"),
@@ -113,7 +117,7 @@ def analysis_cube(observations: DataFrame, rays: DataFrame, tiles: DataFrame) ->
     return (
         _in_cube(reports, "valid_ts", "temperature")
         .unionByName(_in_cube(gates, "scan_ts", "dbz"), allowMissingColumns=True)
-        .unionByName(_in_cube(pixels, "scan_ts", "value"), allowMissingColumns=True)
+        .unionByName(_in_cube(infrared_pixels(tiles), "scan_ts", "value"), allowMissingColumns=True)
         .groupBy("hour", *CELL)
         .agg(*named(**figures))
         .select(period_time("hour", HOUR).alias("hour_ts"), *CELL, *figures)
