@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from windrow.config import settings
 from windrow.config.settings import Selector
-from windrow.functions.columns import named
+from windrow.functions.columns import named, or_default
 from windrow.functions.labels import is_selected, label
 from windrow.functions.times import HOUR, MINUTE, floor_time
 from windrow.operators import logs, metrics
@@ -15,8 +15,8 @@ from windrow.sources.tables import LOG_LINES, METRIC_SAMPLES
 
 TASK_FAILURES = Selector("weather_task_total", {"status": "failure"})
 
-# The request in a web access line: method, path without its query, status and bytes sent.
-ACCESS_PATTERN = r'"([A-Z]+) ([^ "?]+)[^ "]* HTTP/[0-9.]+" ([0-9]{3}) ([0-9]{1,15})\b'
+# The request in a web access line: method, path without its query, status and bytes sent, if any are given.
+ACCESS_PATTERN = r'"([A-Z]+) ([^ "?]+)[^ "]* HTTP/[0-9.]+" ([0-9]{3})\b(?: ([0-9]+)\b)?'
 
 
 def log_saved_searches(spark: SparkSession, data_dir: str, *, searches_file: str | None = None) -> DataFrame:
@@ -49,7 +49,7 @@ def log_endpoint_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
             *named(
                 n_requests=F.count("*"),
                 n_failures=F.count_if(F.col("status").cast("int").between(400, 599)),
-                bytes_sent=F.sum(F.col("bytes").cast("long")),
+                bytes_sent=F.try_sum(or_default(F.col("bytes").try_cast("long"), 0)),
             )
         )
     )
