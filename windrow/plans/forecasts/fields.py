@@ -5,10 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from windrow.config.feeds import DEFAULT_LEVELS_HPA, DEFAULT_VARIABLES, DOMAINS, GFS, MODELS, Domain
-from windrow.operators import grids
-from windrow.sources.tables import FORECAST_BLOCKS
+from windrow.functions.cycles import model_fact
+from windrow.functions.numbers import floor_div
+from windrow.operators import analysis, grids
+from windrow.sources.stores import read_like, write_chunks
+from windrow.sources.tables import FORECAST_BLOCKS, STATION_OBS
+from windrow.workspace import output_root
 
 
 def forecast_surface_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,3 +37,27 @@ def forecast_domain_subset(
     """
     boxes = {Domain("bbox", *bbox)} if bbox else {DOMAINS.get(name, DOMAINS["CONUS"]) for name in domains}
     return grids.domain_subset(FORECAST_BLOCKS.read(spark, data_dir), sorted(boxes), variables, levels, MODELS[model])
+
+
+def forecast_freezing_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the height of the zero-degree surface, and so the snow level, in every forecast cell."""
+    return analysis.freezing_levels(FORECAST_BLOCKS.read(spark, data_dir))
+
+
+def surface_temperature_analysis(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, influence_km: float = analysis.INFLUENCE_KM
+) -> DataFrame:
+    """Correct each model's freshest surface temperature by what the stations nearby observed.
+
+    A station more than 10 K off the model is taken for faulty. Writes ``analysis`` by date, in spatial chunks.
+    """
+    table = f"{output_root(spark, output_dir, 'surface_temperature_analysis')}/analysis"
+    blocks, observations = FORECAST_BLOCKS.read(spark, data_dir), STATION_OBS.read(spark, data_dir)
+    analysed = analysis.temperature_analysis(blocks, observations, influence_km)
+    chunk = {
+        "chunk_lat": floor_div("lat_idx", model_fact("model", "chunk_rows")),
+        "chunk_lon": floor_div("lon_idx", model_fact("model", "chunk_cols")),
+    }
+    placed = analysed.withColumns({"date": F.to_date("valid_ts"), **chunk})
+    write_chunks(placed, table, ["date"], ["model", "valid_ts", *chunk])
+    return read_like(analysed, table)

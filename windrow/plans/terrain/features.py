@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from windrow.operators import raster, terrain
-from windrow.sources.stores import read_like, write_as_arranged
-from windrow.sources.tables import TERRAIN_CELLS
+from windrow.operators import analysis, raster, terrain
+from windrow.sources.stores import read_like, write_as_arranged, write_chunks
+from windrow.sources.tables import FORECAST_BLOCKS, TERRAIN_CELLS
 from windrow.workspace import output_root
 
 
@@ -22,6 +22,24 @@ def terrain_sky_view(spark: SparkSession, data_dir: str, output_dir: str | None
     return _store_tiles(terrain.sky_view(TERRAIN_CELLS.read(spark, data_dir)), f"{root}/sky_tiles")
 
 
+def terrain_tile_pyramid(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build the terrain's levels of detail, from single cells to the whole globe, with each pixel's height error.
+
+    Writes ``pyramid`` by level, with each tile of 256 by 256 pixels whole in one file.
+    """
+    table = f"{output_root(spark, output_dir, 'terrain_tile_pyramid')}/pyramid"
+    pixels = terrain.pyramid(TERRAIN_CELLS.read(spark, data_dir))
+    write_chunks(pixels, table, ["level"], raster.TILE)
+    return read_like(pixels, table)
+
+
+def terrain_wind_exposure(
+    spark: SparkSession, data_dir: str, *, alert_kt: float = analysis.RIDGE_ALERT_KT
+) -> DataFrame:
+    """Find each cell's strongest upslope lift in the forecast wind, and warn of gales on ridge lines."""
+    return analysis.wind_exposure(TERRAIN_CELLS.read(spark, data_dir), FORECAST_BLOCKS.read(spark, data_dir), alert_kt)
+
+
 def _store_tiles(features: DataFrame, path: str) -> DataFrame:
     """Write each tile of 512 by 512 cells whole into one file, labelled by ``tile_row`` and ``tile_col``."""
     write_as_arranged(features.withColumns(raster.tile_of(raster.TILE_SIZE)), path)
