@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests import awkward
 from tests.builders import DataFolder
@@ -16,10 +17,28 @@ from windrow.session import overriding
 FORBIDDEN_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+def assert_sound_plan(rows: DataFrame) -> None:
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert not [operator for operator in FORBIDDEN_OPERATORS if operator in plan]
+
+
+@pytest.fixture(scope="module")
+def checked_writes() -> Iterator[None]:
+    """Check the plan of every table that is written, as a job's result may be a mere scan of one."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        assert_sound_plan(writer._df)
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", check_and_write)
+        yield
+
+
 def check(spark, name: str, data_dir: str) -> None:
     result = registry.jobs()[name](spark, data_dir)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [operator for operator in FORBIDDEN_OPERATORS if operator in plan]
+    assert_sound_plan(result)
     if registry.has_sql(name):
         assert_matches_sql(result, name, data_dir)
     else:
@@ -27,7 +46,7 @@ def check(spark, name: str, data_dir: str) -> None:
 
 
 @pytest.fixture(scope="module")
-def checks(request, spark, sample_data, tmp_path_factory) -> Iterator[dict[tuple[str, str], Future]]:
+def checks(request, spark, sample_data, tmp_path_factory, checked_writes) -> Iterator[dict[tuple[str, str], Future]]:
     """The selected checks, running a few at a time, in a time zone whose clocks jump within the awkward data."""
     empty, filled = (DataFolder(spark, tmp_path_factory.mktemp(name)) for name in ("empty", "awkward"))
     awkward.fill(filled)
