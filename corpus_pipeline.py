@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from windrow.llm import exact_dedup, jobs, near_dedup, suffix_dedup, toxicity
 from windrow.workspace import materialize
 
+# Fifty words of ordinary prose are at least this long.
+PASSAGE_BYTES = 240
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier learned from the data folder's labels rejects."""
@@ -30,9 +33,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of 400 bytes or more that occur twice, recount the characters, and drop what is left empty."""
+    """Cut out every long passage that occurs twice, recount the characters, and drop what is left empty."""
     recounted = F.coalesce(F.length("text").cast("long"), "n_chars")
-    return suffix_dedup.cut_repeats(docs).withColumn("n_chars", recounted)
+    return suffix_dedup.cut_repeats(docs, PASSAGE_BYTES).withColumn("n_chars", recounted)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
