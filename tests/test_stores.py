@@ -111,8 +111,9 @@ def test_gridding_keeps_a_placeholder_for_an_empty_volume(spark, data, out):
 def test_the_catalogue_sets_other_paths_aside(spark, data, out):
     data.put(FILE_LISTING, [make.listed(make.nexrad_path(at(1))), make.listed("notes.txt")])
     catalog_parse(spark, data.path, out)
-    assert rows(spark.read.parquet(f"{out}/catalog/source=nexrad/date=2024-03-09"), "feed") == [("KTLX",)]
-    assert rows(spark.read.parquet(f"{out}/rejected"), "path") == [("notes.txt",)]
+    radar_files = spark.read.parquet(f"{out}/catalog/well_formed=true/source=nexrad/date=2024-03-09")
+    assert rows(radar_files, "feed") == [("KTLX",)]
+    assert rows(spark.read.parquet(f"{out}/catalog/well_formed=false"), "path") == [("notes.txt",)]
 
 
 def test_a_failing_source_stops_no_other_and_a_restart_finishes_it(spark, data, out):

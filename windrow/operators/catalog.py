@@ -14,7 +14,7 @@ from windrow.functions.feed_paths import first_folder, forecast_file_path, parse
 from windrow.functions.numbers import floor_div
 from windrow.functions.times import DAY, HOUR, floor_time, hour_text, period, period_time, period_up, seconds_between
 from windrow.operators.runs import every_step
-from windrow.operators.series import RunningSum, Series
+from windrow.operators.series import RunningSum, Series, shared_shuffle
 from windrow.sources.tables import FILE_LISTING
 
 TEMPORARY_STORAGE = "local_tmp"
@@ -179,15 +179,11 @@ def retention_verdicts(listing: DataFrame, keep_cycles: Mapping[str, int]) -> Da
 
     # Other files take their own path as the feed, which matches no cycle and spreads them over the join.
     feed = F.when(F.col("well_formed"), F.concat_ws("/", "source", "feed", "product")).otherwise(F.col("path"))
-    files = describe(listing).withColumns({"_feed": feed, "_age": -period("data_ts", 1)})
-    cycle = ["bucket", "_feed", "_age"]
+    cycle, kept_columns = ["bucket", "_feed", "_age"], [*listing.columns, "source", "feed", "data_ts"]
+    # All readers below share the shuffle that drops repeats, so each path is parsed once.
+    parsed = shared_shuffle(describe(listing).select(*kept_columns, "well_formed", "product").distinct(), [])
+    files = parsed.withColumns({"_feed": feed, "_age": -period("data_ts", 1)})
     newest_first = Series(["bucket", "_feed"], ["_age"], floor_div("_age", DAY))
     ranks = newest_first.scan(files.where("well_formed").select(*cycle).distinct(), cycle_rank=RunningSum(F.lit(1)))
     verdict = F.when(F.col("cycle_rank") > lookup("source", keep_cycles), "delete").otherwise("keep")
-    kept_columns = [*listing.columns, "source", "feed", "data_ts"]
-    return (
-        files.select(*kept_columns, "_feed", "_age")
-        .distinct()
-        .join(ranks, cycle, "left")
-        .select(*kept_columns, "cycle_rank", verdict.alias("verdict"))
-    )
+    return files.join(ranks, cycle, "left").select(*kept_columns, "cycle_rank", verdict.alias("verdict"))

@@ -91,9 +91,11 @@ def gains(samples: DataFrame) -> DataFrame:
     A decrease means that the counter restarted from zero (``is_reset``), and the gain is the value itself.
     """
     series = Series(SERIES, ["ts"], floor_div("tick", PIECE_TICKS))
+    # Copies of a sample follow each other, so the one shuffle that orders the samples also finds them.
     return (
-        series.scan(usable(METRIC_SAMPLES.once(samples)), previous=Previous("value"))
-        .where(F.isnotnull("previous"))
+        series.scan(usable(samples), previous=Previous("value"), previous_ts=Previous("ts"))
+        .where("previous_ts < ts")
+        .drop("previous_ts")
         .withColumns({"gain": _gain(), "is_reset": F.col("value") < F.col("previous")})
     )
 

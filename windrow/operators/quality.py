@@ -2,7 +2,7 @@
 
 The operators take one row per ``station`` and ``valid_ts`` with a column per variable, in the units of the
 limits. All variables are checked in one pass; one that has limits but no column is skipped. One station's reports
-within ``piece_seconds`` share a task; no result depends on that length.
+of a day share a task, unless ``latest_in_pieces`` has cut them otherwise.
 """
 
 from __future__ import annotations
@@ -30,9 +30,13 @@ ROBUST_SCORE_SCALE = 0.6745
 ROBUST_SCORE_LIMIT = 3.5
 
 
-def flag_reports(
-    reports: DataFrame, limits: Mapping[str, Limits], piece_seconds: int = DAY, **measures: Measure
-) -> DataFrame:
+def latest_in_pieces(observations: DataFrame, variables: Sequence[str], piece_seconds: int = DAY) -> DataFrame:
+    """The variables of each station and time's greatest ``report_id``, already shuffled as the checks need them."""
+    cut = observations.withColumn(PIECE, or_default(period("valid_ts", piece_seconds), 0)).repartition("station", PIECE)
+    return cut.groupBy(*REPORT_KEY, PIECE).agg(*(F.max_by(name, "report_id").alias(name) for name in variables))
+
+
+def flag_reports(reports: DataFrame, limits: Mapping[str, Limits], **measures: Measure) -> DataFrame:
     """Add ``<variable>_change``, ``<variable>_step_flag`` and ``<variable>_min_flag``, and any further measures.
 
     The change is the distance from the directly preceding report, whatever time lies between, so a spike
@@ -40,7 +44,7 @@ def flag_reports(
     """
     reports, limits = _applicable(reports, limits)
     cleaned = reports.withColumns({name: nan_to_null(F.col(name).cast("double")) for name in limits})
-    series = Series(["station"], ["valid_ts"], period("valid_ts", piece_seconds))
+    series = Series(["station"], ["valid_ts"], F.col(PIECE) if PIECE in reports.columns else period("valid_ts", DAY))
     scanned = series.scan(cleaned, **{f"{name}_previous": Previous(name) for name in limits}, **measures)
     checks = {}
     for name, limit in limits.items():
@@ -51,9 +55,7 @@ def flag_reports(
     return scanned.withColumns(checks)
 
 
-def check_and_fill(
-    reports: DataFrame, limits: Mapping[str, Limits], piece_seconds: int = DAY, mark_gaps: bool = False
-) -> DataFrame:
+def check_and_fill(reports: DataFrame, limits: Mapping[str, Limits], mark_gaps: bool = False) -> DataFrame:
     """The reports with each variable as a struct of value, step_flag, min_flag, filled_value and was_filled.
 
     Flagged values stay. A missing one is interpolated by row position between the nearest finite values;
@@ -79,7 +81,7 @@ def check_and_fill(
             was_filled=F.isnull(name) & F.isnotnull(f"{name}_before"),
             **({"is_gap": F.isnull(name) & F.isnotnull(f"{name}_any_before")} if mark_gaps else {}),
         )
-    return flag_reports(reports, limits, piece_seconds, **measures).select(*REPORT_KEY, *named(**outcomes))
+    return flag_reports(reports, limits, **measures).select(*REPORT_KEY, *named(**outcomes))
 
 
 def by_variable(reports: DataFrame) -> DataFrame:
@@ -99,7 +101,7 @@ def flag_counts(checked: DataFrame, *keys: str, filled: str = "was_filled") -> D
     )
 
 
-def repair(reports: DataFrame, limits: Mapping[str, Limits], piece_seconds: int = DAY) -> DataFrame:
+def repair(reports: DataFrame, limits: Mapping[str, Limits]) -> DataFrame:
     """One row per report and variable with its ``status`` and a ``clean_value``.
 
     Missing, infinite and flagged values are replaced by interpolation in time between the nearest good ones.
@@ -115,7 +117,7 @@ def repair(reports: DataFrame, limits: Mapping[str, Limits], piece_seconds: int
         measures[f"{name}_since"], measures[f"{name}_until"] = LastKnown(ts), NextKnown(ts)
         back, ahead = seconds_between(f"{name}_since", "valid_ts"), seconds_between("valid_ts", f"{name}_until")
         outcomes[name] = record(status=status, clean_value=F.coalesce(value, _interpolate(name, back, ahead)))
-    judged = flag_reports(reports, limits, piece_seconds).select(*REPORT_KEY, PIECE, *limits, *named(**statuses))
+    judged = flag_reports(reports, limits).select(*REPORT_KEY, PIECE, *limits, *named(**statuses))
     scanned = Series(["station"], ["valid_ts"], F.col(PIECE)).scan(judged, **measures)
     return by_variable(scanned.select(*REPORT_KEY, *named(**outcomes)))
 

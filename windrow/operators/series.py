@@ -145,7 +145,7 @@ class RowsUntil(NextKnown):
 class Series:
     """Rows that share ``keys``, taken in ascending ``order`` and cut where ``piece`` changes.
 
-    The order must have no ties. Keys and piece must not be null, and the piece must never fall along the order.
+    Only equal rows may tie. Keys and piece must not be null, and the piece must never fall along the order.
     """
 
     keys: Sequence[str]
@@ -163,7 +163,7 @@ class Series:
 
         # A piece that cannot be null keeps the join from adding a filter to only one reader of the shuffle.
         cut = rows.withColumn(PIECE, or_default(self.piece, 0))
-        shuffled = _shared(cut.repartition(*piece_key), piece_key)
+        shuffled = shared_shuffle(cut.repartition(*piece_key), piece_key)
         numbered = shuffled.withColumn(_POSITION, F.row_number().over(in_piece)).withColumns(values)
         local = numbered.withColumns(
             {f"_within_{name}": measure.within(f"_value_{name}", in_piece) for name, measure in measures.items()}
@@ -189,7 +189,7 @@ class Series:
         )
 
 
-def _shared(shuffled: DataFrame, keys: Sequence[str]) -> DataFrame:
+def shared_shuffle(shuffled: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Let two readers share one shuffle. They would each get their own if their unused columns were pruned from it."""
     others = [name for name in shuffled.columns if name not in keys]
     return shuffled.select(*keys, F.inline(F.array(F.struct(*others))))

@@ -10,27 +10,22 @@ from windrow.functions.cycles import valid_time
 from windrow.operators import catalog
 from windrow.sources.stores import store
 from windrow.sources.tables import FILE_LISTING
-from windrow.workspace import output_root, run_together
+from windrow.workspace import output_root
 
 
 def catalog_parse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read source, time, forecast hour, band and station out of every listed file name.
 
-    Writes the well-formed files as ``catalog``, by source and date, and all other paths as ``rejected``.
+    Writes ``catalog`` in one pass: the files under ``well_formed=true``, by source and date, and all other paths
+    under ``well_formed=false``.
     """
-    root = output_root(spark, output_dir, "catalog_parse")
-    paths = FILE_LISTING.read(spark, data_dir).select("bucket", "path")
-    entries = catalog.files_of(paths).select(
-        *("bucket", "path", F.lit(True).alias("well_formed"), "source", "feed", "data_ts", "fhr"),
+    table = f"{output_root(spark, output_dir, 'catalog_parse')}/catalog"
+    entries = catalog.describe(FILE_LISTING.read(spark, data_dir).select("bucket", "path").distinct()).select(
+        *("bucket", "path", "well_formed", "source", "feed", "data_ts", "fhr"),
         *(valid_time("data_ts").alias("valid_ts"), "product", "band", "scan_end_ts", "version"),
         F.to_date("data_ts").alias("date"),
     )
-    others = catalog.describe(paths).where("NOT well_formed").select("bucket", "path", "well_formed")
-    known, rejected = run_together(
-        lambda: store(entries.distinct(), f"{root}/catalog", ["source", "date"], ["bucket", "data_ts"]),
-        lambda: store(others.distinct(), f"{root}/rejected"),
-    )
-    return known.drop("date").unionByName(rejected, allowMissingColumns=True)
+    return store(entries, table, ["well_formed", "source", "date"], ["path", "bucket"]).drop("date")
 
 
 def radar_latest_files(spark: SparkSession, data_dir: str, *, per_station: int = 1) -> DataFrame:

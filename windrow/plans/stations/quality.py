@@ -32,7 +32,7 @@ def station_qc_run(
     """
     root = output_root(spark, output_dir, "station_qc_run")
     limits = settings.qc_limits(limits_file)
-    checked = quality.check_and_fill(_metric_reports(spark, data_dir, limits), limits, piece_seconds)
+    checked = quality.check_and_fill(_metric_reports(spark, data_dir, limits, piece_seconds), limits)
     stored = store_by_date(checked, f"{root}/checked", "valid_ts", REPORT_KEY)
     write_table(quality.flag_counts(stored, "variable"), f"{root}/counts")
     return quality.by_variable(stored)
@@ -62,7 +62,9 @@ def station_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.robust_outliers(latest, SCORED_VARIABLES)
 
 
-def _metric_reports(spark: SparkSession, data_dir: str, variables: Iterable[str]) -> DataFrame:
+def _metric_reports(
+    spark: SparkSession, data_dir: str, variables: Iterable[str], piece_seconds: int = DAY
+) -> DataFrame:
     observations = STATION_OBS.read(spark, data_dir)
     present = [name for name in variables if name in observations.columns]
-    return reports.to_metric(reports.latest_reports(observations, present), present)
+    return reports.to_metric(quality.latest_in_pieces(observations, present, piece_seconds), present)
