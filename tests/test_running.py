@@ -22,7 +22,7 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 def test_the_job_index_is_up_to_date():
     index = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
     described = dict(re.findall(r"^- `(\w+)`: (.*)$", index, re.MULTILINE))
-    assert described == {name: registry.purpose(name) for name in registry.jobs()}
+    assert described == {name: registry.purpose(job) for name, job in registry.jobs().items()}
 
 
 def test_a_job_runs_with_options(spark, data, out):

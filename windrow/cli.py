@@ -5,22 +5,23 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from windrow import registry
 from windrow.session import build_session
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, registry.Job] | None = None) -> None:
+    jobs = jobs or registry.jobs()
     parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
-        for name in sorted(registry.jobs()):
-            print(f"{name:32}{registry.purpose(name)}")
+        for name in sorted(jobs):
+            print(f"{name:32}{registry.purpose(jobs[name])}")
         return
 
-    job = registry.jobs().get(arguments.job)
+    job = jobs.get(arguments.job)
     if job is None:
         parser.error(f"there is no job named {arguments.job}; see 'windrow list'")
     accepted = list(inspect.signature(job).parameters)[2:]
@@ -41,7 +42,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="windrow", description="Weather observation jobs on Spark.")
+    parser = argparse.ArgumentParser(prog="windrow", description="Data jobs on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
     commands.add_parser("describe", help="explain a job and name its options").add_argument("job")

@@ -9,6 +9,7 @@ import re
 from collections.abc import Callable
 from functools import cache
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -23,15 +24,18 @@ def jobs() -> dict[str, Job]:
     found = {}
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, member in vars(importlib.import_module(module.name)).items():
-                if not name.startswith("_") and _is_job(member):
-                    found[name] = member
+            found |= jobs_in(importlib.import_module(module.name))
     return found
 
 
-def purpose(name: str) -> str:
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The public functions of one module that take a session and a data folder."""
+    return {name: member for name, member in vars(module).items() if not name.startswith("_") and _is_job(member)}
+
+
+def purpose(job: Job) -> str:
     """What a job is for, in one sentence."""
-    return inspect.getdoc(jobs()[name]).splitlines()[0]
+    return inspect.getdoc(job).splitlines()[0]
 
 
 def has_sql(name: str) -> bool:
