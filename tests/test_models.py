@@ -185,9 +185,10 @@ def test_outage_risk_learns_from_recorded_outages(spark, data, tmp_path):
     outages = [(at(hour + 0.5), 40.0, -100.0) for hour, wind in winds.items() if wind == 12]
     outages_path = str(tmp_path / "recorded")
     make.frame(spark, outage_risk.OUTAGE_SCHEMA, outages).write.parquet(outages_path)
-    risks = rows(detection.outage_risk_model(spark, data.path, outages_path=outages_path), "wind_mps", "risk")
+    scored = detection.outage_risk_model(spark, data.path, outages_path=outages_path)
+    risks = rows(scored, "wind_mps", "elevation", "risk")
     assert len(risks) == 16 * len(winds)
-    assert all((risk > 0.5) == (wind == 12) for wind, risk in risks)
+    assert all((risk > 0.5) == ((wind, elevation) == (12, 100)) for wind, elevation, risk in risks)
 
 
 def test_a_missing_feature_adds_nothing_to_an_anomaly_score(spark, out):
