@@ -9,17 +9,13 @@ from pyspark.sql import functions as F
 
 from windrow.llm import bpe, exact_dedup, language, licenses, main_text, near_dedup, packing, suffix_dedup, toxicity
 from windrow.llm.columns import text_of
+from windrow.llm.tables import read_table
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 WORD_VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A corpus table, with whatever columns it has."""
-    return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
-
-
 def in_fold(fold: int, n_folds: int) -> Column:
     """Whether the checksum of ``doc_id`` puts a row into that fold. A null id is in none."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds == fold, F.lit(False))
