@@ -7,12 +7,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windrow.functions.columns import named, or_default, record, rows_of
 from windrow.workspace import materialize, materialize_counting
 
+_SALTS = 256
+
 
 def follow_to_end(links: DataFrame) -> DataFrame:
     """Follow the links of a forest to their ends, carrying flow along, by pointer doubling.
@@ -44,29 +46,38 @@ def connected_components(edges: DataFrame, keys: Sequence[str] = ()) -> DataFram
 
     ``edges`` link a ``node`` with a lesser ``parent``; ``keys`` separate independent graphs. This is the
     alternating star algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
-    It finds minima by aggregation, so no node's neighbours are ever gathered.
+    It finds minima by aggregation and hands them out by salted joins, so no node's edges meet in one task.
     """
     edges = materialize(edges.distinct())
     while not _is_star_forest(edges, keys):
-        edges = materialize(_small_star(_large_star(edges, keys), keys))
+        edges = materialize(_small_star(materialize(_large_star(edges, keys).distinct()), keys))
     return edges
 
 
 def _large_star(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Link the greater neighbours of every node to the least among the node and its neighbours."""
-    least = edges.groupBy(*keys, F.col("node").alias("hub")).agg(F.min("parent").alias("least"))
-    return (
-        edges.withColumnRenamed("parent", "hub")
-        .join(least, [*keys, "hub"], "left")
-        .select(*keys, "node", F.coalesce("least", "hub").alias("parent"))
-    )
+    salted = edges.withColumn("salt", _salt())
+    ends = salted.withColumn("hub", F.explode(F.array("node", "parent")))
+    least = _least_parent(ends, [*keys, "hub"]).withColumnRenamed("hub", "parent")
+    return salted.join(least, [*keys, "parent", "salt"]).select(*keys, "node", F.col("least").alias("parent"))
 
 
 def _small_star(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Link every node and its lesser neighbours to the least of these."""
-    least = edges.groupBy(*keys, "node").agg(F.min("parent").alias("least"))
+    salted = edges.withColumn("salt", _salt())
     moved = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    return edges.join(least, [*keys, "node"]).select(*keys, *named(node=moved, parent=F.col("least"))).distinct()
+    joined = salted.join(_least_parent(salted, [*keys, "node"]), [*keys, "node", "salt"])
+    return joined.select(*keys, *named(node=moved, parent=F.col("least"))).distinct()
+
+
+def _salt() -> Column:
+    return F.pmod(F.hash("node", "parent"), F.lit(_SALTS))
+
+
+def _least_parent(salted: DataFrame, hub: Sequence[str]) -> DataFrame:
+    """Each hub's ``least`` parent, once for every salt among its edges."""
+    parts = salted.groupBy(*hub, "salt").agg(F.min("parent").alias("least"))
+    return parts.withColumn("least", F.min("least").over(Window.partitionBy(*hub)))
 
 
 def _is_star_forest(edges: DataFrame, keys: Sequence[str]) -> bool:
