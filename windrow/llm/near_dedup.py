@@ -5,8 +5,9 @@ half the hash evaluations of plain MinHash (Ji et al., "Min-Max Hash for Jaccard
 agree in a band of values share a bucket, and every link is confirmed on the full sets of 64-bit shingle hashes.
 
 The pairs of a bucket are never listed. Equal sets are reduced to one. The members of a bucket are then compared with
-its most central one, which joins most of a large group in linear time. Only where a bucket still holds several
-components are those compared with each other, in tiles of bounded size that return just the links that join them.
+its most central one, the pivot, which joins most of a large group in linear time. The members of all buckets of one
+pivot form its circle. Only where a circle still holds several components are those compared with each other, in tiles
+of bounded size that return just the links that join them.
 """
 
 from __future__ import annotations
@@ -75,7 +76,8 @@ class Similarity:
 
     def signatures(self, sets: list[np.ndarray]) -> np.ndarray:
         """Per set, the minima under all permutations and then the maxima, so a band never has both of one."""
-        factors, shifts = mix(np.arange(1, 2 * self.n_permutations + 1, dtype=np.uint64)).astype(np.uint32).reshape(2, -1)
+        seeds = np.arange(1, 2 * self.n_permutations + 1, dtype=np.uint64)
+        factors, shifts = mix(seeds).astype(np.uint32).reshape(2, -1)
         factors |= 1
         least = np.full((len(sets), self.n_permutations), np.iinfo(np.uint32).max, np.uint32)
         greatest = np.zeros_like(least)
@@ -135,7 +137,7 @@ def _find_components(docs: DataFrame, similarity: Similarity, doc_id: str, text:
     by_set = index.where(can_link).groupBy("set_key", "n_shingles", "buckets")
     distinct = materialize(by_set.agg(F.min("row").alias("row"), F.count("*").alias("copies")))
 
-    entries = distinct.select("row", "n_shingles", F.explode("buckets").alias("bucket"))
+    entries = distinct.select("row", F.explode("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     centrality = F.sum("size").over(Window.partitionBy("row"))
     members = materialize(join_sparse(entries, shared, "bucket", size="size").withColumn("centrality", centrality))
@@ -153,44 +155,50 @@ def _find_components(docs: DataFrame, similarity: Similarity, doc_id: str, text:
 def _link(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """For every row but the least of its component, as ``node``, that least row as ``parent``."""
     pivots = members.groupBy("bucket", "size").agg(F.max(F.struct("centrality", "row")).alias("pivot"))
-    spokes = materialize(join_sparse(members.drop("size"), pivots, "bucket", size="size").where("row != pivot.row"))
-    stars = materialize(connected_components(_links_to_pivots(spokes, sets, similarity)))
-
-    labelled = spokes.where("size > 2").join(stars.withColumnRenamed("node", "row"), "row", "left")
-    seats = labelled.select("bucket", "row", "n_shingles", F.coalesce("parent", "row").alias("component"))
-    unsettled, n_unsettled = materialize_counting(_in_mixed_buckets(materialize(seats)), F.lit(True))
-    if not n_unsettled:
-        return stars
-    hopeful = _could_link_outside(unsettled, sets, similarity)
-    remaining = materialize(unsettled.select(*seats.columns).join(hopeful, "row", "left_semi"))
-    bridges = _links_in_tiles(_in_mixed_buckets(remaining), sets, similarity)
-    return connected_components(stars.unionByName(bridges))
-
-
-def _links_to_pivots(spokes: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Confirmed links between members and their pivots. A pivot with many members is copied to many tasks."""
+    spokes = join_sparse(members.select("bucket", "row"), pivots, "bucket", size="size").where("row != pivot.row")
+    seats = materialize(_compare_with_pivots(spokes.select("row", "pivot").distinct(), sets, similarity))
+
+    is_crowded = F.col("minor_blocks") > 1
+    unsettled, n_crowded = materialize_counting(_in_mixed_circles(seats), is_crowded)
+    if n_crowded:
+        crowded = unsettled.where(is_crowded).select(*seats.columns)
+        hopeful = materialize(crowded.join(_could_link_outside(crowded, sets, similarity), "row", "left_semi"))
+        unsettled = unsettled.where(~is_crowded).unionByName(_in_mixed_circles(hopeful))
+    links = _links_in_tiles(unsettled, sets, similarity).union(seats.where("is_linked").select("row", "circle"))
+    edges = links.select(F.greatest("left", "right").alias("node"), F.least("left", "right").alias("parent"))
+    return connected_components(edges)
+
+
+def _compare_with_pivots(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per row and ``circle``: whether it ``is_linked`` with the pivot, and its ``component`` so far.
+
+    That is named by the most central pivot that the row is linked with. A pivot of many rows is copied to many tasks.
+    """
     n_salts = F.floor(F.col("pivot.centrality") / PAIRS_PER_PIVOT_COPY) + 1
-    pairs = spokes.select("row", "pivot").distinct().withColumn("salt", F.pmod(F.xxhash64("row"), n_salts))
+    salted = pairs.withColumn("salt", F.pmod(F.xxhash64("row"), n_salts))
     pivots = sets.select(F.struct("centrality", "row").alias("pivot"), F.col("shingles").alias("pivot_shingles"))
     copies = pivots.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    both = pairs.join(sets.drop("centrality"), "row").join(copies, ["pivot", "salt"])
     shared = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("long")
-    linked = both.where(similarity.holds(shared, F.size("shingles") + F.size("pivot_shingles")))
-    return linked.select(F.greatest("row", "pivot.row").alias("node"), F.least("row", "pivot.row").alias("parent"))
+    is_linked = similarity.holds(shared, F.size("shingles") + F.size("pivot_shingles"))
+    both = salted.join(sets.drop("centrality"), "row").join(copies, ["pivot", "salt"])
+    compared = both.select("row", "pivot", F.size("shingles").alias("n_shingles"), is_linked.alias("is_linked"))
+    best_pivot = F.max(F.when(F.col("is_linked"), F.col("pivot"))).over(Window.partitionBy("row"))
+    component = F.coalesce(best_pivot["row"], "row").alias("component")
+    return compared.select(F.col("pivot.row").alias("circle"), "row", "n_shingles", "is_linked", component)
 
 
-def _in_mixed_buckets(seats: DataFrame) -> DataFrame:
-    """The members of buckets with several components, with the largest one and the blocks it and the others fill."""
+def _in_mixed_circles(seats: DataFrame) -> DataFrame:
+    """The members of circles with several components, with the largest one and the blocks it and the others fill."""
     load = F.least(F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / BLOCK_DOCUMENTS)), F.lit(1))
-    parts = seats.groupBy("bucket", "component").agg(F.sum(load).alias("load"), F.count("*").alias("size"))
-    buckets = parts.groupBy("bucket").agg(
+    parts = seats.groupBy("circle", "component").agg(F.sum(load).alias("load"), F.count("*").alias("size"))
+    circles = parts.groupBy("circle").agg(
         F.count("*").alias("n_components"),
         F.sum("size").alias("size"),
         F.max(F.struct("load", "component"))["component"].alias("major"),
         F.ceil(F.max("load")).alias("major_blocks"),
         F.ceil(F.sum("load") - F.max("load")).alias("minor_blocks"),
     )
-    return join_sparse(seats, buckets.where("n_components > 1"), "bucket", size="size")
+    return join_sparse(seats, circles.where("n_components > 1"), "circle", size="size")
 
 
 def _could_link_outside(seats: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -201,17 +209,17 @@ def _could_link_outside(seats: DataFrame, sets: DataFrame, similarity: Similarit
     spread = shingles.groupBy("shingle").agg(F.count("*").alias("size"), (F.min(tag) < F.max(tag)).alias("is_shared"))
     shared = join_sparse(shingles.drop("component"), spread.where("is_shared"), "shingle", size="size")
     counted = shared.groupBy("row", "n_shingles").count()
-    return counted.where(100 * F.col("count") >= similarity.percent * F.col("n_shingles"))
+    return counted.where(100 * F.col("count") >= similarity.percent * F.col("n_shingles").cast("long"))
 
 
 def _links_in_tiles(seats: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links between the components of each bucket. Two blocks form a tile unless both are of the largest component."""
+    """Links between the components of each circle. Two blocks form a tile unless both are of the largest component."""
     is_major, draw = F.col("component") == F.col("major"), F.xxhash64("row")
     minor, major = F.col("minor_blocks"), F.col("major_blocks")
     block = F.when(is_major, minor + F.pmod(draw, major)).otherwise(F.pmod(draw, minor))
     partners = F.sequence(F.lit(0), F.when(is_major, minor).otherwise(minor + major) - 1)
-    placed = seats.select("bucket", "row", "component", block.alias("block"), F.explode(partners).alias("partner"))
-    tile = F.xxhash64("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
+    placed = seats.select("circle", "row", "component", block.alias("block"), F.explode(partners).alias("partner"))
+    tile = F.xxhash64("circle", F.least("block", "partner"), F.greatest("block", "partner"))
     filled = placed.select(tile.alias("tile"), "row", "component").join(sets.drop("centrality"), "row")
 
     def spanning_links(members: pa.Table) -> pa.Table:
@@ -222,8 +230,7 @@ def _links_in_tiles(seats: DataFrame, sets: DataFrame, similarity: Similarity) -
         return pa.table({"left": components, "right": components.take(leader)})
 
     schema = StructType([StructField(side, filled.schema["component"].dataType) for side in ("left", "right")])
-    links = filled.groupBy("tile").applyInArrow(spanning_links, schema).where("left != right")
-    return links.select(F.greatest("left", "right").alias("node"), F.least("left", "right").alias("parent"))
+    return filled.groupBy("tile").applyInArrow(spanning_links, schema).where("left != right")
 
 
 def _intersections(sets: pa.ChunkedArray) -> np.ndarray:
