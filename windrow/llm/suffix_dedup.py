@@ -14,13 +14,13 @@ Every byte goes that lies in a window of ``length`` bytes which also starts anyw
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -133,24 +133,33 @@ def _cut_suffixes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
     """The suffixes at the wanted cores. One that a text has several times is given once, and as finished spans."""
     for batch in sliced(batches):
         anchors = find_anchors(batch["text"], length)
-        runs = np.stack([anchors.first, anchors.position, anchors.last + length, anchors.core_hash], axis=1).tolist()
+        runs = np.stack([anchors.first, anchors.position, anchors.last + length], axis=1)
         records = []
         for text_no, (low, high) in enumerate(pairwise(anchors.bounds)):
-            data, wanted = batch["text"][text_no].as_buffer().to_pybytes(), set(batch["cores"][text_no].as_py())
-            places = defaultdict(list)
-            for start, anchor, end, core in runs[low:high]:
-                if core in wanted:
-                    places[data[start:anchor], data[anchor:end]].append((start, end))
-            for content, spans in places.items():
-                records.append((text_no, *spans[0], *content))
-                if len(spans) > 1:
-                    records += [(text_no, start, end, None, None) for start, end in _joined(spans)]
+            is_wanted = pc.is_in(anchors.core_hash[low:high], batch["cores"][text_no].values)
+            wanted = runs[low:high][is_wanted.to_numpy(zero_copy_only=False)]
+            data = batch["text"][text_no].as_buffer().to_pybytes()
+            records += [(text_no, *record) for record in _distinct_suffixes(data, wanted)]
         if records:
             text_nos, *columns = zip(*records, strict=True)
             arrays = [batch["row"].take(pa.array(text_nos)), *map(pa.array, columns)]
             yield pa.record_batch(arrays, names=["row", "start", "end", "lead", "suffix"])
 
 
+def _distinct_suffixes(data: bytes, runs: np.ndarray) -> Iterator[tuple]:
+    first_spans: dict[tuple[bytes, bytes], tuple[int, int]] = {}
+    is_repeated = np.zeros(len(data) + 2, bool)
+    for start, anchor, end in map(np.ndarray.tolist, runs):
+        content = data[start:anchor], data[anchor:end]
+        first_start, first_end = first_spans.setdefault(content, (start, end))
+        if first_start == start:
+            yield start, end, *content
+        else:
+            is_repeated[1 + first_start : 1 + first_end] = is_repeated[1 + start : 1 + end] = True
+    for start, end in np.flatnonzero(np.diff(is_repeated)).reshape(-1, 2).tolist():
+        yield start, end, None, None
+
+
 def _search_bucket(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """The windows at the bucket's edges, with their digests, and then the spans that repeat within the bucket."""
     batches = list(batches)
@@ -178,13 +187,6 @@ def _search_bucket(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[p
     yield spans(repeated, farthest[repeated], nearest[repeated], [None] * len(repeated))
 
 
-def _joined(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Ascending spans of one length, with those that touch joined."""
-    gaps = [(before[1], after[0]) for before, after in pairwise(spans) if before[1] < after[0]]
-    edges = [spans[0][0], *(edge for gap in gaps for edge in gap), spans[-1][1]]
-    return list(zip(edges[::2], edges[1::2], strict=True))
-
-
 def _merge(spans: Column) -> Column:
     """Spans sorted by start, with those that touch joined: a gap follows the i-th end if the next start lies beyond."""
 
