@@ -12,7 +12,7 @@ from windrow.plans.imagery.radar import radar_dense_grids, radar_volume_gridding
 from windrow.plans.imagery.satellite import satellite_band_stack, satellite_image_ingest
 from windrow.plans.ingestion.all_sources import all_sources_ingest
 from windrow.plans.ingestion.requested import requested_feed_ingest
-from windrow.plans.stations.ingest import station_batch_store, station_csv_ingest
+from windrow.plans.stations.ingest import station_batch_store, station_csv_ingest, station_ingest_with_qc
 from windrow.sources.stores import store_folder
 from windrow.sources.tables import FORECAST_BLOCKS, RADAR_RAYS, SATELLITE_TILES, SERVICE_REQUESTS, STATION_FILES
 from windrow.streaming.scans import stream_scan_ingest
@@ -40,6 +40,7 @@ def stored_files(out, table):
         (radar_volume_gridding, {}, {"grids": "scan_ts", "volumes": "scan_ts"}),
         (radar_dense_grids, {"cells": 1}, {"grids": "scan_ts"}),
         (station_csv_ingest, {}, {"observations": "valid_ts"}),
+        (station_ingest_with_qc, {}, {"series": "valid_ts"}),
         (station_batch_store, {}, {"observations": "valid_ts", "groups": "start_time"}),
         (
             all_sources_ingest,
@@ -117,6 +118,8 @@ def test_only_the_chosen_forecast_hours_are_stored_and_expected(spark, data, out
     data.put(FORECAST_BLOCKS, [make.block("TMP", 1, "hrrr", fhr=fhr) for fhr in (0, 1, 2)])
     report = hrrr_cycle_ingest(spark, data.path, out, forecast_hours=[0, 2, 6])
     assert rows(report, "files_processed", "missing_hours") == [(2, [6])]
+    data.put(FORECAST_BLOCKS, [make.block("TMP", 1, "hrrr", fhr=6)])
+    assert rows(hrrr_cycle_ingest(spark, data.path, out), "files_processed") == [(3,)]
 
 
 def test_a_full_grid_of_chosen_moments_size_and_reach(spark, data):

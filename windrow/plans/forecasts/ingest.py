@@ -14,7 +14,16 @@ from windrow.functions.store_paths import store_path
 from windrow.functions.times import hours, time_literal
 from windrow.operators import grids
 from windrow.sources import files
-from windrow.sources.stores import append_table, merge_into, read_dated, read_like, unseen, write_dated, write_table
+from windrow.sources.stores import (
+    add_dated,
+    add_new,
+    append_table,
+    merge_into,
+    read_dated,
+    read_like,
+    unseen,
+    write_dated,
+)
 from windrow.sources.tables import FORECAST_BLOCKS
 from windrow.workspace import materialize, output_root, run_together
 
@@ -30,7 +39,8 @@ def gfs_cycle_ingest(
     """Store the global model's cycles in spatial chunks under dated paths, and describe every stored chunk.
 
     ``cycle``, such as ``2024-02-28T06:00``, limits the run to one cycle, and ``forecast_hours`` to some of the hours.
-    A run replaces the cycles it is given and no others. Blocks outside the model's timetable go to ``gfs_rejected``.
+    A run for one whole cycle replaces it; any other adds the blocks that are not stored yet, so a cycle may come in
+    parts. Blocks outside the model's timetable go to ``gfs_rejected``.
     """
     root = output_root(spark, output_dir, "gfs_cycle_ingest")
     stored, _ = _store_cycles(FORECAST_BLOCKS.read(spark, data_dir), root, GFS, cycle, forecast_hours)
@@ -112,8 +122,9 @@ def _store_cycles(
         {"reason": reason, "date": F.to_date("cycle_ts"), "hour": F.hour("cycle_ts")}
     )
     quarantine = f"{root}/{model.name}_rejected"
+    write = write_dated if cycle and not forecast_hours else add_dated
     run_together(
-        lambda: write_dated(accepted, root, model.name, "cycle_ts", FORECAST_BLOCKS.identity, grids.CHUNK),
-        lambda: write_table(rejected, quarantine, ["date", "hour"], keep_other_partitions=True),
+        lambda: write(accepted, root, model.name, "cycle_ts", FORECAST_BLOCKS.identity, grids.CHUNK),
+        lambda: add_new(rejected, quarantine, ["date", "hour"], FORECAST_BLOCKS.identity),
     )
     return read_dated(accepted, root, model.name, start), rejected

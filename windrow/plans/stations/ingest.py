@@ -133,15 +133,26 @@ def station_archive_upsert(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def station_ingest_with_qc(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, limits_file: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    limits_file: str | None = None,
+    since: str | None = None,
+    until: str | None = None,
 ) -> DataFrame:
     """Take station files through quality control into the store, and count what was flagged and filled.
 
-    Writes the checked, gap-filled ``series`` by date, the ``rejected`` lines, and last of all ``run.json``.
+    Adds the parsed ``lines`` to those of earlier runs, since a new report can change the flags and fills around it.
+    From all of them it writes the checked, gap-filled ``series`` by date and the ``rejected`` lines, then ``run.json``.
     """
     root = output_root(spark, output_dir, "station_ingest_with_qc")
     limits = settings.qc_limits(limits_file)
-    lines = materialize(station_csv.require_station(station_csv.parse_lines(STATION_FILES.read(spark, data_dir))))
+    downloads = STATION_FILES.read(spark, data_dir).where(is_within("fetched_at", since, until))
+    parsed = station_csv.require_station(station_csv.parse_lines(downloads))
+    delivered = parsed.withColumn("fetch_date", F.to_date("fetched_at"))
+    add_new(delivered, f"{root}/lines", ["fetch_date"], station_csv.LINE_IDENTITY)
+    lines = read_like(delivered, f"{root}/lines")
     variables = [name for name in limits if name in VARIABLE_NAMES]
 
     def check_and_store() -> DataFrame:

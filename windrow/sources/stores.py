@@ -49,7 +49,7 @@ def unseen(rows: DataFrame, path: str, partition_by: Sequence[str], identity: Se
 
 def add_new(rows: DataFrame, path: str, partition_by: Sequence[str], identity: Sequence[str]) -> None:
     """Add those of the distinct rows that the table lacks. No stored file changes, and a rerun after a stop is safe."""
-    append_table(unseen(rows, path, partition_by, identity), path, partition_by, identity)
+    _append(rebalanced(unseen(rows, path, partition_by, identity), partition_by, []), path, partition_by, identity)
 
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> DataFrame:

@@ -1,14 +1,14 @@
 """Turning an archived table into the deliveries of a stream.
 
 Spark's file source takes a file whole, in no particular order, and never notices that one was rewritten. A replay
-therefore first copies what is new in the table into numbered deliveries. Each such *poll* records which files it
-covers, so a later one adds only the rest, and the stream reads one path for the life of its checkpoint.
+therefore first copies what is new in the table into numbered deliveries. Each such *poll* records the files that
+it found, so the next one adds only the rest, and the stream reads one path for the life of its checkpoint.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import Any
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,14 @@ BATCH_BYTES = 16 << 30
 LEAST_BATCHES = 3
 
 
+class Poll(NamedTuple):
+    """One look at the table: all files ``found`` in it, and the number of deliveries that the new ones make."""
+
+    number: int
+    found: list[files.DataFile]
+    n_deliveries: int
+
+
 class Inbox:
     """The deliveries of one table to one job, which keeps them under its ``root``.
 
@@ -37,56 +45,53 @@ class Inbox:
 
     def deliver(self, data_dir: str) -> int:
         """Add the rows of all new files at once. Returns how many files of the newest poll make a delivery."""
-        if new := self._poll(data_dir, "inbox"):
-            rows, folder, n_deliveries = new
-            rows_per_file = rows.count() // (n_deliveries * max(rows.rdd.getNumPartitions(), 1)) + 1
+        poll, rows = self._poll(data_dir, self._last_poll("inbox"))
+        folder = self._folder("inbox", poll)
+        if rows is not None:
+            rows_per_file = rows.count() // (poll.n_deliveries * max(rows.rdd.getNumPartitions(), 1)) + 1
             files.claim(self.spark, folder)
             rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="overwrite")
-        for folder, poll in reversed(self._complete_polls("inbox").items()):
-            return max(len(files.data_files(self.spark, folder)) // poll["n_deliveries"], 1)
-        return 1
+        n_files = sum(name.endswith(".parquet") for name in files.children(self.spark, folder))
+        return max(n_files // poll.n_deliveries, 1)
 
     def deliver_in_order(self, data_dir: str, ts: str) -> Iterator[None]:
         """Add the rows of all new files in equal stretches of time, pausing whenever there may be something to read."""
-        if new := self._poll(data_dir, "stretches"):
-            rows, folder, n_deliveries = new
+        last_poll = self._last_poll("stretches")
+        yield from self._publish(last_poll)
+        poll, rows = self._poll(data_dir, last_poll)
+        if rows is not None:
             first, last = rows.agg(F.min(ts), F.max(ts)).first()
-            length = ((last - first).total_seconds() + 1) / n_deliveries if first else None
+            length = ((last - first).total_seconds() + 1) / poll.n_deliveries if first else None
             stretch = F.floor(seconds_between(time_literal(first), ts) / length) if length else F.lit(0)
-            write_as_arranged(rows.withColumn("stretch", stretch), folder, ["stretch"])
-        if files.exists(self.spark, f"{self.root}/inbox"):
-            yield from self._publish(only_begun=True)
-            yield
-        yield from self._publish(only_begun=False)
-
-    def _publish(self, only_begun: bool) -> Iterator[None]:
-        for folder, poll in self._complete_polls("stretches").items():
-            for stretch in range(poll["n_deliveries"]):
-                source, delivery = f"{folder}/stretch={stretch}", f"{self.root}/inbox/{poll['name']}-{stretch:06d}"
-                is_due = files.exists(self.spark, delivery if only_begun else source)
-                if is_due and not files.is_complete(self.spark, delivery):
-                    write_as_arranged(self.spark.read.schema(self.table.schema).parquet(source), delivery)
-                    yield
-
-    def _poll(self, data_dir: str, target: str) -> tuple[DataFrame, str, int] | None:
-        """Record the files that no complete poll covers. Returns their rows, their folder and their deliveries."""
-        polls = self._complete_polls(target)
-        covered = {files.DataFile(*file) for poll in polls.values() for file in poll["files"]}
-        new = [file for file in files.data_files(self.spark, self.table.path(data_dir)) if file not in covered]
+            write_as_arranged(rows.withColumn("stretch", stretch), self._folder("stretches", poll), ["stretch"])
+            yield from self._publish(poll)
+        yield
+
+    def _publish(self, poll: Poll) -> Iterator[None]:
+        for stretch in range(poll.n_deliveries):
+            source = f"{self._folder('stretches', poll)}/stretch={stretch}"
+            delivery = f"{self._folder('inbox', poll)}-{stretch:06d}"
+            if files.exists(self.spark, source) and not files.is_complete(self.spark, delivery):
+                write_as_arranged(self.spark.read.schema(self.table.schema).parquet(source), delivery)
+                yield
+
+    def _poll(self, data_dir: str, last: Poll) -> tuple[Poll, DataFrame | None]:
+        """Record the next poll and return it with the rows of its new files, or else return the last one."""
+        found = files.data_files(self.spark, self.table.path(data_dir))
+        new = sorted(set(found) - set(map(tuple, last.found)))
         if not new:
-            return None
-        name = f"{len(polls):06d}"
+            return last, None
         n_deliveries = max(sum(file.size for file in new) // self.batch_bytes + 1, LEAST_BATCHES)
-        record = {"name": name, "n_deliveries": n_deliveries, "files": new}
-        files.write_record(self.spark, f"{self.root}/polls/{name}", record)
-        rows = self.table.read_files(self.spark, data_dir, [file.path for file in new])
-        return rows, f"{self.root}/{target}/{name}", n_deliveries
-
-    def _complete_polls(self, target: str) -> dict[str, dict[str, Any]]:
-        """The records of the polls whose rows were all written, by the folder that holds these."""
-        folders = files.numbered_children(self.spark, f"{self.root}/{target}")
-        return {
-            folder: files.read_record(self.spark, f"{self.root}/polls/{number:06d}")
-            for number, folder in folders.items()
-            if files.is_complete(self.spark, folder)
-        }
+        poll = Poll(last.number + 1, found, n_deliveries)
+        files.write_record(self.spark, self._folder("polls", poll), poll._asdict())
+        return poll, self.table.read_files(self.spark, data_dir, [file.path for file in new])
+
+    def _last_poll(self, target: str) -> Poll:
+        """The newest poll whose rows were all written. One that was stopped before that is simply made again."""
+        folder = files.newest_complete(self.spark, f"{self.root}/{target}")
+        if folder is None:
+            return Poll(0, [], LEAST_BATCHES)
+        return Poll(**files.read_record(self.spark, f"{self.root}/polls/{folder.rpartition('/')[2]}"))
+
+    def _folder(self, target: str, poll: Poll) -> str:
+        return f"{self.root}/{target}/{poll.number:06d}"
