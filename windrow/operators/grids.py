@@ -204,11 +204,12 @@ def with_valid_time(blocks: DataFrame) -> DataFrame:
 def freshest_values(blocks: DataFrame) -> DataFrame:
     """Per surface variable, cell and valid time (with its date), the value of the newest cycle that has one.
 
-    The blocks of a place and valid time are brought together before they are opened, so no cell is shuffled.
+    The blocks of a place and valid time are brought together before they are opened, so no cell is shuffled. The
+    values come out by model and valid time.
     """
     together = with_valid_time(surface_fields(blocks)).withColumn("block", F.struct(*BLOCK))
-    cells = to_cells(together.repartition("model", "variable", "valid_ts", "block")).where(F.isnotnull("value"))
-    return freshest(cells, "block").drop("block")
+    cells = to_cells(together.repartitionByRange("model", "valid_ts", "variable", "block"))
+    return freshest(cells.where(F.isnotnull("value")), "block").drop("block")
 
 
 def freshest(values: DataFrame, *further_keys: str) -> DataFrame:

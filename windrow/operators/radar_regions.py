@@ -19,6 +19,7 @@ from windrow.functions.numbers import clamp
 from windrow.operators import radar
 from windrow.operators.asof import newest_version_at
 from windrow.operators.radar import VOLUME
+from windrow.operators.raster import cell_id
 from windrow.sources.tables import RADAR_RAYS
 from windrow.workspace import materialize
 
@@ -62,7 +63,7 @@ def _answer(questions: DataFrame, rays: DataFrame) -> DataFrame:
     met = _box_cells(questions).join(_patch_cells(patches), [*VOLUME, *_SEARCH_CELL]).where(overlaps)
 
     cut = met.where(~is_inside).select(*EDGES, *_PATCH)
-    patch = F.struct("patch_y", "patch_x")
+    patch = cell_id("patch_y", "patch_x")
     to_open = cut.groupBy(*VOLUME).agg(F.collect_set(patch).alias("to_open"))
     gates = _gates(rays.join(to_open, list(VOLUME)), "to_open").where(F.array_contains("to_open", patch))
     # Spark sizes the gates by the rays they come from, and might take them for few enough to broadcast.

@@ -100,7 +100,7 @@ def forecast_latest_upsert(spark: SparkSession, data_dir: str, output_dir: str |
         backlog = [due_blocks.where(~is_newest)] if oldest < newest else []
         for delivery in (*backlog, due_blocks.where(is_newest)):
             updates, dates = grids.freshest_values(delivery), grids.with_valid_time(delivery)
-            merge_into(table, updates, ["model", "valid_date"], grids.freshest, partitions=dates)
+            merge_into(table, updates, ["model", "valid_date"], grids.freshest, partitions=dates, is_arranged=True)
         append_table(due, ledger, [], cycle)
     values = grids.freshest_values(blocks)
     return (read_like(values, table) if files.exists(spark, table) else values).drop("valid_date")
