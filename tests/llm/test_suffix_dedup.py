@@ -58,3 +58,10 @@ def test_an_empty_table_gives_no_rows_and_a_tiny_length_is_refused(spark):
     assert rows(suffix_dedup.mark_repeats(documents(spark, []))) == []
     with pytest.raises(ValueError, match="at least 16"):
         suffix_dedup.mark_repeats(documents(spark, []), 15)
+
+
+def test_a_repeated_row_is_a_copy_wherever_it_lies_in_its_batch(spark):
+    text = prose(Random(3), 6000)
+    assert len(text) > suffix_sort.WINDOWS_PER_PASS
+    marked = suffix_dedup.mark_repeats(with_ids(spark, [(1, text), (1, text)]).coalesce(1))
+    assert spans(marked) == [[(0, len(text.encode()))]] * 2

@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from windrow.functions.columns import named
 from windrow.llm.batches import map_texts, sliced
 from windrow.llm.columns import row_key, text_of, unused_name
 from windrow.llm.joins import join_sparse, with_texts
@@ -52,7 +53,8 @@ def mark_repeats(
     if length < 2 * WORD_BYTES:
         raise ValueError(f"A repeat must be at least {2 * WORD_BYTES} bytes long.")
     index = materialize(_describe(docs, length, doc_id, text))
-    texts = materialize(index.groupBy("digest", "cores").agg(F.min("row").alias("row"), F.count("*").alias("copies")))
+    one_copy = named(row=F.min("row"), cores=F.any_value("cores"), copies=F.count("*"))
+    texts = materialize(index.groupBy("digest").agg(*one_copy))
     copied = join_sparse(index, texts.where("copies > 1").select("digest", "copies"), "digest", size="copies")
     whole = copied.select("row", F.lit(0).cast("long").alias("start"), F.col("n_bytes").alias("end"))
 
