@@ -1,4 +1,4 @@
-"""Running Arrow and NumPy code over a text column, a few megabytes of whole texts at a time."""
+"""Running Arrow and NumPy code over a text column, about a megabyte of whole texts at a time."""
 
 from __future__ import annotations
 
@@ -16,7 +16,9 @@ from pyspark.sql.types import StructType
 
 from windrow.llm.columns import text_of, unused_name
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
+TRANSFER_BYTES = 4 << 20
+TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 ASCII_NON_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
 
@@ -68,7 +70,23 @@ def map_last_column(
             computed = [pa.array(column, kind) for column, kind in zip(work(values), types, strict=True)]
             yield pa.record_batch(carried + computed, names=names)
 
-    return plain.mapInArrow(run, result).toDF(*rows.columns[:-1], *added.names)
+    return map_batches(plain, run, result).toDF(*rows.columns[:-1], *added.names)
+
+
+def map_batches(rows: DataFrame, run: Callable[[Iterator], Iterator], schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` with little memory outside the executor's heap, which Spark does not manage.
+
+    Unless the session has its own ``TRANSFER_SETTING``, this sets a small one, since a batch is held several times on
+    its way to Python. A worker outlives its task, so it hands Arrow's spare memory back at the end.
+    """
+    if rows.sparkSession.conf.get(TRANSFER_SETTING, None) is None:
+        rows.sparkSession.conf.set(TRANSFER_SETTING, TRANSFER_BYTES)
+
+    def run_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run_and_release, schema)
 
 
 def sliced(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

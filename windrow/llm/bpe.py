@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from windrow.llm.batches import map_last_column, map_texts
-from windrow.llm.chunks import SLICE_BYTES, ChunkEncoder, id_bytes, read_tokenizer
+from windrow.llm.chunks import ChunkEncoder, id_bytes, read_tokenizer
 from windrow.llm.columns import unused_name
 
 WORD_END = ""
@@ -117,7 +117,7 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", keep: Seque
     """
     tokenizer = read_tokenizer(tokenizer_file)
     encoder = ChunkEncoder(tokenizer, TrieEncoder(tokenizer))
-    return map_texts(docs, text, lambda texts: [encoder(texts)], "token_ids array<int>", keep, SLICE_BYTES)
+    return map_texts(docs, text, lambda texts: [encoder(texts)], "token_ids array<int>", keep)
 
 
 def decode(rows: DataFrame, tokenizer_file: str, token_ids: str = "token_ids") -> DataFrame:

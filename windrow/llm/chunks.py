@@ -12,7 +12,6 @@ from tokenizers import Tokenizer
 
 from windrow.llm.batches import strings, utf8
 
-SLICE_BYTES = 4 << 20
 REMEMBERED_BYTES = 96 << 20
 ENTRY_OVERHEAD_BYTES = 150
 CHUNKS_PER_CALL = 8192

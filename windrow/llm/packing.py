@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from windrow.llm.batches import map_texts
-from windrow.llm.chunks import SLICE_BYTES, ChunkEncoder, id_bytes, read_tokenizer
+from windrow.llm.chunks import ChunkEncoder, id_bytes, read_tokenizer
 from windrow.llm.columns import unused_name
 from windrow.workspace import broadcast_if_few, materialize_counting
 
@@ -72,7 +72,7 @@ def cut_into_pieces(
         return [list(map(pieces_of, np.split(lists.values.to_numpy(), lists.offsets.to_numpy()[1:-1])))]
 
     pieces = unused_name(docs, "pieces")
-    whole = map_texts(docs, text, cut, f"{pieces} array<struct<{PIECE}>>", keep, SLICE_BYTES)
+    whole = map_texts(docs, text, cut, f"{pieces} array<struct<{PIECE}>>", keep)
     return whole.drop(*PIECE_COLUMNS).select("*", F.inline(pieces)).drop(pieces)
 
 

@@ -26,14 +26,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windrow.functions.columns import named
-from windrow.llm.batches import map_texts, sliced
+from windrow.llm.batches import map_batches, map_texts, sliced
 from windrow.llm.columns import row_key, text_of, unused_name
 from windrow.llm.joins import join_sparse, with_texts
 from windrow.llm.suffix_sort import WORD_BYTES, compare_windows, find_anchors
 from windrow.workspace import materialize, materialize_counting
 
 REPEAT_BYTES = 400
-BUCKET_BYTES = 12 << 20
+BUCKET_BYTES = 8 << 20
 SPANS = "array<struct<start bigint, end bigint>>"
 
 
@@ -112,18 +112,15 @@ def _describe(docs: DataFrame, length: int, doc_id: str, text: str) -> DataFrame
 
 def _repeated_spans(texts: DataFrame, length: int, bucket_bytes: int) -> DataFrame:
     """Rows ``(row, start, end)`` that together cover the repeated windows with one of each text's ``cores``."""
-    row = f"row {texts.schema['row'].dataType.simpleString()}"
-    cut = texts.select("row", "cores", "text").mapInArrow(
-        partial(_cut_suffixes, length=length), f"{row}, start bigint, end bigint, lead binary, suffix binary"
-    )
+    span = f"row {texts.schema['row'].dataType.simpleString()}, start bigint, end bigint"
+    cut_suffixes, search_bucket = partial(_cut_suffixes, length=length), partial(_search_bucket, length=length)
+    cut = map_batches(texts.select("row", "cores", "text"), cut_suffixes, f"{span}, lead binary, suffix binary")
     is_open = F.col("suffix").isNotNull()
     cut, n_suffixes = materialize_counting(cut, is_open)
 
     n_buckets = n_suffixes * (length + length // 4) // bucket_bytes + 1
     buckets = cut.where(is_open).repartitionByRange(n_buckets, "suffix", F.xxhash64("row", "start"))
-    found = materialize(
-        buckets.mapInArrow(partial(_search_bucket, length=length), f"{row}, start bigint, end bigint, digest binary")
-    )
+    found = materialize(map_batches(buckets, search_bucket, f"{span}, digest binary"))
     # A bucket reports a window at its edge once, so a digest has at most as many rows as there are buckets.
     at_edges = found.where("digest is not null")
     across = at_edges.join(at_edges.groupBy("digest").count().where("count > 1"), "digest")

@@ -21,7 +21,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windrow.llm.batches import ASCII_NON_ALPHANUMERIC, map_texts, owners, sliced, sorted_distinct, split_words
+from windrow.llm.batches import (
+    ASCII_NON_ALPHANUMERIC,
+    map_batches,
+    map_texts,
+    owners,
+    sliced,
+    sorted_distinct,
+    split_words,
+)
 from windrow.llm.columns import text_of, unused_name
 from windrow.workspace import broadcast_if_few, materialize
 
@@ -203,7 +211,7 @@ def _telling_features(examples: DataFrame) -> pa.Table:
             yield pa.record_batch([features, *counts], names=["feature", "toxic", "clean"])
 
     n_toxic, n_clean = examples.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
-    counts = examples.mapInArrow(count, "feature string, toxic bigint, clean bigint").groupBy("feature")
+    counts = map_batches(examples, count, "feature string, toxic bigint, clean bigint").groupBy("feature")
     toxic, clean = F.sum("toxic"), F.sum("clean")
     apart = _log_likelihood(toxic, clean) + _log_likelihood(n_toxic - toxic, n_clean - clean)
     evidence = 2 * (apart - _log_likelihood(F.lit(n_toxic), F.lit(n_clean)))
