@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import platform
 import string
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
@@ -77,14 +79,15 @@ def map_batches(rows: DataFrame, run: Callable[[Iterator], Iterator], schema: St
     """``mapInArrow`` with little memory outside the executor's heap, which Spark does not manage.
 
     Unless the session has its own ``TRANSFER_SETTING``, this sets a small one, since a batch is held several times on
-    its way to Python. A worker outlives its task, so it hands Arrow's spare memory back at the end.
+    its way to Python. A worker outlives its task, so it hands spare memory back before and after.
     """
     if rows.sparkSession.conf.get(TRANSFER_SETTING, None) is None:
         rows.sparkSession.conf.set(TRANSFER_SETTING, TRANSFER_BYTES)
 
     def run_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _release_spare_memory()
         yield from run(batches)
-        pa.default_memory_pool().release_unused()
+        _release_spare_memory()
 
     return rows.mapInArrow(run_and_release, schema)
 
@@ -145,3 +148,9 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     """Each value once, ascending. For integers this is several times faster than ``np.unique``."""
     values = np.sort(values)
     return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
+
+
+def _release_spare_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)

@@ -8,13 +8,13 @@ from collections.abc import Callable, Collection, Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from windrow.llm.batches import strings, utf8
 
-REMEMBERED_BYTES = 96 << 20
-ENTRY_OVERHEAD_BYTES = 150
-CHUNKS_PER_CALL = 8192
+REMEMBERED_BYTES = 24 << 20
+CHUNKS_PER_CALL = 4096
 LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
 PLAIN_WORD = re.compile(f" ?[{LATIN_LETTERS}]+")
 # The first UTF-8 bytes of the white space characters outside ASCII.
@@ -48,8 +48,8 @@ class ChunkEncoder:
         self.ends_letter = np.zeros((256, 256), bool)
         for *lead, last in map(str.encode, LATIN_LETTERS):
             self.ends_letter[lead or slice(None), last] = True
-        self.known: dict[str, bytes] = {}
-        self.known_bytes = 0
+        # An Arrow table takes a fifth of the room of a dictionary, and leaves none behind in the worker.
+        self.known = self._encode([])
 
         samples = [SAMPLE, *(f"a  {token} b{token}c" for token in self.special_ids)]
         expected = [tokenizer.encode(sample, add_special_tokens=False).ids for sample in samples]
@@ -76,22 +76,22 @@ class ChunkEncoder:
         return np.flatnonzero(is_bound)
 
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        if self.known_bytes > REMEMBERED_BYTES:
-            self.known, self.known_bytes = {}, 0
-        chunks = distinct.to_numpy(zero_copy_only=False).tolist()
+        if self.known.nbytes > REMEMBERED_BYTES:
+            self.known = self._encode([])
+        seen = self.known.filter(pc.is_in(self.known["chunk"], distinct))
         # Sorting brings words with a common prefix into the same call.
-        new = sorted([chunk for chunk in chunks if chunk not in self.known])
-        for start in range(0, len(new), CHUNKS_PER_CALL):
-            self._learn(new[start : start + CHUNKS_PER_CALL])
-        return pa.array(list(map(self.known.get, chunks)), pa.binary())
+        new = distinct.filter(pc.invert(pc.is_in(distinct, seen["chunk"]))).sort()
+        calls = (new[start : start + CHUNKS_PER_CALL] for start in range(0, len(new), CHUNKS_PER_CALL))
+        learned = [self._encode(chunks.to_numpy(zero_copy_only=False).tolist()) for chunks in calls]
+        self.known, needed = (pa.concat_tables([earlier, *learned]) for earlier in (self.known, seen))
+        return needed["ids"].take(pc.index_in(distinct, needed["chunk"])).combine_chunks()
 
-    def _learn(self, chunks: list[str]) -> None:
+    def _encode(self, chunks: list[str]) -> pa.Table:
         split = [[one.translate(self.spelling)] if PLAIN_WORD.fullmatch(one) else self._split(one) for one in chunks]
         ids = self.encode_words({word for words in split for word in words} - set(self.special_ids.values()))
         ids |= {special: id_bytes([special]) for special in self.special_ids.values()}
         encoded = [b"".join(map(ids.get, words)) for words in split]
-        self.known.update(zip(chunks, encoded, strict=True))
-        self.known_bytes += ENTRY_OVERHEAD_BYTES * len(chunks) + sum(map(len, chunks)) + sum(map(len, encoded))
+        return pa.table({"chunk": pa.array(chunks, pa.string()), "ids": pa.array(encoded, pa.binary())})
 
     def _split(self, chunk: str) -> list[str | int]:
         """The words of a text in the vocabulary's spelling, with the ids of its special tokens between them."""
