@@ -42,6 +42,21 @@ def test_only_the_article_remains(spark, tree):
     assert [text for _, text in rows(extracted, "doc_id", "text")] == [*PAGES.values()] * 2
 
 
+def test_a_wrapper_around_the_article_is_not_furniture_but_one_around_a_teaser_is(spark, tree):
+    story = f"<h1>Storm day</h1><p>{LONG}</p><p>{LONG} {LONG}</p>"
+    body = f'<nav>{MENU}</nav><article>{story}<div class="comments"><p>{LONG}</div></article><aside>{LONG}</aside>'
+    teaser = f"<aside><article><h1>Read next</h1><p>{LONG}</p></article></aside>"
+    pages = [
+        f"<form>{body}</form>",
+        f'<div class="content-sidebar-wrap">{body}</div><div>© Harbour Club</div>',
+        f'<article class="post comments-open">{story}</article><footer>{LONG}</footer>',
+        f"{teaser}<article>{story}</article>",
+        f"{teaser}<div><ul>{MENU}</ul></div><div>{story}</div><div><ul>{MENU}</ul></div>",
+    ]
+    extracted = main_text.extract(documents(spark, pages), tree, html="text")
+    assert rows(extracted, "doc_id", "text") == [(at, f"Storm day\n{LONG}\n{LONG} {LONG}") for at in range(len(pages))]
+
+
 def test_the_tree_is_right_on_held_out_blocks(spark):
     blocks = main_text.labelled_blocks(spark)
     tree = main_text.train(blocks.where("n_words % 3 != 0"))

@@ -50,13 +50,17 @@ FEATURES = (
 
 
 class Place(NamedTuple):
-    """What the open elements say about the text inside. ``article`` grows with how plainly they call it the article."""
+    """What the open elements say about the text inside.
+
+    ``article`` grows with how plainly they call it the article. ``furniture`` is the number of the innermost one that
+    calls it something else, or 0.
+    """
 
     tag: str = ""
     block_tag: str = ""
     is_unread: bool = False
     in_link: bool = False
-    in_furniture: bool = False
+    furniture: int = 0
     article: int = 0
 
 
@@ -71,6 +75,10 @@ class Block(NamedTuple):
     def n_words(self) -> int:
         return max(self.text.count(" ") + 1, len(self.text) // LONGEST_WORD)
 
+    @property
+    def n_unlinked_words(self) -> float:
+        return self.n_words * (1 - self.link_density)
+
 
 def read_blocks(html: str) -> list[Block]:
     """The visible, non-empty blocks of a page in order. Missing and stray end tags are tolerated."""
@@ -81,7 +89,7 @@ def read_blocks(html: str) -> list[Block]:
         reader.reset()
     reader.close()
     reader.end_block()
-    return reader.blocks
+    return _unwrapped(reader.blocks)
 
 
 def describe(blocks: list[Block]) -> list[tuple[float, ...]]:
@@ -92,8 +100,8 @@ def describe(blocks: list[Block]) -> list[tuple[float, ...]]:
     """
     words_by_mark: Counter[int] = Counter()
     for block in blocks:
-        if not block.place.in_furniture:
-            words_by_mark[block.place.article] += block.n_words * (1 - block.link_density)
+        if not block.place.furniture:
+            words_by_mark[block.place.article] += block.n_unlinked_words
     enough = LEAST_ARTICLE_SHARE * words_by_mark.total()
     plainest = max((mark for mark, n_words in words_by_mark.items() if n_words > enough), default=0)
     shapes = [(0, 0.0), *((block.n_words, block.link_density) for block in blocks), (0, 0.0)]
@@ -104,18 +112,38 @@ def describe(blocks: list[Block]) -> list[tuple[float, ...]]:
             *shapes[at + 2],
             place.block_tag in HEADING_TAGS,
             place.block_tag in PROSE_TAGS,
-            -1 if place.in_furniture or place.article < plainest else min(plainest, 1),
+            -1 if place.furniture or place.article < plainest else min(plainest, 1),
         )
         for at, (_, _, place) in enumerate(blocks)
     ]
 
 
+def _unwrapped(blocks: list[Block]) -> list[Block]:
+    """Disbelieve a furniture mark that wraps the article itself, such as a form around the whole page.
+
+    Such an element holds a headline inside an article mark and more text than lies outside all furniture, where
+    nothing is marked as the article.
+    """
+    outside = [block for block in blocks if not block.place.furniture]
+    wrapper = next((place.furniture for *_, place in blocks if place.block_tag == "h1" and place.article), 0)
+    if not wrapper or any(block.place.article for block in outside):
+        return blocks
+    n_inside = sum(block.n_unlinked_words for block in blocks if block.place.furniture == wrapper)
+    if n_inside <= sum(block.n_unlinked_words for block in outside):
+        return blocks
+    return [
+        block._replace(place=block.place._replace(furniture=0)) if block.place.furniture == wrapper else block
+        for block in blocks
+    ]
+
+
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[Block] = []
         self.open = [Place()]
         self.n_open: Counter[str] = Counter()
+        self.n_elements = 0
         self.parts: list[str] = []
         self.n_linked = 0
         self.place = Place()
@@ -130,7 +158,8 @@ class _BlockReader(HTMLParser):
                 self.end_block()
                 while (ended := self.open[-1].block_tag) == "p" or ended in IMPLIED_ENDS.get(tag, ()):
                     self.handle_endtag(ended)
-            self.open.append(_enter(self.open[-1], tag, dict(attrs)))
+            self.n_elements += 1
+            self.open.append(_enter(self.open[-1], tag, dict(attrs), self.n_elements))
             self.n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -159,7 +188,7 @@ class _BlockReader(HTMLParser):
         self.parts, self.n_linked = [], 0
 
 
-def _enter(outer: Place, tag: str, attrs: dict[str, str | None]) -> Place:
+def _enter(outer: Place, tag: str, attrs: dict[str, str | None], element_no: int) -> Place:
     names, is_unread = set(), outer.is_unread or tag in UNREAD_TAGS
     if attrs:
         naming = LAYOUT_NAME.sub("", " ".join(attrs.get(name) or "" for name in ("class", "id", "role")))
@@ -167,9 +196,9 @@ def _enter(outer: Place, tag: str, attrs: dict[str, str | None]) -> Place:
         is_unread = is_unread or "hidden" in attrs or bool(HIDING_STYLE.search(attrs.get("style") or ""))
     if tag in INLINE_TAGS or is_unread:
         in_link = outer.in_link or "href" in attrs
-        return Place(tag, outer.block_tag, is_unread, in_link, outer.in_furniture, outer.article)
+        return Place(tag, outer.block_tag, is_unread, in_link, outer.furniture, outer.article)
     article = 3 if tag == "article" else 2 if tag == "main" else int(not names.isdisjoint(ARTICLE_NAMES))
     is_page_header = (tag == "header" or "header" in names) and not outer.article and not article
     is_furniture = tag in FURNITURE_TAGS or is_page_header or not names.isdisjoint(FURNITURE_NAMES)
-    in_furniture = tag != "main" and (outer.in_furniture or is_furniture)
-    return Place(tag, tag, False, outer.in_link, in_furniture, max(outer.article, article))
+    furniture = 0 if tag == "main" else element_no if is_furniture else outer.furniture
+    return Place(tag, tag, False, outer.in_link, furniture, max(outer.article, article))

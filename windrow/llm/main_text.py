@@ -46,7 +46,7 @@ def labelled_blocks(spark: SparkSession, pages_file: str | Path = LABELLED_PAGES
     rows = []
     for html in tomllib.loads(Path(pages_file).read_text(encoding="utf-8"))["pages"]:
         blocks = read_blocks(html)
-        for forgotten in ({}, {"article": 0}, {"article": 0, "in_furniture": False}):
+        for forgotten in ({}, {"article": 0}, {"article": 0, "furniture": 0}):
             seen = [Block(text, link_density, place._replace(**forgotten)) for text, link_density, place in blocks]
             labels = [block.text.startswith(MAIN_TEXT_MARK) for block in blocks]
             rows += [(*map(float, values), is_main) for values, is_main in zip(describe(seen), labels, strict=True)]
