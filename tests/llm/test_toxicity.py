@@ -2,6 +2,7 @@
 
 from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,6 +45,13 @@ def test_swapping_identity_terms_stops_false_alarms_but_not_true_ones(spark, bia
     assert fair[0] == pytest.approx(fair[2], abs=0.02)
 
 
+def test_a_term_without_a_counterpart_stays_as_it_is():
+    texts = pa.array(["A deaf man", "Deaf"])
+    pairs = [["a deaf man", "a deaf woman"]] * toxicity.SWAPS_PER_SENTENCE
+    assert toxicity._Swapper(["deaf", "man woman"])(texts).to_pylist() == [pairs, []]
+    assert toxicity._Swapper(["deaf Deaf"])(texts).to_pylist() == [[], []]
+
+
 def test_odd_texts_stay_and_the_end_of_a_long_text_is_read(spark, model):
     docs = documents(spark, [*ODD_TEXTS, *ODD_TEXTS, "fine day " * 50_000 + "scum"])
     kept = toxicity.drop_toxic(docs, model)

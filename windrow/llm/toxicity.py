@@ -129,10 +129,10 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, text: str = "text") -> Dat
 
 
 class _Swapper:
-    """Pairs each sentence that mentions a group with copies that mention other groups."""
+    """Pairs each sentence that mentions a group with copies that mention other groups. A lone term is not swapped."""
 
     def __init__(self, identity_terms: Sequence[str]) -> None:
-        kinds = [line.lower().split() for line in identity_terms]
+        kinds = [kind for line in identity_terms if len(set(kind := line.lower().split())) > 1]
         self.others = {term: [other for other in kind if other != term] for kind in kinds for term in kind}
         self.term = re.compile(rf"\b(?:{'|'.join(map(re.escape, self.others))})\b")
 
