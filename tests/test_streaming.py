@@ -17,6 +17,7 @@ from windrow.operators import watches
 from windrow.sources.tables import LOG_LINES, SERVICE_REQUESTS, STATION_OBS
 from windrow.streaming import ingestion, logs, notices, stations
 from windrow.streaming.jobs import LiveJob
+from windrow.streaming.tables import DailyLog
 
 JOBS = {
     "stream_station_files": stations.StationFiles,
@@ -180,6 +181,17 @@ def test_a_rewritten_file_is_read_again_and_the_batch_size_is_an_option(spark, d
     assert len(list(Path(out, "checkpoint/commits").glob("[0-9]*"))) == 5
 
 
+def test_a_batch_is_read_back_from_its_own_folders_alone(spark, out):
+    schema = "id bigint, ts timestamp_ntz"
+    log, days = DailyLog(spark, f"{out}/log", schema, "ts"), {at(hour).date() for hour in (0, 24, 48)}
+    log.append(make.frame(spark, schema, [(1, at()), (2, at(24))]), 1)
+    log.append(make.frame(spark, schema, [(3, at())]), 10)
+    first = log.read_batch(1, days)
+    assert rows(first) == [(1, at()), (2, at(24))]
+    assert {Path(file).parent.name for file in first.inputFiles()} == {"batch_id=1"}
+    assert rows(log.read_batch(2, days)) == []
+
+
 def test_a_clock_that_runs_a_day_ahead_causes_no_notice(spark, data, out):
     hourly = [make.report(hour, at(hour)) for hour in range(9)]
     data.put(

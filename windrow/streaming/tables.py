@@ -6,7 +6,7 @@ batch that Spark repeats after a stop thus sees what it saw before and overwrite
 
 from __future__ import annotations
 
-from collections.abc import Container, Sequence
+from collections.abc import Container, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,16 +42,19 @@ class DailyLog:
 
     def read(self, before: int | None = None, days: Container[date] | None = None) -> DataFrame:
         """The rows, with their ``batch_id``, of all batches or those before one, on all days or the chosen ones."""
+        rows = self._open([f"{self.path}/day={day}" for day in self.stored_days() if days is None or day in days])
+        return rows if before is None else rows.where(F.col("batch_id") < before)
+
+    def read_batch(self, batch_id: int, days: Iterable[date]) -> DataFrame:
+        """The rows that one batch appended, all of which fall on the given days. No other batch's folder is listed."""
+        folders = (f"{self.path}/day={day}/batch_id={batch_id}" for day in sorted(set(days)))
+        return self._open([folder for folder in folders if files.exists(self.spark, folder)]).drop("batch_id")
+
+    def _open(self, folders: Sequence[str]) -> DataFrame:
         schema = f"{self.schema}, batch_id bigint"
-        folders = [f"{self.path}/day={day}" for day in self.stored_days() if days is None or day in days]
         if not folders:
             return empty_table(self.spark, schema)
-        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).drop("day")
-        return rows if before is None else rows.where(F.col("batch_id") < before)
-
-    def read_batch(self, batch_id: int, days: Container[date]) -> DataFrame:
-        """The rows that one batch appended, all of which fall on the given days."""
-        return self.read(days=days).where(F.col("batch_id") == batch_id).drop("batch_id")
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).drop("day")
 
 
 class KeyedTable:
