@@ -191,6 +191,15 @@ def test_outage_risk_learns_from_recorded_outages(spark, data, tmp_path):
     assert all((risk > 0.5) == ((wind, elevation) == (12, 100)) for wind, elevation, risk in risks)
 
 
+def test_an_outage_model_scores_with_the_load_limit_that_it_learned_with(spark, out):
+    weather = "wind_mps double, rain_mm_h double, temperature_c double, elevation double, ruggedness double"
+    storms = [{"wind_mps": load * outage_risk.DAMAGING_WIND_MPS, "failed": load > 3} for load in (3, 4, 5)]
+    cases = make.frame(spark, f"{weather}, failed boolean", storms).coalesce(1)
+    outage_risk.train(cases, f"{out}/model", largest_load=4.0)
+    below, at_limit, beyond = columns(outage_risk.predict(cases, f"{out}/model"), "wind_mps", "risk")[1]
+    assert below < 0.5 < at_limit == beyond
+
+
 def test_a_missing_feature_adds_nothing_to_an_anomaly_score(spark, out):
     covariance = np.eye(8)
     covariance[0, 1] = covariance[1, 0] = 0.9

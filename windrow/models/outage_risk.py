@@ -26,6 +26,7 @@ from windrow.models.training import (
 )
 from windrow.operators import grids, terrain
 from windrow.operators.grids import CELL
+from windrow.sources import files
 
 OUTAGE_SCHEMA = "ts timestamp_ntz, lat double, lon double"
 
@@ -35,7 +36,7 @@ DAMAGING_RAIN_MM_H = 20.0
 DAMAGING_ICE_MM_H = 2.0
 # Ridges speed up the wind and slopes gather the rain: both count up to half as much again, from this ruggedness on.
 RUGGED_M = 200.0
-# Weather counts up to this many times what does damage.
+# By default, weather counts up to this many times what does damage.
 LARGEST_LOAD = 2.0
 
 FORECAST_CELL = ["model", "cycle_ts", "fhr", *CELL]
@@ -77,15 +78,23 @@ def cases(forecasts: DataFrame, outages: DataFrame | None = None) -> DataFrame:
     return known.drop("failed").join(recorded, _PLACE_AND_TIME, "left").fillna({"failed": False})
 
 
-def train(training: DataFrame, path: str, max_rows: int = MAX_TRAINING_ROWS) -> None:
-    """Learn from about ``max_rows`` of the ``cases``, or from all if there are no more."""
+def train(
+    training: DataFrame, path: str, max_rows: int = MAX_TRAINING_ROWS, largest_load: float = LARGEST_LOAD
+) -> None:
+    """Learn from about ``max_rows`` of the ``cases``, or from all if there are no more.
+
+    Weather counts up to ``largest_load`` times what does damage. That limit is saved with the model.
+    """
     regression = LogisticRegression(family="binomial", regParam=0.001, tol=1e-4)
-    fit_and_save(regression, _prepared(bounded_sample(training, max_rows)), path, "failed")
+    fit_and_save(regression, _prepared(bounded_sample(training, max_rows), largest_load), path, "failed")
+    files.write_record(training.sparkSession, f"{path}/features.json", {"largest_load": largest_load})
 
 
 def predict(forecasts: DataFrame, path: str) -> DataFrame:
-    """Add ``risk``."""
-    return classify(LogisticRegressionModel.load(path), _prepared(forecasts), "risk")
+    """Add ``risk``, from features made as in training. A model that was saved without a limit has the default."""
+    spark, saved = forecasts.sparkSession, f"{path}/features.json"
+    options = files.read_record(spark, saved) if files.exists(spark, saved) else {}
+    return classify(LogisticRegressionModel.load(path), _prepared(forecasts, **options), "risk")
 
 
 def scores(predicted: DataFrame) -> DataFrame:
@@ -101,10 +110,10 @@ def scores(predicted: DataFrame) -> DataFrame:
 
 
 def _is_damaging() -> Column:
-    return F.greatest(*_loads()) >= 1
+    return F.greatest(*_loads(1.0)) >= 1
 
 
-def _loads() -> list[Column]:
+def _loads(largest: float) -> list[Column]:
     """Wind, rain and ice as fractions of what does damage in the cell's terrain, which is level if unknown."""
     exposure = 1 + clamp(or_default("ruggedness", 0.0) / RUGGED_M, 0.0, 1.0) / 2
     loads = (
@@ -112,10 +121,10 @@ def _loads() -> list[Column]:
         F.col("rain_mm_h") * exposure / DAMAGING_RAIN_MM_H,
         F.when(F.col("temperature_c") <= 0, F.col("rain_mm_h") / DAMAGING_ICE_MM_H),
     )
-    return [clamp(or_default(load, 0.0), 0.0, LARGEST_LOAD) for load in loads]
+    return [clamp(or_default(load, 0.0), 0.0, largest) for load in loads]
 
 
-def _prepared(forecasts: DataFrame) -> DataFrame:
-    loads = _loads()
+def _prepared(forecasts: DataFrame, largest_load: float = LARGEST_LOAD) -> DataFrame:
+    loads = _loads(largest_load)
     ground = [or_default("elevation", 0.0), or_default("ruggedness", 0.0), F.isnull("elevation").cast("double")]
     return with_features(forecasts, [*loads, F.greatest(*loads), _is_damaging().cast("double"), *ground])
