@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 import string
 from collections import Counter
@@ -53,3 +54,25 @@ def license_names(text: str | None) -> tuple:
     ]
     starts, labels = [at for at, _ in places], ",".join(sorted({label for _, label in places}))
     return len(words), len(places), min(starts, default=None), max(starts, default=None), labels
+
+
+def triplets(table, is_anchor, mining):
+    """The hard negatives among rows of id, vector and label, from the scores of all pairs."""
+    usable = {
+        (vec_id, str(label), tuple(vector))
+        for vec_id, vector, label in table
+        if None not in (vec_id, vector, label) and all(x is not None and abs(x) < 1e9 for x in vector)
+    }
+    whole = [(vec_id, label, [math.floor(mining.scale * x) for x in vector]) for vec_id, label, vector in sorted(usable)]
+    anchors = {vec_id: (label, vector) for vec_id, label, vector in reversed(whole) if is_anchor(vec_id)}
+    found = []
+    for anchor_id, (own_label, anchor) in anchors.items():
+        alike, unlike = set(), set()
+        for vec_id, label, vector in whole:
+            if vec_id != anchor_id:
+                (alike if label == own_label else unlike).add((sum(x * y for x, y in zip(anchor, vector)), -vec_id))
+        for best, positive in sorted(alike, reverse=True)[: mining.n_positives]:
+            near = [one for one in unlike if mining.least_percent * best <= 100 * one[0] <= mining.most_percent * best]
+            ranked = enumerate(sorted(near, reverse=True)[: mining.n_negatives], 1)
+            found += [(anchor_id, -positive, rank, -negative, best, score) for rank, (score, negative) in ranked]
+    return sorted(found)

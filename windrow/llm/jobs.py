@@ -1,4 +1,4 @@
-"""The operators applied to the corpus tables: ``documents``, their ``labels``, and web ``pages``."""
+"""The operators applied to the tables ``documents``, ``labels``, ``pages``, ``embeddings`` and ``benchmark``."""
 
 from __future__ import annotations
 
@@ -7,13 +7,28 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrow.llm import bpe, exact_dedup, language, licenses, main_text, near_dedup, packing, suffix_dedup, toxicity
+from windrow.llm import (
+    bpe,
+    exact_dedup,
+    hard_negatives,
+    language,
+    lexical_search,
+    licenses,
+    main_text,
+    near_dedup,
+    packing,
+    sharding,
+    suffix_dedup,
+    toxicity,
+)
 from windrow.llm.columns import text_of
 from windrow.llm.tables import read_table
+from windrow.workspace import materialize, output_root
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 WORD_VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
+ANCHOR_EVERY = 100
 
 
 def in_fold(fold: int, n_folds: int) -> Column:
@@ -35,6 +50,11 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     return packing.pack(checked, limits)
 
 
+def mine_triplets(embeddings: DataFrame, anchor_every: int = ANCHOR_EVERY) -> DataFrame:
+    """The hard negatives, among all rows, of the anchors: the rows whose id is a multiple of ``anchor_every``."""
+    return hard_negatives.mine(embeddings, F.col("vec_id") % anchor_every == 0)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity. Those marked ``held_out`` lend no label, so they can test the model."""
     docs = read_table(spark, data_dir, "documents")
@@ -102,5 +122,42 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.mark_copies(read_table(spark, data_dir, "documents"))
 
 
+def training_triplets(spark: SparkSession, data_dir: str, *, anchor_every: int = ANCHOR_EVERY) -> DataFrame:
+    """Pair anchors with their five best positives, and each pair with five negatives that score nearly as high."""
+    return mine_triplets(read_table(spark, data_dir, "embeddings"), anchor_every)
+
+
+def document_shards(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, n_shards: int = 8
+) -> DataFrame:
+    """Deal all documents into shards of nearly equal bytes, with equal texts together, and give each its ``slot`` there.
+
+    Every run adds a version to ``slot_map``, which moves as few documents as it can. Where a document would go with one
+    more shard depends on the others' sizes, so ``grown_shard`` is null.
+    """
+    sized = read_table(spark, data_dir, "documents").select(
+        "doc_id",
+        sharding.text_size().alias("size"),
+        F.crc32(text_of("text").cast("binary")).alias("text_crc32"),
+        F.xxhash64(text_of("text")).alias("text_hash"),
+    )
+    records, path = materialize(sized), f"{output_root(spark, output_dir, 'document_shards')}/slot_map"
+    slot_map = sharding.rebalance(records, n_shards, path, size="size", group="text_hash")
+    return sharding.assign(records, slot_map).select(
+        *("doc_id", "size", "text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        F.col("position").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+        "virtual_slot",
+        F.lit(slot_map.version).alias("map_version"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank all documents for every benchmark item by BM25, and list each item's best fifty."""
+    return lexical_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
 def _tokenizer_file(tokenizer_dir: str | None, name: str) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
