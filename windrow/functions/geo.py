@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from windrow.functions.numbers import floor_div
 
 EARTH_RADIUS_KM = 6371.0
 METRES_PER_DEGREE = 111195.0
+AXES = ("x", "y", "z")
 
 
 def wrap_longitude(lon: ColumnOrName) -> Column:
@@ -68,3 +71,13 @@ def cartesian_km(lat: ColumnOrName, lon: ColumnOrName) -> tuple[Column, Column,
     lat, lon = F.radians(lat), F.radians(lon)
     from_axis = EARTH_RADIUS_KM * F.cos(lat)
     return from_axis * F.cos(lon), from_axis * F.sin(lon), EARTH_RADIUS_KM * F.sin(lat)
+
+
+def in_space(lat: ColumnOrName, lon: ColumnOrName) -> dict[str, Column]:
+    """``cartesian_km`` under the names of the ``AXES``."""
+    return dict(zip(AXES, cartesian_km(lat, lon)))
+
+
+def chord_km(arc_km: float) -> float:
+    """The straight distance between two positions that lie so far apart along a great circle."""
+    return 2 * EARTH_RADIUS_KM * math.sin(arc_km / (2 * EARTH_RADIUS_KM))

@@ -7,7 +7,7 @@ instead and give the same answers in every session.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from windrow.functions.columns import ColumnOrName, column
 from windrow.functions.numbers import floor_div
 
+MICROS = 1_000_000
 MINUTE = 60
 HOUR = 3600
 DAY = 86400
@@ -37,6 +38,11 @@ def is_within(ts: ColumnOrName, since: str | None, until: str | None) -> Column:
     return is_late_enough & (column(ts) < time_literal(datetime.fromisoformat(until)) if until else F.lit(True))
 
 
+def is_on_days(ts: ColumnOrName, first: date | str, last: date | str) -> Column:
+    """Whether the time lies on those days or between them. Unlike a test of its date, this reaches file statistics."""
+    return column(ts).between(time_literal(f"{first} 00:00:00"), time_literal(f"{last} 23:59:59.999999"))
+
+
 def seconds(count: int | Column) -> Column:
     """An interval of that many seconds."""
     return F.lit(count).cast("interval second")
@@ -78,9 +84,19 @@ def from_unix_seconds(unix_seconds: ColumnOrName) -> Column:
     return F.when((count >= _UNIX_YEAR_1) & (count < _UNIX_YEAR_10000), F.expr(_UNIX_EPOCH) + seconds(count))
 
 
+def unix_micros(ts: ColumnOrName) -> Column:
+    """The microseconds from the start of 1970 to the time."""
+    return ((column(ts) - F.expr(_UNIX_EPOCH)).cast("decimal(18, 6)") * MICROS).cast("long")
+
+
+def from_unix_micros(micros: ColumnOrName) -> Column:
+    """The time that ``unix_micros`` counts to."""
+    return F.expr(_UNIX_EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * column(micros)
+
+
 def to_instant(ts: ColumnOrName) -> Column:
     """The time as a ``timestamp``, the only type that watermarks accept."""
-    return F.timestamp_micros(((column(ts) - F.expr(_UNIX_EPOCH)).cast("decimal(18, 6)") * 1_000_000).cast("long"))
+    return F.timestamp_micros(unix_micros(ts))
 
 
 def from_instant(instant: ColumnOrName) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from windrow.functions.times import HOUR, period
+from windrow.operators.series import LastKnown, Series
 
 
 def newest_version_at(
@@ -34,3 +35,21 @@ def newest_version_at(
     in_time = F.filter("_within", lambda version: version <= F.col(probe_ts))
     newest = F.coalesce(F.array_max(in_time), "_before")
     return asked.join(hours, slot, "left").select(*probes.columns, newest.alias(version_ts))
+
+
+def newest_row_at(
+    probes: DataFrame, versions: DataFrame, keys: Sequence[str], probe_ts: str, version_ts: str, revision: str
+) -> DataFrame:
+    """The probes with the other columns of their key's newest version that is not after their own time, however old.
+
+    Of versions with one time the greatest ``revision`` counts, and without any version the columns are null. Probes and
+    versions are sorted together an hour at a time, so neither a busy key nor a popular one ends up in one task.
+    """
+    version = F.struct(*versions.drop(*keys).columns)
+    issued = versions.select(
+        *keys, F.col(version_ts).alias("_at"), F.col(revision).alias("_turn"), version.alias("_row")
+    )
+    merged = probes.withColumn("_at", F.col(probe_ts)).unionByName(issued, allowMissingColumns=True)
+    timeline = Series(keys, ["_at", "_is_probe", "_turn"], period("_at", HOUR))
+    scanned = timeline.scan(merged.withColumn("_is_probe", F.isnull("_row")), _newest=LastKnown("_row"))
+    return scanned.where("_is_probe").select(*probes.columns, "_newest.*")
