@@ -5,6 +5,8 @@ This module is sent to the executors with the tasks and so imports nothing else
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 
@@ -58,7 +60,7 @@ def route_across(tile: pa.Table) -> pa.Table:
     return pa.table(routes).filter(tile["on_rim"])
 
 
-def route_within(tile: pa.Table, rim: pa.Table) -> pa.Table:
+def route_within(tile: pa.Table, rim: pa.Table, carried_names: Sequence[str]) -> pa.Table:
     """Every cell's total flow, sink and distance to it, given the inflow, sink and distance of the rim cells."""
     cell, drains_to, weight = (_values(tile, name) for name in ("cell", "drains_to", "weight"))
     weight, sink, further = weight.copy(), cell.copy(), np.zeros_like(cell)
@@ -67,7 +69,8 @@ def route_within(tile: pa.Table, rim: pa.Table) -> pa.Table:
         weight[at] += _values(rim, "inflow")
         sink[at], further[at] = _values(rim, "target"), _values(rim, "steps")
     last, steps, flow = _follow(cell, drains_to, weight)
-    return pa.table({"cell": cell, "flow": flow, "sink": sink[last], "n_steps": steps + further[last]})
+    carried = {name: tile[name] for name in carried_names}
+    return pa.table({"cell": cell, "flow": flow, "sink": sink[last], "n_steps": steps + further[last], **carried})
 
 
 def label_areas(tile: pa.Table, wrap: int | None) -> pa.Table:
@@ -79,14 +82,18 @@ def label_areas(tile: pa.Table, wrap: int | None) -> pa.Table:
         across = (cols + right) % wrap - cols if wrap else right
         neighbour, found = _find(cells, cells + down * ROW_STRIDE + across)
         pairs.append(np.stack([np.flatnonzero(found), neighbour[found]]))
-    touching = np.concatenate(pairs, axis=1)
+    root = least_linked(len(cells), np.concatenate(pairs, axis=1))
+    return tile.append_column("label", pa.array(cells[root][cell_of_row]))
 
-    root = np.arange(len(cells))
-    while (root[touching[0]] != root[touching[1]]).any():
-        np.minimum.at(root, root[touching].max(axis=0), root[touching].min(axis=0))
+
+def least_linked(n_nodes: int, links: np.ndarray) -> np.ndarray:
+    """For each node, the least one that the links, a pair of nodes per column, connect it to."""
+    root = np.arange(n_nodes)
+    while (root[links[0]] != root[links[1]]).any():
+        np.minimum.at(root, root[links].max(axis=0), root[links].min(axis=0))
         while (root != root[root]).any():
             root = root[root]
-    return tile.append_column("label", pa.array(cells[root][cell_of_row]))
+    return root
 
 
 def _follow(cell: np.ndarray, drains_to: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from windrow.config.feeds import GFS
 from windrow.functions.times import HOUR
-from windrow.operators import grids, raster, terrain
+from windrow.operators import drainage, grids, raster, snowfall, terrain
+from windrow.sources.stores import read_like, write_as_arranged
 from windrow.sources.tables import FORECAST_BLOCKS, TERRAIN_CELLS
+from windrow.workspace import output_root
 
 
 def terrain_flow_direction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +25,29 @@ def terrain_flow_accumulation(spark: SparkSession, data_dir: str) -> DataFrame:
     return routed.select(*raster.CELL, accumulation, "sink_row_idx", "sink_col_idx", "n_steps")
 
 
+def terrain_filled_drainage(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, tile: int = raster.TILE_SIZE
+) -> DataFrame:
+    """Fill every depression to its spill height and drain ponds and flats, so that no pit ends a river.
+
+    Water leaves at the cells that lack a neighbour, and ``accumulation`` counts the cells that drain through each.
+    Writes ``drainage_tiles``, with each tile whole in one file. No value depends on the size of a ``tile``.
+    """
+    table = f"{output_root(spark, output_dir, 'terrain_filled_drainage')}/drainage_tiles"
+    drained = drainage.drain(TERRAIN_CELLS.read(spark, data_dir), tile=tile)
+    routed = terrain.accumulate(drained, F.lit(1), tile, carried=drained.drop(*raster.CELL).columns)
+    result = routed.select(*drained.columns, F.col("flow").cast("long").alias("accumulation"))
+    write_as_arranged(result.withColumns(raster.tile_of(tile)), table)
+    return read_like(result, table)
+
+
+def terrain_snowfall_outlook(
+    spark: SparkSession, data_dir: str, *, lapse_c_per_m: float = snowfall.LAPSE_C_PER_M
+) -> DataFrame:
+    """Downscale the freshest forecast to every terrain cell's height, and total what falls there as snow."""
+    return snowfall.outlook(TERRAIN_CELLS.read(spark, data_dir), FORECAST_BLOCKS.read(spark, data_dir), lapse_c_per_m)
+
+
 def flash_flood_hotspots(
     spark: SparkSession, data_dir: str, *, min_runoff: float = 500.0, hours_ahead: int = 24
 ) -> DataFrame:
