@@ -175,20 +175,28 @@ def replace_groups(
 
     ``groups`` has the columns that name a group, such as the file or scan that the rows derive from, and any partition
     columns that follow from it. New groups are appended. Only if some are stored already are partitions rewritten.
+    Spark replaces only partitions that get rows, so one that loses all of its own is left with a single row of nulls.
     """
     _finish_rewrite(rows, path, partition_by, sort_by)
     if not files.exists(rows.sparkSession, path):
         write_as_arranged(rows, path, partition_by, sort_by)
         return read_like(rows, path)
-    may_hold = _in_partitions_of(groups, [name for name in partition_by if name in groups.columns])
-    outdated = read_like(rows, path).where(may_hold).join(groups, groups.columns, "left_semi")
+    outdated = read_groups(rows, path, partition_by, groups)
     if outdated.isEmpty():
         _append(rows, path, partition_by, sort_by)
     else:
         touched = outdated.select(*partition_by).union(rows.select(*partition_by))
         stored = read_like(rows, path).where(_in_partitions_of(touched, partition_by))
-        _rewrite(rows.unionByName(stored.join(groups, groups.columns, "left_anti")), path, partition_by, sort_by)
-    return read_like(rows, path).where(may_hold).join(groups, groups.columns, "left_semi").select(*rows.columns)
+        kept = rows.unionByName(stored.dropna(subset=groups.columns).join(groups, groups.columns, "left_anti"))
+        emptied = outdated.select(*partition_by).subtract(kept.select(*partition_by))
+        _rewrite(kept.unionByName(emptied, allowMissingColumns=True), path, partition_by, sort_by)
+    return read_groups(rows, path, partition_by, groups)
+
+
+def read_groups(like: DataFrame, path: str, partition_by: Sequence[str], groups: DataFrame) -> DataFrame:
+    """The stored rows of some ``groups``, as in ``replace_groups``. Only partitions that may hold any are opened."""
+    may_hold = _in_partitions_of(groups, [name for name in partition_by if name in groups.columns])
+    return read_like(like, path).where(may_hold).join(groups, groups.columns, "left_semi").select(*like.columns)
 
 
 def rebalanced(rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str]) -> DataFrame:
