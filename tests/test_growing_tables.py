@@ -3,8 +3,11 @@
 from collections import Counter
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,32 +16,46 @@ from tests import awkward
 from tests.builders import ALL_TABLES, DataFolder
 from tests.comparing import assert_matches_sql
 from windrow import registry
-from windrow.sources.tables import SERVICE_REQUESTS
 from windrow.streaming.jobs import LiveJob
 
 NAMES = [name for name in registry.jobs() if name.startswith("stream_")]
 # A notice is never revised, so these jobs get their files in the order of time. All others get them in any order.
-IN_ORDER = {"stream_log_error_rates": "ts", "stream_station_outages": "received_at"}
+IN_ORDER = {
+    "stream_log_error_rates": ["ts"],
+    "stream_station_outages": ["received_at"],
+    "stream_feed_escalations": ["ts"],
+    "stream_file_announcements": ["fetched_at", "file_id"],
+    "stream_delivery_audit": ["received_at"],
+    "stream_gauge_radar_check": ["valid_ts", "scan_ts"],
+}
+
+
+def quarters(content: pa.Table, name: str) -> list[pa.Table]:
+    order = [(column, "ascending") for column in IN_ORDER.get(name, []) if column in content.column_names]
+    content = content.sort_by(order) if order else content
+    cuts = [content.num_rows * number // 4 for number in range(4)]
+    if order and name == "stream_delivery_audit":
+        days = content["received_at"].to_numpy().astype("datetime64[D]")
+        cuts = np.unique(days, return_index=True)[1][:4].tolist()
+    return [content[start:end] for start, end in pairwise([*cuts, *[content.num_rows] * 4])]
 
 
 def check_growth(spark, name: str, whole: str, folder: Path, stopping: set[str]) -> None:
     def land(*numbers: int) -> None:
         for table in ALL_TABLES:
-            content = pq.read_table(table.path(whole))
-            if IN_ORDER.get(name) in content.column_names:
-                content = content.sort_by(IN_ORDER[name])
-            size = content.num_rows if table is SERVICE_REQUESTS else content.num_rows // 4 + 1
+            parts = quarters(pq.read_table(table.path(whole)), name)
             Path(table.path(folder)).mkdir(exist_ok=True)
             for number in numbers:
-                pq.write_table(content[number * size :][:size], f"{table.path(folder)}/{number}.parquet")
+                pq.write_table(parts[number], f"{table.path(folder)}/{number}.parquet")
 
     job, out = registry.jobs()[name], str(folder / "out")
+    unfinished = {"is_complete": False} if name == "stream_gauge_radar_check" else {}
     land(0)
-    job(spark, str(folder), out)
+    job(spark, str(folder), out, **unfinished, **({"state_partitions": 2} if name in IN_ORDER else {}))
     land(1)
     stopping.add(out)
     with pytest.raises(StreamingQueryException, match="InterruptedError"):
-        job(spark, str(folder), out)
+        job(spark, str(folder), out, **unfinished)
     stopping.remove(out)
     land(2, 3)
     assert_matches_sql(job(spark, str(folder), out), name, whole)

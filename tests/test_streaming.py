@@ -162,7 +162,7 @@ def test_invalid_watches_are_set_aside(spark, data, out):
     assert rows(rejected, "request_id", "error") == [(1, "unknown_variable"), (2, "invalid_threshold")]
 
 
-def test_a_table_of_many_files_is_replayed_once_and_in_batches(spark, tmp_path, out):
+def test_a_table_of_many_files_is_replayed_once_in_batches_and_in_place_until_one_is_rewritten(spark, tmp_path, out):
     folder = Path(LOG_LINES.path(tmp_path))
     folder.mkdir()
     for number in range(6):
@@ -172,6 +172,12 @@ def test_a_table_of_many_files_is_replayed_once_and_in_batches(spark, tmp_path,
         assert rows(logs.stream_log_volume(spark, str(tmp_path), out), "n_lines") == [(3,)]
     assert len(list(Path(out, "checkpoint/commits").glob("[0-9]*"))) == 3
 
+    pq.write_table(make.to_arrow(LOG_LINES.schema, [make.log_line(7, "ok")]), folder / "new.parquet")
+    assert rows(logs.stream_log_volume(spark, str(tmp_path), out), "n_lines") == [(4,)]
+    assert not Path(out, "inbox").exists()
+    pq.write_table(make.to_arrow(LOG_LINES.schema, [make.log_line(i, "ok") for i in (7, 8)]), folder / "new.parquet")
+    assert rows(logs.stream_log_volume(spark, str(tmp_path), out), "n_lines") == [(5,)]
+
 
 def test_a_rewritten_file_is_read_again_and_the_batch_size_is_an_option(spark, data, out):
     data.put(LOG_LINES, [make.log_line(0, "ok")])
@@ -194,9 +200,8 @@ def test_a_batch_is_read_back_from_its_own_folders_alone(spark, out):
 
 def test_a_clock_that_runs_a_day_ahead_causes_no_notice(spark, data, out):
     hourly = [make.report(hour, at(hour)) for hour in range(9)]
-    data.put(
-        STATION_OBS, [*hourly, make.report(98, at(), "KGONE"), make.report(99, at(25), "KFAST", received_at=at(1))]
-    )
+    fast = [make.report(20 + hour, at(24 + hour), "KFAST", received_at=at(hour)) for hour in range(9)]
+    data.put(STATION_OBS, [*hourly, *fast, make.report(98, at(), "KGONE")])
     assert rows(notices.stream_station_outages(spark, data.path, out, state_partitions=2)) == [("KGONE", at(), at(2))]
     assert len(list(Path(out, "checkpoint/state/0").glob("[0-9]*"))) == 2
 
@@ -208,3 +213,26 @@ def test_a_late_success_breaks_a_streak_of_an_earlier_day(spark, out):
     deliver(job, [make.attempt(2, at(25), True)])
     assert rows(job.result(), "total_ingestions", "consecutive_failures", "n_alerts") == [(4, 2, 0)]
     assert rows(job.alerts.read(), "event_id") == [(4,)]
+
+
+def test_a_slow_station_that_falls_silent_gets_its_notice_and_overdue_rows_are_kept(spark, data, out):
+    slow = make.report(50, at(), "KSLOW", received_at=at(minutes=65))
+    data.put(STATION_OBS, [*(make.report(hour, at(hour)) for hour in range(6)), slow])
+    job = notices.StationOutages(spark, out, state_partitions=1)
+    job.replay(data.path)
+    data.put(STATION_OBS, [make.report(51, at(2), "KSLOW")])
+    assert rows(job.replay(data.path)) == [("KSLOW", at(minutes=65), at(minutes=185))]
+    assert rows(job.set_aside(), "report_id") == [(51,)]
+
+
+def test_a_watch_that_comes_between_two_runs_meets_the_earlier_reports(spark, data, out):
+    asked = [make.request(limit, "watch", feeds=["KAAA"], variable="wind_speed", threshold=limit) for limit in (50, 30)]
+    data.put(STATION_OBS, [make.report(1, at(1), wind_speed=40), make.report(2, at(2), wind_speed=60)])
+    for n_watches in (1, 2):
+        data.put(SERVICE_REQUESTS, asked[:n_watches])
+        found = rows(stations.stream_threshold_watches(spark, data.path, out), "request_id", "n_reports", "first_ts")
+    assert found == [(30, 2, at(1)), (50, 1, at(2))]
+    data.put(STATION_OBS, [make.report(3, at(3), wind_speed=35)])
+    assert rows(
+        stations.stream_threshold_watches(spark, data.path, out), "request_id", "n_reports"
+    ) == [(30, 3), (50, 1)]

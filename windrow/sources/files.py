@@ -7,9 +7,11 @@ from collections.abc import Mapping
 from typing import Any, NamedTuple
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+LISTING = "path string, size bigint, modified_ms bigint"
+
 
 class DataFile(NamedTuple):
     """A file as it is now; once rewritten it is another."""
@@ -37,10 +39,15 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def listing(spark: SparkSession, path: str) -> DataFrame:
+    """The ``LISTING`` of the files that Spark would read of a table. It lists them in parallel where there are many."""
+    found = spark.read.format("binaryFile").load(path)
+    return found.select("path", "length", F.unix_millis("modificationTime")).toDF(*DataFile._fields)
+
+
 def data_files(spark: SparkSession, path: str) -> list[DataFile]:
-    """The files that Spark would read of a table, by path. Spark lists them, in parallel where there are many."""
-    listing = spark.read.format("binaryFile").load(path).select("path", "length", F.unix_millis("modificationTime"))
-    return sorted(DataFile(*file) for file in listing.collect())
+    """The ``listing`` as a list, by path."""
+    return sorted(DataFile(*file) for file in listing(spark, path).collect())
 
 
 def numbered_children(spark: SparkSession, path: str) -> dict[int, str]:

@@ -1,39 +1,54 @@
 """Turning an archived table into the deliveries of a stream.
 
-Spark's file source takes a file whole, in no particular order, and never notices that one was rewritten. A replay
-therefore first copies what is new in the table into numbered deliveries. Each such *poll* records the files that
-it found, so the next one adds only the rest, and the stream reads one path for the life of its checkpoint.
+A table of many files is streamed where it lies. But Spark's file source takes a file whole, in no particular order, and
+never notices that one was rewritten. Where that matters, a replay first copies what is new in the table into numbered
+deliveries. Each such *poll* records the files that it found, so the next one adds only the rest.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from datetime import datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrow.functions.times import seconds_between, time_literal
+from windrow.functions.columns import or_default
+from windrow.functions.times import period, time_literal
 from windrow.sources import files
-from windrow.sources.stores import write_as_arranged
+from windrow.sources.stores import empty_table, write_as_arranged
 from windrow.sources.tables import Table
+from windrow.streaming.tables import StateTable
 
 BATCH_BYTES = 16 << 30
 LEAST_BATCHES = 3
+_SET_ASIDE = -1
 
 
 class Poll(NamedTuple):
-    """One look at the table: all files ``found`` in it, and the number of deliveries that the new ones make."""
+    """One look at the table: all files ``found``, the deliveries that the new ones make, and the newest time so far."""
 
     number: int
     found: list[files.DataFile]
     n_deliveries: int
+    newest: str | None = None
+
+
+class Stretch(NamedTuple):
+    """A poll's rows from ``second``, counted from the year 1, up to its next stretch."""
+
+    second: int
+    poll_no: int
+
+    @property
+    def start(self) -> datetime:
+        return datetime.min + timedelta(seconds=self.second)
 
 
 class Inbox:
     """The deliveries of one table to one job, which keeps them under its ``root``.
 
-    A poll gives one delivery per ``batch_bytes`` of new files, and at least three.
+    There is one delivery per ``batch_bytes`` of files, and at least three.
     """
 
     def __init__(self, spark: SparkSession, table: Table, root: str, batch_bytes: int = BATCH_BYTES):
@@ -43,49 +58,107 @@ class Inbox:
         self.batch_bytes = batch_bytes
         self.glob = f"{root}/inbox/*"
 
-    def deliver(self, data_dir: str) -> int:
+    def offer(self, data_dir: str) -> tuple[str, int]:
+        """For a job that needs no order: the path to stream, and how many of its files make a batch.
+
+        That is the table itself, unless it began with too few files for several batches, or has since been moved or had
+        a file rewritten. From then on it is copied; the jobs count what they are given again only once.
+        """
+        path = self.table.path(data_dir)
+        if not files.exists(self.spark, f"{self.root}/polls"):
+            listing = files.listing(self.spark, path)
+            n_files, n_bytes = listing.agg(F.count("*"), or_default(F.sum("size"), 0)).first()
+            if self._stays_in_place(path, listing, n_files):
+                return path, max(n_files // self._n_deliveries(n_bytes), 1)
+        return self.glob, self._deliver(data_dir)
+
+    def cut(self, data_dir: str, ts: str, earliest: datetime | None, seconds: int | None = None) -> None:
+        """Sort the rows of all new files into stretches of time, of so many ``seconds`` or else of equal length.
+
+        Rows before ``earliest`` are ``set_aside`` instead.
+        """
+        last = self._last_poll("stretches")
+        poll, rows = self._poll(data_dir, last)
+        if rows is None:
+            return
+        second, is_in_time = period(ts, 1), F.col(ts) >= time_literal(earliest or datetime.min)
+        newest = F.greatest(F.max(ts), F.lit(last.newest).cast("timestamp_ntz")).cast("string")
+        ends = (or_default(end(second), 0) for end in (F.min, F.max))
+        first, final, newest = rows.where(is_in_time).agg(*ends, newest).first()
+        origin, width = (0, seconds) if seconds else (first, (final - first) // poll.n_deliveries + 1)
+        stretch = F.when(is_in_time, second - F.pmod(second - origin, F.lit(width))).otherwise(_SET_ASIDE)
+        self._record(poll._replace(newest=newest))
+        write_as_arranged(rows.withColumn("stretch", stretch), self._folder("stretches", poll.number), ["stretch"])
+
+    def newest(self) -> datetime | None:
+        """The latest time that has been cut so far."""
+        text = self._last_poll("stretches").newest
+        return datetime.fromisoformat(text) if text else None
+
+    def waiting(self) -> list[Stretch]:
+        """The stretches that are cut but not yet published, earliest first."""
+        stretches = []
+        for poll_no in range(self._last_poll("stretches").number, 0, -1):
+            names = (
+                name.removeprefix("stretch=") for name in files.children(self.spark, self._folder("stretches", poll_no))
+            )
+            cut = [Stretch(int(name), poll_no) for name in names if name.isdigit()]
+            unpublished = [one for one in cut if not files.is_complete(self.spark, self._delivery(one))]
+            if cut and not unpublished:
+                break
+            stretches += unpublished
+        return sorted(stretches)
+
+    def publish(self, stretch: Stretch) -> None:
+        """Show a stretch to the stream."""
+        source = f"{self._folder('stretches', stretch.poll_no)}/stretch={stretch.second}"
+        write_as_arranged(self.spark.read.schema(self.table.schema).parquet(source), self._delivery(stretch))
+
+    def publish_nothing(self) -> None:
+        """Show the stream a file without rows, which makes it run a batch."""
+        empty_table(self.spark, self.table.schema).write.parquet(f"{self.root}/inbox/nothing", mode="append")
+
+    def set_aside(self) -> DataFrame:
+        """The rows that came too late for their turn. Of a rewritten file, these include those that had had it."""
+        polls = files.numbered_children(self.spark, f"{self.root}/stretches").values()
+        folders = [folder for poll in polls if files.exists(self.spark, folder := f"{poll}/stretch={_SET_ASIDE}")]
+        reader = self.spark.read.schema(self.table.schema)
+        return reader.parquet(*folders) if folders else empty_table(self.spark, self.table.schema)
+
+    def _stays_in_place(self, path: str, listing: DataFrame, n_files: int) -> bool:
+        marker, listings = f"{self.root}/in_place.json", StateTable(self.spark, f"{self.root}/listings", files.LISTING)
+        last = files.read_record(self.spark, marker) if files.exists(self.spark, marker) else {"path": path, "run": 0}
+        rewritten = listing.join(listings.read().subtract(listing), "path", "left_semi")
+        if last["path"] != path or (not rewritten.isEmpty() if last["run"] else n_files < LEAST_BATCHES):
+            return False
+        listings.replace(listing, last["run"])
+        files.write_record(self.spark, marker, {"path": path, "run": last["run"] + 1})
+        return True
+
+    def _deliver(self, data_dir: str) -> int:
         """Add the rows of all new files at once. Returns how many files of the newest poll make a delivery."""
         poll, rows = self._poll(data_dir, self._last_poll("inbox"))
-        folder = self._folder("inbox", poll)
+        folder = self._folder("inbox", poll.number)
         if rows is not None:
             rows_per_file = rows.count() // (poll.n_deliveries * max(rows.rdd.getNumPartitions(), 1)) + 1
+            self._record(poll)
             files.claim(self.spark, folder)
             rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="overwrite")
         n_files = sum(name.endswith(".parquet") for name in files.children(self.spark, folder))
         return max(n_files // poll.n_deliveries, 1)
 
-    def deliver_in_order(self, data_dir: str, ts: str) -> Iterator[None]:
-        """Add the rows of all new files in equal stretches of time, pausing whenever there may be something to read."""
-        last_poll = self._last_poll("stretches")
-        yield from self._publish(last_poll)
-        poll, rows = self._poll(data_dir, last_poll)
-        if rows is not None:
-            first, last = rows.agg(F.min(ts), F.max(ts)).first()
-            length = ((last - first).total_seconds() + 1) / poll.n_deliveries if first else None
-            stretch = F.floor(seconds_between(time_literal(first), ts) / length) if length else F.lit(0)
-            write_as_arranged(rows.withColumn("stretch", stretch), self._folder("stretches", poll), ["stretch"])
-            yield from self._publish(poll)
-        yield
-
-    def _publish(self, poll: Poll) -> Iterator[None]:
-        for stretch in range(poll.n_deliveries):
-            source = f"{self._folder('stretches', poll)}/stretch={stretch}"
-            delivery = f"{self._folder('inbox', poll)}-{stretch:06d}"
-            if files.exists(self.spark, source) and not files.is_complete(self.spark, delivery):
-                write_as_arranged(self.spark.read.schema(self.table.schema).parquet(source), delivery)
-                yield
-
     def _poll(self, data_dir: str, last: Poll) -> tuple[Poll, DataFrame | None]:
-        """Record the next poll and return it with the rows of its new files, or else return the last one."""
+        """The next poll with the rows of its new files, or else the last one."""
         found = files.data_files(self.spark, self.table.path(data_dir))
         new = sorted(set(found) - set(map(tuple, last.found)))
         if not new:
             return last, None
-        n_deliveries = max(sum(file.size for file in new) // self.batch_bytes + 1, LEAST_BATCHES)
-        poll = Poll(last.number + 1, found, n_deliveries)
-        files.write_record(self.spark, self._folder("polls", poll), poll._asdict())
+        poll = Poll(last.number + 1, found, self._n_deliveries(sum(file.size for file in new)))
         return poll, self.table.read_files(self.spark, data_dir, [file.path for file in new])
 
+    def _record(self, poll: Poll) -> None:
+        files.write_record(self.spark, self._folder("polls", poll.number), poll._asdict())
+
     def _last_poll(self, target: str) -> Poll:
         """The newest poll whose rows were all written. One that was stopped before that is simply made again."""
         folder = files.newest_complete(self.spark, f"{self.root}/{target}")
@@ -93,5 +166,11 @@ class Inbox:
             return Poll(0, [], LEAST_BATCHES)
         return Poll(**files.read_record(self.spark, f"{self.root}/polls/{folder.rpartition('/')[2]}"))
 
-    def _folder(self, target: str, poll: Poll) -> str:
-        return f"{self.root}/{target}/{poll.number:06d}"
+    def _n_deliveries(self, n_bytes: int) -> int:
+        return max(n_bytes // self.batch_bytes + 1, LEAST_BATCHES)
+
+    def _delivery(self, stretch: Stretch) -> str:
+        return f"{self._folder('inbox', stretch.poll_no)}-{stretch.second}"
+
+    def _folder(self, target: str, poll_no: int) -> str:
+        return f"{self.root}/{target}/{poll_no:06d}"

@@ -45,6 +45,8 @@ class LiveJob(ABC):
     source: ClassVar[Table]
     # The time by which batches must follow each other, if the job needs any order.
     ordered_by: ClassVar[str | None] = None
+    # How much of that time a delivery spans, if this is not left to the size of the data.
+    delivery_seconds: ClassVar[int | None] = None
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -66,6 +68,10 @@ class LiveJob(ABC):
         """Spark settings for this job's query alone."""
         return {}
 
+    def earliest_after(self, newest: datetime) -> datetime:
+        """The earliest time that an ordered replay may still deliver once it has delivered ``newest``."""
+        return datetime.min
+
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start on a stream, or resume where the last run stopped. Without a trigger, take what is there and end."""
         writer = self.prepare(stream).writeStream.foreachBatch(self.apply)
@@ -84,12 +90,21 @@ class LiveJob(ABC):
         """
         inbox = Inbox(self.spark, self.source, self.root, batch_bytes)
         if self.ordered_by:
-            for _ in inbox.deliver_in_order(data_dir, self.ordered_by):
-                self.drain(inbox.glob)
+            self._replay_in_order(inbox, data_dir)
         else:
-            self.drain(inbox.glob, files_per_batch=inbox.deliver(data_dir))
+            self.drain(*inbox.offer(data_dir))
         return self.result()
 
+    def _replay_in_order(self, inbox: Inbox, data_dir: str) -> None:
+        if newest := inbox.newest():
+            # A run that was stopped may have left a delivery unread, or a watermark that no batch has acted on.
+            inbox.publish_nothing()
+            self.drain(inbox.glob)
+        inbox.cut(data_dir, self.ordered_by, newest and self.earliest_after(newest), self.delivery_seconds)
+        for stretch in inbox.waiting():
+            inbox.publish(stretch)
+            self.drain(inbox.glob)
+
 
 class OncePerRecord(LiveJob):
     """A job that is handed each record once, however often it is delivered. It keeps them in ``records``."""

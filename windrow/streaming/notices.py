@@ -2,24 +2,28 @@
 
 The other streaming jobs correct their tables whenever late data comes. A pager cannot be corrected, so these
 wait a fixed grace period, emit each finding once and then forget it. Rows that come later than that change
-no notice; the query's progress counts them as ``numRowsDroppedByWatermark``.
+no notice: a replay sets them aside in a table, and a live query counts them in its table ``progress``.
 """
 
 from __future__ import annotations
 
-from typing import ClassVar
+from abc import abstractmethod
+from datetime import datetime, timedelta
+from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from windrow.config.feeds import ALLOWED_SILENCE_SECONDS
 from windrow.functions.columns import named
 from windrow.functions.log_text import mentions
-from windrow.functions.times import HOUR, MINUTE, from_instant, seconds, seconds_between, to_instant
+from windrow.functions.times import MINUTE, from_instant, seconds, to_instant
 from windrow.operators.logs import RATE_MINUTES, stream_labels
 from windrow.sources.tables import LOG_LINES, STATION_OBS
-from windrow.streaming.inbox import BATCH_BYTES
+from windrow.streaming.inbox import BATCH_BYTES, Inbox
 from windrow.streaming.jobs import LiveJob
+from windrow.streaming.progress import ProgressLog
 from windrow.streaming.tables import DailyLog
 from windrow.workspace import output_root
 
@@ -50,24 +54,62 @@ def stream_station_outages(
     return StationOutages(spark, root, state_partitions).replay(data_dir, batch_bytes)
 
 
-class Notices(LiveJob):
-    """A job whose stream emits final rows, which it appends to ``notices``.
+class Watermarked(LiveJob):
+    """A job that keeps its memory in Spark's state store, and Spark's figures for each batch in ``progress``.
 
     The first start fixes the number of ``state_partitions`` for good; by default it is the session's for shuffles.
     """
 
-    schema: ClassVar[str]
-    notice_ts: ClassVar[str]
+    grace_seconds = 0
 
-    def __init__(self, spark: SparkSession, root: str, state_partitions: int | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, state_partitions: int | None = None, grace_seconds: int | None = None
+    ):
         super().__init__(spark, root)
         self.state_partitions = state_partitions
-        self.notices = DailyLog(spark, f"{root}/notices", self.schema, self.notice_ts)
+        self.grace_seconds = self.grace_seconds if grace_seconds is None else grace_seconds
+        self.progress = ProgressLog(spark, f"{root}/progress")
+
+    @abstractmethod
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the rows that a batch emits, in place of any that an earlier try of it left."""
 
     def settings(self) -> dict[str, str]:
         return {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
 
+    def earliest_after(self, newest: datetime) -> datetime:
+        return min(newest - timedelta(seconds=self.grace_seconds) + timedelta.resolution, newest)
+
+    def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
+        self.progress.query = super().start(stream, **trigger)
+        return self.progress.query
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.progress.catch_up()
+        self.write(batch, batch_id)
+
+    def drain(self, folder: str, files_per_batch: int | None = None) -> None:
+        try:
+            super().drain(folder, files_per_batch)
+        finally:
+            self.progress.catch_up()
+
+    def set_aside(self) -> DataFrame:
+        """The rows that a replay found in the table only after the job had passed their time."""
+        return Inbox(self.spark, self.source, self.root).set_aside()
+
+
+class Notices(Watermarked):
+    """A job whose stream emits final rows, which it appends to ``notices``."""
+
+    schema: ClassVar[str]
+    notice_ts: ClassVar[str]
+
+    @property
+    def notices(self) -> DailyLog:
+        return DailyLog(self.spark, f"{self.root}/notices", self.schema, self.notice_ts)
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
         self.notices.append(batch, batch_id)
 
     def result(self) -> DataFrame:
@@ -101,16 +143,14 @@ class LogErrorRates(Notices):
 class StationOutages(Notices):
     """Session windows over each station's reports; the close of a session is the start of an outage.
 
-    Only timely reports count as signs of life. One dated far ahead of its arrival would move the watermark, and so
-    close the sessions of all healthy stations; one that comes after the grace period could no longer stop a notice.
+    A sign of life is the arrival of any report, however old it is or however far its station's clock runs ahead.
     """
 
     source = STATION_OBS
     ordered_by = "received_at"
-    schema = "station string, last_report timestamp_ntz, missing_since timestamp_ntz"
+    schema = "station string, last_received timestamp_ntz, missing_since timestamp_ntz"
     notice_ts = "missing_since"
-    grace_seconds = HOUR
-    clock_lead_seconds = 15 * MINUTE
+    grace_seconds = 10 * MINUTE
 
     def settings(self) -> dict[str, str]:
         """Also merge a busy station's reports into sessions before they go to the one task that holds its state."""
@@ -118,12 +158,10 @@ class StationOutages(Notices):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         allowed = ALLOWED_SILENCE_SECONDS["asos"]
-        is_timely = seconds_between("valid_ts", "received_at").between(-self.clock_lead_seconds, self.grace_seconds)
         return (
-            stream.where(is_timely)
-            .select("station", "valid_ts", to_instant("valid_ts").alias("instant"))
-            .withWatermark("instant", f"{self.grace_seconds + self.clock_lead_seconds} seconds")
+            stream.select("station", "received_at", to_instant("received_at").alias("instant"))
+            .withWatermark("instant", f"{self.grace_seconds} seconds")
             .groupBy("station", F.session_window("instant", f"{allowed} seconds"))
-            .agg(F.max("valid_ts").alias("last_report"))
-            .select("station", "last_report", (F.col("last_report") + seconds(allowed)).alias("missing_since"))
+            .agg(F.max("received_at").alias("last_received"))
+            .select("station", "last_received", (F.col("last_received") + seconds(allowed)).alias("missing_since"))
         )

@@ -1,9 +1,4 @@
-WITH timely AS (
-    SELECT DISTINCT station, valid_ts
-    FROM station_obs
-    WHERE received_at BETWEEN valid_ts - INTERVAL 15 MINUTES AND valid_ts + INTERVAL 1 HOUR
-)
-SELECT station, valid_ts AS last_report, valid_ts + INTERVAL 2 HOURS AS missing_since
-FROM timely
-QUALIFY coalesce(lead(valid_ts) OVER (PARTITION BY station ORDER BY valid_ts) > missing_since, true)
-    AND missing_since + INTERVAL 75 MINUTES <= date_trunc('millisecond', max(valid_ts) OVER ())
+SELECT station, received_at AS last_received, received_at + INTERVAL 2 HOURS AS missing_since
+FROM (SELECT DISTINCT station, received_at FROM station_obs)
+QUALIFY coalesce(lead(received_at) OVER (PARTITION BY station ORDER BY received_at) > missing_since, true)
+    AND missing_since + INTERVAL 10 MINUTES <= date_trunc('millisecond', max(received_at) OVER ())

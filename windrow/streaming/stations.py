@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from windrow.config import settings
 from windrow.config.feeds import ALLOWED_SILENCE_SECONDS, VARIABLE_NAMES
@@ -16,12 +18,12 @@ from windrow.functions.times import HOUR, floor_time, hours
 from windrow.operators import quality, reports, runs, watches
 from windrow.operators.reports import REPORT_KEY
 from windrow.operators.series import Previous
-from windrow.sources import station_csv
-from windrow.sources.stores import write_table
+from windrow.sources import files, station_csv
+from windrow.sources.stores import empty_table, write_table
 from windrow.sources.tables import SERVICE_REQUESTS, STATION_FILES, STATION_OBS, VARIABLE_COLUMNS
 from windrow.streaming.inbox import BATCH_BYTES
 from windrow.streaming.jobs import LiveJob, OncePerRecord, RunningTotals, Span
-from windrow.streaming.tables import DailyLog, KeyedTable
+from windrow.streaming.tables import DailyLog, KeyedTable, StateTable
 from windrow.workspace import materialize, output_root, run_together
 
 GRACE_HOURS = 2
@@ -69,6 +71,7 @@ def stream_threshold_watches(
 ) -> DataFrame:
     """Match arriving reports against users' own thresholds, keeping one notice per watch, station and day.
 
+    A watch that is new in a run also meets the reports of earlier runs.
     Watches that can never match are written, with the reason, as ``rejected``.
     """
     root = output_root(spark, output_dir, "stream_threshold_watches")
@@ -254,7 +257,10 @@ class LateReports(RunningTotals):
 
 
 class ThresholdWatches(RunningTotals):
-    """Keeps ``notices`` for the given watches, which have one row per watch and station."""
+    """Keeps ``notices`` for the given watches, which have one row per watch and station.
+
+    ``served`` lists the watches that have met all committed reports. A start first brings any others that far.
+    """
 
     source = STATION_OBS
     identity = STATION_OBS.identity
@@ -271,12 +277,32 @@ class ThresholdWatches(RunningTotals):
     def __init__(self, spark: SparkSession, root: str, station_watches: DataFrame):
         super().__init__(spark, root)
         self.watches = station_watches
+        self.served = StateTable(spark, f"{root}/served", station_watches.schema.toNullable().toDDL())
+
+    def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
+        self._serve_new_watches()
+        return super().start(stream, **trigger)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("report_id", *REPORT_KEY, *VARIABLE_NAMES)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        super().apply(watches.of_interest(batch, self.watches), batch_id)
-
     def contributions(self, records: DataFrame) -> DataFrame:
-        return watches.matches(records, self.watches)
+        return self._matches(records, self.served.read())
+
+    def _serve_new_watches(self) -> None:
+        """Write the notices that new watches have missed, as a version older than that of any batch."""
+        served = self.served.read()
+        new = self.watches.join(served, "request_id", "left_anti")
+        if new.isEmpty():
+            return
+        version = self.served.next_version()
+        if committed := files.numbered_children(self.spark, f"{self.root}/checkpoint/commits"):
+            records = self.records_like(self.prepare(empty_table(self.spark, STATION_OBS.schema)))
+            earlier = records.read(before=max(committed) + 1)
+            merged = (merge(name).alias(name) for name, merge in self.merge.items())
+            self.totals.upsert(self._matches(earlier, new).groupBy(*self.keys).agg(*merged), -1 - version)
+        self.served.replace(served.unionByName(new), version)
+
+    @staticmethod
+    def _matches(records: DataFrame, station_watches: DataFrame) -> DataFrame:
+        return watches.matches(watches.of_interest(records, station_watches), station_watches)

@@ -95,3 +95,8 @@ class StateTable:
         """The table as it is now or as it was before a batch."""
         version = files.newest_complete(self.spark, self.path, before)
         return self.spark.read.schema(self.schema).parquet(version) if version else empty_table(self.spark, self.schema)
+
+    def next_version(self) -> int:
+        """For a table that is replaced outside any batch: the number after that of its newest complete version."""
+        version = files.newest_complete(self.spark, self.path)
+        return int(version.rpartition("/")[2]) + 1 if version else 0
