@@ -5,9 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from windrow.config.feeds import VARIABLE_NAMES
+from windrow.functions import sql_functions
 from windrow.operators import reports
 from windrow.sources.tables import STATION_OBS
 
+DISPLAY_VALUES = """
+SELECT DISTINCT report_id, windrow_station_id(station) AS station, valid_ts,
+    windrow_fahrenheit_to_celsius(windrow_finite(temperature)) AS temperature_c,
+    windrow_mps_to_mph(windrow_knots_to_mps(windrow_finite(wind_speed))) AS wind_mph,
+    windrow_inches_to_mm(windrow_finite(precipitation)) AS precipitation_mm,
+    windrow_hpa_to_inhg(windrow_finite(pressure)) AS pressure_inhg,
+    windrow_miles_to_km(windrow_finite(visibility)) AS visibility_km,
+    windrow_next_publication_time('hrrr', valid_ts) AS next_forecast_at
+FROM {station_obs}
+"""
+
 
 def station_obs_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every reported value on a row of its own, with its name, unit and metric equivalent."""
@@ -31,3 +43,9 @@ def reporting_station_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.latest_reports(STATION_OBS.read(spark, data_dir), VARIABLE_NAMES)
+
+
+def station_display_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every report in display units, with the time of the next hourly forecast, by the library's SQL functions."""
+    sql_functions.register(spark, prefix="windrow_")
+    return spark.sql(DISPLAY_VALUES, station_obs=STATION_OBS.read(spark, data_dir))
