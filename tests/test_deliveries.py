@@ -6,10 +6,11 @@ import pytest
 
 from tests import builders as make
 from tests.builders import at
-from tests.comparing import rows
+from tests.comparing import assert_matches_sql, assert_same_rows, rows
 from windrow.plans.forecasts.ingest import forecast_latest_upsert, hrrr_cycle_ingest
 from windrow.plans.imagery.radar import radar_dense_grids, radar_volume_gridding
 from windrow.plans.imagery.satellite import satellite_band_stack, satellite_image_ingest
+from windrow.plans.ingestion import requested
 from windrow.plans.ingestion.all_sources import all_sources_ingest
 from windrow.plans.ingestion.requested import requested_feed_ingest
 from windrow.plans.stations.ingest import station_batch_store, station_csv_ingest, station_ingest_with_qc
@@ -151,3 +152,32 @@ def test_requests_store_only_what_they_ask_for_and_record_failures(spark, data,
     for _ in range(2):
         requested_feed_ingest(spark, data.path, out, source="nexrad", time="2024-03-09T23:00", feed="tlx")
     assert [spark.read.parquet(f"{out}/{source}").count() for source in ("gfs", "goes", "nexrad")] == [1, 1, 2]
+
+
+def test_a_delivery_rechecks_only_the_days_up_to_the_nearest_values(spark, data, out):
+    def daily(file_id, day, tmpf):
+        return make.station_file(file_id, "valid,tmpf", f"2024-03-{day} 01:00,{tmpf}", fetched_at=at(24 * file_id))
+
+    def files_by_day():
+        return {day: stored_files(out, f"series/date=2024-03-{day}") for day in range(10, 20)}
+
+    archive = [daily(day, day, "M" if 12 < day < 17 else 50) for day in range(10, 20)]
+    data.put(STATION_FILES, archive)
+    station_ingest_with_qc(spark, data.path, out)
+    before = files_by_day()
+    data.put(STATION_FILES, [*archive, daily(30, 16, 95)])
+    assert_matches_sql(station_ingest_with_qc(spark, data.path, out), "station_ingest_with_qc", data.path)
+    assert [day for day, found in files_by_day().items() if found == before[day]] == [10, 11, 18, 19]
+    station_ingest_with_qc(spark, data.path, f"{out}-fresh")
+    assert_same_rows(*(rows(spark.read.parquet(f"{root}/series")) for root in (out, f"{out}-fresh")))
+
+
+def test_one_request_reaches_the_scan_as_a_filter(spark, data, monkeypatch):
+    plans, write = [], requested.materialize
+    monkeypatch.setattr(requested, "materialize", lambda found: plans.append(found) or write(found))
+    requested_feed_ingest(spark, data.path, source="nexrad", time="2024-03-09T23:00", feed="tlx")
+    explained = "".join(
+        spark._jvm.PythonSQLUtils.explainString(plan._jdf.queryExecution(), "formatted") for plan in plans
+    )
+    assert "EqualTo(station,KTLX)" in explained and "GreaterThanOrEqual(scan_ts,2024-03-09T00:00)" in explained
+    assert "forecast_blocks" not in explained

@@ -92,13 +92,13 @@ def by_variable(reports: DataFrame) -> DataFrame:
 
 def flag_counts(checked: DataFrame, *keys: str, filled: str = "was_filled") -> DataFrame:
     """How many values of ``check_and_fill`` there are per key, how many were flagged, and how many are ``filled``."""
-    return by_variable(checked).groupBy(*keys).agg(
-        *named(
-            n_reports=F.count("*"),
-            n_flagged=F.count_if(F.col("step_flag") | F.col("min_flag")),
-            n_filled=F.count_if(filled),
-        )
-    )
+    return by_variable(checked).groupBy(*keys).agg(*counts(filled))
+
+
+def counts(filled: str) -> list[Column]:
+    """The aggregates of ``flag_counts``, for rows that are ``by_variable``."""
+    is_flagged = F.col("step_flag") | F.col("min_flag")
+    return named(n_reports=F.count("*"), n_flagged=F.count_if(is_flagged), n_filled=F.count_if(filled))
 
 
 def repair(reports: DataFrame, limits: Mapping[str, Limits]) -> DataFrame:

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.config import settings
-from windrow.functions.columns import named
-from windrow.functions.times import parse_time, time_literal
+from windrow.functions.columns import any_of, named
+from windrow.functions.times import is_on_days, parse_time, time_literal
 from windrow.operators import ingest_requests
 from windrow.sources.deliveries import DELIVERIES, Delivery
 from windrow.sources.stores import replace_groups
@@ -19,6 +19,8 @@ from windrow.sources.tables import SERVICE_REQUESTS
 from windrow.workspace import broadcast_if_few, materialize, output_root, run_together
 
 _WISH = ["source", "feed", "slot"]
+# Up to this many pairs of feed and day are spelled out for the scan; more are covered by one range of days.
+_PUSHED_DAYS = 32
 _STATION_AND_DAY = r"(?s)\A(.*?)_([0-9]{8})_"
 
 
@@ -41,7 +43,7 @@ def requested_feed_ingest(
     root = output_root(spark, output_dir, "requested_feed_ingest")
     requests = SERVICE_REQUESTS.read(spark, data_dir) if source is None else _one_request(spark, source, time, feed)
     asked = ingest_requests.interpret(requests)
-    wishes = materialize(asked.groupBy(*_WISH).agg(F.count("*").alias("n_requests")))
+    wishes = materialize(asked.groupBy(*_WISH).agg(*named(n_requests=F.count("*"), asked_ts=F.min("ts"))))
     fulfil = partial(_fulfil, spark, data_dir, root, wishes, settings.forecast_hours(hours_file))
     stored = reduce(DataFrame.unionByName, run_together(*(partial(fulfil, one) for one in DELIVERIES.values())))
 
@@ -70,7 +72,8 @@ def _fulfil(
     delivery: Delivery,
 ) -> DataFrame:
     """Store one source's wanted records, and count them per feed and time."""
-    records = delivery.read(spark, data_dir)
+    wishes = wishes.where(F.col("source") == delivery.source)
+    records = delivery.pick(delivery.table.read(spark, data_dir).where(_may_be_wanted(delivery, wishes)))
     if delivery.source in hours:
         records = records.where(F.col("fhr").isin(*hours[delivery.source]))
     feed, data_ts = F.col(delivery.feed) if delivery.feed else F.lit(""), F.col(delivery.ts)
@@ -78,8 +81,27 @@ def _fulfil(
         feed, day = (F.regexp_extract("file_name", _STATION_AND_DAY, group) for group in (1, 2))
         data_ts = parse_time(day, "yyyyMMdd")
     placed = records.withColumns({"source": F.lit(delivery.source), "feed": feed, "data_ts": data_ts})
-    wanted = broadcast_if_few(wishes.where(F.col("source") == delivery.source))
-    chosen = placed.withColumn("slot", ingest_requests.slot("data_ts")).join(wanted, _WISH)
+    chosen = materialize(
+        placed.withColumn("slot", ingest_requests.slot("data_ts")).join(broadcast_if_few(wishes), _WISH)
+    )
     delivery.store(chosen.select(*records.columns), root)
     counted = delivery.table.once(chosen, *_WISH, "data_ts", "n_requests").groupBy(*_WISH, "data_ts")
-    return materialize(counted.agg(*named(n_records=F.count("*"), n_requests=F.max("n_requests"))))
+    return counted.agg(*named(n_records=F.count("*"), n_requests=F.max("n_requests")))
+
+
+def _may_be_wanted(delivery: Delivery, wishes: DataFrame) -> Column:
+    """A condition on stored columns that all wanted records meet, so that the scan can skip most others."""
+    days = wishes.select("feed", F.to_date("asked_ts").alias("day")).where(F.isnotnull("feed")).distinct()
+    if len(few := days.take(_PUSHED_DAYS + 1)) <= _PUSHED_DAYS:
+        return any_of(_is_of_day(delivery, feed, day) for feed, day in few)
+    if delivery.source in ("goes", "asos"):
+        return F.lit(True)
+    return is_on_days(delivery.ts, *days.agg(F.min("day"), F.max("day")).first())
+
+
+def _is_of_day(delivery: Delivery, feed: str, day: date) -> Column:
+    if delivery.source == "goes":
+        return F.col("path").contains(f"/{day.year:04d}/{day:%j}/")
+    if delivery.source == "asos":
+        return F.col("file_name").startswith(f"{feed}_{day.year:04d}{day:%m%d}_")
+    return is_on_days(delivery.ts, day, day) & (F.col(delivery.feed) == feed if delivery.feed else F.lit(True))

@@ -12,21 +12,14 @@ from windrow.config.feeds import VARIABLE_NAMES
 from windrow.functions.columns import named, or_default
 from windrow.functions.numbers import nan_to_null
 from windrow.functions.times import is_within
-from windrow.operators import quality, reports
+from windrow.operators import reports
 from windrow.operators.reports import REPORT_KEY
 from windrow.sources import files, station_csv
-from windrow.sources.stores import (
-    add_new,
-    merge_into,
-    read_like,
-    rebalanced,
-    replace_groups,
-    store,
-    store_by_date,
-    write_table,
-)
+from windrow.sources.checked_series import CheckedSeries
+from windrow.sources.ledger import DayLedger
+from windrow.sources.stores import add_new, merge_into, read_like, rebalanced, replace_groups, write_table
 from windrow.sources.tables import STATION_FILES, STATION_OBS
-from windrow.workspace import materialize, output_root, run_together
+from windrow.workspace import materialize, materialize_counting, output_root, run_together
 
 
 def station_csv_ingest(
@@ -143,30 +136,22 @@ def station_ingest_with_qc(
 ) -> DataFrame:
     """Take station files through quality control into the store, and count what was flagged and filled.
 
-    Adds the parsed ``lines`` to those of earlier runs, since a new report can change the flags and fills around it.
-    From all of them it writes the checked, gap-filled ``series`` by date and the ``rejected`` lines, then ``run.json``.
+    Only the files of days that have changed since the last run are parsed. Their reports are merged into the checked,
+    gap-filled ``series``, by date, and only the days around them are checked again. Bad lines are added to
+    ``rejected``, and ``run.json`` tells of the last run.
     """
     root = output_root(spark, output_dir, "station_ingest_with_qc")
-    limits = settings.qc_limits(limits_file)
     downloads = STATION_FILES.read(spark, data_dir).where(is_within("fetched_at", since, until))
-    parsed = station_csv.require_station(station_csv.parse_lines(downloads))
-    delivered = parsed.withColumn("fetch_date", F.to_date("fetched_at"))
-    add_new(delivered, f"{root}/lines", ["fetch_date"], station_csv.LINE_IDENTITY)
-    lines = read_like(delivered, f"{root}/lines")
-    variables = [name for name in limits if name in VARIABLE_NAMES]
-
-    def check_and_store() -> DataFrame:
-        latest = reports.latest_file_reports(station_csv.accepted(lines), variables).select(*REPORT_KEY, *variables)
-        checked = quality.check_and_fill(reports.to_metric(latest, variables), limits, mark_gaps=True)
-        return store_by_date(checked, f"{root}/series", "valid_ts", REPORT_KEY)
-
-    def set_aside() -> int:
-        return store(station_csv.rejected(lines), f"{root}/rejected").count()
-
-    stored, n_rejected = run_together(check_and_store, set_aside)
+    ledger = DayLedger(downloads, STATION_FILES.identity, "fetched_at", f"{root}/_ingested_days.json")
+    lines, n_rejected = materialize_counting(
+        station_csv.require_station(station_csv.parse_lines(ledger.changed())), F.isnotnull("reason")
+    )
+    series = CheckedSeries(spark, root, settings.qc_limits(limits_file))
+    run_together(lambda: series.add(station_csv.accepted(lines)), lambda: _set_aside(lines, root))
+    ledger.commit()
     outcome = {"source": "asos", "success": True, "store": f"{root}/series", "n_rejected_lines": n_rejected}
     files.write_record(spark, f"{root}/run.json", {**outcome, "finished_at": datetime.now(UTC)})
-    return quality.flag_counts(stored, "station", "variable", filled="is_gap")
+    return series.totals()
 
 
 def _set_aside(lines: DataFrame, root: str) -> None:
