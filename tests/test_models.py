@@ -1,6 +1,7 @@
 """The learned models: accuracy on held-out cases, and no leak from those cases into the predictions."""
 
 import math
+from itertools import permutations
 from pathlib import Path
 from random import Random
 
@@ -13,7 +14,7 @@ from tests.builders import NAN, at
 from tests.comparing import assert_same_rows, rows, run_sql
 from windrow import registry
 from windrow.models import outage_risk, training, unusual_weather
-from windrow.plans.learning import calibration, detection, nowcast
+from windrow.plans.learning import calibration, detection, nowcast, scoring
 from windrow.sources import files
 from windrow.sources.tables import ENSEMBLE_FORECASTS, FORECAST_BLOCKS, RADAR_RAYS, STATION_OBS, TERRAIN_CELLS
 
@@ -225,10 +226,10 @@ def test_saved_models_score_without_training_and_each_record_once(spark, data, o
         assert not (again / "model").exists()
         n_records += len(trained)
 
-    first = rows(detection.saved_model_scoring(spark, data.path, f"{out}/live", models_dir=out))
+    first = rows(scoring.saved_model_scoring(spark, data.path, f"{out}/live", models_dir=out))
     stored = set(Path(out, "live").rglob("*.parquet"))
     data.put(STATION_OBS, [make.report(10**9, at(1), "KNEW", temperature=50.0)])
-    second = rows(detection.saved_model_scoring(spark, data.path, f"{out}/live", models_dir=out))
+    second = rows(scoring.saved_model_scoring(spark, data.path, f"{out}/live", models_dir=out))
     assert len(first) == len(second) - 1 == n_records
     assert [row[:2] for row in set(second) - set(first)] == [("anomaly", f"KNEW/{10**9}")]
     assert stored < set(Path(out, "live").rglob("*.parquet")) and not Path(out, "live/models").exists()
@@ -256,3 +257,64 @@ def test_later_scans_change_no_nowcast_and_the_saved_model_repeats_it(spark, dat
     wet = [(lead, not echo_later, chance) for lead, echo_later, chance in dry]
     assert [row[:2] for row in dry] == [(30, False), (60, False)]
     assert first_held_out() == first_held_out(model_dir=f"{out}/model") == wet
+
+
+WEATHER = "wind_mps double, rain_mm_h double, temperature_c double, elevation double, ruggedness double"
+
+
+@pytest.fixture(scope="module")
+def outage_models(spark, tmp_path_factory):
+    """A folder of models with one that has learned that gales, downpours and high ground bring failures."""
+    random, folder = Random(1), str(tmp_path_factory.mktemp("models"))
+    days = [(random.uniform(0, 30), random.uniform(0, 35), 9.0, random.uniform(0, 2000), 100.0) for _ in range(300)]
+    cases = [(*day, day[0] / 17 + day[1] / 20 + day[3] / 2000 > random.uniform(1.5, 3)) for day in days]
+    outage_risk.train(
+        make.frame(spark, f"{WEATHER}, failed boolean", cases).coalesce(1), f"{folder}/outage_risk_model/model"
+    )
+    return folder
+
+
+def test_contributions_are_the_mean_gains_over_all_orders_of_the_causes(spark, outage_models):
+    model, orders = f"{outage_models}/outage_risk_model/model", list(permutations(outage_risk.CAUSES))
+    storm = {"wind_mps": 25.0, "rain_mm_h": 6.0, "temperature_c": 4.0, "elevation": 300.0, "ruggedness": 50.0}
+    stages = [order[:size] for order in orders for size in range(4)]
+    partly = [{name: storm[name] for cause in stage for name in outage_risk.CAUSES[cause]} for stage in stages]
+    cells = make.frame(spark, f"id int, {WEATHER}", [{"id": at, **given} for at, given in enumerate(partly)])
+    risks = columns(outage_risk.predict(cells, model), "id", "risk")[1].reshape(-1, 4)
+    gains = [
+        np.mean([np.diff(risks)[at, order.index(cause)] for at, order in enumerate(orders)]) for cause in orders[0]
+    ]
+
+    explained = rows(outage_risk.explain(cells.where("id IN (0, 3)"), model), "id", *outage_risk.EXPLANATION)
+    calm, stormy = risks[0, [0, 3]]
+    assert_same_rows(explained, [(0, calm, calm, 0, 0, 0, None), (3, stormy, calm, *gains, "wind")])
+
+
+@pytest.mark.parametrize("keeps_earlier_blocks", [True, False])
+def test_late_forecast_variables_give_the_scores_of_one_run(spark, data, out, outage_models, keeps_earlier_blocks):
+    early = [make.block("TMP", 280), make.block("TMP", 280, cycle_ts=at(24))]
+    late = [make.block("UGRD", lambda i, j: 12 * i), make.block("VGRD", 1), make.block("PRATE", 0.007)]
+    data.put(FORECAST_BLOCKS, early)
+    assert scoring.saved_model_scoring(spark, data.path, out, models_dir=outage_models).where("is_flagged").isEmpty()
+    next_day = set(Path(out, "scores/outage_risk/date=2024-03-10").glob("*.parquet"))
+    data.put(FORECAST_BLOCKS, early * keeps_earlier_blocks + late)
+    resumed = rows(scoring.saved_model_scoring(spark, data.path, out, models_dir=outage_models))
+    data.put(FORECAST_BLOCKS, early + late)
+    assert_same_rows(resumed, rows(scoring.saved_model_scoring(spark, data.path, models_dir=outage_models)))
+    assert len(resumed) == 32 and any(is_flagged for *_, is_flagged in resumed)
+    assert next_day == set(Path(out, "scores/outage_risk/date=2024-03-10").glob("*.parquet")) != set()
+
+
+def test_the_jobs_can_switch_their_clipping_off(spark, data, out):
+    data.put(FORECAST_BLOCKS, [make.block("TMP", 273.15, fhr=hour) for hour in HOURS])
+    spiked = {hour: 1832 if hour == 3 else 32 for hour in HOURS}
+    data.put(STATION_OBS, [make.report(hour, at(hour), lat=40, lon=-100, temperature=spiked[hour]) for hour in HOURS])
+    clipped = calibration.forecast_bias_correction(spark, data.path)
+    unclipped = calibration.forecast_bias_correction(spark, data.path, error_limit_c=math.inf, quantile_limit=math.inf)
+    assert np.abs(columns(clipped, "corrected_c")).max() < 5 < np.abs(columns(unclipped, "corrected_c")).max()
+
+    saved = {"units": [[32, 1]] * 8, "centres": [[0] * 8], "covariances": [np.eye(8).tolist()]}
+    files.write_record(spark, f"{out}/regimes.json", saved)
+    for limit, highest in [(100, 100), (math.inf, 1800)]:
+        scored = detection.station_anomaly_model(spark, data.path, model_dir=out, scoring_limit=limit)
+        assert columns(scored, "score").max() == pytest.approx(highest)

@@ -6,6 +6,10 @@ weather as the freshest cycle later analysed it, and its risk is then the chance
 
 from __future__ import annotations
 
+import math
+from collections.abc import Collection
+from itertools import combinations
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +18,6 @@ from windrow.config.feeds import GFS, MODELS
 from windrow.functions import geo, units
 from windrow.functions.columns import named, or_default, record, rows_of
 from windrow.functions.cycles import model_fact, valid_time
-from windrow.functions.numbers import clamp
 from windrow.functions.times import HOUR, floor_time
 from windrow.models.training import (
     MAX_TRAINING_ROWS,
@@ -39,6 +42,16 @@ RUGGED_M = 200.0
 # By default, weather counts up to this many times what does damage.
 LARGEST_LOAD = 2.0
 
+# What a risk is explained by, with the conditions that each cause stands for.
+CAUSES = {
+    "wind": ("wind_mps",), "precipitation": ("rain_mm_h", "temperature_c"), "terrain": ("elevation", "ruggedness")
+}
+EXPLANATION = {
+    **dict.fromkeys(["risk", "baseline", *(f"{cause}_contribution" for cause in CAUSES)], "double"),
+    "leading_cause": "string",
+}
+
+VARIABLES = ("UGRD", "VGRD", "PRATE", "TMP")
 FORECAST_CELL = ["model", "cycle_ts", "fhr", *CELL]
 _PLACE_AND_TIME = ["model", *CELL, "valid_ts"]
 
@@ -51,7 +64,7 @@ def conditions(blocks: DataFrame, terrain_cells: DataFrame) -> DataFrame:
         rain_mm_h=F.col("PRATE") * HOUR,
         temperature_c=units.kelvin_to_celsius("TMP"),
     )
-    fields = grids.side_by_side(grids.surface_fields(blocks), ["UGRD", "VGRD", "PRATE", "TMP"])
+    fields = grids.side_by_side(grids.surface_fields(blocks), VARIABLES)
     position = geo.cell_position(*CELL, model_fact("model", "cells_per_degree"))
     on_global_grid = {"own": F.struct(*CELL), **geo.nearest_cell(*position.values(), GFS.cells_per_degree)}
     with_terrain = grids.with_cell_facts(fields.withColumns(on_global_grid), terrain.relief(terrain_cells))
@@ -86,15 +99,48 @@ def train(
     Weather counts up to ``largest_load`` times what does damage. That limit is saved with the model.
     """
     regression = LogisticRegression(family="binomial", regParam=0.001, tol=1e-4)
-    fit_and_save(regression, _prepared(bounded_sample(training, max_rows), largest_load), path, "failed")
+    prepared = with_features(bounded_sample(training, max_rows), _features(largest_load))
+    fit_and_save(regression, prepared, path, "failed")
     files.write_record(training.sparkSession, f"{path}/features.json", {"largest_load": largest_load})
 
 
 def predict(forecasts: DataFrame, path: str) -> DataFrame:
     """Add ``risk``, from features made as in training. A model that was saved without a limit has the default."""
-    spark, saved = forecasts.sparkSession, f"{path}/features.json"
-    options = files.read_record(spark, saved) if files.exists(spark, saved) else {}
-    return classify(LogisticRegressionModel.load(path), _prepared(forecasts, **options), "risk")
+    prepared = with_features(forecasts, _features(_saved_limit(forecasts, path)))
+    return classify(LogisticRegressionModel.load(path), prepared, "risk")
+
+
+def explain(forecasts: DataFrame, path: str) -> DataFrame:
+    """Add the ``EXPLANATION`` of each risk: a ``baseline`` and a contribution per cause, which add up to it.
+
+    The baseline is the risk of a calm, dry cell whose terrain is not known. Causes act together, as ridges speed up the
+    wind, so each gets its exact Shapley value: what it adds, averaged over all orders in which the causes can be
+    switched on. The ``leading_cause`` adds most; it is null if none adds anything. Rows are independent and nothing is
+    shuffled.
+    """
+    model, largest_load = LogisticRegressionModel.load(path), _saved_limit(forecasts, path)
+    subsets = [frozenset(some) for size in range(len(CAUSES) + 1) for some in combinations(CAUSES, size)]
+
+    def risk_from(causes: frozenset[str]) -> Column:
+        terms = zip(model.coefficients.toArray().tolist(), _features(largest_load, causes))
+        return 1 / (1 + F.exp(-model.intercept - sum(weight * feature for weight, feature in terms)))
+
+    risks = {causes: F.col(f"_risk_{at}") for at, causes in enumerate(subsets)}
+    shares = {
+        f"{cause}_contribution": sum(
+            (risks[others | {cause}] - risks[others]) / (len(CAUSES) * math.comb(len(CAUSES) - 1, len(others)))
+            for others in subsets
+            if cause not in others
+        )
+        for cause in CAUSES
+    }
+    greatest = F.greatest(*shares)
+    leading = F.coalesce(*(F.when(F.col(share) == greatest, cause) for cause, share in zip(CAUSES, shares)))
+    return (
+        forecasts.withColumns({f"_risk_{at}": risk_from(causes) for at, causes in enumerate(subsets)})
+        .select(*forecasts.columns, *named(risk=risks[subsets[-1]], baseline=risks[subsets[0]], **shares))
+        .withColumn("leading_cause", F.when(greatest > 0, leading))
+    )
 
 
 def scores(predicted: DataFrame) -> DataFrame:
@@ -109,22 +155,39 @@ def scores(predicted: DataFrame) -> DataFrame:
     )
 
 
-def _is_damaging() -> Column:
-    return F.greatest(*_loads(1.0)) >= 1
+def _saved_limit(forecasts: DataFrame, path: str) -> float:
+    spark, saved = forecasts.sparkSession, f"{path}/features.json"
+    return files.read_record(spark, saved)["largest_load"] if files.exists(spark, saved) else LARGEST_LOAD
+
+
+def _given(causes: Collection[str]) -> dict[str, Column]:
+    """The conditions, with null for those of all other causes."""
+    unknown = F.lit(None).cast("double")
+    return {name: F.col(name) if cause in causes else unknown for cause, names in CAUSES.items() for name in names}
 
 
-def _loads(largest: float) -> list[Column]:
+def _is_damaging(causes: Collection[str] = tuple(CAUSES)) -> Column:
+    return F.greatest(*_loads(1.0, causes)) >= 1
+
+
+def _loads(largest: float, causes: Collection[str]) -> list[Column]:
     """Wind, rain and ice as fractions of what does damage in the cell's terrain, which is level if unknown."""
-    exposure = 1 + clamp(or_default("ruggedness", 0.0) / RUGGED_M, 0.0, 1.0) / 2
+    given = _given(causes)
+    exposure = 1 + _between_zero_and(1.0, given["ruggedness"] / RUGGED_M) / 2
     loads = (
-        F.col("wind_mps") * exposure / DAMAGING_WIND_MPS,
-        F.col("rain_mm_h") * exposure / DAMAGING_RAIN_MM_H,
-        F.when(F.col("temperature_c") <= 0, F.col("rain_mm_h") / DAMAGING_ICE_MM_H),
+        given["wind_mps"] * exposure / DAMAGING_WIND_MPS,
+        given["rain_mm_h"] * exposure / DAMAGING_RAIN_MM_H,
+        F.when(given["temperature_c"] <= 0, given["rain_mm_h"] / DAMAGING_ICE_MM_H),
     )
-    return [clamp(or_default(load, 0.0), 0.0, largest) for load in loads]
+    return [_between_zero_and(largest, load) for load in loads]
+
+
+def _between_zero_and(largest: float, value: Column) -> Column:
+    """The nearest number in that range; 0 for null."""
+    return F.least(F.greatest(value, F.lit(0.0)), F.lit(largest))
 
 
-def _prepared(forecasts: DataFrame, largest_load: float = LARGEST_LOAD) -> DataFrame:
-    loads = _loads(largest_load)
-    ground = [or_default("elevation", 0.0), or_default("ruggedness", 0.0), F.isnull("elevation").cast("double")]
-    return with_features(forecasts, [*loads, F.greatest(*loads), _is_damaging().cast("double"), *ground])
+def _features(largest_load: float, causes: Collection[str] = tuple(CAUSES)) -> list[Column]:
+    loads, given = _loads(largest_load, causes), _given(causes)
+    ground = [*(or_default(given[name], 0.0) for name in CAUSES["terrain"]), given["elevation"].isNull().cast("double")]
+    return [*loads, F.greatest(*loads), _is_damaging(causes).cast("double"), *ground]

@@ -16,7 +16,7 @@ from windrow.functions.columns import named, or_default
 from windrow.functions.numbers import clamp, is_finite
 from windrow.models.training import fit_and_save, with_features
 from windrow.operators import verification
-from windrow.operators.quantiles import gridded_quantile
+from windrow.operators.quantiles import GRID_LIMIT, gridded_quantile
 from windrow.sources.stores import write_table
 
 # Errors further than this from the median, in °C, are taken for sensor spikes and count as no further.
@@ -35,10 +35,12 @@ def cases(blocks: DataFrame, observations: DataFrame) -> DataFrame:
     )
 
 
-def train(training: DataFrame, path: str, error_limit_c: float = ERROR_LIMIT_C) -> None:
+def train(
+    training: DataFrame, path: str, error_limit_c: float = ERROR_LIMIT_C, quantile_limit: float = GRID_LIMIT
+) -> None:
     """Learn from ``cases``."""
     error = F.col("observed_c") - F.col("raw_c")
-    typical = training.agg(gridded_quantile(error, 0.5)).first()[0]
+    typical = training.agg(gridded_quantile(error, 0.5, quantile_limit)).first()[0]
     excess = clamp(error - typical, -error_limit_c, error_limit_c)
     offsets = training.groupBy("station").agg((F.sum(excess) / (F.count("*") + PRIOR_CASES)).alias("offset"))
     write_table(offsets, f"{path}/station_offsets")

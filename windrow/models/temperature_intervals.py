@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from windrow.functions.columns import named, or_default
 from windrow.models.training import fit_and_save, with_features
 from windrow.operators import verification
-from windrow.operators.quantiles import gridded_quantile
+from windrow.operators.quantiles import GRID_LIMIT, gridded_quantile
 from windrow.sources import files
 
 QUANTILES = {"q10": 0.1, "q90": 0.9}
@@ -34,18 +34,23 @@ def cases(ensembles: DataFrame, observations: DataFrame) -> DataFrame:
 
 
 def train(
-    training: DataFrame, path: str, largest_error: float = LARGEST_ERROR, smallest_size: float = SMALLEST_SIZE
+    training: DataFrame,
+    path: str,
+    largest_error: float = LARGEST_ERROR,
+    smallest_size: float = SMALLEST_SIZE,
+    quantile_limit: float = GRID_LIMIT,
 ) -> None:
     """Learn from ``cases``."""
     error = F.col("observed") - F.col("mean_value")
-    low, bias, high = training.agg(*(gridded_quantile(error, quantile) for quantile in (0.25, 0.5, 0.75))).first()
+    low, bias, high = training.agg(*(gridded_quantile(error, q, quantile_limit) for q in (0.25, 0.5, 0.75))).first()
     usual_range = max(high - low, _RESOLUTION)
     size = F.least(F.abs(error - bias), F.lit(largest_error * usual_range))
     prepared = _prepared(training)
     model = fit_and_save(LinearRegression(solver="normal", regParam=0.05), prepared, f"{path}/error_size", size)
 
     scaled = (error - bias) / _expected_size(usual_range, smallest_size)
-    factors = model.transform(prepared).agg(*(gridded_quantile(scaled, q).alias(name) for name, q in QUANTILES.items()))
+    quantiles = {name: gridded_quantile(scaled, q, quantile_limit) for name, q in QUANTILES.items()}
+    factors = model.transform(prepared).agg(*named(**quantiles))
     calibration = {"bias": bias, "usual_range": usual_range, "smallest_size": smallest_size} | factors.first().asDict()
     files.write_record(training.sparkSession, f"{path}/calibration.json", calibration)
 

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from windrow.functions.columns import record, rows_of
 from windrow.functions.numbers import clamp
 
+GRID_LIMIT = 200.0
+
 # Bins are about this many to the unit near zero, and a 1/1024th of the value wide far from it.
 _BIN_RESOLUTION = 1024
 
@@ -27,7 +29,7 @@ def sketched_quantiles(value: Column, quantiles: Mapping[str, float]) -> list[Co
     return [sketch[index].alias(name) for index, name in enumerate(quantiles)]
 
 
-def gridded_quantile(value: Column, quantile: float, limit: float = 200.0, step: float = 0.01) -> Column:
+def gridded_quantile(value: Column, quantile: float, limit: float = GRID_LIMIT, step: float = 0.01) -> Column:
     """An aggregate for a quantile to within ``step``, with values beyond ±``limit`` counted as that.
 
     Its buffer is bounded by the grid, and unlike a sketch it does not depend on the order of the rows.

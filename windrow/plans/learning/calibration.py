@@ -2,6 +2,9 @@
 
 Each job trains on the earlier half of the time span, saves the ``model``, predicts the later half from the
 saved copy, and writes the ``scores`` of those predictions beside the raw forecast's.
+
+So that sensor spikes teach nothing, training counts errors only up to the limits that the jobs take as options and the
+models describe. ``math.inf``, or 1e999 on the command line, switches a limit off.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from windrow.models import rain_chance, temperature_bias, temperature_intervals
 from windrow.models.training import later_half, unpredicted
+from windrow.operators.quantiles import GRID_LIMIT
 from windrow.sources.stores import write_table
 from windrow.sources.tables import ENSEMBLE_FORECASTS, FORECAST_BLOCKS, STATION_OBS
 from windrow.workspace import materialize, output_root
@@ -23,25 +27,42 @@ CASE_KEY = ("station", "cycle_ts", "fhr")
 class Calibration(Protocol):
     """What a module of ``windrow.models`` offers to these jobs."""
 
-    def train(self, training: DataFrame, path: str) -> None: ...
+    def train(self, training: DataFrame, path: str, **limits: float) -> None: ...
 
     def predict(self, forecasts: DataFrame, path: str) -> DataFrame: ...
 
     def scores(self, predicted: DataFrame) -> DataFrame: ...
 
 
-def forecast_bias_correction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def forecast_bias_correction(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    error_limit_c: float = temperature_bias.ERROR_LIMIT_C,
+    quantile_limit: float = GRID_LIMIT,
+) -> DataFrame:
     """Learn the global model's temperature error at each station, and correct later forecasts by it."""
     root = output_root(spark, output_dir, "forecast_bias_correction")
     cases = temperature_bias.cases(FORECAST_BLOCKS.read(spark, data_dir), STATION_OBS.read(spark, data_dir))
-    return _calibrate(temperature_bias, cases, root, ["raw_c", "observed_c"], ["corrected_c"])
-
-
-def ensemble_spread_calibration(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    limits = {"error_limit_c": error_limit_c, "quantile_limit": quantile_limit}
+    return _calibrate(temperature_bias, cases, root, ["raw_c", "observed_c"], ["corrected_c"], **limits)
+
+
+def ensemble_spread_calibration(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    largest_error: float = temperature_intervals.LARGEST_ERROR,
+    smallest_size: float = temperature_intervals.SMALLEST_SIZE,
+    quantile_limit: float = GRID_LIMIT,
+) -> DataFrame:
     """Learn how ensemble spread maps to real error, and give later forecasts 80 percent temperature intervals."""
     root = output_root(spark, output_dir, "ensemble_spread_calibration")
     cases = temperature_intervals.cases(ENSEMBLE_FORECASTS.read(spark, data_dir), STATION_OBS.read(spark, data_dir))
-    return _calibrate(temperature_intervals, cases, root, ["mean_value", "observed"], ["q10", "q90"])
+    limits = {"largest_error": largest_error, "smallest_size": smallest_size, "quantile_limit": quantile_limit}
+    return _calibrate(temperature_intervals, cases, root, ["mean_value", "observed"], ["q10", "q90"], **limits)
 
 
 def rain_probability_calibration(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -52,14 +73,14 @@ def rain_probability_calibration(spark: SparkSession, data_dir: str, output_dir:
 
 
 def _calibrate(
-    model: Calibration, cases: DataFrame, root: str, given: Sequence[str], learned: Sequence[str]
+    model: Calibration, cases: DataFrame, root: str, given: Sequence[str], learned: Sequence[str], **limits: float
 ) -> DataFrame:
     cases = materialize(cases)
     is_held_out = later_half(cases, "forecast_ts")
     if is_held_out is None:
         predicted = unpredicted(cases, **dict.fromkeys(learned, "double"))
     else:
-        model.train(cases.where(~is_held_out), f"{root}/model")
+        model.train(cases.where(~is_held_out), f"{root}/model", **limits)
         predicted = model.predict(cases.where(is_held_out), f"{root}/model")
     write_table(model.scores(predicted), f"{root}/scores")
     return predicted.select(*CASE_KEY, *given, *learned)
