@@ -18,28 +18,43 @@ PASSAGE_BYTES = 240
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier learned from the data folder's labels rejects."""
+    """Drop the documents that a classifier learned from the data folder's labels rejects.
+
+    Null and empty texts stay, repeated rows share their fate, and without labels nothing is dropped.
+    """
     return toxicity.drop_toxic(docs, jobs.train_toxicity(docs, sf_dir))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in the case of A to Z, keep the one with the greatest id."""
+    """Of texts that differ only in the case of A to Z, keep the one with the greatest id.
+
+    Null and empty texts are copies of each other, and of a repeated row one stays.
+    """
     return exact_dedup.drop_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by five-word shingles that are 80 percent alike, keep the one with the least id."""
+    """Of documents linked by five-word shingles that are 80 percent alike, keep the one with the least id.
+
+    A text without words is linked with nothing and stays.
+    """
     return near_dedup.drop_near_copies(docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every long passage that occurs twice, recount the characters, and drop what is left empty."""
+    """Cut out every long passage that occurs twice, recount the characters, and drop what is left empty.
+
+    The count goes into ``n_chars``, a column that the documents must have. Null and empty texts stay as they are.
+    """
     recounted = F.coalesce(F.length("text").cast("long"), "n_chars")
     return suffix_dedup.cut_repeats(docs, PASSAGE_BYTES).withColumn("n_chars", recounted)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces in sequences of 4096 tokens."""
+    """Tokenize the documents and place their pieces in sequences of 4096 tokens.
+
+    A long text gives several pieces, a null or empty one a lone end token, and repeated rows are packed separately.
+    """
     return jobs.pack_documents(docs)
 
 
