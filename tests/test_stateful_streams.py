@@ -113,6 +113,6 @@ def test_every_gauge_gets_one_outcome_from_the_echoes_of_its_hour_and_the_state_
         (7, 0, None, "uncovered"),
     ]
     assert_matches_sql(checked, "stream_gauge_radar_check", data.path)
-    # Only the closing beat remains.
-    assert state_sizes(ProgressLog(spark, f"{out}/progress"))[-1] == 1
+    # Only the closing beat remains, once on each side.
+    assert state_sizes(ProgressLog(spark, f"{out}/progress"))[-1] == 2
     assert len(list(Path(out, "checkpoint/commits").glob("[0-9]*"))) > 3

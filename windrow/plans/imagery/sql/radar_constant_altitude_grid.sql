@@ -5,8 +5,10 @@ WITH numbered AS (
     SELECT station, scan_ts, (first_gate_m + (i - 1) * gate_spacing_m)::DOUBLE AS r,
         r * sin(radians(azimuth_deg)) AS east, r * cos(radians(azimuth_deg)) AS north,
         r * sin(radians(elevation_deg)) + r * r / 17000000 AS height,
-        nullif(reflectivity[i]::DOUBLE, 'NaN') AS z, nullif(velocity[i]::DOUBLE, 'NaN') AS v,
-        nullif(spectrum_width[i]::DOUBLE, 'NaN') AS s, (2 + abs(r) / 20000)::INT AS around
+        CASE WHEN isfinite(reflectivity[i]) THEN reflectivity[i]::DOUBLE END AS z,
+        CASE WHEN isfinite(velocity[i]) THEN velocity[i]::DOUBLE END AS v,
+        CASE WHEN isfinite(spectrum_width[i]) THEN spectrum_width[i]::DOUBLE END AS s,
+        (2 + abs(r) / 20000)::INT AS around
     FROM numbered
     WHERE coalesce(z, v, s) IS NOT NULL
 ), in_rows AS (
