@@ -1,7 +1,10 @@
 """The toxicity classifier. The abusive sentences are made up for the tests."""
 
+import math
+from itertools import combinations
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -72,3 +75,34 @@ def test_held_out_documents_of_the_sample_are_judged_well(spark, sample_data):
         *map(F.sum, [F.expr("toxic * predicted"), "predicted", "toxic"])
     ).first()
     assert hits > 0.95 * alarms and hits > 0.88 * toxic
+
+
+def test_no_small_change_of_the_weights_lowers_the_plainly_written_loss():
+    random = Random(3)
+    features = [random.sample(range(4), random.randrange(3)) for _ in range(60)]
+    cases = [
+        {"present": some, "length": 0.0, "count": 1, "toxic": int(random.random() < 0.1 + 0.4 * len(some))}
+        for some in features
+    ]
+    changes = [{"original": [0, 2], "swapped": [1, 2], "count": 3}]
+
+    def loss(*values):
+        *weights, bias = values
+        logits = [(bias + sum(weights[at] for at in case["present"]), case["toxic"]) for case in cases] + [(bias, 0)]
+        net = sum(toxicity.SPARSITY * weight + toxicity.RIDGE * weight**2 / 2 for weight in weights)
+        gap = 3 * (weights[0] - weights[1]) ** 2
+        return sum(math.log1p(math.exp(logit)) - toxic * logit for logit, toxic in logits) + gap + net
+
+    weights, _, bias = toxicity._fit(*map(pa.Table.from_pylist, (cases, changes)), np.full(4, 3.0), 1.0)
+    fitted = np.append(weights, bias)
+    assert weights.min() > 0
+    assert all(loss(*fitted) < loss(*fitted + step) for step in 0.02 * np.vstack([np.eye(5), -np.eye(5)]))
+
+
+def test_every_swapped_pair_of_the_sample_is_learned_from(spark, monkeypatch):
+    insults, given = ["idiot", "scum", "loser", "creep", "moron", "twit"], []
+    abuse = ". ".join(f"gay {' '.join(some)}" for size in (2, 3, 4) for some in combinations(insults, size))
+    docs = documents(spark, [f"{at} {abuse * (at % 2)}" for at in range(20)])
+    monkeypatch.setattr(toxicity, "_fit", lambda *tables: given.extend(tables) or (None, 0, 0))
+    toxicity.train(docs, frame(spark, LABELS, [(at, at % 2) for at in range(20)]), max_examples=20)
+    assert given[1].num_rows == 50

@@ -34,7 +34,6 @@ from windrow.llm.columns import text_of, unused_name
 from windrow.workspace import broadcast_if_few, materialize
 
 MAX_EXAMPLES = 20_000
-MAX_FEATURES = 2048
 THRESHOLD = 0.5
 PREFIX_LENGTHS = (3, 4, 5, 6, 7, 8)
 # A feature counts once for each different word that has it, up to this many times.
@@ -88,7 +87,8 @@ def train(
     """Learn from the whole texts of at most ``max_examples`` labelled documents, chosen by a hash of their ids.
 
     Labels other than 0 and 1, and null ids, are ignored. Equal texts count once, and if labels disagree the toxic one
-    holds. Without any label the model scores every text below the threshold.
+    holds; of different texts with one id, the least counts. That sample is the only bound: all its swapped sentences
+    and all features with enough evidence take part. Without any label, every text scores below the threshold.
     """
     examples = materialize(_sample(docs, labels, doc_id, text, label, max_examples))
     telling = _telling_features(examples)
@@ -105,17 +105,15 @@ def train(
     described = materialize(map_texts(examples, "text", describe, schema, ["toxic"]))
     cases = described.groupBy("toxic", "present", "length").count()
     changes = described.select(F.inline("pairs")).where("original != swapped").groupBy("original", "swapped").count()
-    cases, changes = (
-        rows.orderBy(F.desc("count"), F.xxhash64(*rows.columns)).limit(max_examples).toArrow()
-        for rows in (cases, changes)
-    )
+    cases, changes = (rows.orderBy(*rows.columns).toArrow() for rows in (cases, changes))
     return ToxicityModel(features, *_fit(cases, changes, telling["log_ratio"].to_numpy(), counterfactual_weight))
 
 
 def score(docs: DataFrame, model: ToxicityModel, text: str = "text", keep: Sequence[str] | None = None) -> DataFrame:
     """Add each whole text's ``score`` from 0 to 1, and ``predicted``: 1 if that is at least one half.
 
-    A null or empty text gets the model's lowest score. Rows are independent of each other.
+    A null or empty text gets the model's lowest score. Rows are independent, so repeated ones get equal scores.
+    A very long text needs memory in proportion to its words.
     """
     scored = map_texts(docs, text, lambda texts: [model.scores(texts)], "score double", keep)
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
@@ -170,7 +168,8 @@ def _sample(docs: DataFrame, labels: DataFrame, doc_id: str, text: str, label: s
     present = verdicts.join(docs.select(F.col(doc_id).alias("id")).distinct(), "id")
     chosen = broadcast_if_few(present.orderBy(F.xxhash64("id"), "id").limit(max_examples))
     labelled = docs.select(F.col(doc_id).alias("id"), text_of(text).alias("text")).join(chosen, "id")
-    return labelled.groupBy("text").agg(F.max("toxic").alias("toxic")).select("toxic", "text")
+    one_each = labelled.groupBy("id", "toxic").agg(F.min("text").alias("text"))
+    return one_each.groupBy("text").agg(F.max("toxic").alias("toxic")).select("toxic", "text")
 
 
 def _occurrences(texts: pa.Array, features: pa.Array | None = None) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -200,7 +199,7 @@ def _describe(texts: pa.Array, features: pa.Array) -> tuple[pa.ListArray, np.nda
 
 
 def _telling_features(examples: DataFrame) -> pa.Table:
-    """The features that are most clearly commoner in toxic texts than in others, with the ``log_ratio`` of the two."""
+    """All features that are clearly commoner in toxic texts than in others, with the ``log_ratio`` of the two."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
@@ -218,7 +217,7 @@ def _telling_features(examples: DataFrame) -> pa.Table:
     log_ratio = F.log((toxic + 0.5) / (n_toxic + 1)) - F.log((clean + 2) / (n_clean + 1))
     rated = counts.agg(evidence.alias("evidence"), log_ratio.alias("log_ratio"))
     telling = rated.where((F.col("evidence") >= MIN_EVIDENCE) & (F.col("log_ratio") > 0))
-    return telling.orderBy(F.desc("evidence"), "feature").limit(MAX_FEATURES).toArrow()
+    return telling.orderBy(F.desc("evidence"), "feature").toArrow()
 
 
 def _log_likelihood(*counts: Column) -> Column:
