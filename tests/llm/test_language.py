@@ -1,9 +1,11 @@
 """Forward-backward against enumeration, and language identification on held-out text."""
 
+from dataclasses import replace
 from itertools import pairwise, product
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,3 +68,17 @@ def test_held_out_documents_of_the_sample_are_identified(spark, sample_data):
     folder = str(sample_data / "sf0.01")
     predicted = jobs.document_languages(spark, folder).join(jobs.read_table(spark, folder, "documents"), "doc_id")
     assert predicted.where("held_out").agg(F.avg(F.expr("int(lang = lang_pred)"))).first()[0] > 0.98
+
+
+def test_every_word_of_a_chosen_text_is_learned_from_in_several_shards(spark):
+    texts = {lang: prose(Random(4), 3000, syllables) for lang, syllables in SYLLABLES.items()}
+    labelled = frame(spark, LABELLED, [(1, text, lang) for lang, text in texts.items()])
+    runs = rows(language._sample_runs(labelled, "text", "lang", "doc_id", 10))
+    assert sorted(word for _, words in runs for word in words) == sorted(" ".join(texts.values()).split())
+    unseen = pa.array([prose(Random(5), 6, syllables) for syllables in SYLLABLES.values()])
+    assert language.train(labelled, shard_runs=200)(unseen)[0].to_pylist() == list(SYLLABLES)
+
+
+def test_a_tie_goes_to_the_first_language_by_name(model):
+    undecided = replace(model, weights=0 * model.weights, transitions=0 * model.transitions)
+    assert undecided(pa.array(["word"]))[0].to_pylist() == ["east"]

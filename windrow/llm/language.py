@@ -2,7 +2,9 @@
 
 A word's features are its character n-grams, its prefixes and suffixes, the word itself, and the language whose lexicon
 holds it. Learned transitions let neighbours settle words that several languages share. Labels exist only for whole
-documents, so training splices runs of words from documents of different languages into code-switched sequences.
+documents, so training splices runs of words from documents of different languages into code-switched sequences. The
+runs are dealt into shards, each of which is fitted in a task, and the weights are averaged (Mann et al., "Efficient
+Large-Scale Distributed Training of Conditional Maximum Entropy Models", 2009).
 """
 
 from __future__ import annotations
@@ -10,7 +12,6 @@ from __future__ import annotations
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +21,11 @@ from pyspark.sql import functions as F
 
 from windrow.llm.batches import Words, bounds_of, map_texts, mix, owners, split_words, utf8
 from windrow.llm.crf import forward_backward
+from windrow.workspace import materialize
 
 UNDETERMINED = "und"
 MAX_DOCUMENTS = 4000
-RUNS_PER_DOCUMENT = 4
+SHARD_RUNS = 4096
 RUN_WORDS = 16
 RUNS_PER_SEQUENCE = 3
 SEQUENCES_PER_STEP = 64
@@ -85,21 +87,38 @@ class LanguageModel:
 
 
 def train(
-    docs: DataFrame, text: str = "text", lang: str = "lang", doc_id: str = "doc_id", max_documents: int = MAX_DOCUMENTS
+    docs: DataFrame,
+    text: str = "text",
+    lang: str = "lang",
+    doc_id: str = "doc_id",
+    max_documents: int = MAX_DOCUMENTS,
+    shard_runs: int = SHARD_RUNS,
 ) -> LanguageModel:
-    """Learn from at most ``max_documents`` rows with a language, chosen by hash and about equally many of each.
+    """Learn from every word of about ``max_documents`` rows with a language, chosen by hash and equally many of each.
 
-    Each gives a few runs of words from all over its text. With nothing to learn from, the model answers ``und``.
+    Equal runs of words count once, and so do repeated rows. A task holds about ``shard_runs`` runs, however long the
+    texts are. With nothing to learn from, the model answers ``und``.
     """
-    runs = _sample_runs(docs, text, lang, doc_id, max_documents)
-    languages = sorted(set(runs["lang"].to_pylist()))
-    labels = pc.index_in(runs["lang"], pa.array(languages, pa.string())).to_numpy()
-    words = runs["words"].combine_chunks()
-    weights, transitions = np.zeros((len(languages), 1 << HASH_BITS)), np.zeros((len(languages), len(languages)))
-    model = LanguageModel(languages, *_lexicon(words, labels, len(languages)), weights, transitions)
-    if languages:
-        _fit(model, words, labels)
-    return model
+    runs = materialize(_sample_runs(docs, text, lang, doc_id, max_documents))
+    languages, n_runs = runs.agg(F.sort_array(F.collect_set("lang")), F.count("*")).first()
+    labelled = runs.select("words", (F.array_position(F.lit(languages or [""]), F.col("lang")) - 1).alias("label"))
+    lexicon, width = _lexicon(labelled), (1 << HASH_BITS) + len(languages)
+
+    def model_of(parameters: np.ndarray) -> LanguageModel:
+        return LanguageModel(languages, *lexicon, *np.hsplit(parameters.reshape(-1, width), [1 << HASH_BITS]))
+
+    def fit_shard(shard: pa.Table) -> pa.Table:
+        parameters, shard = np.zeros(len(languages) * width), shard.sort_by("draw")
+        _fit(model_of(parameters), shard["words"].combine_chunks(), shard["label"].to_numpy())
+        return pa.table({"at": np.flatnonzero(parameters), "share": parameters[parameters != 0] * len(shard) / n_runs})
+
+    drawn = labelled.withColumn("draw", F.xxhash64("words", "label"))
+    shares = drawn.groupBy(
+        F.pmod("draw", F.lit(n_runs // shard_runs + 1))
+    ).applyInArrow(fit_shard, "at long, share double")
+    mixed, parameters = shares.groupBy("at").sum("share").toArrow(), np.zeros(len(languages) * width)
+    parameters[mixed[0].to_numpy()] = mixed[1].to_numpy()
+    return model_of(parameters)
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text", keep: Sequence[str] | None = None) -> DataFrame:
@@ -107,6 +126,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", keep: Se
 
     ``lang_pred`` has the greatest expected share of the words, which is the ``score``; a tie goes to the first
     language by name. Only words with a letter count, from 0. A text without any, or null, is ``und`` with score 0.
+    Repeated rows get equal results. A very long text is labelled whole, at some 60 bytes of memory for each of its own.
     """
     return map_texts(docs, text, model, PREDICTION, keep, SLICE_CELLS // max(len(model.languages), 4))
 
@@ -125,15 +145,15 @@ def _spans(labels: np.ndarray, bounds: np.ndarray, names: pa.Array) -> pa.ListAr
     return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds).astype(np.int32), spans)
 
 
-def _sample_runs(docs: DataFrame, text: str, lang: str, doc_id: str, max_documents: int) -> pa.Table:
-    def runs_of(texts: pa.Array) -> list[list]:
+def _sample_runs(docs: DataFrame, text: str, lang: str, doc_id: str, max_documents: int) -> DataFrame:
+    """The chosen texts, cut from end to end into runs of ``words``. A run that a ``lang`` has again is given once."""
+
+    def runs_of(texts: pa.Array) -> list[pa.ListArray]:
         words = _words_with_letters(texts)
-        spelled = words.distinct.take(words.index)
-        runs = []
-        for start, end in pairwise(words.bounds):
-            stride = max(RUN_WORDS, -(-(end - start) // RUNS_PER_DOCUMENT))
-            runs.append([spelled[at : min(at + RUN_WORDS, end)].to_pylist() for at in range(start, end, stride)])
-        return [runs]
+        starts = np.flatnonzero((np.arange(len(words.index)) - words.bounds[owners(words.bounds)]) % RUN_WORDS == 0)
+        run_bounds = np.append(starts, len(words.index)).astype(np.int32)
+        runs = pa.ListArray.from_arrays(run_bounds, words.distinct.take(words.index))
+        return [pa.ListArray.from_arrays(np.searchsorted(starts, words.bounds).astype(np.int32), runs)]
 
     draw = F.shiftrightunsigned(F.xxhash64(doc_id, text), 11) / (1 << 53)
     named = docs.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text"), draw.alias("draw"))
@@ -143,26 +163,25 @@ def _sample_runs(docs: DataFrame, text: str, lang: str, doc_id: str, max_documen
     ranked = named.join(F.broadcast(docs.sparkSession.createDataFrame(sizes, counts.schema)), "lang")
     ranked = ranked.withColumn("rank", F.col("draw") * F.col("count"))
     chosen = ranked.where(F.col("rank") <= max_documents / max(sizes.num_rows, 1))
-    runs = map_texts(chosen, "text", runs_of, "runs array<array<string>>", ["lang", "rank"])
-    return runs.orderBy("rank", "lang").limit(max_documents).select("lang", F.explode("runs").alias("words")).toArrow()
+    runs = map_texts(chosen, "text", runs_of, "runs array<array<string>>", ["lang"])
+    return runs.select("lang", F.explode("runs").alias("words")).distinct()
 
 
-def _lexicon(runs: pa.ListArray, labels: np.ndarray, n_languages: int) -> tuple[pa.Array, np.ndarray]:
-    """The words that are common in some language, and the language in which each is commonest."""
-    words = runs.flatten().dictionary_encode()
-    counts = np.zeros((len(words.dictionary), max(n_languages, 1)), np.int32)
-    np.add.at(counts, (words.indices.to_numpy(), labels[pc.list_parent_indices(runs).to_numpy()]), 1)
-    is_common = counts.max(axis=1) >= MIN_LEXICON_COUNT
-    return words.dictionary.filter(is_common), counts[is_common].argmax(axis=1)
+def _lexicon(runs: DataFrame) -> tuple[pa.Array, np.ndarray]:
+    """The words that are common in some language, and the ``label`` of that in which each is commonest."""
+    counts = runs.select("label", F.explode("words").alias("word")).groupBy("word", "label").count()
+    common = counts.where(F.col("count") >= MIN_LEXICON_COUNT).groupBy("word")
+    entries = common.agg(F.max_by("label", F.struct("count", -F.col("label")))).toArrow()
+    return entries[0].combine_chunks(), entries[1].to_numpy()
 
 
 def _fit(model: LanguageModel, runs: pa.ListArray, labels: np.ndarray) -> None:
-    """Raise the likelihood of randomly spliced runs by AdaGrad steps, in place."""
-    random = np.random.default_rng(0)
-    runs_per_step = SEQUENCES_PER_STEP * RUNS_PER_SEQUENCE
+    """Raise the likelihood of the runs, spliced in random order, by AdaGrad steps, in place."""
+    random, runs_per_step = np.random.default_rng(0), SEQUENCES_PER_STEP * RUNS_PER_SEQUENCE
+    n_steps = max(MIN_STEPS, EPOCHS * len(runs) // runs_per_step)
+    turns = np.concatenate([random.permutation(len(runs)) for _ in range(n_steps * runs_per_step // len(runs) + 1)])
     weight_energy, transition_energy = np.full_like(model.weights, 1.0), np.full_like(model.transitions, 1.0)
-    for _ in range(max(MIN_STEPS, EPOCHS * len(runs) // runs_per_step)):
-        chosen = random.integers(len(runs), size=runs_per_step)
+    for chosen in turns[: n_steps * runs_per_step].reshape(n_steps, -1):
         spliced = runs.take(chosen)
         words, run_bounds = spliced.flatten(), spliced.offsets.to_numpy()
         truth = np.eye(len(model.languages))[labels[chosen][owners(run_bounds)]]
