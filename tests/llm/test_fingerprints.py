@@ -56,3 +56,10 @@ def test_an_empty_table_gives_no_rows_and_the_plan_has_no_python_or_shuffle(spar
     compared = fingerprints.compare_texts(spark.read.parquet(str(sample_data / "sf0.001/documents.parquet")), {})
     plan = compared._jdf.queryExecution().executedPlan().toString()
     assert not any(word in plan for word in ("Python", "Arrow", "Exchange"))
+
+
+def test_texts_too_short_for_a_sketch_are_like_their_copies_only(spark):
+    others = ["hello world", "quarterly revenue rose by nine percent", None]
+    pairs = frame(spark, PAIRS, [(at, "hello world", other) for at, other in enumerate(others)])
+    compared = fingerprints.compare_texts(pairs, {"other": "other"}, scale=1 << 40)
+    assert rows(compared, "pair", "near_other", "contained_in_other") == [(0, 1, 1), (1, 0, 0), (2, 0, 0)]

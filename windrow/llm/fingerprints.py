@@ -38,6 +38,15 @@ def sketch(text: str, shingle_words: int = SHINGLE_WORDS, scale: int = SCALE) ->
     return F.sort_array(F.array_distinct(coarsen(F.transform(F.array(words), hashes)[0], scale)))
 
 
+def fingerprint(hashes: Column, text: str) -> Column:
+    """The sketch of a text or, if that is empty although the text has words, one hash of the whole text.
+
+    That hash is negative and so in no sketch: such a text is like its copies and like nothing else.
+    """
+    whole = F.array(F.xxhash64(text_of(text)).bitwiseOR(F.lit(-HASH_RANGE)))
+    return F.when((F.size(hashes) == 0) & text_of(text).rlike(r"\S"), whole).otherwise(hashes)
+
+
 def coarsen(hashes: Column, scale: int) -> Column:
     """The sketch that the same text has at a greater scale."""
     return F.filter(hashes, lambda value: value <= (HASH_RANGE - 1) // scale)
@@ -55,7 +64,7 @@ def containment(part: Column, whole: Column) -> Column:
 
 
 def resemblance(left: Column, right: Column) -> Column:
-    """The estimated Jaccard similarity of the shingles behind two sketches; 1 if both are empty."""
+    """The estimated Jaccard similarity of the shingles behind two fingerprints; 1 if both texts are blank."""
     shared = F.size(F.array_intersect(left, right))
     return F.coalesce(F.try_divide(shared, F.size(F.array_union(left, right))), F.lit(1.0))
 
@@ -76,6 +85,7 @@ def compare_texts(
 
     For every ``name: column`` of ``others`` this adds ``<name>_fingerprint``, the resemblance ``near_<name>`` and
     ``contained_in_<name>``. Rows are independent, so repeated rows give repeated results and nothing is shuffled.
+    A very long text needs some tens of bytes of memory for each of its words.
     """
     own = unused_name(docs, "sketch")
     theirs = {name: unused_name(docs, f"sketch_{name}") for name in others}
@@ -86,4 +96,5 @@ def compare_texts(
         added[f"near_{name}"] = resemblance(F.col(own), F.col(other))
         added[f"contained_in_{name}"] = containment(F.col(own), F.col(other))
     sketched = docs.withColumns({name: sketch(column, shingle_words, scale) for name, column in sketches.items()})
-    return sketched.withColumns(added).drop(*sketches)
+    marked = sketched.withColumns({name: fingerprint(F.col(name), column) for name, column in sketches.items()})
+    return marked.withColumns(added).drop(*sketches)
