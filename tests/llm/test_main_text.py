@@ -2,12 +2,16 @@
 
 import html
 import re
+from itertools import pairwise
+from random import Random
 
+import numpy as np
 import pytest
 
 from tests.comparing import rows
 from tests.llm.corpus import documents
 from windrow.llm import jobs, main_text
+from windrow.llm.html_blocks import FEATURES, describe, read_blocks
 
 LONG = "The wind went to the south in the evening and the glass fell fast until well after midnight, so we stayed in."
 MENU = "".join(f'<li><a href="/{word}">{word}</a>' for word in ("Home", "Boats", "Tides", "Contact"))
@@ -77,3 +81,51 @@ def test_the_sample_pages_give_their_articles(spark, sample_data):
 def test_empty_tables(spark, tree):
     assert rows(main_text.extract(documents(spark, []), tree, html="text")) == []
     assert main_text.train(main_text.labelled_blocks(spark).limit(0)) is True
+
+
+def test_misleading_markup_does_not_overrule_the_shape_of_the_text(spark, tree):
+    story = f"<h1>Storm day</h1><p>{LONG}</p><p>{LONG} {LONG}</p>"
+    legal = '<a href="/p">Privacy</a> | <a href="/t">Terms</a>'
+    pages = [
+        f'<div id="main"><ul>{MENU}</ul>{story}<div>{legal}</div></div>',
+        f'<article>{story}<span class="ad">Buy boots now</span></article>',
+        f'<article><h1>Storm <span class="ad">Buy boots now</span> day</h1><p>{LONG}<p>{LONG} {LONG}</article>',
+        f'<article><h1>Storm day</h1><p>{LONG}</p><section id="related-work"><p>{LONG} {LONG}</p></section></article>',
+        f"<form><ul>{MENU}</ul>{story}<div>{legal}</div></form>",
+        f"<form><nav>{MENU}</nav><article>{story.replace('h1', 'h2')}</article><aside>{LONG}</aside></form>",
+    ]
+    extracted = main_text.extract(documents(spark, pages), tree, html="text")
+    assert rows(extracted, "doc_id", "text") == [(at, f"Storm day\n{LONG}\n{LONG} {LONG}") for at in range(len(pages))]
+
+
+def test_links_and_word_counts_decide_with_and_without_markup(tree):
+    def kept(page, **changes):
+        described = (dict(zip(FEATURES, values)) | changes for values in describe(read_blocks(page)))
+        return [main_text.decide(tree, list(values.values())) for values in described]
+
+    marked, plain = f"<article><p>{LONG}<p>{LONG}</article>", f"<p>{LONG}<p>{LONG}"
+    assert kept(marked) == kept(marked, link_density=0.25) == kept(plain) == [True, True]
+    assert kept(marked, link_density=1) == [False, False]
+    assert not kept(plain, n_words=5)[-1]
+
+
+def test_the_tree_is_the_one_that_trying_every_split_gives():
+    def grow(examples, depth):
+        n_main = sum(is_main for _, is_main in examples)
+        leaf = 2 * n_main >= len(examples), min(n_main, len(examples) - n_main) + main_text.LEAF_COST
+        splits = []
+        for feature in range(3 if depth else 0):
+            for low, high in pairwise(sorted({values[feature] for values, _ in examples})):
+                sides = [[one for one in examples if (one[0][feature] > low) == is_above] for is_above in (False, True)]
+                counts = [(len(side), sum(is_main for _, is_main in side)) for side in sides]
+                splits.append((sum(main * (n - main) / n for n, main in counts), feature, (low + high) / 2, sides))
+        if not splits:
+            return leaf
+        _, feature, threshold, sides = min(splits)
+        trees, costs = zip(*(grow(side, depth - 1) for side in sides))
+        return (main_text.Split(feature, threshold, *trees), sum(costs)) if sum(costs) < leaf[1] else leaf
+
+    random = Random(1)
+    values = [[random.randrange(9) for _ in range(3)] for _ in range(400)]
+    labels = [a + b > 2 * c + random.gauss(0, 1) for a, b, c in values]
+    assert main_text._grow(np.array(values), np.array(labels), 5) == grow(list(zip(values, labels)), 5)

@@ -16,7 +16,6 @@ UNREAD_TAGS = frozenset(
     "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
 )
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-PROSE_TAGS = frozenset("blockquote dd dt figcaption li p pre td th".split())
 FURNITURE_TAGS = frozenset("address aside dialog footer form menu nav".split())
 PAGE_TAGS = frozenset("body head html".split())
 # The open elements that a start tag ends although their end tag is missing.
@@ -29,12 +28,14 @@ IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
 }
 # Words that sites use in class, id and role for the parts around an article, and for the article itself.
-FURNITURE_NAMES = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies copyright disclaimer foot footer gdpr login masthead menu modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo recommended related replies reply search share sharing "
-    "side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+ADVERT_NAMES = frozenset("ad ads adsbygoogle advert advertisement advertising promo sponsor sponsored".split())
+FURNITURE_NAMES = ADVERT_NAMES | frozenset(
+    "banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
+    "disclaimer footer gdpr login masthead menu modal nav navbar navigation newsletter notice pager pagination popup "
+    "replies reply sidebar signup subscribe toolbar topbar widget".split()
 )
+# Beside other words, these may as well name a section of the article, as in "related-work".
+DOUBTFUL_NAMES = frozenset("foot recommended related search share sharing side social".split())
 ARTICLE_NAMES = frozenset("article content entry main post story".split())
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 LAYOUT_NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
@@ -43,9 +44,11 @@ UNFINISHED_MARKUP = re.compile(r"<[a-zA-Z/!?]")
 # Scripts that do not separate words count one word for this many characters.
 LONGEST_WORD = 12
 LEAST_ARTICLE_SHARE = 0.1
+# With this many words outside it for each one inside, an element does not wrap the page.
+LOOSE_SHARE = 0.25
 FEATURES = (
     "n_words link_density previous_words previous_link_density next_words next_link_density "
-    "is_heading is_prose article_side"
+    "is_heading furniture_mark has_doubtful_name article_mark is_beside_article n_marked_parts"
 ).split()
 
 
@@ -53,7 +56,7 @@ class Place(NamedTuple):
     """What the open elements say about the text inside.
 
     ``article`` grows with how plainly they call it the article. ``furniture`` is the number of the innermost one that
-    calls it something else, or 0.
+    calls it something else, or 0; ``is_doubtful`` tells that one of them may do so.
     """
 
     tag: str = ""
@@ -61,6 +64,7 @@ class Place(NamedTuple):
     is_unread: bool = False
     in_link: bool = False
     furniture: int = 0
+    is_doubtful: bool = False
     article: int = 0
 
 
@@ -89,19 +93,20 @@ def read_blocks(html: str) -> list[Block]:
         reader.reset()
     reader.close()
     reader.end_block()
-    return _unwrapped(reader.blocks)
+    return reader.blocks
 
 
 def describe(blocks: list[Block]) -> list[tuple[float, ...]]:
     """The ``FEATURES`` of each block.
 
-    ``article_side`` is 1 inside what the page marks as its article, -1 outside it and in the parts that it marks as
-    something else, and otherwise 0. A mark on very little of the page's text, such as a teaser, is not believed.
+    ``article_mark`` is how plainly the markup calls the block the article, and ``is_beside_article`` whether it says
+    so more plainly of another part that is more than a teaser. ``furniture_mark`` is explained in ``_furniture_marks``,
+    and ``n_marked_parts`` tells how much the page marks at all.
     """
     words_by_mark: Counter[int] = Counter()
+    marks = _furniture_marks(blocks)
     for block in blocks:
-        if not block.place.furniture:
-            words_by_mark[block.place.article] += block.n_unlinked_words
+        words_by_mark[block.place.article] += block.n_unlinked_words * (1 - marks[block.place.furniture])
     enough = LEAST_ARTICLE_SHARE * words_by_mark.total()
     plainest = max((mark for mark, n_words in words_by_mark.items() if n_words > enough), default=0)
     shapes = [(0, 0.0), *((block.n_words, block.link_density) for block in blocks), (0, 0.0)]
@@ -111,30 +116,32 @@ def describe(blocks: list[Block]) -> list[tuple[float, ...]]:
             *shapes[at],
             *shapes[at + 2],
             place.block_tag in HEADING_TAGS,
-            place.block_tag in PROSE_TAGS,
-            -1 if place.furniture or place.article < plainest else min(plainest, 1),
+            marks[place.furniture],
+            place.is_doubtful,
+            place.article,
+            place.article < plainest,
+            len(marks) - 1 + (plainest > 1),
         )
         for at, (_, _, place) in enumerate(blocks)
     ]
 
 
-def _unwrapped(blocks: list[Block]) -> list[Block]:
-    """Disbelieve a furniture mark that wraps the article itself, such as a form around the whole page.
+def _furniture_marks(blocks: list[Block]) -> dict[int, float]:
+    """How much it says, from 0 to 1, that an element is marked as something other than the article.
 
-    Such an element holds a headline inside an article mark and more text than lies outside all furniture, where
-    nothing is marked as the article.
+    Sites also put such marks on what wraps the whole page, such as a form. So if only furniture has headings or article
+    marks, the mark on the fullest such element counts the less, the fewer words lie outside all furniture.
     """
-    outside = [block for block in blocks if not block.place.furniture]
-    wrapper = next((place.furniture for *_, place in blocks if place.block_tag == "h1" and place.article), 0)
-    if not wrapper or any(block.place.article for block in outside):
-        return blocks
-    n_inside = sum(block.n_unlinked_words for block in blocks if block.place.furniture == wrapper)
-    if n_inside <= sum(block.n_unlinked_words for block in outside):
-        return blocks
-    return [
-        block._replace(place=block.place._replace(furniture=0)) if block.place.furniture == wrapper else block
-        for block in blocks
-    ]
+    n_words: Counter[int] = Counter()
+    for block in blocks:
+        n_words[block.place.furniture] += block.n_unlinked_words
+    places, marks = [block.place for block in blocks], dict.fromkeys(n_words, 1.0)
+    rivals = {place.furniture for place in places if place.article or place.block_tag in HEADING_TAGS}
+    rivals = rivals or {place.furniture for place in places if place.block_tag == "p"}
+    if rivals and 0 not in rivals:
+        fullest = max(sorted(rivals), key=n_words.get)
+        marks[fullest] = min(n_words[0] / (LOOSE_SHARE * n_words[fullest] + 1), 1.0)
+    return marks | {0: 0.0}
 
 
 class _BlockReader(HTMLParser):
@@ -144,9 +151,8 @@ class _BlockReader(HTMLParser):
         self.open = [Place()]
         self.n_open: Counter[str] = Counter()
         self.n_elements = 0
-        self.parts: list[str] = []
-        self.n_linked = 0
-        self.place = Place()
+        # The text of the open block, apart from that of any inline advert in it.
+        self.parts: dict[int, list[tuple[str, Place]]] = {}
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -173,19 +179,18 @@ class _BlockReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         place = self.open[-1]
         if not place.is_unread:
-            self.parts.append(data)
-            self.place = place
-            if place.in_link:
-                self.n_linked += len(" ".join(data.split()))
+            self.parts.setdefault(place.furniture, []).append((data, place))
 
     def parse_marked_section(self, start: int, report: bool = True) -> int:
         """Skip ``<![...>`` as browsers do; the base class fails on most of them."""
         return self.parse_bogus_comment(start)
 
     def end_block(self) -> None:
-        if text := " ".join("".join(self.parts).split()):
-            self.blocks.append(Block(text, min(self.n_linked / len(text), 1.0), self.place))
-        self.parts, self.n_linked = [], 0
+        for parts in self.parts.values():
+            if text := " ".join("".join(data for data, _ in parts).split()):
+                n_linked = sum(len(" ".join(data.split())) for data, place in parts if place.in_link)
+                self.blocks.append(Block(text, min(n_linked / len(text), 1.0), parts[-1][1]))
+        self.parts = {}
 
 
 def _enter(outer: Place, tag: str, attrs: dict[str, str | None], element_no: int) -> Place:
@@ -196,9 +201,12 @@ def _enter(outer: Place, tag: str, attrs: dict[str, str | None], element_no: int
         is_unread = is_unread or "hidden" in attrs or bool(HIDING_STYLE.search(attrs.get("style") or ""))
     if tag in INLINE_TAGS or is_unread:
         in_link = outer.in_link or "href" in attrs
-        return Place(tag, outer.block_tag, is_unread, in_link, outer.furniture, outer.article)
+        furniture = outer.furniture if names.isdisjoint(ADVERT_NAMES) else element_no
+        return Place(tag, outer.block_tag, is_unread, in_link, furniture, outer.is_doubtful, outer.article)
     article = 3 if tag == "article" else 2 if tag == "main" else int(not names.isdisjoint(ARTICLE_NAMES))
     is_page_header = (tag == "header" or "header" in names) and not outer.article and not article
-    is_furniture = tag in FURNITURE_TAGS or is_page_header or not names.isdisjoint(FURNITURE_NAMES)
+    is_named = not names.isdisjoint(FURNITURE_NAMES) or (bool(names) and names <= DOUBTFUL_NAMES)
+    is_furniture = tag in FURNITURE_TAGS or is_page_header or is_named
     furniture = 0 if tag == "main" else element_no if is_furniture else outer.furniture
-    return Place(tag, tag, False, outer.in_link, furniture, max(outer.article, article))
+    is_doubtful = article < 2 and (outer.is_doubtful or not names.isdisjoint(DOUBTFUL_NAMES))
+    return Place(tag, tag, False, outer.in_link, furniture, is_doubtful, max(outer.article, article))

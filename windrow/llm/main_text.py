@@ -8,10 +8,11 @@ Features", 2010). Pages are independent, so nothing is shuffled.
 from __future__ import annotations
 
 import tomllib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import compress
 from pathlib import Path
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,10 @@ from windrow.llm.html_blocks import FEATURES, Block, describe, read_blocks
 LABELLED_PAGES_FILE = Path(__file__).parent / "resources" / "labelled_pages.toml"
 MAIN_TEXT_MARK = "¶"
 MAX_BLOCKS = 100_000
-MAX_DEPTH = 10
+MAX_DEPTH = 16
+EXCERPTS = 2
+# A split stays only if it spares this many errors for each leaf that it adds.
+LEAF_COST = 3.0
 
 
 @dataclass(frozen=True)
@@ -40,16 +44,12 @@ class Split:
 def labelled_blocks(spark: SparkSession, pages_file: str | Path = LABELLED_PAGES_FILE) -> DataFrame:
     """The ``FEATURES`` and ``is_main`` of the blocks of pages in which a pilcrow starts each block of main text.
 
-    Many sites name nothing, so each page is also described without what its markup says about the article, and
-    without what it says about the article and the parts around it.
+    Markup is often absent or misleading, so each page is also described without what its markup says, with all of it
+    marked as content, and inside a form. Where markup is plain, shapes mislead instead, as footers can be long and
+    paragraphs short: so each page also gives some excerpts in which the blocks have exchanged their lengths.
     """
-    rows = []
-    for html in tomllib.loads(Path(pages_file).read_text(encoding="utf-8"))["pages"]:
-        blocks = read_blocks(html)
-        for forgotten in ({}, {"article": 0}, {"article": 0, "furniture": 0}):
-            seen = [Block(text, link_density, place._replace(**forgotten)) for text, link_density, place in blocks]
-            labels = [block.text.startswith(MAIN_TEXT_MARK) for block in blocks]
-            rows += [(*map(float, values), is_main) for values, is_main in zip(describe(seen), labels, strict=True)]
+    pages = tomllib.loads(Path(pages_file).read_text(encoding="utf-8"))["pages"]
+    rows = [row for html in pages for row in _examples(html)]
     return spark.createDataFrame(pa.table(list(map(list, zip(*rows, strict=True))), names=[*FEATURES, "is_main"]))
 
 
@@ -61,13 +61,14 @@ def train(blocks: DataFrame, max_blocks: int = MAX_BLOCKS, max_depth: int = MAX_
     complete = blocks.select(*FEATURES, "is_main").dropna()
     table = complete.orderBy(F.xxhash64(*complete.columns)).limit(max_blocks).toArrow()
     values = np.column_stack([table[name].to_numpy() for name in FEATURES]).astype(float)
-    return _grow(values, table["is_main"].to_numpy().astype(bool), max_depth)
+    return _grow(values, table["is_main"].to_numpy().astype(bool), max_depth)[0]
 
 
 def extract(pages: DataFrame, tree: Split | bool, html: str = "html", keep: Sequence[str] | None = None) -> DataFrame:
     """Add the ``text`` of each whole page: its main blocks in order, joined by line feeds.
 
     A null or empty page, or one without main text, gives the empty text. Broken markup is read as far as it goes.
+    Repeated rows give equal texts. A very long page is read in linear time, with a few times its size in memory.
     """
 
     def main_text(page: str) -> str:
@@ -84,26 +85,46 @@ def decide(tree: Split | bool, values: Sequence[float]) -> bool:
     return tree
 
 
-def _grow(values: np.ndarray, is_main: np.ndarray, depth: int) -> Split | bool:
-    """Split off the largest side that is of one kind, if that is a sixth of the rows, or else by least Gini impurity.
+def _examples(html: str) -> Iterator[tuple]:
+    """The rows of ``labelled_blocks`` for one page."""
+    blocks, in_form, random = read_blocks(html), read_blocks(f"<form>{html}"), Random(html)
+    labels, texts = [block.text.startswith(MAIN_TEXT_MARK) for block in blocks], [block.text for block in blocks]
 
-    A marker that is never wrong thus decides alone, and word counts are not learned for the cases that it settles.
+    def marked(seen: list[Block], **marks: int) -> list[Block]:
+        return [block._replace(place=block.place._replace(**marks)) for block in seen]
+
+    def rows_of(view: list[Block], share: float = 1.0) -> Iterator[tuple]:
+        is_shown = [random.random() < share for _ in view]
+        described = zip(describe(list(compress(view, is_shown))), compress(labels, is_shown), strict=True)
+        return ((*map(float, values), is_main) for values, is_main in described)
+
+    unnamed = marked(blocks, furniture=0, is_doubtful=False, article=0)
+    for view in (blocks, marked(blocks, article=0), unnamed, marked(unnamed, article=1), in_form):
+        yield from rows_of(view)
+    for _ in range(EXCERPTS):
+        exchanged = [block._replace(text=text) for block, text in zip(blocks, random.sample(texts, len(texts)))]
+        for view in (exchanged, marked(exchanged, article=0), unnamed):
+            yield from rows_of(view, random.random())
+
+
+def _grow(values: np.ndarray, is_main: np.ndarray, depth: int) -> tuple[Split | bool, float]:
+    """The pruned tree and its cost in errors and leaves. A leaf whose blocks are evenly mixed is main text.
+
+    A node splits by least Gini impurity; of equal splits, that on the first feature and then the lowest wins.
     """
-    majority = bool(2 * is_main.sum() >= len(is_main))
-    if not depth or is_main.all() or not is_main.any():
-        return majority
+    n_main = int(is_main.sum())
+    leaf = 2 * n_main >= len(is_main), min(n_main, len(is_main) - n_main) + LEAF_COST
     options = []
-    for feature, column in enumerate(values.T):
+    for feature, column in enumerate(values.T if depth and 0 < n_main < len(is_main) else []):
         levels, level_no = np.unique(column, return_inverse=True)
         n_low, main_low = (np.cumsum(np.bincount(level_no, weights))[:-1] for weights in (None, is_main))
-        sides = [(n_low, main_low), (len(is_main) - n_low, is_main.sum() - main_low)]
-        impurity = sum(main * (n - main) / n for n, main in sides)
-        settled = sum(n * ((main * (n - main) == 0) & (6 * n >= len(is_main))) for n, main in sides)
-        thresholds = (levels[:-1] + levels[1:]) / 2
-        options += [(-n, cost, feature, at) for n, cost, at in zip(settled, impurity, thresholds, strict=True)]
+        impurity = sum(
+            main * (n - main) / n for n, main in [(n_low, main_low), (len(is_main) - n_low, n_main - main_low)]
+        )
+        options += [(cost, feature, at) for cost, at in zip(impurity, (levels[:-1] + levels[1:]) / 2, strict=True)]
     if not options:
-        return majority
-    *_, feature, threshold = min(options)
+        return leaf
+    _, feature, threshold = min(options)
     is_low = values[:, feature] <= threshold
-    at_most, above = (_grow(values[side], is_main[side], depth - 1) for side in (is_low, ~is_low))
-    return Split(feature, float(threshold), at_most, above)
+    sides, costs = zip(*(_grow(values[side], is_main[side], depth - 1) for side in (is_low, ~is_low)), strict=True)
+    return (Split(feature, float(threshold), *sides), sum(costs)) if sum(costs) < leaf[1] else leaf
