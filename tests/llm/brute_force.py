@@ -63,7 +63,9 @@ def triplets(table, is_anchor, mining):
         for vec_id, vector, label in table
         if None not in (vec_id, vector, label) and all(x is not None and abs(x) < 1e9 for x in vector)
     }
-    whole = [(vec_id, label, [math.floor(mining.scale * x) for x in vector]) for vec_id, label, vector in sorted(usable)]
+    whole = [
+        (vec_id, label, [math.floor(mining.scale * x) for x in vector]) for vec_id, label, vector in sorted(usable)
+    ]
     anchors = {vec_id: (label, vector) for vec_id, label, vector in reversed(whole) if is_anchor(vec_id)}
     found = []
     for anchor_id, (own_label, anchor) in anchors.items():

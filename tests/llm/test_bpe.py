@@ -1,5 +1,6 @@
 """The trie encoder and the decoder against the tokenizers library."""
 
+from hashlib import sha256
 from random import Random
 
 import pyarrow as pa
@@ -9,7 +10,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from tests.builders import frame
 from tests.comparing import rows
 from tests.llm.corpus import ODD_TEXTS, documents
-from windrow.llm import bpe, chunks
+from windrow.llm import bpe, chunks, jobs
 
 PIECES = [*"aaeeinst  \n\n\t.,'-=0é×ÿªЖ中😀  \u0085́\x1c\r<", "'s", "'ll", " the", "ing", "<|endoftext|>"]
 
@@ -70,3 +71,13 @@ def test_other_kinds_of_tokenizer_are_refused(tokenizer_dir):
     unsplit.pre_tokenizer = pre_tokenizers.ByteLevel(use_regex=False)
     with pytest.raises(ValueError, match="independently"):
         chunks.ChunkEncoder(unsplit, lambda words: dict.fromkeys(words, chunks.id_bytes([0])))
+
+
+def test_the_digests_are_those_of_the_library_s_ids_and_text(spark, tokenizer_dir, out):
+    tokenizer, expected = Tokenizer.from_file(str(tokenizer_dir / jobs.BYTE_VOCABULARY)), []
+    for doc_id, text in enumerate(ODD_TEXTS):
+        ids = tokenizer.encode(text or "", add_special_tokens=False).ids
+        spelled = ",".join(map(str, ids)), tokenizer.decode(ids, skip_special_tokens=False)
+        expected.append((doc_id, len(ids), *(sha256(one.encode()).hexdigest() for one in spelled)))
+    documents(spark, ODD_TEXTS).write.parquet(f"{out}/documents.parquet")
+    assert rows(jobs.bpe_round_trip(spark, out)) == expected

@@ -1,5 +1,8 @@
 """Exact deduplication, and the Bloom filters and joins behind it."""
 
+from hashlib import sha256
+from random import Random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,3 +65,14 @@ def test_a_sparse_join_equals_a_plain_one_on_both_sides_of_the_hot_limit(spark,
     assert rows(joins.join_sparse(left, table, "key", how, "size"), "id", "key", "size") == rows(
         left.join(table, "key", how), "id", "key", "size"
     )
+
+
+def test_groups_agree_with_comparing_all_pairs(spark):
+    random = Random(1)
+    texts = [*ODD_TEXTS, *("".join(random.choices("aAéÉ ", k=random.randrange(5))) for _ in range(300))]
+    folded, expected = [(text or "").encode().lower() for text in texts], []
+    for doc_id, text in enumerate(folded):
+        equal = [other_id for other_id, other in enumerate(folded) if other == text]
+        expected.append((doc_id, max(equal), len(equal), doc_id == max(equal), sha256(text).hexdigest()))
+    marked = exact_dedup.mark_copies(documents(spark, texts))
+    assert rows(marked, "doc_id", "keep_id", "group_size", "kept", "text_sha256") == expected

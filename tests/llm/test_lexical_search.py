@@ -43,7 +43,9 @@ def brute_force(docs, items, ranking):
     return expected
 
 
-@pytest.mark.parametrize(("ranking", "block_bytes"), [(Ranking(), lexical_search.BLOCK_BYTES), (Ranking(3, 12, 75), 200)])
+@pytest.mark.parametrize(
+    ("ranking", "block_bytes"), [(Ranking(), lexical_search.BLOCK_BYTES), (Ranking(3, 12, 75), 200)]
+)
 def test_ranks_agree_with_brute_force_on_odd_rows_in_any_blocks(spark, ranking, block_bytes):
     random = Random(1)
     texts = [prose(random, random.randint(1, 60), "ka LO é É -") for _ in range(150)]

@@ -1,5 +1,7 @@
 """Cutting documents into pieces, and packing under three limits."""
 
+import struct
+import zlib
 from collections import defaultdict
 from itertools import accumulate
 from random import Random
@@ -72,3 +74,30 @@ def test_the_sample_is_packed_with_little_padding(spark, sample_data):
     packed = jobs.packed_sequences(spark, str(sample_data / "sf0.01"))
     filled = [sum(length for (length,) in members) for members in sequences(packed)]
     assert max(filled) <= 4096 and sum(filled) > 0.99 * 4096 * len(filled)
+
+
+def test_placement_equals_taking_the_greatest_dot_product_each_time():
+    random, capacity = Random(5), (64, 16, 64)
+    needs = [(size, 1, random.randint(0, size // 2)) for size in random.choices(range(1, 50), k=300)]
+    demand = [sum(need[at] for need in needs) / limit for at, limit in enumerate(capacity)]
+    waiting, expected, sequence_no, room = dict(enumerate(needs)), {}, 0, capacity
+    while waiting:
+        products = {
+            at: sum(size * left * weight / limit**2 for size, left, weight, limit in zip(need, room, demand, capacity))
+            for at, need in waiting.items()
+            if all(size <= left for size, left in zip(need, room))
+        }
+        if products:
+            expected[best := max(products, key=products.get)] = sequence_no, capacity[0] - room[0]
+            room = [left - size for left, size in zip(room, waiting.pop(best))]
+        else:
+            sequence_no, room = sequence_no + 1, capacity
+    assert dict(enumerate(zip(*packing.place(np.array(needs), np.array(capacity))))) == expected
+
+
+def test_the_checksums_and_token_counts_are_those_of_the_ids(spark, tokenizer_dir):
+    texts, tokenizer = [None, prose(Random(6), 3000)], Tokenizer.from_file(str(tokenizer_dir / jobs.WORD_VOCABULARY))
+    packed = jobs.pack_documents(documents(spark, texts))
+    for doc_id, start, length, *found in rows(packed, "doc_id", "start", "length", "ids_crc32", "doc_tokens"):
+        ids = [*tokenizer.encode(texts[doc_id] or "", add_special_tokens=False).ids, jobs.END_OF_DOCUMENT]
+        assert found == [zlib.crc32(struct.pack(f"<{length}I", *ids[start : start + length])), len(ids)]

@@ -48,3 +48,11 @@ def test_the_digest_of_what_remains_is_taken_over_bytes(spark, out):
     n_removed, remains = len(passage.encode()) + 1, [b"a\xa9", b"b\xa8"]
     expected = [(at, n_removed + 2, n_removed, 1, hashlib.sha256(kept).hexdigest()) for at, kept in enumerate(remains)]
     assert rows(jobs.repeated_passages(spark, out)) == [*expected, (2, 0, 0, 0, hashlib.sha256().hexdigest())]
+
+
+def test_a_repeated_row_and_a_very_long_text_are_packed_once_and_whole(spark, out):
+    short, long = prose(Random(3), 40), prose(Random(4), 150_000)
+    write_corpus(spark, out, [(1, short), (1, short), (2, long)], [])
+    totals = corpus_pipeline.run(spark, out).groupBy("doc_id", "doc_tokens").sum("length")
+    (_, n_short, short_packed), (_, n_long, long_packed) = rows(totals)
+    assert n_short == short_packed and n_long == long_packed > 150_000

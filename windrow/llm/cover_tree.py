@@ -100,7 +100,9 @@ class CoverTree:
             child_no[to_farthest > cosines] = len(centres)
             cosines = np.maximum(cosines, to_farthest)
             centres.append(node.members[farthest])
-        return [_node(centre, node.members[child_no == at], cosines[child_no == at]) for at, centre in enumerate(centres)]
+        return [
+            _node(centre, node.members[child_no == at], cosines[child_no == at]) for at, centre in enumerate(centres)
+        ]
 
 
 def _node(centre: int, members: np.ndarray, cosines: np.ndarray) -> Node:

@@ -36,7 +36,7 @@ TRIPLETS = (
 
 @dataclass(frozen=True)
 class Mining:
-    """A component ``x`` counts as ``floor(scale * x)``. A negative scores from ``least_percent`` to ``most_percent``."""
+    """A component ``x`` counts as ``floor(scale * x)``. Negatives score ``least_percent`` to ``most_percent``."""
 
     n_positives: int = 5
     n_negatives: int = 5
@@ -81,7 +81,8 @@ def mine(
     Higher scores come first, and of equal ones the lesser id. An anchor or positive that has fewer partners gets all,
     and one without any gives no row. A row takes no part if its id, label or vector is null, or if a component is null,
     not finite, or so large that a score might not fit 64 bits. A short vector is filled up with zeros. Repeated rows
-    count once; of different rows with one id, all are candidates and the least is the anchor. Other columns are ignored.
+    count once; of different rows with one id, all are candidates and the least is the anchor. Other columns are
+    ignored.
 
     No result depends on ``block_components``, the size of a block of anchors, or on ``leaf_size``. Trees skip most rows
     where vectors form clusters. Where they are spread evenly in many dimensions, every anchor meets every row.

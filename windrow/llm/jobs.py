@@ -130,7 +130,7 @@ def training_triplets(spark: SparkSession, data_dir: str, *, anchor_every: int =
 def document_shards(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, n_shards: int = 8
 ) -> DataFrame:
-    """Deal all documents into shards of nearly equal bytes, with equal texts together, and give each its ``slot`` there.
+    """Deal all documents into shards of nearly equal bytes, with equal texts together, and give each a ``slot``.
 
     Every run adds a version to ``slot_map``, which moves as few documents as it can. Where a document would go with one
     more shard depends on the others' sizes, so ``grown_shard`` is null.

@@ -128,6 +128,9 @@ def scan(
     greatest start, and ``base_labels`` their labels. ``spans`` are the stretches that cover a template, of rivals for
     the same words the fuller one; ``labels`` has their labels too. ``score`` is the greatest share of any phrase or
     template that was found. A null or empty text has no words, no labels, null starts and a score of 0.
+
+    Of equally full rivals, the template that the text matched first wins. Repeated rows give equal findings, and a very
+    long text is scanned whole, with memory in proportion to its words.
     """
     return map_texts(docs, text, matcher or LicenseMatcher.from_file(), FINDINGS, keep)
 
