@@ -1,8 +1,11 @@
 """Suffix-array deduplication against counting every window."""
 
+import tracemalloc
+from itertools import islice
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.comparing import rows
@@ -35,7 +38,7 @@ def test_repeats_agree_with_brute_force_also_across_buckets(spark, length, bucke
         exact = noise(size, "klmnopq")
         texts += [f"<{exact}>", f"[{exact}]", exact[::-1], exact[::-1]]
     halves = noise(length, "rstuvw")
-    texts += [halves[:9], halves[9:], halves, f"{inner}|{inner}", "z" * length, "y" * (length + 1), "01" * 40_000]
+    texts += [halves[:9], halves[9:], halves, f"{inner}|{inner}", "z" * length, "y" * (length + 1), "01" * 80_000]
     texts += ODD_TEXTS
     marked = suffix_dedup.mark_repeats(documents(spark, texts), length, bucket_bytes=bucket_bytes)
     assert spans(marked) == brute_force.repeats(texts, length)
@@ -65,3 +68,19 @@ def test_a_repeated_row_is_a_copy_wherever_it_lies_in_its_batch(spark):
     assert len(text) > suffix_sort.WINDOWS_PER_PASS
     marked = suffix_dedup.mark_repeats(with_ids(spark, [(1, text), (1, text)]).coalesce(1))
     assert spans(marked) == [[(0, len(text.encode()))]] * 2
+
+
+def test_eight_megabytes_of_one_character_need_little_memory():
+    texts = pa.array(["x" * (8 << 20)])
+    tracemalloc.start()
+    try:
+        (cores,) = suffix_dedup._list_cores(texts, 400)
+        stretches = suffix_dedup._cut_suffixes([pa.record_batch({"row": [1], "cores": cores, "text": texts})], 400)
+        # Tracing slows the cutting down a great deal, and all stretches are alike.
+        first, second = (stretch.to_pydict() for stretch in islice(stretches, 2))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 32 << 20
+    assert len(cores[0]) == len(first["start"]) == 2
+    assert first["start"][-1] == 0 and second["start"][-1] < first["end"][-1]

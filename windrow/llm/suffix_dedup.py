@@ -20,13 +20,12 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windrow.functions.columns import named
-from windrow.llm.batches import map_batches, map_texts, sliced
+from windrow.llm.batches import map_batches, map_texts, sliced, sorted_distinct
 from windrow.llm.columns import row_key, text_of, unused_name
 from windrow.llm.joins import join_sparse, with_texts
 from windrow.llm.suffix_sort import WORD_BYTES, compare_windows, find_anchors
@@ -48,7 +47,8 @@ def mark_repeats(
     """Add to every row the maximal runs ``(start, end)`` of its text's UTF-8 bytes that repeated windows cover.
 
     All occurrences count, overlapping ones and those within one text too, but none across two texts. A null, empty or
-    short text has no runs. Repeated rows are copies of each other; ids may be null or shared.
+    short text has no runs. Repeated rows are copies of each other; ids may be null or shared. A very long text is
+    worked through in stretches, so however periodic it is, Python needs little memory beyond the text itself.
     """
     if length < 2 * WORD_BYTES:
         raise ValueError(f"A repeat must be at least {2 * WORD_BYTES} bytes long.")
@@ -98,18 +98,22 @@ def cut_repeats(docs: DataFrame, length: int = REPEAT_BYTES, doc_id: str = "doc_
 
 def _describe(docs: DataFrame, length: int, doc_id: str, text: str) -> DataFrame:
     """The key, size, digest and core hashes of every row that has a window. No hash is listed more than twice."""
-
-    def cores(texts: pa.Array) -> list[list]:
-        anchors = find_anchors(texts, length)
-        ascending = [np.sort(hashes) for hashes in np.split(anchors.core_hash, anchors.bounds[1:-1])]
-        return [[np.concatenate([hashes[:2], hashes[2:][hashes[2:] != hashes[:-2]]]) for hashes in ascending]]
-
     keyed = docs.select(row_key(doc_id, text).alias("row"), text_of(text).alias("text"))
     measured = keyed.withColumns({"n_bytes": F.octet_length("text"), "digest": F.unhex(F.sha2("text", 256))})
-    long_enough = measured.where(F.col("n_bytes") >= length)
+    long_enough, cores = measured.where(F.col("n_bytes") >= length), partial(_list_cores, length=length)
     return map_texts(long_enough, "text", cores, "cores array<bigint>", ["row", "n_bytes", "digest"])
 
 
+def _list_cores(texts: pa.Array, length: int) -> list[pa.ListArray]:
+    def at_most_twice(pairs: np.ndarray) -> np.ndarray:
+        pairs = pairs[:, np.lexsort(pairs[::-1])]
+        return np.hstack([pairs[:, :2], pairs[:, 2:][:, (pairs[:, 2:] != pairs[:, :-2]).any(axis=0)]])
+
+    found = (at_most_twice(np.stack([some.text_no, some.core_hash])) for some in find_anchors(texts, length))
+    text_no, hashes = at_most_twice(np.hstack([np.zeros((2, 0), np.int64), *found]))
+    return [pa.ListArray.from_arrays(np.searchsorted(text_no, np.arange(len(texts) + 1)).astype(np.int32), hashes)]
+
+
 def _repeated_spans(texts: DataFrame, length: int, bucket_bytes: int) -> DataFrame:
     """Rows ``(row, start, end)`` that together cover the repeated windows with one of each text's ``cores``."""
     span = f"row {texts.schema['row'].dataType.simpleString()}, start bigint, end bigint"
@@ -129,33 +133,37 @@ def _repeated_spans(texts: DataFrame, length: int, bucket_bytes: int) -> DataFra
 
 
 def _cut_suffixes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The suffixes at the wanted cores. One that a text has several times is given once, and as finished spans."""
+    """The suffixes at the wanted cores. One that a stretch has several times is given once, and as finished spans."""
     for batch in sliced(batches):
-        anchors = find_anchors(batch["text"], length)
-        runs = np.stack([anchors.first, anchors.position, anchors.last + length], axis=1)
-        records = []
-        for text_no, (low, high) in enumerate(pairwise(anchors.bounds)):
-            is_wanted = pc.is_in(anchors.core_hash[low:high], batch["cores"][text_no].values)
-            wanted = runs[low:high][is_wanted.to_numpy(zero_copy_only=False)]
-            data = batch["text"][text_no].as_buffer().to_pybytes()
-            records += [(text_no, *record) for record in _distinct_suffixes(data, wanted)]
-        if records:
-            text_nos, *columns = zip(*records, strict=True)
-            arrays = [batch["row"].take(pa.array(text_nos)), *map(pa.array, columns)]
-            yield pa.record_batch(arrays, names=["row", "start", "end", "lead", "suffix"])
-
-
-def _distinct_suffixes(data: bytes, runs: np.ndarray) -> Iterator[tuple]:
+        # A core that is wanted of one text is wanted of every text that has it.
+        cores = sorted_distinct(batch["cores"].flatten().to_numpy())
+        for anchors in find_anchors(batch["text"], length):
+            is_wanted = cores[np.searchsorted(cores, anchors.core_hash) % len(cores)] == anchors.core_hash
+            runs = np.stack([anchors.first, anchors.position, anchors.last + length], axis=1)[is_wanted]
+            text_nos, starts = np.unique(anchors.text_no[is_wanted], return_index=True)
+            records = [
+                (text_no, *record)
+                for text_no, (low, high) in zip(text_nos.tolist(), pairwise([*starts, len(runs)]), strict=True)
+                for record in _distinct_suffixes(batch["text"][text_no].as_buffer(), runs[low:high])
+            ]
+            if records:
+                owners, *columns = map(pa.array, zip(*records, strict=True))
+                yield pa.record_batch([batch["row"].take(owners), *columns], ["row", "start", "end", "lead", "suffix"])
+
+
+def _distinct_suffixes(text: pa.Buffer, runs: np.ndarray) -> Iterator[tuple]:
+    origin = int(runs.min())
+    data = text[origin : int(runs.max())].to_pybytes()
     first_spans: dict[tuple[bytes, bytes], tuple[int, int]] = {}
     is_repeated = np.zeros(len(data) + 2, bool)
-    for start, anchor, end in map(np.ndarray.tolist, runs):
+    for start, anchor, end in map(np.ndarray.tolist, runs - origin):
         content = data[start:anchor], data[anchor:end]
         first_start, first_end = first_spans.setdefault(content, (start, end))
         if first_start == start:
-            yield start, end, *content
+            yield origin + start, origin + end, *content
         else:
             is_repeated[1 + first_start : 1 + first_end] = is_repeated[1 + start : 1 + end] = True
-    for start, end in np.flatnonzero(np.diff(is_repeated)).reshape(-1, 2).tolist():
+    for start, end in (origin + np.flatnonzero(np.diff(is_repeated))).reshape(-1, 2).tolist():
         yield start, end, None, None
 
 

@@ -18,34 +18,40 @@ from windrow.llm.batches import bounds_of, mix, owners, utf8
 
 WORD_BYTES = 8
 WINDOWS_PER_PASS = 1 << 15
+PASSES_AT_ONCE = 4
 
 
 class Anchors(NamedTuple):
-    """Runs of windows that start at ``first`` to ``last`` and share an anchor; text ``i`` has ``bounds[i:i + 2]``."""
+    """Runs of windows of the text ``text_no`` that start at ``first`` to ``last`` and share an anchor, in order."""
 
+    text_no: np.ndarray
     position: np.ndarray
     first: np.ndarray
     last: np.ndarray
     core_hash: np.ndarray
-    bounds: np.ndarray
 
 
-def find_anchors(texts: pa.Array, length: int) -> Anchors:
-    """The anchors of all windows of ``length`` bytes, with places counted from the start of their text."""
+def find_anchors(texts: pa.Array, length: int) -> Iterator[Anchors]:
+    """The anchors of all windows of ``length`` bytes, with places counted from the start of their text.
+
+    They come for a bounded number of windows at a time, since a periodic text can have an anchor at every byte.
+    """
     data, text_bounds = utf8(texts)
     words = np.ndarray(max(len(data) - WORD_BYTES + 1, 0), "<u8", data, strides=1)
     passes = range(0, len(data) - length + 1, WINDOWS_PER_PASS)
-    runs = [_runs(words, start, min(start + WINDOWS_PER_PASS, passes.stop), length) for start in passes]
-    position, first, last = np.hstack([np.zeros((3, 0), np.int64), *runs])
-
-    text_no = np.searchsorted(text_bounds, position, "right") - 1
-    first, last = np.maximum(first, text_bounds[text_no]), np.minimum(last, text_bounds[text_no + 1] - length)
-    position, first, last, text_no = (values[first <= last] for values in (position, first, last, text_no))
-    core_hash = np.zeros(len(position), np.uint64)
-    for offset in range(0, length // 2 - WORD_BYTES + 1, WORD_BYTES):
-        core_hash = mix(core_hash + words[position + offset])
-    origin, bounds = text_bounds[text_no], np.searchsorted(text_no, np.arange(len(texts) + 1))
-    return Anchors(position - origin, first - origin, last - origin, core_hash.view(np.int64), bounds)
+    for pass_no in range(0, len(passes), PASSES_AT_ONCE):
+        starts = passes[pass_no : pass_no + PASSES_AT_ONCE]
+        runs = [_runs(words, start, min(start + WINDOWS_PER_PASS, passes.stop), length) for start in starts]
+        position, first, last = np.hstack(runs)
+
+        text_no = np.searchsorted(text_bounds, position, "right") - 1
+        first, last = np.maximum(first, text_bounds[text_no]), np.minimum(last, text_bounds[text_no + 1] - length)
+        position, first, last, text_no = (values[first <= last] for values in (position, first, last, text_no))
+        core_hash = np.zeros(len(position), np.uint64)
+        for offset in range(0, length // 2 - WORD_BYTES + 1, WORD_BYTES):
+            core_hash = mix(core_hash + words[position + offset])
+        origin = text_bounds[text_no]
+        yield Anchors(text_no, position - origin, first - origin, last - origin, core_hash.view(np.int64))
 
 
 def multikey_quicksort(keys: np.ndarray) -> np.ndarray:
