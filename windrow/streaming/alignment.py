@@ -109,7 +109,7 @@ class GaugeRadarCheck(Notices):
         super().write(checked.withColumn("outcome", outcome), batch_id)
 
     def replay(self, data_dir: str, batch_bytes: int = BATCH_BYTES, is_complete: bool = True) -> DataFrame:
-        """Run what is new in both tables through the job, in one order of time and with a beat after each delivery."""
+        """Run what is new in both tables through the job, two deliveries at a time in one order of time."""
         inboxes = self.inboxes(batch_bytes)
         beats = files.numbered_children(self.spark, f"{self.root}/beats")
         passed = datetime.min + max(beats) * timedelta.resolution if beats else None
@@ -122,13 +122,12 @@ class GaugeRadarCheck(Notices):
 
         end = max(newest) + timedelta(seconds=self.grace_seconds) + _CLOSING_MARGIN if is_complete else min(newest)
         waiting = sorted(((stretch, inbox) for inbox in inboxes for stretch in inbox.waiting()), key=lambda one: one[0])
-        self.is_more_waiting = True
-        while self.is_more_waiting:
-            if waiting:
-                stretch, inbox = waiting.pop(0)
+        for n_published in range(0, max(len(waiting), 1), len(inboxes)):
+            for stretch, inbox in waiting[n_published : n_published + len(inboxes)]:
                 inbox.publish(stretch)
-            self.beat(min(waiting[0][0].start, end) if waiting else end)
-            self.is_more_waiting = bool(waiting)
+            later = [stretch.start for stretch, _ in waiting[n_published + len(inboxes) :]]
+            self.beat(min([*later, end]))
+            self.is_more_waiting = bool(later)
             self.drain(inboxes[0].glob)
         return self.result()
 

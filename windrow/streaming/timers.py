@@ -42,7 +42,7 @@ def stream_feed_escalations(
     """Escalate each silent feed from warning to critical as time passes, and announce its recovery.
 
     A feed waits from its first attempt, and anew from each success. It is warned of after two expected intervals and is
-    critical after four. Notices are held back for ``grace_seconds``, to let attempts arrive out of order.
+    critical after four. Timers wait ``grace_seconds`` longer, for successes that are slow to arrive.
     """
     root = output_root(spark, output_dir, "stream_feed_escalations")
     return FeedEscalations(spark, root, state_partitions, grace_seconds).replay(data_dir, batch_bytes)
