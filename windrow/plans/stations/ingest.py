@@ -19,7 +19,7 @@ from windrow.sources.checked_series import CheckedSeries
 from windrow.sources.ledger import DayLedger
 from windrow.sources.stores import add_new, merge_into, read_like, rebalanced, replace_groups, write_table
 from windrow.sources.tables import STATION_FILES, STATION_OBS
-from windrow.workspace import materialize, materialize_counting, output_root, run_together
+from windrow.workspace import materialize, output_root, run_together
 
 
 def station_csv_ingest(
@@ -143,12 +143,11 @@ def station_ingest_with_qc(
     root = output_root(spark, output_dir, "station_ingest_with_qc")
     downloads = STATION_FILES.read(spark, data_dir).where(is_within("fetched_at", since, until))
     ledger = DayLedger(downloads, STATION_FILES.identity, "fetched_at", f"{root}/_ingested_days.json")
-    lines, n_rejected = materialize_counting(
-        station_csv.require_station(station_csv.parse_lines(ledger.changed())), F.isnotnull("reason")
-    )
+    lines = materialize(station_csv.require_station(station_csv.parse_lines(ledger.changed())))
     series = CheckedSeries(spark, root, settings.qc_limits(limits_file))
     run_together(lambda: series.add(station_csv.accepted(lines)), lambda: _set_aside(lines, root))
     ledger.commit()
+    n_rejected = read_like(station_csv.rejected(lines), f"{root}/rejected").count()
     outcome = {"source": "asos", "success": True, "store": f"{root}/series", "n_rejected_lines": n_rejected}
     files.write_record(spark, f"{root}/run.json", {**outcome, "finished_at": datetime.now(UTC)})
     return series.totals()
