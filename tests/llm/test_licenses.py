@@ -3,6 +3,8 @@
 import tomllib
 from random import Random
 
+import pyarrow as pa
+
 from tests.comparing import rows
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -65,3 +67,9 @@ def test_matches_are_chained_across_edits_but_not_out_of_order(spark):
 def test_tables_without_words(spark):
     assert rows(licenses.scan(documents(spark, []))) == []
     assert rows(licenses.scan(documents(spark, [None])), "n_words", "first_word", "labels") == [(0, None, "")]
+
+
+def test_of_equally_full_rivals_the_one_matched_first_wins():
+    matcher = licenses.LicenseMatcher({}, {"later": ["two three four five"], "sooner": ["one two three four"]})
+    *_, spans = matcher(pa.array(["one two three four five"]))
+    assert [label for label, *_ in spans[0]] == ["sooner"]
