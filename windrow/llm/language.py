@@ -126,7 +126,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", keep: Se
 
     ``lang_pred`` has the greatest expected share of the words, which is the ``score``; a tie goes to the first
     language by name. Only words with a letter count, from 0. A text without any, or null, is ``und`` with score 0.
-    Repeated rows get equal results. A very long text is labelled whole, at some 60 bytes of memory for each of its own.
+    Repeated rows get equal results. A very long text is labelled whole, with memory in proportion to its words.
     """
     return map_texts(docs, text, model, PREDICTION, keep, SLICE_CELLS // max(len(model.languages), 4))
 
