@@ -1,5 +1,7 @@
 """Point forecasts, radar regions and regional cuts."""
 
+import pytest
+
 from tests import builders as make
 from tests.builders import at, request
 from tests.comparing import assert_same_rows, rows
@@ -23,6 +25,22 @@ def test_a_point_forecast_uses_the_newest_started_cycle_alone(spark, data, out):
     assert rows(spark.read.parquet(f"{out}/rejected"), "request_id", "error") == [(1, "out_of_range")]
 
 
+def test_a_forecast_document_turns_the_hour_and_the_day_at_midnight(spark, data):
+    fields = [("TMP", 22, 280), ("TMP", 23, 290), ("TMP", 24, 300), ("PRATE", 22, 0), ("PRATE", 23, 0.5)]
+    data.put(FORECAST_BLOCKS, [make.block(name, value, fhr=fhr) for name, fhr, value in fields] * 2)
+    times = [at(24, microseconds=-1), at(24), at(microseconds=-1)]
+    data.put(SERVICE_REQUESTS, [request(i, "forecast", ts, lat="40", lon="-100") for i, ts in enumerate(times)])
+
+    before, after = answers.point_forecast_documents(spark, data.path).orderBy("request_id").collect()
+    assert [(len(one.hourly), len(one.daily)) for one in (before, after)] == [(24, 7)] * 2
+    assert [one.current.valid_ts for one in (before, after)] == [at(23), at(24)]
+    assert [hour.temperature_f for hour in before.hourly[:3]] == pytest.approx([62.33, 80.33, None])
+    assert [hour.temperature_f for hour in after.hourly[:2]] == pytest.approx([80.33, None])
+    assert before.daily[0][2:] == pytest.approx((62.33, 44.33, 50))
+    assert before.daily[1][2:] == after.daily[0][2:] == pytest.approx((80.33, 80.33, None))
+    assert after.daily[1][1:] == (at(48).date(), None, None, None)
+
+
 def test_an_empty_newer_volume_hides_the_echoes_before_it(spark, data, out):
     data.put(RADAR_RAYS, [make.ray(0, 0, [10, 30, 50], first_gate_m=0), make.ray(0, 0, None, scan_ts=at(100))])
     boxes = [(at(99), "-100,40,-100,40.01"), (at(100), "-180,-90,180,90"), (at(-1), "-101,39,-99,41"), (at(), "1,2")]
