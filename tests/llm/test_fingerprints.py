@@ -63,3 +63,13 @@ def test_texts_too_short_for_a_sketch_are_like_their_copies_only(spark):
     pairs = frame(spark, PAIRS, [(at, "hello world", other) for at, other in enumerate(others)])
     compared = fingerprints.compare_texts(pairs, {"other": "other"}, scale=1 << 40)
     assert rows(compared, "pair", "near_other", "contained_in_other") == [(0, 1, 1), (1, 0, 0), (2, 0, 0)]
+
+
+def test_fingerprints_made_beforehand_compare_like_their_texts_and_may_replace_them(spark):
+    texts = [*ODD_TEXTS, prose(Random(5), 300), prose(Random(5), 400)]
+    pairs = frame(spark, PAIRS, [(at, text, texts[at - 1]) for at, text in enumerate(texts)])
+    made = fingerprints.with_fingerprints(pairs, {"text": "text", "other": "other"})
+    assert made.columns == pairs.columns
+    figures = ("pair", "fingerprint", "other_fingerprint", "near_other", "contained_in_other")
+    direct = fingerprints.compare_texts(pairs, {"other": "other"})
+    assert rows(fingerprints.compare(made, "text", {"other": "other"}), *figures) == rows(direct, *figures)

@@ -74,6 +74,30 @@ def to_hex(hashes: Column) -> Column:
     return F.lower(F.array_join(F.transform(hashes, lambda value: F.lpad(F.hex(value), 16, "0")), ""))
 
 
+def with_fingerprints(
+    docs: DataFrame, texts: Mapping[str, str], shingle_words: int = SHINGLE_WORDS, scale: int = SCALE
+) -> DataFrame:
+    """For every ``name: column`` of ``texts``, add the text's fingerprint as hashes, in place of any column so named.
+
+    Sketching is the costly step, so a text that is compared several times should pass through here once. A null or
+    blank text has no hashes.
+    """
+    working = {name: unused_name(docs, f"hashes_{at}") for at, name in enumerate(texts)}
+    sketched = docs.withColumns({working[name]: sketch(column, shingle_words, scale) for name, column in texts.items()})
+    marked = sketched.withColumns({name: fingerprint(F.col(working[name]), column) for name, column in texts.items()})
+    return marked.drop(*working.values())
+
+
+def compare(docs: DataFrame, own: str, others: Mapping[str, str]) -> DataFrame:
+    """Like ``compare_texts``, for columns that ``with_fingerprints`` has made."""
+    added = {"fingerprint": to_hex(F.col(own))}
+    for name, other in others.items():
+        added[f"{name}_fingerprint"] = to_hex(F.col(other))
+        added[f"near_{name}"] = resemblance(F.col(own), F.col(other))
+        added[f"contained_in_{name}"] = containment(F.col(own), F.col(other))
+    return docs.withColumns(added)
+
+
 def compare_texts(
     docs: DataFrame,
     others: Mapping[str, str],
@@ -90,11 +114,4 @@ def compare_texts(
     own = unused_name(docs, "sketch")
     theirs = {name: unused_name(docs, f"sketch_{name}") for name in others}
     sketches = {own: text} | {theirs[name]: column for name, column in others.items()}
-    added = {"fingerprint": to_hex(F.col(own))}
-    for name, other in theirs.items():
-        added[f"{name}_fingerprint"] = to_hex(F.col(other))
-        added[f"near_{name}"] = resemblance(F.col(own), F.col(other))
-        added[f"contained_in_{name}"] = containment(F.col(own), F.col(other))
-    sketched = docs.withColumns({name: sketch(column, shingle_words, scale) for name, column in sketches.items()})
-    marked = sketched.withColumns({name: fingerprint(F.col(name), column) for name, column in sketches.items()})
-    return marked.withColumns(added).drop(*sketches)
+    return compare(with_fingerprints(docs, sketches, shingle_words, scale), own, theirs).drop(*sketches)
