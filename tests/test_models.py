@@ -14,6 +14,7 @@ from tests.builders import NAN, at
 from tests.comparing import assert_same_rows, rows, run_sql
 from windrow import registry
 from windrow.models import outage_risk, training, unusual_weather
+from windrow.operators import terrain
 from windrow.plans.learning import calibration, detection, nowcast, scoring
 from windrow.sources import files
 from windrow.sources.tables import ENSEMBLE_FORECASTS, FORECAST_BLOCKS, RADAR_RAYS, STATION_OBS, TERRAIN_CELLS
@@ -170,7 +171,8 @@ def test_every_forecast_cell_gets_a_risk_and_none_is_its_own_label(spark, data):
     blocks = data.put(FORECAST_BLOCKS, winds)
     risks = detection.outage_risk_model(spark, data.path).where("risk between 0 and 1")
     assert rows(risks.groupBy("model").count()) == [("gfs", 8 * 16), ("hrrr", 8 * 64)]
-    cases = outage_risk.cases(outage_risk.conditions(blocks, TERRAIN_CELLS.read(spark, data.path)))
+    height_sums = terrain.height_sums(TERRAIN_CELLS.read(spark, data.path))
+    cases = outage_risk.cases(outage_risk.conditions(blocks, height_sums))
     assert rows(cases.select("fhr").distinct()) == [(6,)]
 
 

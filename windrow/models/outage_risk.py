@@ -56,7 +56,7 @@ FORECAST_CELL = ["model", "cycle_ts", "fhr", *CELL]
 _PLACE_AND_TIME = ["model", *CELL, "valid_ts"]
 
 
-def conditions(blocks: DataFrame, terrain_cells: DataFrame) -> DataFrame:
+def conditions(blocks: DataFrame, height_sums: DataFrame) -> DataFrame:
     """Wind, rain, temperature and terrain, each null if unknown, for every surface cell of every forecast."""
     weather = named(
         valid_ts=valid_time(),
@@ -67,7 +67,7 @@ def conditions(blocks: DataFrame, terrain_cells: DataFrame) -> DataFrame:
     fields = grids.side_by_side(grids.surface_fields(blocks), VARIABLES)
     position = geo.cell_position(*CELL, model_fact("model", "cells_per_degree"))
     on_global_grid = {"own": F.struct(*CELL), **geo.nearest_cell(*position.values(), GFS.cells_per_degree)}
-    with_terrain = grids.with_cell_facts(fields.withColumns(on_global_grid), terrain.relief(terrain_cells))
+    with_terrain = grids.with_cell_facts(fields.withColumns(on_global_grid), terrain.relief(height_sums))
     return with_terrain.select("model", "cycle_ts", "fhr", "own.*", *weather, "elevation", "ruggedness")
 
 

@@ -1,4 +1,4 @@
-"""Finding the days of a growing table that have changed since a job last finished with it."""
+"""Finding what has changed in a table since a job last finished with it, so that the rest is not worked on again."""
 
 from __future__ import annotations
 
@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from windrow.functions.columns import or_default
 from windrow.functions.times import is_on_days
 from windrow.sources import files
+from windrow.sources.stores import read_like, write_table
 
 
 class DayLedger:
@@ -33,3 +35,17 @@ class DayLedger:
     def commit(self) -> None:
         """Record that the job has stored all that follows from the rows."""
         files.write_record(self.rows.sparkSession, self.path, self.done | self.found)
+
+
+def kept_summary(summary: DataFrame, source: str, path: str) -> DataFrame:
+    """A summary of the table at ``source``, computed only if that table's files differ from those of all earlier calls.
+
+    It is kept under ``path``, in a folder named by a checksum of the files' paths, sizes and times. Finding that folder
+    opens none of the files, and one whose writing was stopped is written again.
+    """
+    spark = summary.sparkSession
+    checksum = or_default(F.bit_xor(F.xxhash64(*files.DataFile._fields)), 0)
+    folder = f"{path}/{files.listing(spark, source).agg(F.hex(checksum)).first()[0]}"
+    if not files.is_complete(spark, folder):
+        write_table(summary, folder)
+    return read_like(summary, folder)
