@@ -23,6 +23,7 @@ from windrow.functions.columns import named, or_default
 from windrow.functions.geo import AXES
 from windrow.functions.numbers import floor_div, is_finite
 from windrow.operators import density_kernels, graphs, tile_kernels
+from windrow.operators.hot_keys import join_salted
 from windrow.operators.overlap import pieces_needing
 from windrow.workspace import broadcast_if_few, materialize
 
@@ -78,7 +79,7 @@ def cluster(
     joined = touching.join(clusters, cell).groupBy(*spot).agg(F.min("cluster").alias("cluster"))
     role = F.when(F.col("is_core"), "core").when(F.isnotnull("cluster"), "border").otherwise("noise")
     verdicts = counted.join(joined, spot, "left").select(*spot, "n_neighbours", role.alias("role"), "cluster")
-    return points.join(materialize(verdicts), spot)
+    return join_salted(points, materialize(verdicts), spot)
 
 
 class _Tiles:

@@ -15,6 +15,7 @@ from windrow.functions import geo
 from windrow.functions.columns import named
 from windrow.functions.geo import AXES
 from windrow.functions.numbers import is_finite
+from windrow.operators.hot_keys import join_salted
 from windrow.workspace import BROADCAST_ROWS, materialize
 
 LEAF_SITES = 32
@@ -41,7 +42,7 @@ def nearest(
 
     Both sides have ``lat`` and ``lon``; rows without a finite position are left out, and ``sites`` names each site
     once. Nearness goes by the great-circle distance in whole millimetres, then by the least site. With fewer than ``k``
-    sites a probe gets all. Probes at one place are searched for once.
+    sites a probe gets all. Probes at one place are searched for once, and get the answer in many tasks.
 
     No result depends on ``leaf_sites``, the size of a cube whose sites are compared one by one, or on
     ``broadcast_rows``, up to which a level is broadcast rather than shuffled.
@@ -71,7 +72,7 @@ def nearest(
     measured = opened.join(leaves, "cube").withColumn("distance_km", geo.great_circle_km(*_PLACE, "lat", "lon"))
     rank = F.row_number().over(Window.partitionBy(*_PLACE).orderBy(F.round("distance_km", MILLIMETRE_DIGITS), site))
     found = measured.select(*_PLACE, site, "distance_km", rank.alias("rank")).where(F.col("rank") <= k)
-    return asked.join(materialize(found), _PLACE).drop(*_PLACE)
+    return join_salted(asked, materialize(found), _PLACE).drop(*_PLACE)
 
 
 def _placed(rows: DataFrame) -> DataFrame:

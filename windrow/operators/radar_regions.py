@@ -18,6 +18,7 @@ from windrow.functions.columns import ColumnOrName, named, or_default
 from windrow.functions.numbers import clamp
 from windrow.operators import radar
 from windrow.operators.asof import newest_version_at
+from windrow.operators.hot_keys import join_salted
 from windrow.operators.radar import VOLUME
 from windrow.operators.raster import cell_id
 from windrow.sources.tables import RADAR_RAYS
@@ -41,7 +42,7 @@ def summarise(boxes: DataFrame, rays: DataFrame) -> DataFrame:
     echoes = rays.drop("velocity", "spectrum_width").join(asked.select(*VOLUME).distinct(), list(VOLUME), "left_semi")
     wanted_rays = materialize(RADAR_RAYS.once(echoes))
     found = (
-        asked.join(_answer(questions, wanted_rays), questions.columns)
+        join_salted(asked, _answer(questions, wanted_rays), questions.columns)
         .groupBy("request_id")
         .agg(*named(n_radars=F.count("*"), latest_scan=F.max("scan_ts")), *_combined("dbz"))
     )
@@ -106,7 +107,7 @@ def _nearby_radars(boxes: DataFrame, rays: DataFrame) -> DataFrame:
     reached = _patch_cells(rows.withColumns({"patch_y": _patch(lat), "patch_x": _patch(lon)}))
     radars = reached.select("station", *_SEARCH_CELL).distinct()
     nearby = _box_cells(boxes.select(*EDGES).distinct()).join(radars, _SEARCH_CELL).select(*EDGES, "station").distinct()
-    return boxes.select("request_id", "ts", *EDGES).join(nearby, list(EDGES))
+    return join_salted(boxes.select("request_id", "ts", *EDGES), nearby, EDGES)
 
 
 def _patch_cells(patches: DataFrame) -> DataFrame:
