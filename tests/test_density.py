@@ -2,12 +2,14 @@
 
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests import brute_force
 from tests.builders import frame
 from tests.comparing import rows
-from windrow.operators import density
+from windrow.operators import density, density_kernels
 
 KM = 1 / 111.195
 
@@ -39,6 +41,35 @@ def test_a_thin_bridge_joins_no_storms_and_goes_to_the_first_named(spark):
     assert (found[5], found[11]) == ((5, 3, "border", 0), (11, 1, "noise", None))
 
 
+def spots(places, **columns):
+    cells = np.floor(places / 4).astype(np.int64) @ [1 << 40, 1 << 20, 1]
+    return pa.table({**dict(zip("xyz", places.T)), "cell": cells, "id": np.arange(len(places)), **columns})
+
+
+@pytest.mark.parametrize("pairs_at_once", [1, 500, 10**9])
+@pytest.mark.parametrize("spread_km", [0, 0.5, 4, 40])
+def test_settling_whole_boxes_equals_measuring_every_pair(monkeypatch, spread_km, pairs_at_once):
+    monkeypatch.setattr(density_kernels, "PAIRS_AT_ONCE", pairs_at_once)
+    random = np.random.default_rng(1)
+    own, others = (3000 + spread_km * random.normal(size=(n, 3)) for n in (300, 400))
+    hosts, guests = spots(own, is_core=[False] * 300), spots(others, weight=random.integers(1, 9, 400))
+    is_near = np.linalg.norm(own[:, None] - others, axis=2) <= 8
+
+    totals = (is_near @ guests["weight"].to_numpy()).tolist()
+    assert rows(density_kernels.count_neighbours(hosts, guests, 8), "id", "found") == list(enumerate(totals))
+    host, guest = np.nonzero(is_near)
+    touched = set(zip(host.tolist(), guests["cell"].to_numpy()[guest].tolist()))
+    assert rows(density_kernels.reach_cells(hosts, guests, 8), "id", "found") == sorted(touched)
+
+
+def test_a_block_may_lack_hosts_or_guests():
+    some = spots(np.ones((2, 3)), is_core=[True, False], weight=[1, 1])
+    assert density_kernels.count_neighbours(some, some[:0], 8)["found"].to_pylist() == [0, 0]
+    assert not len(density_kernels.count_neighbours(some[:0], some, 8))
+    assert not len(density_kernels.reach_cells(some, some[:0], 8))
+    assert not len(density_kernels.reach_cells(some[:0], some, 8))
+
+
 def test_an_impossible_radius_is_refused(spark):
     with pytest.raises(ValueError, match="radius"):
         density.cluster(spark.range(0), ["id"], 0, 5)

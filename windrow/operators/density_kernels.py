@@ -9,15 +9,14 @@ import pyarrow as pa
 
 from windrow.operators.tile_kernels import least_linked
 
-HOSTS_AT_ONCE = 128
+PAIRS_AT_ONCE = 1 << 17
 
 
 def count_neighbours(hosts: pa.Table, guests: pa.Table, reach: float) -> pa.Table:
     """Every host with the total ``weight`` of the guests within reach."""
-    hosts, weights = hosts.sort_by("cell"), guests["weight"].to_numpy()
-    totals = np.zeros(len(hosts), np.int64)
+    weights, totals = guests["weight"].to_numpy(), np.zeros(len(hosts), np.int64)
     for some, nearby, is_near in _compare(hosts, guests, reach):
-        totals[some] = is_near @ weights[nearby]
+        totals[some] += is_near @ weights[nearby]
     return hosts.append_column("found", pa.array(totals))
 
 
@@ -26,15 +25,16 @@ def reach_cells(hosts: pa.Table, guests: pa.Table, reach: float) -> pa.Table:
 
     A host that is not core lists each such cell. Of the core hosts that hang together, one lists the cells of all.
     """
-    hosts, guests = hosts.sort_by("cell"), guests.sort_by("cell")
+    guests = guests.sort_by("cell")
     cells, cell_no = np.unique(
         np.concatenate([hosts["cell"].to_numpy(), guests["cell"].to_numpy()]), return_inverse=True
     )
     host_cell, guest_cell = np.split(cell_no, [len(hosts)])
     pairs = [np.zeros((2, 0), np.int64)]
-    for some, nearby, is_near in _compare(hosts, guests, reach):
+    for some, nearby, is_near in _compare(hosts, guests, reach, guest_cell):
         present, starts = np.unique(guest_cell[nearby], return_index=True)
-        which, reached = np.nonzero(np.logical_or.reduceat(is_near, starts, axis=1))
+        is_reached = np.logical_or.reduceat(is_near, starts, axis=1)
+        which, reached = np.nonzero(np.broadcast_to(is_reached, (len(some), len(present))))
         pairs.append([some[which], present[reached]])
     host, reached = np.hstack(pairs)
 
@@ -47,16 +47,37 @@ def reach_cells(hosts: pa.Table, guests: pa.Table, reach: float) -> pa.Table:
     return listed.append_column("found", pa.array(cells[np.concatenate([reached[~is_core], linked])]))
 
 
-def _compare(hosts: pa.Table, guests: pa.Table, reach: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """A few hosts at a time, the guests near their box, and the matrix of which guest is within reach of which host."""
-    own, others = (np.column_stack([spots[axis].to_numpy() for axis in "xyz"]) for spots in (hosts, guests))
-    for start in range(0, len(own), HOSTS_AT_ONCE):
-        some = own[start : start + HOSTS_AT_ONCE]
-        nearby = np.flatnonzero(
-            ((others >= some.min(axis=0) - reach) & (others <= some.max(axis=0) + reach)).all(axis=1)
-        )
-        if len(nearby):
-            # Measured from one of the hosts, the products are small and lose no digits.
-            here, there = some - some[0], others[nearby] - some[0]
-            squares = np.square(here).sum(axis=1)[:, None] + np.square(there).sum(axis=1) - 2 * here @ there.T
-            yield start + np.arange(len(some)), nearby, squares <= reach * reach
+def _compare(
+    hosts: pa.Table, guests: pa.Table, reach: float, kinds: np.ndarray | None = None
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Some hosts, some ascending guests, and which guest is within reach of which host. One row may stand for all.
+
+    The box around the hosts is halved again and again. A guest that reaches all of a box, or none of it, is settled
+    for all its hosts at once, so only pairs that are about ``reach`` apart are ever measured. Where it is enough to
+    reach one guest of each of the ``kinds``, the others of a kind that is settled are left out.
+    """
+    own, others = (np.stack([spots[axis].to_numpy() for axis in "xyz"]) for spots in (hosts, guests))
+    waiting = [(np.arange(len(hosts)), np.arange(len(guests)))] if len(hosts) else []
+    while waiting:
+        some, nearby = waiting.pop()
+        here = own.take(some, axis=1)
+        low, high = here.min(axis=1, keepdims=True), here.max(axis=1, keepdims=True)
+        centre, half = (low + high) / 2, (high - low) / 2
+        # Measured from the centre of the box, the products are small and lose no digits.
+        here, there = here - centre, others.take(nearby, axis=1) - centre
+        reaches_all = _squared(np.abs(there) + half) <= reach * reach
+        is_open = ~reaches_all & (_squared((np.abs(there) - half).clip(min=0)) <= reach * reach)
+        if len(settled := nearby[reaches_all]):
+            yield some, settled, np.ones((1, len(settled)), bool)
+            if kinds is not None:
+                is_open &= ~np.isin(kinds[nearby], kinds[settled])
+        nearby, there = nearby[is_open], there[:, is_open]
+        if len(some) * len(nearby) > PAIRS_AT_ONCE:
+            halves = np.array_split(some[np.argsort(here[half.argmax()])], 2)
+            waiting += [(part, nearby) for part in halves]
+        elif len(nearby):
+            yield some, nearby, _squared(here)[:, None] + _squared(there) - 2 * here.T @ there <= reach * reach
+
+
+def _squared(offsets: np.ndarray) -> np.ndarray:
+    return np.square(offsets).sum(axis=0)
