@@ -83,5 +83,6 @@ def test_late_rays_and_other_options_give_the_store_of_one_fresh_run(spark, data
 
     options = {"cells": 20, "reach_m": 15_000, "moments": ["reflectivity"]}
     data.put(RADAR_RAYS, late)
-    job(spark, data.path, out, **options)
+    regridded = job(spark, data.path, out, **options)
+    assert rows(regridded.select("scan_ts").distinct()) == [(late[0]["scan_ts"],)]
     assert_as_fresh("changed", **options)
