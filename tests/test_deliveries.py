@@ -172,6 +172,15 @@ def test_a_delivery_rechecks_only_the_days_up_to_the_nearest_values(spark, data,
     assert_same_rows(*(rows(spark.read.parquet(f"{root}/series")) for root in (out, f"{out}-fresh")))
 
 
+def test_a_request_needs_only_the_table_of_its_own_source(spark, tmp_path):
+    folder, time = str(tmp_path), "2024-03-09T00:00"
+    make.frame(spark, RADAR_RAYS.schema, [make.ray(0, 45, [30.0])]).write.parquet(RADAR_RAYS.path(folder))
+    stored = requested_feed_ingest(spark, folder, source="nexrad", time=time, feed="KTLX")
+    assert rows(stored) == [("nexrad", "KTLX", at(), 1, 1)]
+    refused = requested_feed_ingest(spark, folder, source="buoy", time=time)
+    assert (refused.dtypes, rows(refused)) == (stored.dtypes, [])
+
+
 def test_one_request_reaches_the_scan_as_a_filter(spark, data, monkeypatch):
     plans, write = [], requested.materialize
     monkeypatch.setattr(requested, "materialize", lambda found: plans.append(found) or write(found))

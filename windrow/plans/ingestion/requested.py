@@ -38,14 +38,17 @@ def requested_feed_ingest(
 
     With ``source`` and ``time`` (and a ``feed``), that one request takes the place of the table of requests. A model's
     forecast hours come from ``forecast_hours.toml``. The data is added to the dated stores, and ``results`` gets a
-    row per request, with an error if its source is unknown or nothing was found.
+    row per request, with an error if its source is unknown or nothing was found. The table of a source that nobody
+    asks for is not opened, and need not exist.
     """
     root = output_root(spark, output_dir, "requested_feed_ingest")
     requests = SERVICE_REQUESTS.read(spark, data_dir) if source is None else _one_request(spark, source, time, feed)
     asked = ingest_requests.interpret(requests)
     wishes = materialize(asked.groupBy(*_WISH).agg(*named(n_requests=F.count("*"), asked_ts=F.min("ts"))))
     fulfil = partial(_fulfil, spark, data_dir, root, wishes, settings.forecast_hours(hours_file))
-    stored = reduce(DataFrame.unionByName, run_together(*(partial(fulfil, one) for one in DELIVERIES.values())))
+    counted = run_together(*(partial(fulfil, delivery) for delivery in _wished_for(wishes)))
+    nothing = wishes.limit(0).selectExpr(*_WISH, "asked_ts AS data_ts", "0L AS n_records", "n_requests")
+    stored = reduce(DataFrame.unionByName, counted, nothing)
 
     found = stored.select(*_WISH, F.lit(True).alias("is_found")).distinct()
     error = F.coalesce("refusal", F.when(F.isnull("is_found"), ingest_requests.NO_FILES))
@@ -63,6 +66,12 @@ def _one_request(spark: SparkSession, source: str, time: str | None, feed: str |
     return request.withColumns({"request_id": F.xxhash64(*request.columns), "kind": F.lit("ingest")})
 
 
+def _wished_for(wishes: DataFrame) -> list[Delivery]:
+    known = wishes.where(F.col("source").isin([delivery.source for delivery in DELIVERIES.values()]))
+    sources = known.agg(F.collect_set("source")).first()[0]
+    return [delivery for delivery in DELIVERIES.values() if delivery.source in sources]
+
+
 def _fulfil(
     spark: SparkSession,
     data_dir: str,
