@@ -6,10 +6,12 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests import builders as make
 from tests.builders import NAN, at
 from tests.comparing import assert_same_rows, rows
+from windrow import workspace
 from windrow.operators import radar_levels
 from windrow.plans.imagery.radar import radar_constant_altitude_grid, radar_dense_grids, radar_volume_gridding
 from windrow.sources.tables import RADAR_RAYS
@@ -25,6 +27,19 @@ def volume(random, n_rays, **values):
     ]
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plan of every table that is written, by the table's name, as lines from the last step back."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def record_and_write(writer, path, **options):
+        plans[path.rpartition("/")[2]] = writer._df._jdf.queryExecution().executedPlan().toString().splitlines()
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return plans
+
+
 @pytest.mark.parametrize("sector_deg", [7, 360])
 def test_every_cell_equals_the_sum_over_all_gates(data, sector_deg):
     rays = volume(Random(1), 80, gate_spacing_m=400)
@@ -86,3 +101,15 @@ def test_late_rays_and_other_options_give_the_store_of_one_fresh_run(spark, data
     regridded = job(spark, data.path, out, **options)
     assert rows(regridded.select("scan_ts").distinct()) == [(late[0]["scan_ts"],)]
     assert_as_fresh("changed", **options)
+
+
+def test_a_level_is_stored_in_whole_volumes_without_shuffling_its_cells(spark, data, out, written_plans, monkeypatch):
+    monkeypatch.setattr(workspace, "ROWS_PER_TASK", 50)
+    scans = [make.ray(0, 45, [20] * 3, scan_ts=at(minutes=minute), first_gate_m=75_000) for minute in range(12)]
+    data.put(RADAR_RAYS, scans)
+    radar_constant_altitude_grid(spark, data.path, out)
+    (shuffle,) = (step for step in written_plans["grids"] if "Exchange" in step)
+    assert "grid_row" not in shuffle
+    placed = rows(spark.read.parquet(f"{out}/grids").select("scan_ts", "_metadata.file_name").distinct())
+    assert len(placed) == len(scans)
+    assert len({file for _, file in placed}) >= 6

@@ -6,6 +6,7 @@ A cell takes the mean of the gates around it, weighted as in Cressman, "An Opera
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,6 +17,7 @@ from windrow.functions import geo
 from windrow.functions.columns import evaluated_once, named, or_default
 from windrow.functions.numbers import finite, floor_div
 from windrow.operators.radar import GRID_CELLS, GRID_REACH_M, MOMENT_NAMES, VOLUME, chosen_moments, direction, range_of
+from windrow.workspace import tasks_for
 
 # Twice the radius that the Earth seems to have under standard refraction.
 EFFECTIVE_DIAMETER_M = 17_000_000.0
@@ -51,12 +53,15 @@ def grid_level(
     A gate at the distance d from a cell's centre, in three dimensions, reaches it if d is below the cell's radius R,
     and weighs (R² - d²) / (R² + d²). Gates outside the grid count too. A moment without any value there is null.
 
-    Neither gates nor their pairs with cells are shuffled. Rays meet in sectors of ``sector_deg``, on which no value
-    depends; there their copies are dropped, and each cell's sums are formed before they travel.
+    Only rays are shuffled, into as many tasks as their cells need, and the cells come out in whole volumes by station
+    and time. A volume's rays are taken in sectors of ``sector_deg``, on which no value depends, so that those which add
+    to the same cells follow each other.
     """
     names, width = [moment.name for moment in chosen_moments(moments)], 2 * reach_m / cells
     first_centre = width / 2 - reach_m
-    paired = _gates_near(rays, moments, level, sector_deg)
+    reached = F.least(F.sum(math.pi * F.pow(F.col("leeway") / width, 2) + 1), F.lit(cells * cells))
+    sizes = _gates_near(rays, moments, level).groupBy(*VOLUME).agg(reached.alias("n_cells"))
+    paired = _gates_near(_by_volume(rays, tasks_for(sizes, F.col("n_cells")), sector_deg), moments, level)
     for index, axis in (("grid_row", "north"), ("grid_col", "east")):
         low = F.greatest(F.ceil((F.col(axis) - F.col("leeway") - first_centre) / width), F.lit(0))
         high = F.least(F.floor((F.col(axis) + F.col("leeway") - first_centre) / width), F.lit(cells - 1))
@@ -75,23 +80,19 @@ def grid_level(
     return weighted.groupBy(*VOLUME, "grid_row", "grid_col").agg(*means, F.count("*").alias("n_gates"))
 
 
-def _gates_near(rays: DataFrame, moments: Sequence[str], level: Level, sector_deg: float) -> DataFrame:
+def _by_volume(rays: DataFrame, n_tasks: int, sector_deg: float) -> DataFrame:
+    """The rays without their copies, each volume in one task and in it by sector."""
+    copy_no = F.row_number().over(Window.partitionBy(*VOLUME, "sector", "ray_no").orderBy(F.lit(0)))
+    arrived = rays.withColumn("sector", floor_div("azimuth_deg", sector_deg)).repartitionByRange(n_tasks, *VOLUME)
+    return arrived.withColumn("copy_no", copy_no).where("copy_no = 1")
+
+
+def _gates_near(rays: DataFrame, moments: Sequence[str], level: Level) -> DataFrame:
     """The gates with a value that may reach a cell, with their height ``above`` the level and ``leeway`` on it."""
     lists = {moment.name: moment.ray_column for moment in chosen_moments(moments)}
     length = F.greatest(F.lit(0), *(or_default(F.array_size(values), 0) for values in lists.values()))
-    sector = [*VOLUME, "sector"]
-    distinct = (
-        rays.select(
-            *VOLUME, "ray_no", "elevation_deg", "azimuth_deg", "first_gate_m", "gate_spacing_m", *lists.values()
-        )
-        .where(length > 0)
-        .withColumn("sector", floor_div("azimuth_deg", sector_deg))
-        .repartition(*sector)
-        .withColumn("copy_no", F.row_number().over(Window.partitionBy(*sector, "ray_no").orderBy(F.lit(0))))
-        .where("copy_no = 1")
-    )
     aim = F.struct(*named(**direction(), up=F.sin(F.radians("elevation_deg"))))
-    aimed = distinct.withColumn("aim", evaluated_once(aim))
+    aimed = rays.where(length > 0).withColumn("aim", evaluated_once(aim))
     range_m = range_of(F.col("gate")).cast("double")
     above = range_m * F.col("aim.up") + range_m * range_m / EFFECTIVE_DIAMETER_M - level.height_m
     # No cell that the gate reaches lies farther out than this, so none has a wider radius.
