@@ -2,9 +2,11 @@
 
 import math
 from itertools import product
+from pathlib import Path
 from random import Random
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -113,3 +115,15 @@ def test_a_level_is_stored_in_whole_volumes_without_shuffling_its_cells(spark, d
     placed = rows(spark.read.parquet(f"{out}/grids").select("scan_ts", "_metadata.file_name").distinct())
     assert len(placed) == len(scans)
     assert len({file for _, file in placed}) >= 6
+
+
+def test_full_rasters_lie_in_chunk_order_and_are_filled_after_the_sort(spark, data, out, written_plans):
+    lines = [(row // 250, col, row, width) for row in range(300) for col, width in enumerate((250, 50))]
+    for hour in (0, 1):
+        data.put(RADAR_RAYS, volume(Random(hour), 8, scan_ts=at(hour)))
+        radar_dense_grids(spark, data.path, out, cells=300, reach_m=30_000)
+        steps = "".join(written_plans["grids"])
+        assert steps.index(" AS cells#") < steps.index("Sort [")
+    stored = [pq.ParquetFile(file).read().to_pylist() for file in Path(out, "grids").rglob("*.parquet")]
+    found = [[(one["chunk_row"], one["chunk_col"], one["grid_row"], len(one["cells"])) for one in of] for of in stored]
+    assert found == [sorted(lines)] * 2
