@@ -10,10 +10,11 @@ from tests import builders as make
 from tests.builders import NAN, at
 from tests.comparing import assert_matches_sql, rows
 from tests.test_streaming import deliver
+from windrow.session import overriding
 from windrow.sources.tables import RADAR_RAYS, STATION_OBS
 from windrow.streaming import timer_kernels
 from windrow.streaming.alignment import stream_gauge_radar_check
-from windrow.streaming.audit import DeliveryAudit
+from windrow.streaming.audit import DeliveryAudit, stream_delivery_audit
 from windrow.streaming.progress import ProgressLog
 from windrow.streaming.timers import FeedEscalations, FileAnnouncements
 
@@ -91,6 +92,15 @@ def test_a_late_row_is_counted_once_by_spark_and_the_ledger_also_after_a_stop(sp
     assert state_sizes(job.progress)[-1] == 1
 
 
+def test_the_audit_sizes_its_state_by_a_delivery_and_not_by_the_sessions_shuffles(spark, data, out):
+    cores = spark.sparkContext.defaultParallelism
+    data.put(STATION_OBS, [make.report(1, at(9)), make.report(1, at(9)), make.report(2, at(1), received_at=at(24))])
+    with overriding(spark, {"spark.sql.shuffle.partitions": str(5 * cores)}):
+        ledger = stream_delivery_audit(spark, data.path, out)
+    assert rows(ledger.drop("delivery_date")) == [(None, 2, 0, 1, 1), (at(7), 1, 1, 0, 0)]
+    assert len(list(Path(out, "checkpoint/state/0").glob("[0-9]*"))) == cores
+
+
 def test_every_gauge_gets_one_outcome_from_the_echoes_of_its_hour_and_the_state_is_released(spark, data, out):
     scans = [(at(1), "KTLX", 35), (at(1), "KOUN", NAN), (at(3), "KTLX", 19), (at(6), "KTLX", None)]
     data.put(

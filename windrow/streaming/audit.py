@@ -11,9 +11,10 @@ from windrow.functions.columns import named, or_default
 from windrow.functions.times import DAY, HOUR, to_instant
 from windrow.sources import files
 from windrow.sources.tables import STATION_OBS
+from windrow.streaming.inbox import BATCH_BYTES
 from windrow.streaming.notices import Watermarked
 from windrow.streaming.tables import DailyLog
-from windrow.workspace import output_root, run_together
+from windrow.workspace import output_root, run_together, tasks_for
 
 _COUNTS = ("n_rows", "n_late", "n_accepted", "n_repeated")
 
@@ -58,6 +59,18 @@ class DeliveryAudit(Watermarked):
         entry = f"delivery_date date, cutoff_ts timestamp_ntz, {', '.join(f'{name} bigint' for name in _COUNTS)}"
         self.ledger = DailyLog(spark, f"{root}/ledger", entry, "delivery_date")
 
+    def replay(self, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+        """Unless ``state_partitions`` are given, the first start takes one per core, or what the fullest day needs.
+
+        Every delivery commits files for each partition, however few rows it brings. The session's number for shuffles
+        suits whole archives, and would make a day cost far more than its rows.
+        """
+        if not self.state_partitions and not files.numbered_children(self.spark, f"{self.root}/checkpoint/offsets"):
+            days = self.source.read(self.spark, data_dir).groupBy(F.to_date(self.ordered_by)).count()
+            needed = tasks_for(days.agg(F.max("count").alias("n_rows")), F.col("n_rows"))
+            self.state_partitions = max(needed, self.spark.sparkContext.defaultParallelism)
+        return super().replay(data_dir, batch_bytes)
+
     def earliest_after(self, newest: datetime) -> datetime:
         """Copies count here, so nothing that a rewritten file brings again may be delivered twice."""
         return newest + timedelta.resolution
