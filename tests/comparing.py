@@ -11,6 +11,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from windrow import registry
@@ -36,6 +37,12 @@ def rows(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return _in_order(_tuples(table))
 
 
+def most_rows_in_a_task(table: DataFrame) -> int:
+    """How many of the rows the busiest task makes."""
+    tasks = table.withColumn("_task", F.spark_partition_id()).toArrow()["_task"]
+    return int(np.bincount(tasks.to_numpy()).max())
+
+
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Assert that two collections hold the same rows as often, allowing for floating-point error."""
     actual, expected = _in_order(actual), _in_order(expected)

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrameWriter
 
 from tests import builders as make
 from tests.builders import NAN, at
-from tests.comparing import assert_same_rows, rows
+from tests.comparing import assert_same_rows, most_rows_in_a_task, rows
 from windrow import workspace
-from windrow.operators import radar_levels
+from windrow.operators import radar, radar_levels
 from windrow.plans.imagery.radar import radar_constant_altitude_grid, radar_dense_grids, radar_volume_gridding
 from windrow.sources.tables import RADAR_RAYS
 
@@ -127,3 +127,12 @@ def test_full_rasters_lie_in_chunk_order_and_are_filled_after_the_sort(spark, da
     stored = [pq.ParquetFile(file).read().to_pylist() for file in Path(out, "grids").rglob("*.parquet")]
     found = [[(one["chunk_row"], one["chunk_col"], one["grid_row"], len(one["cells"])) for one in of] for of in stored]
     assert found == [sorted(lines)] * 2
+
+
+@pytest.mark.parametrize("n_volumes", [20, 100])
+def test_more_volumes_are_gridded_by_more_tasks_and_not_by_larger_ones(data, monkeypatch, n_volumes):
+    monkeypatch.setattr(workspace, "ROWS_PER_TASK", 200)
+    scans = [make.ray(0, 45, [20] * 50, scan_ts=at(minutes=minute)) for minute in range(n_volumes)]
+    grids = radar.grid_volumes(data.put(RADAR_RAYS, scans))
+    assert grids.count() == 50 * n_volumes
+    assert most_rows_in_a_task(grids) <= 300
