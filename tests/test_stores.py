@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests import builders as make
 from tests.builders import NAN, at, frame
 from tests.comparing import rows
+from windrow import workspace
 from windrow.operators import grids, satellite
 from windrow.plans.catalog.files import catalog_parse
 from windrow.plans.forecasts.ingest import forecast_latest_upsert, gfs_cycle_ingest, hrrr_cycle_ingest
@@ -80,6 +81,16 @@ def test_the_freshest_forecast_wins_in_any_order(spark, data, out, order):
     assert rows(latest, "fhr", "value") == [(6, 2)] * 12 + [(12, 1)] * 4
 
 
+def test_the_freshest_forecast_is_written_and_merged_by_tasks_of_bounded_size(spark, data, out, monkeypatch):
+    monkeypatch.setattr(workspace, "ROWS_PER_TASK", 64)
+    for hour in (0, 6):
+        cycle = {"cycle_ts": at(hour), "fhr": 12 - hour}
+        data.put(FORECAST_BLOCKS, [make.block("TMP", hour, lon_idx0=4 * place, **cycle) for place in range(96)])
+        assert rows(forecast_latest_upsert(spark, data.path, out), "value") == [(hour,)] * 96 * 16
+        sizes = spark.read.parquet(f"{out}/latest").groupBy("_metadata.file_name").count()
+        assert max(rows(sizes, "count")) <= (96,)
+
+
 def test_a_tile_across_chunk_edges_is_stored_whole(spark, data, out):
     image = make.tile(make.goes_path(), 496, 496, DQF=0, Rad=lambda i, j: 10 * i + j)
     data.put(SATELLITE_TILES, [image, make.tile(make.goes_path(band=2))])

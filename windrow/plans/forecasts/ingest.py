@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,12 +99,16 @@ def forecast_latest_upsert(spark: SparkSession, data_dir: str, output_dir: str |
         due_blocks = blocks.where(F.col("cycle_ts") >= time_literal(oldest)).join(due, cycle, "left_semi")
         is_newest = F.col("cycle_ts") == time_literal(newest)
         backlog = [due_blocks.where(~is_newest)] if oldest < newest else []
+        merge = partial(merge_into, is_arranged=True, spread=grids.by_valid_time)
         for delivery in (*backlog, due_blocks.where(is_newest)):
             updates, dates = grids.freshest_values(delivery), grids.with_valid_time(delivery)
-            merge_into(table, updates, ["model", "valid_date"], grids.freshest, partitions=dates, is_arranged=True)
+            # Spreading the updates among stored rows reads them more than once.
+            updates = materialize(updates) if files.exists(spark, table) else updates
+            merge(table, updates, ["model", "valid_date"], grids.freshest, partitions=dates)
         append_table(due, ledger, [], cycle)
-    values = grids.freshest_values(blocks)
-    return (read_like(values, table) if files.exists(spark, table) else values).drop("valid_date")
+    if not files.exists(spark, table):
+        return grids.freshest_values(blocks).drop("valid_date")
+    return read_like(grids.freshest_values(blocks.limit(0)), table).drop("valid_date")
 
 
 def _store_cycles(
