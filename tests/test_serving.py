@@ -1,12 +1,17 @@
 """Point forecasts, radar regions and regional cuts."""
 
+from random import Random
+
 import pytest
 
 from tests import builders as make
 from tests.builders import at, request
-from tests.comparing import assert_same_rows, rows
+from tests.comparing import assert_matches_sql, assert_same_rows, rows
+from windrow import workspace
+from windrow.operators import radar_regions
 from windrow.plans.forecasts.fields import forecast_domain_subset
 from windrow.plans.serving import answers
+from windrow.session import overriding
 from windrow.sources.tables import FORECAST_BLOCKS, RADAR_RAYS, SERVICE_REQUESTS
 
 
@@ -53,6 +58,22 @@ def test_an_empty_newer_volume_hides_the_echoes_before_it(spark, data, out):
     assert rows(spark.read.parquet(f"{out}/rejected"), "request_id", "error") == [(3, "invalid_bbox")]
 
 
+def test_a_popular_volume_is_answered_in_shares_without_shuffling_its_gates(spark, data, monkeypatch):
+    monkeypatch.setattr(radar_regions, "BOXES_PER_SHARE", 7)
+    monkeypatch.setattr(workspace, "ROWS_PER_TASK", 10_000)
+    random = Random(1)
+    rays = [make.ray(70 * no, 9 * no + 1, random.choices([None, *range(60)], k=90)) for no in range(40)]
+    data.put(RADAR_RAYS, rays * 2)
+    squares = [(random.uniform(-101.5, -99.5), random.uniform(39, 40.5), random.uniform(0, 2)) for _ in range(30)]
+    boxes = [f"{west},{south},{west + side},{south + side}" for west, south, side in squares]
+    data.put(SERVICE_REQUESTS, [request(i, "radar", bbox=bbox) for i, bbox in enumerate(boxes * 2)])
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        summaries = answers.radar_region_summary(spark, data.path)
+        assert_matches_sql(summaries, "radar_region_summary", data.path)
+        steps = summaries._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert not [step for step in steps if "Exchange" in step and ("patch_y" in step or "cell_y" in step)]
+
+
 def test_the_catalogue_of_sources_is_published_beside_the_state(spark, data, out):
     answers.latest_source_state(spark, data.path, out)
     published = dict(rows(spark.read.parquet(f"{out}/sources"), "source", "source_type"))

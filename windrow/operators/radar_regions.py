@@ -1,11 +1,13 @@
 """The latest radar echoes inside boxes (``request_id``, ``ts``, ``west``, ``south``, ``east``, ``north``).
 
-Boxes are never compared with all gates. The search narrows in three equality joins:
+Boxes are never compared with all gates. The search narrows in three steps:
 
 1. to the radars that reach near the box, on a grid whose cells match the box in size, and their newest volumes.
    No other volume is opened, and a box that many requests share is answered once per volume;
-2. to the small patches of those volumes that the box overlaps, on the same grid;
+2. to the small patches of those volumes that the box overlaps;
 3. to single gates, only in patches that the box's edge cuts. A patch wholly inside counts by its summary.
+
+The last two take place in the task that has the volume's rays, so neither patches nor gates are shuffled.
 """
 
 from __future__ import annotations
@@ -15,23 +17,25 @@ from pyspark.sql import functions as F
 
 from windrow.functions import geo
 from windrow.functions.columns import ColumnOrName, named, or_default
-from windrow.functions.numbers import clamp
+from windrow.functions.numbers import clamp, floor_div
 from windrow.operators import radar
 from windrow.operators.asof import newest_version_at
 from windrow.operators.hot_keys import join_salted
 from windrow.operators.radar import VOLUME
-from windrow.operators.raster import cell_id
-from windrow.sources.tables import RADAR_RAYS
-from windrow.workspace import materialize
+from windrow.workspace import materialize, tasks_for
 
 EDGES = ("west", "south", "east", "north")
 PATCHES_PER_DEGREE = 4
+# A volume is opened once for so many different boxes, which spreads a popular one over several tasks.
+BOXES_PER_SHARE = 1000
 
 # A search cell of level k is 2^k patches wide: from half a degree to 128.
 _LEVELS = (1, 3, 5, 7, 9)
-_PATCH = [*VOLUME, "patch_y", "patch_x"]
+_SHARE = [*VOLUME, "share"]
 _SEARCH_CELL = ["level", "cell_y", "cell_x"]
 _MEASURED = ("lat", "lon", "dbz")
+# All rays cross the patch around the site. Taking them in bundles keeps its list of gates short.
+_RAYS_PER_BUNDLE = 1000
 
 
 def summarise(boxes: DataFrame, rays: DataFrame) -> DataFrame:
@@ -39,12 +43,10 @@ def summarise(boxes: DataFrame, rays: DataFrame) -> DataFrame:
     near = _nearby_radars(boxes, rays)
     asked = materialize(newest_version_at(near, rays, ["station"], "ts", "scan_ts").where(F.isnotnull("scan_ts")))
     questions = asked.select(*EDGES, *VOLUME).distinct()
-    echoes = rays.drop("velocity", "spectrum_width").join(asked.select(*VOLUME).distinct(), list(VOLUME), "left_semi")
-    wanted_rays = materialize(RADAR_RAYS.once(echoes))
     found = (
-        join_salted(asked, _answer(questions, wanted_rays), questions.columns)
+        join_salted(asked, _answer(questions, rays.drop("velocity", "spectrum_width")), questions.columns)
         .groupBy("request_id")
-        .agg(*named(n_radars=F.count("*"), latest_scan=F.max("scan_ts")), *_combined("dbz"))
+        .agg(*named(n_radars=F.count("*"), latest_scan=F.max("scan_ts")), *_combined())
     )
     return boxes.join(found, "request_id", "left").select(
         "request_id",
@@ -58,36 +60,37 @@ def summarise(boxes: DataFrame, rays: DataFrame) -> DataFrame:
 
 def _answer(questions: DataFrame, rays: DataFrame) -> DataFrame:
     """The number and range of the gates of each volume inside each of its boxes, where there are any."""
-    patches = materialize(_gates(rays).groupBy(*_PATCH).agg(*_combined(*_MEASURED)))
+    n_shares = F.ceil(F.count("*") / BOXES_PER_SHARE).cast("int").alias("n_shares")
+    volumes = materialize(questions.groupBy(*VOLUME).agg(n_shares))
+    boxes = questions.join(volumes, list(VOLUME)).withColumn("share", F.pmod(F.hash(*EDGES), F.col("n_shares")))
+    sent = rays.join(volumes, list(VOLUME)).withColumn("share", F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1)))
+    n_tasks = tasks_for(sent, F.array_size("reflectivity"))
+    patches = _patches(sent.repartition(n_tasks, *_SHARE).dropDuplicates([*_SHARE, "ray_no"]))
+
     overlaps = F.expr("max_lon >= west AND min_lon <= east AND max_lat >= south AND min_lat <= north")
     is_inside = F.expr("min_lon >= west AND max_lon <= east AND min_lat >= south AND max_lat <= north")
-    met = _box_cells(questions).join(_patch_cells(patches), [*VOLUME, *_SEARCH_CELL]).where(overlaps)
-
-    cut = met.where(~is_inside).select(*EDGES, *_PATCH)
-    patch = cell_id("patch_y", "patch_x")
-    to_open = cut.groupBy(*VOLUME).agg(F.collect_set(patch).alias("to_open"))
-    gates = _gates(rays.join(to_open, list(VOLUME)), "to_open").where(F.array_contains("to_open", patch))
-    # Spark sizes the gates by the rays they come from, and might take them for few enough to broadcast.
-    at_edges = cut.join(gates.drop("to_open").hint("merge"), _PATCH)
-    inside = met.unionByName(at_edges, allowMissingColumns=True).where(is_inside)
-    return inside.groupBy(*EDGES, *VOLUME).agg(*_combined("dbz"))
-
-
-def _gates(rays: DataFrame, *carried: str) -> DataFrame:
-    """Every echo in the form of a patch's summary."""
-    return radar.reflectivity_points(rays, carried=carried).select(
-        *VOLUME,
-        *carried,
-        *named(patch_y=_patch("lat"), patch_x=_patch("lon"), n_gates=1),
-        *(F.col(name).alias(f"{extreme}_{name}") for name in _MEASURED for extreme in ("min", "max")),
-    )
-
-
-def _combined(*measured: str) -> list[Column]:
+    # Spark sizes the patches by the rays they come from, and might take them for few enough to broadcast.
+    met = patches.join(boxes.repartition(n_tasks, *_SHARE).hint("shuffle_hash"), _SHARE).where(overlaps)
+    parts = met.withColumn("gate", F.explode_outer(F.when(~is_inside, F.col("gates"))))
+    inside = parts.where("gate IS NULL OR gate.lon BETWEEN west AND east AND gate.lat BETWEEN south AND north")
+    figures = {name: F.coalesce("gate.dbz", name) for name in ("min_dbz", "max_dbz")}
+    figures["n_gates"] = F.when(F.isnull("gate"), F.col("n_gates")).otherwise(1)
+    return inside.withColumns(figures).groupBy(*EDGES, *_SHARE).agg(*_combined()).drop("share")
+
+
+def _patches(rays: DataFrame) -> DataFrame:
+    """The echoes by patch, as a list of ``gates`` with their number and ranges."""
+    place = named(patch_y=_patch("lat"), patch_x=_patch("lon"), bundle=floor_div("ray_no", _RAYS_PER_BUNDLE))
+    echoes = radar.reflectivity_points(rays, carried=["share", "ray_no"])
+    patches = echoes.groupBy(*_SHARE, *place).agg(F.collect_list(F.struct(*_MEASURED)).alias("gates"))
+    lows = (F.array_min(f"gates.{name}").alias(f"min_{name}") for name in _MEASURED)
+    highs = (F.array_max(f"gates.{name}").alias(f"max_{name}") for name in _MEASURED)
+    return patches.select(*_SHARE, "gates", F.size("gates").alias("n_gates"), *lows, *highs)
+
+
+def _combined() -> list[Column]:
     """Aggregates that merge the counts and ranges of gates or of sets of gates."""
-    lows = (F.min(f"min_{name}").alias(f"min_{name}") for name in measured)
-    highs = (F.max(f"max_{name}").alias(f"max_{name}") for name in measured)
-    return [F.sum("n_gates").alias("n_gates"), *lows, *highs]
+    return named(n_gates=F.sum("n_gates"), min_dbz=F.min("min_dbz"), max_dbz=F.max("max_dbz"))
 
 
 def _nearby_radars(boxes: DataFrame, rays: DataFrame) -> DataFrame:
