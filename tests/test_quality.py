@@ -3,10 +3,11 @@
 import pytest
 
 from tests.builders import INF, NAN, at, frame, report
-from tests.comparing import rows
+from tests.comparing import most_rows_in_a_task, rows
+from windrow import workspace
 from windrow.config.settings import Limits
 from windrow.operators import quality, reports
-from windrow.plans.stations.quality import station_qc_run
+from windrow.plans.stations.quality import station_qc_run, station_spike_repair
 from windrow.sources.tables import STATION_OBS
 
 
@@ -97,3 +98,11 @@ def test_long_form_turns_back_into_the_reports(spark, sample_data):
     observations = STATION_OBS.read(spark, sample_data / "sf0.001")
     latest = reports.latest_reports(observations.replace(NAN, None), reports.VARIABLE_NAMES)
     assert rows(reports.to_wide(reports.to_long(latest))) == rows(latest)
+
+
+def test_a_long_series_is_repaired_by_tasks_of_bounded_size(spark, data, monkeypatch):
+    monkeypatch.setattr(workspace, "ROWS_PER_TASK", 200)
+    data.put(STATION_OBS, [report(no, at(12 * no), pressure=None if no % 8 else no) for no in range(1001)])
+    repaired = station_spike_repair(spark, data.path)
+    assert rows(repaired.where("variable = 'pressure'"), "clean_value") == [(no,) for no in range(1001)]
+    assert most_rows_in_a_task(repaired) <= 400

@@ -19,7 +19,7 @@ from windrow.functions.times import DAY, HOUR, period, seconds_between
 from windrow.operators.quantiles import exact_quantiles, value_counts
 from windrow.operators.reports import REPORT_KEY
 from windrow.operators.series import PIECE, LastKnown, Measure, NextKnown, Previous, RowsSince, RowsUntil, Series
-from windrow.workspace import broadcast_if_few, materialize
+from windrow.workspace import broadcast_if_few, materialize, tasks_for
 
 # Pass rates, in percent, below which a station's day gets the level.
 CRITICAL_PASS_RATE = 50
@@ -31,9 +31,13 @@ ROBUST_SCORE_LIMIT = 3.5
 
 
 def latest_in_pieces(observations: DataFrame, variables: Sequence[str], piece_seconds: int = DAY) -> DataFrame:
-    """The variables of each station and time's greatest ``report_id``, already shuffled as the checks need them."""
-    cut = observations.withColumn(PIECE, or_default(period("valid_ts", piece_seconds), 0)).repartition("station", PIECE)
-    return cut.groupBy(*REPORT_KEY, PIECE).agg(*(F.max_by(name, "report_id").alias(name) for name in variables))
+    """The variables of each station and time's greatest ``report_id``, already shuffled as the checks need them.
+
+    The checks sort every value several times in one task, so the number of tasks follows that of the values.
+    """
+    cut = observations.withColumn(PIECE, or_default(period("valid_ts", piece_seconds), 0))
+    dealt = cut.repartition(tasks_for(observations, len(variables)), "station", PIECE)
+    return dealt.groupBy(*REPORT_KEY, PIECE).agg(*(F.max_by(name, "report_id").alias(name) for name in variables))
 
 
 def flag_reports(reports: DataFrame, limits: Mapping[str, Limits], **measures: Measure) -> DataFrame:
@@ -44,7 +48,7 @@ def flag_reports(reports: DataFrame, limits: Mapping[str, Limits], **measures: M
     """
     reports, limits = _applicable(reports, limits)
     cleaned = reports.withColumns({name: nan_to_null(F.col(name).cast("double")) for name in limits})
-    series = Series(["station"], ["valid_ts"], F.col(PIECE) if PIECE in reports.columns else period("valid_ts", DAY))
+    series = Series(["station"], ["valid_ts"], None if PIECE in reports.columns else period("valid_ts", DAY))
     scanned = series.scan(cleaned, **{f"{name}_previous": Previous(name) for name in limits}, **measures)
     checks = {}
     for name, limit in limits.items():
@@ -118,7 +122,7 @@ def repair(reports: DataFrame, limits: Mapping[str, Limits]) -> DataFrame:
         back, ahead = seconds_between(f"{name}_since", "valid_ts"), seconds_between("valid_ts", f"{name}_until")
         outcomes[name] = record(status=status, clean_value=F.coalesce(value, _interpolate(name, back, ahead)))
     judged = flag_reports(reports, limits).select(*REPORT_KEY, PIECE, *limits, *named(**statuses))
-    scanned = Series(["station"], ["valid_ts"], F.col(PIECE)).scan(judged, **measures)
+    scanned = Series(["station"], ["valid_ts"]).scan(judged, **measures)
     return by_variable(scanned.select(*REPORT_KEY, *named(**outcomes)))
 
 
