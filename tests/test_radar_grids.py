@@ -14,6 +14,7 @@ from tests import builders as make
 from tests.builders import NAN, at
 from tests.comparing import assert_same_rows, most_rows_in_a_task, rows
 from windrow import workspace
+from windrow.functions.store_paths import folder_name_of
 from windrow.operators import radar, radar_levels
 from windrow.plans.imagery.radar import radar_constant_altitude_grid, radar_dense_grids, radar_volume_gridding
 from windrow.sources.tables import RADAR_RAYS
@@ -117,6 +118,23 @@ def test_a_level_is_stored_in_whole_volumes_without_shuffling_its_cells(spark, d
     assert len({file for _, file in placed}) >= 6
 
 
+def test_a_plain_station_name_is_not_examined_for_every_cell(spark, data, out, written_plans):
+    data.put(RADAR_RAYS, [make.ray(0, 45, [20], first_gate_m=75_000)])
+    radar_constant_altitude_grid(spark, data.path, out)
+    assert "RLIKE" not in "".join(written_plans["grids"])
+    assert set(rows(spark.read.parquet(f"{out}/grids"), "radar")) == {("KTLX",)}
+
+
+def test_odd_and_missing_station_names_keep_their_folders_when_gridded_anew(spark, data, out):
+    # The names are made up for the test.
+    folders = {name: folder_name_of(name) for name in ("KTLX", "", "../K É", "K" * 65)} | {None: None}
+    for names, height_m in ((folders, 1000), (["KTLX"], 900)):
+        data.put(RADAR_RAYS, [make.ray(0, 45, [20], station=name, first_gate_m=75_000) for name in names] * 2)
+        radar_constant_altitude_grid(spark, data.path, out, height_m=height_m)
+        stored = rows(spark.read.parquet(f"{out}/grids"), "station", "radar", "n_gates")
+        assert set(stored) == {(name, folder, 1) for name, folder in folders.items()}
+
+
 def test_full_rasters_lie_in_chunk_order_and_are_filled_after_the_sort(spark, data, out, written_plans):
     lines = [(row // 250, col, row, width) for row in range(300) for col, width in enumerate((250, 50))]
     for hour in (0, 1):
