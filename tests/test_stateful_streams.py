@@ -16,7 +16,7 @@ from windrow.streaming import timer_kernels
 from windrow.streaming.alignment import stream_gauge_radar_check
 from windrow.streaming.audit import DeliveryAudit, stream_delivery_audit
 from windrow.streaming.progress import ProgressLog
-from windrow.streaming.timers import FeedEscalations, FileAnnouncements
+from windrow.streaming.timers import SHARDS_PER_PARTITION, FeedEscalations, FileAnnouncements
 
 
 def state_sizes(progress):
@@ -75,6 +75,32 @@ def test_refetches_are_muted_for_exactly_a_day_and_the_file_is_then_forgotten(sp
     assert (max(state_sizes(job.progress)), state_sizes(job.progress)[-1]) == (3, 1)
 
 
+def test_files_share_state_rows_but_are_muted_and_forgotten_one_by_one_also_after_a_restart(spark, out):
+    def fetches(first_id, time, numbers):
+        return [make.station_file(first_id + no, name=f"{no}.csv", fetched_at=time) for no in numbers]
+
+    deliver(FileAnnouncements(spark, out, 1), fetches(0, at(), range(200)) + fetches(0, at(10), range(200, 400)))
+    resumed = FileAnnouncements(spark, out, 3)
+    deliver(resumed, fetches(1000, at(25), range(100, 300)))
+    assert rows(resumed.result(), "file_id") == [(no,) for no in (*range(400), *range(1100, 1200))]
+    assert max(state_sizes(resumed.progress)) == SHARDS_PER_PARTITION
+    held = spark.read.format("statestore").load(f"{out}/checkpoint").selectExpr("explode(value.groupState.file_names)")
+    assert sorted(rows(held)) == [(f"{no}.csv",) for no in range(100, 400)]
+
+
+def test_fetches_without_name_or_content_and_repeated_ones_are_announced_once(spark, out):
+    def fetch(file_id, hours, name, content="x"):
+        return make.station_file(file_id, name=name, fetched_at=at(hours), content=content)
+
+    job, large_id = FileAnnouncements(spark, out, 1), 2**62 + 1
+    deliver(job, [fetch(1, 0, None), fetch(2, 1, None), fetch(3, 0, "", None), fetch(large_id, 0, " ", "")] * 2)
+    deliver(job, [fetch(1, 0, None), fetch(4, 24, None), fetch(5, 24, ""), fetch(6, 25, None, None)] * 2)
+    announced = set(rows(job.result(), "file_id", "file_name", "size_bytes"))
+    assert announced == {(1, None, 1), (3, "", None), (6, None, None), (large_id, " ", 0)}
+    assert job.result().count() == len(announced)
+    assert rows(job.overdue(), "file_id") == [(1,)]
+
+
 def test_a_late_row_is_counted_once_by_spark_and_the_ledger_also_after_a_stop(spark, out):
     def received(day, *times):
         return [make.report(report_id, time, received_at=at(24 * day)) for report_id, time in times]

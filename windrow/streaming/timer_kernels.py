Keep announced files in shards, not in one state row each

Symptom: stream_file_announcements takes 152 CPU seconds for 24,960 fetches, 146 of them in Python.
Evidence: Spark builds pandas frames for every file name, and again when its timer fires. Batches without any row took 24 task seconds each, only to forget files.
Fix: Key the state by a hash shard of the name, 32 shards per state partition. Each file is still muted and forgotten on its own time. The state's layout changes, so a checkpoint from before cannot be resumed: start in a new output folder.
Effect: at 1 GB of input CPU 2476 -> 1349 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 9958 -> 1541 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 1.78 GB, longest task 22 -> 6 s, peak JVM execution memory of a task 172 -> 172 MB; with hot keys, at 1 GB of input CPU 2718 -> 1356 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -72,26 +73,28 @@ def escalate(
         yield pd.DataFrame([(source, feed, *notice) for notice in notices], columns=columns)
 
 
-def announce(mute: int, key: tuple[str], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Pass on a file's fetches that come over ``mute`` after the last one passed on, and those that are overdue."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    columns, clock = ["fetched_at", "file_id", "size_bytes"], state.getCurrentWatermarkMs()
-    times, ids, sizes = np.unique(np.concatenate([frame[columns].to_numpy() for frame in frames]), axis=0).T
-    last = state.get[0] if state.exists else clock - mute - 1
-    chosen = np.flatnonzero(times < clock).tolist()
-    while (at := np.searchsorted(times, max(last + mute + 1, clock))) < len(times):
-        chosen.append(at)
-        last = int(times[at])
-
-    if last + mute >= clock:
-        state.update((last,))
-        state.setTimeoutTimestamp(max(last + mute, 1))
+def announce(mute: int, key: tuple[int], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Pass on a shard's fetches that come over ``mute`` after their file's last one passed on, and the overdue ones.
+
+    The state lists the files that are still muted, with the time of that fetch. The timer is for the first to expire.
+    """
+    columns, clock = ["fetched_at", "file_id", "size_bytes", "file_name"], state.getCurrentWatermarkMs()
+    announced, chosen = dict(zip(*state.get)) if state.exists else {}, []
+    if not state.hasTimedOut:
+        fetches = pd.concat(frame[columns] for frame in frames).sort_values(columns)
+        for fetch, _copies in groupby(fetches.itertuples(index=False, name=None)):
+            time, *_, name = fetch
+            is_muted = name in announced and time <= announced[name] + mute
+            if time < clock:
+                chosen.append((*fetch, True))
+            elif not is_muted:
+                chosen.append((*fetch, False))
+                announced[name] = int(time)
+
+    if muted := {name: time for name, time in announced.items() if time + mute >= clock}:
+        state.update((list(muted), list(muted.values())))
+        state.setTimeoutTimestamp(max(min(muted.values()) + mute, 1))
     else:
         state.remove()
     if chosen:
-        fetches = {
-            "file_id": ids[chosen], "file_name": key[0], "fetched_at": times[chosen], "size_bytes": sizes[chosen]
-        }
-        yield pd.DataFrame({**fetches, "is_overdue": times[chosen] < clock})
+        yield pd.DataFrame(chosen, columns=[*columns, "is_overdue"])

@@ -17,6 +17,7 @@ from windrow.config.feeds import EXPECTED_INTERVAL_MINUTES
 from windrow.functions.columns import lookup, named, or_default
 from windrow.functions.numbers import clamp
 from windrow.functions.times import HOUR, MICROS, MINUTE, from_unix_micros, period, unix_micros
+from windrow.sources import files
 from windrow.sources.tables import INGEST_EVENTS, STATION_FILES
 from windrow.streaming import timer_kernels
 from windrow.streaming.inbox import BATCH_BYTES
@@ -26,6 +27,8 @@ from windrow.workspace import output_root
 cloudpickle.register_pickle_by_value(timer_kernels)
 
 MUTE_HOURS = 24
+# Enough to fill the state partitions evenly, and to hand Python only a small part of one at a time.
+SHARDS_PER_PARTITION = 32
 # The clock runs from 1970 until this many microseconds later, in the year 2255.
 _END_OF_CLOCK = 9 * 10**15
 
@@ -120,6 +123,9 @@ class FeedEscalations(Notices):
 class FileAnnouncements(Notices):
     """Per file name, the state is when it was last announced; a timer removes it once it can mute nothing more.
 
+    Spark builds pandas frames for every key and every timer, which costs far more than a file's few fetches. So the key
+    is a shard of the names, by their hash.
+
     Spark's ``dropDuplicatesWithinWatermark`` keeps any one of a batch's fetches and mutes for as long as the watermark
     happens to lag, so its result depends on the batches. This one's does not. A fetch that is older than the clock,
     such as a replayed one, may be of a file that is already forgotten: it is not announced but listed in ``overdue``.
@@ -143,13 +149,14 @@ class FileAnnouncements(Notices):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         measured = named(fetched_at=unix_micros("fetched_at"), size_bytes=F.octet_length("content").cast("long"))
+        shard = F.pmod(F.xxhash64("file_name"), F.lit(self._n_shards())).alias("shard")
         announced = with_timers(
-            stream.select("file_id", "file_name", *measured),
+            stream.select("file_id", "file_name", *measured, shard),
             microsecond_clock(stream, "fetched_at", self.grace_seconds),
-            ["file_name"],
+            ["shard"],
             partial(timer_kernels.announce, self.mute_micros),
             self.schema.replace("timestamp_ntz", "bigint"),
-            "announced_at bigint",
+            "file_names array<string>, announced_at array<bigint>",
         )
         return announced.withColumn("fetched_at", from_unix_micros("fetched_at"))
 
@@ -159,3 +166,11 @@ class FileAnnouncements(Notices):
     def overdue(self) -> DataFrame:
         """The fetches that reached the stream after its clock had passed them."""
         return super().result().where("is_overdue").drop("is_overdue")
+
+    def _n_shards(self) -> int:
+        """The number of shards, which follows that of the state partitions and is likewise fixed by the first start."""
+        marker = f"{self.root}/checkpoint/shards.json"
+        if not files.exists(self.spark, marker):
+            n_partitions = self.state_partitions or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            files.write_record(self.spark, marker, {"n_shards": SHARDS_PER_PARTITION * n_partitions})
+        return files.read_record(self.spark, marker)["n_shards"]
