@@ -13,7 +13,7 @@ from tests.test_streaming import deliver
 from windrow.session import overriding
 from windrow.sources.tables import RADAR_RAYS, STATION_OBS
 from windrow.streaming import timer_kernels
-from windrow.streaming.alignment import stream_gauge_radar_check
+from windrow.streaming.alignment import GaugeRadarCheck, stream_gauge_radar_check
 from windrow.streaming.audit import DeliveryAudit, stream_delivery_audit
 from windrow.streaming.progress import ProgressLog
 from windrow.streaming.timers import SHARDS_PER_PARTITION, FeedEscalations, FileAnnouncements
@@ -152,3 +152,20 @@ def test_every_gauge_gets_one_outcome_from_the_echoes_of_its_hour_and_the_state_
     # Only the closing beat remains, once on each side.
     assert state_sizes(ProgressLog(spark, f"{out}/progress"))[-1] == 2
     assert len(list(Path(out, "checkpoint/commits").glob("[0-9]*"))) > 3
+
+
+def test_gates_are_placed_once_and_timed_by_their_ray_and_rays_without_a_place_match_nothing(spark, data, out):
+    geometry = ("site_lat", "site_lon", "azimuth_deg", "first_gate_m", "gate_spacing_m")
+    unplaced = [make.ray(0, 0, [60], station=name) | {name: None} for name in geometry]
+    gateless = [make.ray(0, 0, None, station="KNUL"), make.ray(0, 0, [], station="KEMP")]
+    data.put(RADAR_RAYS, [make.ray(0, 0, [25, None], elevation_deg=None), *unplaced, *gateless] * 2)
+    data.put(STATION_OBS, [make.report(1, at(), lat=40, lon=-100, precipitation=1), make.report(2, at())] * 2)
+    job = GaugeRadarCheck(spark, out, RADAR_RAYS.stream(spark, f"{out}/radar_rays/inbox/*"), 1)
+    checked = rows(job.replay(data.path), "report_id", "n_volumes", "max_dbz", "outcome")
+    assert checked == [(1, 1, 25, "agree"), (2, 0, None, "uncovered")]
+
+    pairs = job.prepare(STATION_OBS.stream(spark, f"{out}/station_obs/inbox/*"))
+    plan = spark._jvm.PythonSQLUtils.explainString(pairs._jdf.queryExecution(), "simple")
+    per_gate = plan[plan.rindex("EventTimeWatermark") : plan.index("Generate posexplode")]
+    assert "timestamp_micros" not in per_gate
+    assert "Filter" not in per_gate

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from windrow.config.feeds import GFS
 from windrow.functions import geo, units
-from windrow.functions.columns import named, or_default
+from windrow.functions.columns import all_of, named, or_default
 from windrow.functions.numbers import finite
 from windrow.functions.times import HOUR, period, time_literal, to_instant
 from windrow.operators import radar
@@ -22,6 +22,7 @@ from windrow.workspace import output_root
 
 WET_DBZ = 20.0
 _FEEDS = {STATION_OBS: "valid_ts", RADAR_RAYS: "scan_ts"}
+_RAY_GEOMETRY = ("site_lat", "site_lon", "azimuth_deg", "first_gate_m", "gate_spacing_m")
 # Watermarks count whole milliseconds, and a join lets go of a report one of them later.
 _CLOSING_MARGIN = timedelta(milliseconds=3)
 
@@ -143,23 +144,30 @@ class GaugeRadarCheck(Notices):
         cell = geo.nearest_cell(finite("lat"), finite("lon"), GFS.cells_per_degree)
         gauge_mm = F.when(F.col("precipitation") >= 0, units.inches_to_mm(finite("precipitation")))
         gauges = reports.select("report_id", "station", "valid_ts", *named(**cell, gauge_mm=gauge_mm))
-        timed = self._timed(gauges, "valid_ts", "valid_at")
+        timed = self._timed(gauges.withColumn("valid_at", to_instant("valid_ts")), "valid_ts", "valid_at")
         return timed.groupBy(*timed.columns).count().withColumn("hour", period("valid_ts", HOUR))
 
     def _echoes(self) -> DataFrame:
-        """The strongest echo of every volume and cell that it covers, for both clock hours in which it can match."""
-        placed = named(radar=F.col("station"), **geo.nearest_cell("lat", "lon", GFS.cells_per_degree))
-        gates = radar.reflectivity_points(self.rays, with_empty=True).select("scan_ts", "dbz", *placed)
+        """The strongest echo of every volume and cell that it covers, for both clock hours in which it can match.
+
+        What the gates of a ray share is settled before they are unpacked: their time, and whether they have a place.
+        """
+        rays = self.rays.where(all_of(map(F.isnotnull, _RAY_GEOMETRY))).withColumn("scan_at", to_instant("scan_ts"))
+        points = radar.reflectivity_points(rays, with_empty=True, carried=["scan_at"])
+        cell = geo.nearest_cell("lat", "lon", GFS.cells_per_degree)
+        # No index is null here. Unless Spark can tell, it places every gate a second time to look for null join keys.
+        placed = named(radar=F.col("station"), **{name: or_default(index, -1) for name, index in cell.items()})
+        gates = points.select("scan_ts", "scan_at", "dbz", *placed)
         cells = self._timed(gates, "scan_ts", "scan_at").groupBy("radar", "scan_ts", "scan_at", *CELL)
         hour = period("scan_ts", HOUR)
         return cells.agg(F.max("dbz").alias("dbz")).withColumn("hour", F.explode(F.array(hour, hour + 1)))
 
     def _timed(self, rows: DataFrame, ts: str, instant: str) -> DataFrame:
-        """The rows and the beats, under a watermark.
+        """The rows and the beats, under a watermark on ``instant``, which the rows already have for their ``ts``.
 
         The beats get their nulls from the reader. Were these constants, Spark would optimize the join away in every
         batch that has no other rows on that side.
         """
         beats = self.spark.readStream.schema(rows.schema).parquet(f"{self.root}/beats/*")
-        timed = rows.unionByName(beats).withColumn(instant, to_instant(ts))
+        timed = rows.unionByName(beats.withColumn(instant, to_instant(ts)))
         return timed.withWatermark(instant, f"{self.grace_seconds} seconds")
