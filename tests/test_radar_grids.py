@@ -118,10 +118,17 @@ def test_a_level_is_stored_in_whole_volumes_without_shuffling_its_cells(spark, d
     assert len({file for _, file in placed}) >= 6
 
 
-def test_a_plain_station_name_is_not_examined_for_every_cell(spark, data, out, written_plans):
+def test_a_plain_station_name_is_not_examined_for_every_cell(spark, data, out, monkeypatch):
+    plans, write = {}, DataFrameWriter.parquet
+
+    def record_and_write(writer, path, **options):
+        plans[path] = writer._df._jdf.queryExecution().optimizedPlan().toString()
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
     data.put(RADAR_RAYS, [make.ray(0, 45, [20], first_gate_m=75_000)])
     radar_constant_altitude_grid(spark, data.path, out)
-    assert "RLIKE" not in "".join(written_plans["grids"])
+    assert "RLIKE" not in plans[f"{out}/grids"]
     assert set(rows(spark.read.parquet(f"{out}/grids"), "radar")) == {("KTLX",)}
 
 
